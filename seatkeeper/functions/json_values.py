@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 _NEXT_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)(-?\d[\d.eE+-]*+)'
 
 
-def with_json(rows: DataFrame, name: str, text: Column) -> DataFrame:
-    """Add text parsed as a variant, or null unless it is exactly one valid JSON value.
+def with_json(rows: DataFrame, name: str, text: Column, path: str, data_type: str) -> DataFrame:
+    """Add the value at a JSON path as a type; null unless the text is exactly one JSON value.
 
     Spark's parsers stop after the first value and ignore what follows. Parsing the text inside a
     list, followed by its own hash, shows whether the value really ended where the text did.
@@ -16,9 +16,8 @@ def with_json(rows: DataFrame, name: str, text: Column) -> DataFrame:
     seal = F.xxhash64(text)
     sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
     intact = F.try_variant_get(name, "$[1]", "bigint") == seal
-    return rows.withColumn(name, F.try_parse_json(sealed)).withColumn(
-        name, F.when(intact, F.try_variant_get(name, "$[0]", "variant"))
-    )
+    value = F.try_variant_get(name, path.replace("$", "$[0]", 1), data_type)
+    return rows.withColumn(name, F.try_parse_json(sealed)).withColumn(name, F.when(intact, value))
 
 
 def with_json_scalar(rows: DataFrame, name: str, text: Column, path: str) -> DataFrame:
@@ -34,8 +33,7 @@ def with_json_scalar(rows: DataFrame, name: str, text: Column, path: str) -> Dat
         kind.rlike("^(BIGINT|DECIMAL|DOUBLE)"), F.try_variant_get(quoted, path, "string")
     )
     return (
-        with_json(rows, name, text)
-        .withColumn(name, F.try_variant_get(name, path, "variant"))
+        with_json(rows, name, text, path, "variant")
         .withColumn("_kind", F.schema_of_variant(name))
         .withColumn(name, scalar)
         .drop("_kind")

@@ -7,8 +7,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seatkeeper import session
 from seatkeeper.functions.times import DAY, elapsed
+from seatkeeper.operators.ordering import in_fixed_layout
 from seatkeeper.settings import Service
 
 SEGMENTS = 5
@@ -34,14 +34,11 @@ def usage_profiles(queries: DataFrame, service: Service, as_of: datetime) -> Dat
 
 def with_segments(profiles: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     """Add a ``segment`` learned by k-means, numbered from the lightest use to the heaviest."""
-    # The seeding samples by position, so a fixed layout is what makes two runs agree.
-    partitions = int(profiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    profiles = session.checkpoint(
-        profiles.repartition(partitions, "user_email").sortWithinPartitions("user_email")
-    )
-    if profiles.isEmpty():
+    profiles = in_fixed_layout(profiles, "user_email")
+    coordinates = _standardised(profiles)
+    if not coordinates:
         return profiles.withColumn("segment", F.lit(0))
-    points = profiles.withColumn("features", array_to_vector(F.array(*_standardised(profiles))))
+    points = profiles.withColumn("features", array_to_vector(F.array(*coordinates)))
     model = KMeans(k=segments, seed=_SEED, maxIter=30, tol=0.01).fit(points)
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])
@@ -50,10 +47,11 @@ def with_segments(profiles: DataFrame, segments: int = SEGMENTS) -> DataFrame:
 
 
 def _standardised(profiles: DataFrame) -> list[Column]:
-    """The four coordinates with mean 0 and variance 1; a constant one becomes 0."""
+    """Those of the four coordinates that tell users apart, with mean 0 and variance 1."""
     raw = [*map(F.log1p, ("query_count", "active_days", "idle_days")), F.col("search_share")]
     moments = profiles.agg(*(F.struct(F.avg(value), F.stddev_pop(value)) for value in raw)).first()
     return [
-        (value - mean) / spread if spread > 1e-12 else F.lit(0.0)
+        (value - mean) / spread
         for value, (mean, spread) in zip(raw, moments)
+        if spread is not None and spread > 1e-12
     ]

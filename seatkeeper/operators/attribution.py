@@ -31,13 +31,13 @@ def with_nearest_prompt(
     With ``count_candidates``, ``candidate_count`` says how many prompts were in reach.
     """
     measures = [F.min(F.struct("prompt", "prompt_id")).alias("_first")]
+    # The join reads this table twice, for instants and for texts. The filter drops nothing, but
+    # makes both reads need every measure, so that they share one scan and one pass over the JSON.
+    is_whole = F.col("_first").isNotNull()
     if count_candidates:
         measures.append(F.count_distinct("prompt_id").alias("_prompts"))
-    # The join reads this table twice, for instants and for texts. The filter drops nothing, but
-    # keeps the two reads alike, so that they share one scan and one pass over the JSON.
-    by_instant = (
-        prompts.groupBy(*keys, "prompt_time").agg(*measures).where(F.col("_first").isNotNull())
-    )
+        is_whole &= F.col("_prompts") > 0
+    by_instant = prompts.groupBy(*keys, "prompt_time").agg(*measures).where(is_whole)
     matched = nearest_join(
         rows,
         by_instant,

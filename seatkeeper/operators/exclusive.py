@@ -41,8 +41,11 @@ def exclusive_match(
         .where(F.col("engine_id").isNotNull())
         .distinct()
     )
-    askers = queries.select(F.col("insert_id").alias("query_id"), "user_email").distinct()
-    return askers.join(_accepted_pairs(entries, tolerance_ms, slice_rows), "query_id", "left")
+    return (
+        queries.select(F.col("insert_id").alias("query_id"), "user_email")
+        .dropDuplicates(["query_id"])
+        .join(_accepted_pairs(entries, tolerance_ms, slice_rows), "query_id", "left")
+    )
 
 
 def _accepted_pairs(entries: DataFrame, tolerance_ms: int, slice_rows: int) -> DataFrame:

@@ -8,10 +8,11 @@ Each step is a grouping and a join, so no cluster and no list of neighbours is e
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatkeeper import session
+from seatkeeper.functions.evaluation import evaluated_once
 from seatkeeper.functions.identity import is_person, subject_name
 from seatkeeper.functions.text import strip
 from seatkeeper.operators.joins import lookup
@@ -75,18 +76,16 @@ def connected_names(pairs: DataFrame) -> DataFrame:
 
 def _name_pairs(logs: DataFrame, service: Service) -> DataFrame:
     """The distinct pairs of names logged together. A call with one name pairs it with itself."""
-
-    def person(raw: Column) -> Column:
-        name = strip(F.lower(raw))
-        return F.when(is_person(name, service), name)
-
-    names = person(F.col("principal_email")), person(F.col("subject"))
+    logged = F.array("principal_email", subject_name(F.col("principal_subject")))
+    names = F.transform("logged", lambda name: strip(F.lower(name)))
+    people = F.filter(names, lambda name: is_person(name, service))
     return (
         service_calls(logs, service)
-        .select("principal_email", subject_name(F.col("principal_subject")).alias("subject"))
+        .select(logged.alias("logged"))
         .distinct()
-        .select(F.greatest(*names).alias("high"), F.least(*names).alias("low"))
-        .where(F.col("high").isNotNull())
+        .select(evaluated_once(people).alias("names"))
+        .where(F.size("names") > 0)
+        .select(F.array_max("names").alias("high"), F.array_min("names").alias("low"))
         .distinct()
     )
 

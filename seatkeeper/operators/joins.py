@@ -9,30 +9,21 @@ from pyspark.sql import functions as F
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows, of which any number may share a key, to a table with one row per key.
 
-    Adaptive execution splits a hot key over many tasks only if both sides come straight from a
-    shuffle. A table that was just grouped by the join key does not: Spark reuses its partitioning,
-    and the hot key lands in one task. Joining on the key's hash as well gives the table a shuffle
-    of its own. Whether to broadcast instead is left to Spark, which checks the size.
+    Null is a key value like any other. That also keeps a hot key splittable. Adaptive execution
+    splits one only if both sides come straight from a shuffle, and under plain equality a table
+    that was just grouped by the key does not, because Spark reuses its partitioning. Whether to
+    broadcast the table instead is left to Spark, which checks its size.
     """
-    key_hash = F.xxhash64(*keys)
-    return (
-        rows.withColumn("_key_hash", key_hash)
-        .join(table.withColumn("_key_hash", key_hash), [*keys, "_key_hash"], how)
-        .drop("_key_hash")
-    )
+    renamed = {key: f"_lookup_{key}" for key in keys}
+    same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
 def in_groups(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in the others. Null is a key value like any other."""
-    return _by_group(rows, others, keys, "left_semi")
+    """The rows whose key occurs in the others."""
+    return lookup(rows, others.select(*keys).distinct(), keys, "left_semi")
 
 
 def replace_groups(stored: DataFrame, fresh: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The fresh rows, and the stored rows of all other keys. Null is a key value like any other."""
-    return _by_group(stored, fresh, keys, "left_anti").unionByName(fresh)
-
-
-def _by_group(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    group = F.struct(*keys).alias("_group")
-    groups = others.select(group).distinct()
-    return lookup(rows.select("*", group), groups, ["_group"], how).drop("_group")
+    """The fresh rows, and the stored rows of all other keys."""
+    return lookup(stored, fresh.select(*keys).distinct(), keys, "left_anti").unionByName(fresh)

@@ -42,8 +42,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
     )
     passed = F.col("reason").isNull()
     return (
-        with_json(lines, "_raw", F.col("line_text"))
-        .withColumn("_raw", F.try_variant_get(raw, "$", EXPORTED_ENTRY))
+        with_json(lines, "_raw", F.col("line_text"), "$", EXPORTED_ENTRY)
         .withColumn("entry", typed)
         .withColumn("reason", reason)
         .select(

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seatkeeper.functions import identity
+from seatkeeper.functions.evaluation import evaluated_once
 from seatkeeper.functions.json_values import with_json_scalar
 from seatkeeper.functions.text import is_filled, strip
 from seatkeeper.functions.times import next_report_time
@@ -62,7 +63,8 @@ def user_queries(logs: DataFrame, service: Service) -> DataFrame:
     caller = identity.caller(F.col("principal_email"), F.col("principal_subject"))
     return (
         query_calls(logs, service)
-        .withColumns({"caller": caller, "user_email": strip(caller)})
+        .withColumn("caller", caller)
+        .withColumn("user_email", evaluated_once(strip(F.col("caller"))))
         .where(identity.is_person(F.col("user_email"), service))
     )
 
@@ -71,13 +73,11 @@ def prompts(logs: DataFrame, service: Service) -> DataFrame:
     """Timed entries of the prompt log that carry text: id, time, engine and ``prompt``."""
     logged = logs.where((F.col("log_name") == service.prompt_log) & F.col("log_time").isNotNull())
     parsed = with_json_scalar(logged, "prompt", F.col("json_payload"), service.prompt_path)
-    # Spark would push a plain filter below the projection and parse every payload once more for
-    # each mention of it. It cannot push one through a generator.
     return parsed.select(
         F.col("insert_id").alias("prompt_id"),
         F.col("log_time").alias("prompt_time"),
         "engine_id",
-        F.explode(F.array("prompt")).alias("prompt"),
+        evaluated_once(F.col("prompt")).alias("prompt"),
     ).where(F.col("prompt").isNotNull())
 
 

@@ -49,6 +49,15 @@ def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> tuple
     return placed.withColumn(name, number).drop(POSITION, SLICE), total
 
 
+def in_fixed_layout(rows: DataFrame, key: str) -> DataFrame:
+    """Checkpoint rows in partitions and an order that depend only on their unique key.
+
+    Learners sample by position, so this is what makes two runs with the same seed agree.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return session.checkpoint(rows.repartition(partitions, key).sortWithinPartitions(key))
+
+
 def next_value(column: str) -> Column:
     """A window function for the next non-null value after the current row.
 

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seatkeeper import session
 from seatkeeper.functions.times import DAY, MICROSECOND, SECOND, elapsed
 from seatkeeper.operators.joins import lookup
 from seatkeeper.operators.licenses import (
@@ -173,12 +174,12 @@ def cohort_retention(licenses: DataFrame, queries: DataFrame, service: Service)
     month = F.trunc("log_time", "month").alias("activity_month")
     visits = queries.select("user_email", month).distinct()
     # People outside every cohort stay, under null: their months count as months with activity.
-    active = (
+    active = session.checkpoint(
         visits.join(members, "user_email", "left")
         .groupBy("cohort_month", "activity_month")
         .agg(F.count("*").alias("active_holders"))
     )
-    months = visits.agg(F.collect_set("activity_month")).scalar()
+    months = active.agg(F.collect_set("activity_month")).scalar()
     return (
         members.groupBy("cohort_month")
         .agg(F.count("*").alias("cohort_size"))

@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from seatkeeper.functions.evaluation import evaluated_once
 from seatkeeper.functions.times import parse_day
 
 DAILY_KEY = ("usage_day", "engine_id", "data_source")
@@ -23,7 +24,7 @@ MEASURES = (
 def checked_rows(metrics: DataFrame) -> DataFrame:
     """Add the typed ``usage_day``, and the ``reason`` why a row cannot be loaded, or null."""
     # NaN compares above infinity in Spark, so this catches both.
-    unusable = F.exists(F.array(*MEASURES), lambda value: (value < 0) | (value >= float("inf")))
+    unusable = (F.least(*MEASURES) < 0) | (F.greatest(*MEASURES) >= float("inf"))
     reason = (
         F.when(F.col("usage_date").isNull(), "no_date")
         .when(F.col("usage_day").isNull(), "bad_date")
@@ -54,11 +55,9 @@ def daily_totals(metrics: DataFrame) -> DataFrame:
 
 def daily_usage(metrics: DataFrame, since: date) -> DataFrame:
     """The daily totals from a day on, latest day first."""
-    return (
-        daily_totals(metrics)
-        .where(F.col("usage_day") >= since)
-        .orderBy(F.desc("usage_day"), "engine_id", "data_source")
-    )
+    # Readable dates sort as text, and a comparison of text reaches the Parquet scan.
+    recent = metrics.where(F.col("usage_date") >= since.isoformat())
+    return daily_totals(recent).orderBy(F.desc("usage_day"), "engine_id", "data_source")
 
 
 def engine_days(metrics: DataFrame) -> DataFrame:
@@ -195,7 +194,7 @@ def log_reconciliation(metrics: DataFrame, calls: DataFrame) -> DataFrame:
 
 
 def _with_day(metrics: DataFrame) -> DataFrame:
-    return metrics.withColumn("usage_day", parse_day(F.col("usage_date")))
+    return metrics.withColumn("usage_day", evaluated_once(parse_day(F.col("usage_date"))))
 
 
 def _median(ordered: Column) -> Column:

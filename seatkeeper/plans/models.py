@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from seatkeeper.jobs.models import forecast_demand, score_dormancy
-from seatkeeper.models import segments
+from seatkeeper.models import segments, topics
 from seatkeeper.run import Run
 from seatkeeper.settings import DEFAULTS, Settings
 
@@ -25,3 +25,8 @@ def user_segments(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     run = Run(spark, data_dir, settings)
     profiles = segments.usage_profiles(run.past_queries(), run.service, settings.as_of)
     return segments.with_segments(profiles)
+
+
+def prompt_topics(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The topics of all prompts and their volume per engine and month."""
+    return topics.topic_volumes(Run(spark, data_dir, settings).all_prompts())

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,10 +20,21 @@ _REQUIRED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
+# Settings that can only be given when a session starts. Results do not depend on them.
+_START_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Every batch of a stream generates the same classes, more than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of each column expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
-def build_session(app_name: str = "seatkeeper") -> SparkSession:
-    """Start or join a session. Master and resources are left to ``spark-submit``."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+def build_session(extra: Mapping[str, str] | None = None) -> SparkSession:
+    """Start or join a session. Master and resources come from ``spark-submit`` or ``extra``."""
+    builder = SparkSession.builder.appName("seatkeeper").config(map=dict(extra or {}))
+    if SparkSession.getActiveSession() is None:
+        builder = builder.config(map=_START_SETTINGS)
     return prepare(builder.getOrCreate())
 
 

@@ -84,8 +84,7 @@ class Location:
         """Rename this location. The target must not exist yet."""
         if target.exists():
             raise FileExistsError(f"{target.path} was written by another run")
-        if not target.parent.exists():
-            self._system.mkdirs(self._new_path(target.parent.path))
+        self._system.mkdirs(self._new_path(target.parent.path))
         if not self._system.rename(self._new_path(self.path), self._new_path(target.path)):
             raise OSError(f"could not rename {self.path} to {target.path}")
 
@@ -119,7 +118,9 @@ def partition_values(rows: DataFrame, column: str) -> set:
     return {row[0] for row in rows.select(column).distinct().collect()}
 
 
-def write_parquet(rows: DataFrame, target: Location, partition: str | None = None) -> None:
+def write_parquet(
+    rows: DataFrame, target: Location, partition: str | None = None, rebalance: bool = True
+) -> None:
     """Add rows to a Parquet folder, split into one subfolder per value of a column if given.
 
     Rebalancing gives a small partition a single file and spreads a large one over many tasks.
@@ -127,9 +128,9 @@ def write_parquet(rows: DataFrame, target: Location, partition: str | None = Non
     if partition is None:
         rows.write.mode("append").parquet(target.path)
         return
-    writer = rows.hint("rebalance", partition).write.mode("append").partitionBy(partition)
+    arranged = rows.hint("rebalance", partition) if rebalance else rows
     with all_cores(rows.sparkSession):
-        writer.parquet(target.path)
+        arranged.write.mode("append").partitionBy(partition).parquet(target.path)
 
 
 @contextmanager

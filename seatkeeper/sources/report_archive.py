@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
@@ -27,6 +28,8 @@ CSV_WRITE_OPTIONS = {
 _CSV_READ_OPTIONS = {**_DIALECT, "multiLine": True, "mode": "FAILFAST"}
 _SCHEMA = ", ".join(f"{column} string" for column in REPORT_COLUMNS)
 
+_PARALLEL_RENAMES = 8
+
 
 def report_path(report_time: datetime) -> str:
     """Where in the archive the report of an instant lies."""
@@ -39,10 +42,6 @@ class ReportArchive:
     def __init__(self, root: Location):
         self.root = root
 
-    def has(self, report_time: datetime) -> bool:
-        """Whether a report has been published for an instant."""
-        return (self.root / report_path(report_time)).exists()
-
     def report_times(self) -> set[datetime]:
         """The instants that have a report."""
         prefix = f"{self.root.path}/"
@@ -77,8 +76,8 @@ class ReportArchive:
                 reports[report_time] = stage / f"report={report_time.timestamp():.0f}"
                 header = ",".join(REPORT_COLUMNS) + "\n"
                 (reports[report_time] / "part-00000.csv").write_text(header)
-            for report_time, folder in reports.items():
-                self._move_in(folder, report_time)
+            with ThreadPoolExecutor(_PARALLEL_RENAMES) as pool:
+                list(pool.map(self._move_in, reports.values(), reports.keys()))
         return sorted(reports)
 
     def read(self, report_times: Iterable[datetime] | None = None) -> DataFrame:

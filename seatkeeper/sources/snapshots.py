@@ -96,7 +96,8 @@ class SnapshotTable:
             replaced = set(map(str, partitions))
             kept = {value: path for value, path in current.folders.items() if value not in replaced}
         with version.published() as stage:
-            write_parquet(rows, stage, self.partition)
+            # Rows grouped by a key are already arranged by its hash, and so by bucket.
+            write_parquet(rows, stage, self.partition, rebalance=self.partition != BUCKET)
             folders = kept | self._written_folders(stage, version.name)
             snapshot = Snapshot(number, rows.schema.jsonValue(), folders, notes or {})
             (stage / _CONTENTS).write_text(json.dumps(asdict(snapshot)))

@@ -32,6 +32,8 @@ class Tables:
     ):
         self.spark = session.prepare(spark)
         self._checked: set[str] = set()
+        self._opened: dict[str, DataFrame] = {}
+        self._fingerprints: dict[str, str] = {}
         self._locations = {name: f"{data_dir}/{name}.parquet" for name in schemas.INPUTS}
         for name, location in (locations or {}).items():
             if name not in schemas.INPUTS:
@@ -39,8 +41,15 @@ class Tables:
             self._locations[name] = location
 
     def __getitem__(self, name: str) -> DataFrame:
-        """A table, read with its declared schema."""
-        return self._load(self.spark.read, name, schemas.INPUTS[name])
+        """A table, read with its declared schema, with the files it had when first asked for."""
+        if name not in self._opened:
+            self._opened[name] = self._load(name, schemas.INPUTS[name])
+        return self._opened[name]
+
+    def refresh(self) -> None:
+        """Look at the tables' files afresh from now on."""
+        self._opened.clear()
+        self._fingerprints.clear()
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of the files that it has and will get, with its declared schema."""
@@ -69,26 +78,27 @@ class Tables:
 
     def fingerprint(self, name: str) -> str:
         """A short label for a table's present files, by which a load knows it has seen them."""
-        digest = hashlib.sha256()
-        for uri in sorted(self[name].inputFiles()):
-            digest.update(Location(self.spark, unquote(uri)).stamp().encode())
-        return digest.hexdigest()[:16]
-
-    def _load(self, reader, name: str, schema: str | None) -> DataFrame:
+        if name not in self._fingerprints:
+            digest = hashlib.sha256()
+            for uri in sorted(self[name].inputFiles()):
+                digest.update(Location(self.spark, unquote(uri)).stamp().encode())
+            self._fingerprints[name] = digest.hexdigest()[:16]
+        return self._fingerprints[name]
+
+    def _load(self, name: str, schema: str | None) -> DataFrame:
         location = self._locations[name]
-        if location.startswith(_CATALOG):
-            return reader.table(location.removeprefix(_CATALOG))
-        return reader.load(location, _format(location), schema)
+        try:
+            if location.startswith(_CATALOG):
+                return self.spark.read.table(location.removeprefix(_CATALOG))
+            return self.spark.read.load(location, _format(location), schema)
+        except AnalysisException as error:
+            raise InputError(f"{name}: {error.getMessage()}") from error
 
-    def _problems(self, name: str) -> list[str]:
+    def _problems(self, name: str) -> Iterator[str]:
         declared = schemas.INPUTS[name]
         # JSON files carry no schema of their own to compare.
         assumed = declared if _format(self._locations[name]) == "json" else None
-        try:
-            found = self._load(self.spark.read, name, assumed).schema
-        except AnalysisException as error:
-            return [error.getMessage()]
-        return list(schema_problems(StructType.fromDDL(declared), found))
+        return schema_problems(StructType.fromDDL(declared), self._load(name, assumed).schema)
 
 
 def schema_problems(declared: DataType, found: DataType, path: str = "") -> Iterator[str]:

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from seatkeeper import session
 from seatkeeper.operators import audit, logs
+from seatkeeper.sources.files import partition_values
 from seatkeeper.streaming.base import Stream
 from seatkeeper.streaming.journal import Journal
 
@@ -48,7 +49,9 @@ class IncrementalAudit(Stream):
                 .agg(F.max("log_time").alias("log_time"))
             )
             facts = batch.where(is_prompt).unionByName(latest, allowMissingColumns=True)
-            touched, earlier = self.journal.append(facts)
+            touched = partition_values(batch, "day")
+            earlier = self.journal.read(batch.schema, touched)
+            self.journal.append(facts)
             self._publish(batch.unionByName(earlier), self._closed(touched))
         self.follow_clock()
 

@@ -50,7 +50,10 @@ class Stream(ABC):
 
     def set_up(self) -> None:
         """Check the inputs and settings, before anything is written."""
-        self.run.tables.check(self.source, *self.lookups)
+        tables = self.run.tables
+        tables.check(*self.lookups)
+        if tables[self.source].inputFiles():
+            tables.check(self.source)
         if self.pinned:
             settings = self.run.settings
             restarts.pin(self.folder, {name: getattr(settings, name) for name in self.pinned})
@@ -88,6 +91,7 @@ class Stream(ABC):
     def _store_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Batch ids start again with a new checkpoint, so the label includes the query's id.
         query_id = json.loads((self._checkpoint / "metadata").read_text())["id"]
+        self.run.tables.refresh()
         # Spark may switch adaptive execution off for a stream, but the merges rely on it.
         with session.setting(batch.sparkSession, "spark.sql.adaptive.enabled", "true"):
             self.store(batch, f"{query_id[:8]}-{batch_id}")

@@ -10,6 +10,7 @@ from seatkeeper import session
 from seatkeeper.functions.times import HOUR, MILLISECOND
 from seatkeeper.operators import attribution, logs
 from seatkeeper.operators.joins import in_groups, replace_groups
+from seatkeeper.sources.files import partition_values
 from seatkeeper.sources.snapshots import SnapshotTable
 from seatkeeper.streaming.base import Stream
 from seatkeeper.streaming.journal import Journal
@@ -32,8 +33,10 @@ class HourlyStream(Stream):
     def store(self, batch: DataFrame, label: str) -> None:
         if self.table.labelled(label):
             return
+        journal = Journal(self.folder / "journal")
         with session.cached(batch):
-            _, earlier = Journal(self.folder / "journal").append(batch)
+            earlier = journal.read(batch.schema, partition_values(batch, "day"))
+            journal.append(batch)
             facts = batch.unionByName(in_groups(earlier, batch, _GROUP)).distinct()
             self.table.merge(label, self.derive(facts), partial(replace_groups, keys=_GROUP))
 

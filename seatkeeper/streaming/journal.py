@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from seatkeeper.sources.files import Location, partition_values, read_folders, write_parquet
+from seatkeeper.sources.files import Location, read_folders, write_parquet
 
 
 class Journal:
@@ -24,12 +24,10 @@ class Journal:
         return {date.fromisoformat(folder.name.partition("=")[2]) for folder in folders}
 
     def read(self, schema: StructType, days: set[date]) -> DataFrame:
-        """The facts of some stored days. The folders of other days are not even listed."""
-        return read_folders(self.root, [self.root / f"day={day}" for day in sorted(days)], schema)
-
-    def append(self, batch: DataFrame) -> tuple[set[date], DataFrame]:
-        """Add a batch. Returns the days it touched, and the facts those days had before it."""
-        touched = partition_values(batch, "day")
-        earlier = self.read(batch.schema, touched & self.days())
-        write_parquet(batch, self.root, "day")
-        return touched, earlier
+        """The facts that some days have now. The folders of other days are not even listed."""
+        folders = [self.root / f"day={day}" for day in sorted(days & self.days())]
+        return read_folders(self.root, folders, schema)
+
+    def append(self, facts: DataFrame) -> None:
+        """Add facts to their days."""
+        write_parquet(facts, self.root, "day")

@@ -5,9 +5,9 @@ import time
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
 from seatkeeper import session
+from tests.rows import Site
 
 
 @pytest.fixture(scope="session")
@@ -15,20 +15,26 @@ def spark(tmp_path_factory):
     # Spark hands timestamps to Python in the local time zone.
     os.environ["TZ"] = "UTC"
     time.tzset()
-    started = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "6g")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
-        .getOrCreate()
+    started = session.build_session(
+        {
+            "spark.master": "local[*]",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.driver.memory": "6g",
+            "spark.ui.showConsoleProgress": "false",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        }
     )
     started.sparkContext.setLogLevel("ERROR")
-    return session.prepare(started)
+    return started
 
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample tables at each scale."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture
+def site(spark, tmp_path) -> Site:
+    """Empty input tables for a test to fill."""
+    return Site(spark, tmp_path)
