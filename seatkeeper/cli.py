@@ -116,6 +116,7 @@ def _add_common_options(parser: ArgumentParser, writes: bool) -> None:
     add("--days-back", type=int, metavar="N", help=f"default {DEFAULTS.days_back}")
     add("--report-hour", type=int, metavar="H", help=f"UTC; default {DEFAULTS.report_hour}")
     add("--dry-run", action="store_true", help="decide and log, but change no licence")
+    add("--faithful-redeliveries", action="store_true", help="seek repeats on their own day only")
     add("--run-id", help="repeat it to finish a run that stopped")
     add("--service", type=_service, metavar="FILE", help="JSON with the fields of Service")
 

@@ -113,7 +113,9 @@ def stream(run: Run, options: Namespace) -> Answer:
 def _cycle_report(cycle: revocation.Revocations) -> dict:
     # A failure carries its subscription's error, so there are no more texts than subscriptions.
     errors = _counts(cycle.outcomes.dropna(subset="error_text"), "error_text")
-    return {"run_id": cycle.run_id, **cycle.summary.first().asDict(), "errors": errors}
+    summary = cycle.summary.first().asDict()
+    totals = {name: count for name, count in summary.items() if name.startswith("total_")}
+    return {"run_id": cycle.run_id, "dry_run": summary["dry_run"], **totals, "errors": errors}
 
 
 def _counts(rows: DataFrame, column: str) -> dict[str, int]:

@@ -17,7 +17,7 @@ def strip(text: Column) -> Column:
 
 def squeeze(text: Column) -> Column:
     """Stripped text with each inner run of white space as one space."""
-    return F.regexp_replace(strip(text), r"\p{IsWhite_Space}+", " ")
+    return F.trim(F.regexp_replace(text, r"\p{IsWhite_Space}+", " "))
 
 
 def is_filled(text: Column) -> Column:

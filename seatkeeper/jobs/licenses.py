@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from seatkeeper.operators import licenses, listings, updates
 from seatkeeper.operators.licenses import SEAT_KEY
 from seatkeeper.run import Run
+from seatkeeper.sources.keyed import KeyedTable
 from seatkeeper.sources.outputs import Outputs
 from seatkeeper.sources.schemas import LICENSE_COLUMNS
 from seatkeeper.sources.subscriptions import parse_subscriptions, read_listings
@@ -93,25 +94,27 @@ def apply_updates(run: Run) -> DataFrame:
     run.tables.check("user_licenses", "license_updates")
     start_records(run)
     merge_updates(run.outputs, run.load_id("license_updates"), run.tables["license_updates"])
-    return updates.live_records(run.outputs.license_records.read())
+    return updates.live_records(license_records(run.outputs).read())
+
+
+def license_records(outputs: Outputs) -> KeyedTable:
+    """The stored record of each subscription and holder, deleted ones included."""
+    return outputs.keyed("license_records", updates.latest_records)
 
 
 def start_records(run: Run) -> None:
     """Fill the table of licence records from the listing, unless it has been started."""
-    table = run.outputs.license_records
-    if table.latest() is None:
-        listed = updates.listed_records(run.tables["user_licenses"])
-        table.replace("listing", table.bucketed(listed))
+    table = license_records(run.outputs)
+    if table.snapshots.latest() is None:
+        table.upsert("listing", updates.listed_records(run.tables["user_licenses"]))
 
 
 def merge_updates(outputs: Outputs, load_id: str, batch: DataFrame) -> None:
     """Quarantine a batch's invalid updates, merge the others, and record the keys they deleted."""
-    table = outputs.license_records
+    table, wanted = license_records(outputs), updates.wanted_records(batch)
     outputs.quarantine("license_updates").record(load_id, updates.refused_updates(batch))
-    after = table.upsert(f"load-{load_id}", updates.wanted_records(batch), updates.latest_records)
-    before = table.before(after)
-    changed = after.changed_since(before)
-    were_live = updates.live_records(table.read(before, changed))
-    are_gone = table.read(after, changed).where("deleted")
-    deleted = are_gone.join(were_live, list(SEAT_KEY), "left_semi")
+    after = table.upsert(f"load-{load_id}", wanted)
+    targets = wanted.where("deleted").select(*SEAT_KEY)
+    were_live = updates.live_records(table.read(table.snapshots.before(after), targets))
+    deleted = table.read(after, were_live.select(*SEAT_KEY)).where("deleted")
     outputs.deleted_keys.record(load_id, deleted.select(*SEAT_KEY, "update_id", "update_time"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from seatkeeper import session
 from seatkeeper.operators import activity, estimates, log_export, logs
 from seatkeeper.run import Run
+from seatkeeper.sources.keyed import KeyedTable
 from seatkeeper.sources.outputs import Outputs
 
 DEFAULT_DATASET = "log_analytics"
@@ -36,7 +37,7 @@ def ingest_export(run: Run) -> DataFrame:
     """Load the exported lines into the stored log, and return what became of each line."""
     run.tables.check(_LINES)
     checked = session.checkpoint(log_export.check_lines(run.tables[_LINES]))
-    load_lines(run.outputs, run.load_id(_LINES), checked)
+    load_lines(run, run.load_id(_LINES), checked)
     return log_export.line_verdicts(checked)
 
 
@@ -45,21 +46,27 @@ def merge_export(run: Run) -> DataFrame:
     run.tables.check("log_entries", _LINES)
     run.outputs.log.create(run.tables["log_entries"].distinct())
     with session.cached(log_export.check_lines(run.tables[_LINES])) as checked:
-        load_lines(run.outputs, run.load_id(_LINES), checked)
+        load_lines(run, run.load_id(_LINES), checked)
     return run.outputs.log.read()
 
 
-def load_lines(outputs: Outputs, load_id: str, checked: DataFrame) -> None:
+def load_lines(run: Run, load_id: str, checked: DataFrame) -> None:
     """Store the new entries among checked lines, then quarantine the bad lines.
 
     The quarantine is written last, even if empty, and so marks the load as complete.
     """
-    quarantine = outputs.quarantine(_LINES)
+    quarantine = run.outputs.quarantine(_LINES)
     if not quarantine.has(load_id):
-        outputs.log.add_new(load_id, log_export.first_entries(checked))
+        entries = log_export.first_entries(checked)
+        run.outputs.log.add_new(load_id, entries, run.settings.faithful_redeliveries)
         quarantine.record(load_id, log_export.refused_lines(checked))
 
 
+def user_activity(outputs: Outputs) -> KeyedTable:
+    """The stored query totals of each user."""
+    return outputs.keyed("user_activity", activity.combine_query_totals)
+
+
 def arrival_batches(entries: DataFrame) -> list[int]:
     """The last arrival of each month, in microseconds since 1970, oldest first."""
     months = entries.groupBy(F.trunc("receive_time", "month"))
@@ -73,17 +80,17 @@ def upsert_activity(run: Run, batch_end: int) -> bool:
     and a month that has grown contributes only its new entries. Redeliveries share their time of
     arrival and therefore their batch. Returns whether there was anything to do.
     """
-    table = run.outputs.user_activity
+    table = user_activity(run.outputs)
     arrived = F.col("receive_time")
     batch = run.tables["log_entries"].where(arrived <= F.timestamp_micros(F.lit(batch_end)))
-    if current := table.latest():
+    if current := table.snapshots.latest():
         read_through = int(current.notes["read_through"])
         if batch_end <= read_through:
             return False
         batch = batch.where(arrived > F.timestamp_micros(F.lit(read_through)))
     totals = activity.single_query_totals(logs.user_queries(batch, run.service))
     notes = {"read_through": str(batch_end)}
-    table.upsert(f"through-{batch_end}", totals, activity.combine_query_totals, notes)
+    table.upsert(f"through-{batch_end}", totals, notes)
     return True
 
 
@@ -101,5 +108,5 @@ def store_user_sketches(run: Run) -> DataFrame:
     """Store a sketch of the users of each day and engine, and return the stored sketches."""
     run.tables.check("log_entries")
     table = run.outputs.user_sketches
-    table.replace(run.load_id("log_entries"), estimates.daily_user_sketches(run.all_queries()))
+    table.replace(run.settings.run_name, estimates.daily_user_sketches(run.all_queries()))
     return table.read()

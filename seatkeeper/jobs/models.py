@@ -24,7 +24,7 @@ def score_dormancy(run: Run) -> Predictions:
     """Train on the log up to the cutoff, save the model, and score with the saved one."""
     run.tables.check("log_entries")
     cut, horizon = run.settings.cutoff, run.settings.inactivity_days
-    version = f"{cut:%Y%m%dT%H%M%S}-{horizon}d-{run.load_id('log_entries')}"
+    version = f"{cut:%Y%m%dT%H%M%S}-{horizon}d-{run.settings.run_name}"
     folder = run.outputs.model_folder("dormancy_risk") / version
     history = session.checkpoint(dormancy.daily_history(run.past_queries(), cut))
     saved = folder / "model"
@@ -40,6 +40,6 @@ def forecast_demand(run: Run) -> Predictions:
     """Forecast the two weeks that end at as-of from the days before them."""
     run.tables.check("usage_metrics")
     cut = run.settings.today - timedelta(days=demand.HORIZON_DAYS)
-    folder = run.outputs.model_folder("seat_demand") / f"{cut}-{run.load_id('usage_metrics')}"
+    folder = run.outputs.model_folder("seat_demand") / f"{cut}-{run.settings.run_name}"
     forecasts = write_once(demand.forecast(run.tables["usage_metrics"], cut), folder / "forecasts")
     return Predictions(forecasts, write_once(demand.quality(forecasts), folder / "quality"))

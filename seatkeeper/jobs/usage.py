@@ -1,5 +1,6 @@
 """The job that loads the vendor's usage export."""
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -26,6 +27,7 @@ def load_metrics(run: Run) -> UsageLoad:
     is_valid = F.col("reason").isNull()
     refused = run.outputs.quarantine("usage_metrics").record(load_id, checked.where(~is_valid))
     days = partition_values(usage.dated_rows(export), "usage_day")
-    table = run.outputs.usage_metrics
-    stored = table.replace(load_id, checked.where(is_valid).drop("usage_date", "reason"), days)
+    valid, table = checked.where(is_valid).drop("usage_date", "reason"), run.outputs.usage_metrics
+    # Replacing days can safely be repeated, and must be if another export came in between.
+    stored = table.replace(f"{load_id}-{uuid.uuid4().hex[:8]}", valid, days)
     return UsageLoad(table.read(stored, days), refused)

@@ -111,8 +111,8 @@ def condense_spans(spans: DataFrame, period: timedelta, as_of: datetime) -> Data
     )
 
 
-def long_pauses(spans: DataFrame, threshold: timedelta, as_of: datetime) -> DataFrame:
-    """The silences longer than a threshold, from spans condensed by at most that period.
+def pauses(spans: DataFrame, threshold: timedelta, as_of: datetime) -> DataFrame:
+    """The silence after each condensed span, and whether it ``is_long``: beyond the threshold.
 
     ``return_time`` is null for a silence that still lasts at as-of.
     """
@@ -125,10 +125,20 @@ def long_pauses(spans: DataFrame, threshold: timedelta, as_of: datetime) -> Data
             (F.col("last_time") + threshold).alias("due_time"),
             following.alias("return_time"),
         )
-        .where(F.coalesce("return_time", F.lit(as_of)) > F.col("due_time"))
+        .withColumn("is_long", F.coalesce("return_time", F.lit(as_of)) > F.col("due_time"))
     )
 
 
+def affected_by_clock(
+    spans: DataFrame, threshold: timedelta, before: datetime, now: datetime
+) -> DataFrame:
+    """The users for whom a silence may have become long, or ended, as the clock moved on."""
+    last = F.col("last_time")
+    falls_due = (last >= before - threshold) & (last < now - threshold)
+    comes_into_view = (last > before) & (last <= now)
+    return spans.where(falls_due | comes_into_view).select("user_email")
+
+
 def policy_backtest(
     queries: DataFrame, as_of: datetime, thresholds: Sequence[int] = BACKTEST_THRESHOLDS
 ) -> DataFrame:
@@ -138,7 +148,8 @@ def policy_backtest(
     start, end = F.col("last_query_time"), F.coalesce("return_time", F.lit(as_of))
     each_threshold = F.explode(F.lit(sorted(set(thresholds)))).alias("threshold_days")
     caught = (
-        long_pauses(spans, shortest, as_of)
+        pauses(spans, shortest, as_of)
+        .where("is_long")
         .select("*", each_threshold)
         .where(elapsed(start + MICROSECOND, end, DAY) >= F.col("threshold_days"))
         .groupBy("threshold_days")

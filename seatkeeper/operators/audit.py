@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from seatkeeper.functions.times import (
     DASH,
     DAY,
+    HOUR,
     MICROSECOND,
     NOT_AVAILABLE,
     REPORT_INSTANT,
@@ -57,6 +58,16 @@ def window_audit(
     return audit_rows(queries, prompts, details, service)
 
 
+def window_summary(logs: DataFrame, service: Service, start: datetime, end: datetime) -> DataFrame:
+    """One row: a window's bounds, its length in hours and the number of rows that its audit has."""
+    queries = log_views.user_queries(log_views.logged_between(logs, start, end), service)
+    return queries.agg(
+        *_period(start, end),
+        F.lit((end - start) // HOUR).alias("hours_back"),
+        F.count_distinct("caller").alias("row_count"),
+    )
+
+
 def daily_audits(
     logs: DataFrame, details: DataFrame, service: Service, report_hour: int, as_of: datetime
 ) -> DataFrame:
@@ -97,13 +108,8 @@ def for_display(rows: DataFrame, start: datetime, end: datetime) -> DataFrame:
     if total == 0:
         blank = rows.sparkSession.range(1).toDF("line_no")
         lines = lines.unionByName(blank, allowMissingColumns=True)
-    return lines.withColumns(
-        {
-            "window_start": F.lit(start.strftime(REPORT_INSTANT)),
-            "window_end": F.lit(end.strftime(REPORT_INSTANT)),
-            "active_users": F.lit(total).cast("bigint"),
-        }
-    )
+    active_users = F.lit(total).cast("bigint").alias("active_users")
+    return lines.select("*", *_period(start, end), active_users)
 
 
 def event_level_audit(logs: DataFrame, details: DataFrame, service: Service) -> DataFrame:
@@ -133,6 +139,11 @@ def archive_summary(archive: DataFrame) -> DataFrame:
     )
 
 
+def _period(start: datetime, end: datetime) -> list[Column]:
+    bounds = {"window_start": start, "window_end": end}
+    return [F.lit(bound.strftime(REPORT_INSTANT)).alias(name) for name, bound in bounds.items()]
+
+
 def _report_order() -> list[Column]:
     return [F.desc("last_query_time"), F.asc("user_email")]
 

@@ -7,7 +7,7 @@ account with a third of the log costs no more than anyone else.
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatkeeper.functions.times import period_number
@@ -17,44 +17,27 @@ from seatkeeper.operators.joins import lookup
 def rolling_active_users(queries: DataFrame, spans: Sequence[int] = (1, 7, 30, 45)) -> DataFrame:
     """Per day with queries: the exact distinct users of the last N days, and first-time users.
 
-    A user enters a span's count on an active day and leaves it N days later, or on the next active
-    day if that is sooner. Summing these changes avoids copying each active day N times.
+    A user is counted on a day through their latest active day up to then. Active days are first
+    counted by how long they remain the latest, so only those counts are spread over later days.
     """
-    day = F.col("activity_day")
+    day = F.col("day")
     by_user = Window.partitionBy("user_email").orderBy(day)
-    visits = (
-        queries.select("user_email", F.to_date("log_time").alias("activity_day"))
+    latest_for = F.least(F.datediff(F.lead(day).over(by_user), day), F.lit(max(spans)))
+    age = F.col("age")
+    return (
+        queries.select("user_email", F.to_date("log_time").alias("day"))
         .distinct()
-        .select(
-            day,
-            F.least(F.datediff(F.lead(day).over(by_user), day), F.lit(max(spans))).alias("gap"),
-            F.lag(day).over(by_user).isNull().alias("is_new"),
-        )
-        .groupBy(day, "gap")
+        .withColumns({"latest_for": latest_for, "is_new": F.lag(day).over(by_user).isNull()})
+        .groupBy(day, "latest_for")
         .agg(F.count("*").alias("users"), F.count_if("is_new").alias("newcomers"))
-    )
-
-    def leaving(span: int) -> Column:
-        last = F.date_add(day, F.least("gap", F.lit(span)))
-        return F.struct(last.alias("activity_day"), F.lit(span).alias("leaves"))
-
-    def change(span: int) -> Column:
-        leaves, users = F.col("leaves"), F.col("users")
-        return F.sum(F.when(leaves == 0, users).when(leaves == span, -users).otherwise(0))
-
-    entering = F.struct(day, F.lit(0).alias("leaves"))
-    changes = (
-        visits.select("users", "newcomers", F.inline(F.array(entering, *map(leaving, spans))))
-        .groupBy(day)
+        .withColumn("age", F.explode(F.sequence(F.lit(0), F.col("latest_for") - 1)))
+        .groupBy(F.date_add(day, age).alias("activity_day"))
         .agg(
-            *(change(span).alias(f"active_{span}d") for span in spans),
-            F.sum(F.when(F.col("leaves") == 0, F.col("newcomers"))).alias("new_users"),
+            *(F.sum(F.when(age < span, F.col("users"))).alias(f"active_{span}d") for span in spans),
+            F.sum(F.when(age == 0, F.col("newcomers"))).alias("new_users"),
         )
+        .where(F.col("new_users").isNotNull())
     )
-    # This window sees one row per calendar day.
-    so_far = Window.orderBy(day)
-    running = {f"active_{span}d": F.sum(f"active_{span}d").over(so_far) for span in spans}
-    return changes.withColumns(running).where(F.col("new_users").isNotNull())
 
 
 def user_sessions(queries: DataFrame, gap: timedelta = timedelta(minutes=30)) -> DataFrame:

@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seatkeeper.functions.evaluation import evaluated_once
 from seatkeeper.functions.text import squeeze
 from seatkeeper.functions.times import MILLISECOND, SECOND, elapsed
 
@@ -15,6 +16,10 @@ _LOG_REGISTERS = 14
 # A percentile's rank is off by at most one part in this many.
 _RANK_ACCURACY = 5_000
 
+# With this many texts in a frequent-items sketch, a count is off by under 0.05% of all prompts.
+_TRACKED_TEXTS = 6_000
+_MERGE_GROUPS = 256
+
 
 def daily_user_sketches(queries: DataFrame) -> DataFrame:
     """Per day and known engine: the exact number of queries, and a sketch of their users."""
@@ -79,16 +84,25 @@ def arrival_lag(logs: DataFrame, ranks: Sequence[int] = (50, 95, 99)) -> DataFra
 
 
 def frequent_prompts(prompts: DataFrame, share: float = 0.0015) -> DataFrame:
-    """The texts, ignoring case and spacing, that make up at least a share of all prompts."""
-    counts = (
-        prompts.select("prompt_id", squeeze(F.lower("prompt")).alias("prompt"))
-        .where(F.col("prompt") != "")
-        .groupBy("prompt")
-        .agg(F.count_distinct("prompt_id").alias("approx_count"))
-    )
-    total = counts.agg(F.sum("approx_count")).scalar()
-    return counts.withColumn("total_prompts", total).where(
-        F.col("approx_count") >= share * F.col("total_prompts")
+    """The texts, ignoring case and spacing, estimated to make up at least a share of all prompts.
+
+    A frequent-items sketch replaces a shuffle of every distinct text. Sketches are merged in two
+    steps, so that no task receives one from every partition.
+    """
+    texts = prompts.select("prompt_id", evaluated_once(squeeze(F.lower("prompt"))).alias("prompt"))
+    tracked = F.lit(_TRACKED_TEXTS)
+    sketch = F.call_function("approx_top_k_accumulate", F.col("prompt"), tracked)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    counted = F.call_function("approx_top_k_estimate", F.col("sketch"), tracked)
+    return (
+        texts.where(F.col("prompt") != "")
+        .distinct()
+        .withColumn("group", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy("group")
+        .agg(sketch.alias("sketch"), F.count("*").alias("prompts"))
+        .agg(merged.alias("sketch"), F.sum("prompts").alias("total_prompts"))
+        .select(F.inline(counted).alias("prompt", "approx_count"), "total_prompts")
+        .where(F.col("approx_count") >= share * F.col("total_prompts"))
     )
 
 

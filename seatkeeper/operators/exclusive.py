@@ -55,7 +55,9 @@ def _accepted_pairs(entries: DataFrame, tolerance_ms: int, slice_rows: int) -> D
         results = session.checkpoint(_pair_within_slices(timeline, tolerance_ms))
         accepted.append(results.where(F.col("distance_ms").isNotNull()))
         undecided = results.where(F.col("distance_ms").isNull())
-        waited, waiting = waiting, undecided.count()
+        # No more pairs can be waiting than the scarcer side has entries.
+        sides = undecided.agg(F.count("query_id"), F.count("prompt_id")).first()
+        waited, waiting = waiting, min(sides)
         if waiting == 0:
             return reduce(DataFrame.unionByName, accepted)
         entries = timeline.join(_entries_of(undecided), ["is_prompt", "entry_id"], "left_semi")

@@ -5,7 +5,8 @@ rule whatever happens elsewhere. Following best partners from any entry leads to
 an entry outside the slice, and then the whole chain is left undecided.
 """
 
-from bisect import bisect_left
+import sys
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
@@ -20,43 +21,49 @@ _RESULT = pa.schema(
 class _Piles:
     """The unpaired entries of one kind, in one pile per instant with the least id on top.
 
-    An id of ``None`` stands for the nearest entry outside the slice, and blocks its pile.
+    Entries are known by the rank of their id, from 1. Rank 0 stands for the nearest entry outside
+    the slice, and blocks its pile.
     """
 
-    def __init__(self, entries: Iterable[tuple[int, str | None]]):
-        self.times, self.ids, self.blocked = [], [], []
+    def __init__(self, entries: Iterable[tuple[int, int]]):
+        self.times, self.ranks = [], []
         for at, group in groupby(entries, itemgetter(0)):
-            ids = [entry_id for _, entry_id in group]
             self.times.append(at)
-            self.ids.append(ids)
-            self.blocked.append(ids[-1] is None)
+            self.ranks.append([rank for _, rank in group])
+        self._tops = [ranks[-1] for ranks in self.ranks]
+        self.blocked = [top == 0 for top in self._tops]
         self._skip = {-1: {}, 1: {}}
 
-    def best_for(self, at: int, tolerance_ms: int) -> tuple[int, str, int] | None:
-        """Distance, id and pile of the best partner in reach of an instant."""
-        best, limit = None, tolerance_ms - 1
-        after = bisect_left(self.times, at)
-        for pile, step in ((after - 1, -1), (after, 1)):
-            while 0 <= (pile := self._filled(pile, step)) < len(self.times):
-                distance = abs(self.times[pile] - at) // 1000
-                if distance > limit:
-                    break
-                found = (distance, self.ids[pile][-1] or "", pile)
-                best, limit = min(best or found, found), distance
-                pile += step
+    def best_for(self, at: int, tolerance_ms: int) -> tuple[int, int, int] | None:
+        """Distance, rank and pile of the best partner in reach of an instant."""
+        times, best = self.times, None
+        after = bisect_left(times, at)
+        for pile in (self._filled(after - 1, -1), self._filled(after, 1)):
+            distance = abs(times[pile] - at) // 1000 if 0 <= pile < len(times) else tolerance_ms
+            if distance < tolerance_ms:
+                # Piles further out tie with this one up to the end of its millisecond.
+                reach = distance * 1000 + 999
+                start = pile if pile >= after else bisect_left(times, at - reach, 0, pile)
+                end = pile + 1 if pile < after else bisect_right(times, at + reach, pile)
+                top = min(self._tops[start:end])
+                found = (distance, top, self._tops.index(top, start))
+                best = min(best or found, found)
         return best
 
-    def take(self, pile: int) -> str:
+    def take(self, pile: int) -> int:
         """Remove the top entry of a pile."""
-        if len(self.ids[pile]) == 1:
+        ranks = self.ranks[pile]
+        taken = ranks.pop()
+        self._tops[pile] = ranks[-1] if ranks else sys.maxsize
+        if not ranks:
             self._skip[-1][pile], self._skip[1][pile] = pile - 1, pile + 1
-        return self.ids[pile].pop()
+        return taken
 
-    def undecided(self, others: "_Piles", tolerance_ms: int) -> Iterator[str]:
+    def undecided(self, others: "_Piles", tolerance_ms: int) -> Iterator[int]:
         """The entries that still have a possible partner."""
-        for at, ids in zip(self.times, self.ids):
-            if ids and others.best_for(at, tolerance_ms):
-                yield from (entry_id for entry_id in ids if entry_id is not None)
+        for at, ranks in zip(self.times, self.ranks):
+            if ranks and others.best_for(at, tolerance_ms):
+                yield from filter(None, ranks)
 
     def _filled(self, pile: int, step: int) -> int:
         """The first pile from here on in a direction that is not empty."""
@@ -69,27 +76,31 @@ class _Piles:
 
 def pair_slice(entries: pa.Table, tolerance_ms: int) -> pa.Table:
     """The certain pairs of a slice, then its undecided entries with null for the other id."""
-    order = [("engine_id", "ascending"), ("at", "ascending"), ("entry_id", "descending")]
-    columns = entries.sort_by(order).select(["engine_id", "is_prompt", "at", "entry_id"])
+    entries = entries.sort_by("entry_id")
+    ids = [None, *entries["entry_id"].drop_null().to_pylist()]
+    ranks = pa.array([*range(1, len(ids)), *[0] * entries["entry_id"].null_count], pa.int64())
+    order = [("engine_id", "ascending"), ("at", "ascending"), ("rank", "descending")]
+    columns = entries.select(["engine_id", "is_prompt", "at"]).append_column("rank", ranks)
     results = []
-    for _, group in groupby(zip(*columns.to_pydict().values()), itemgetter(0)):
+    for _, group in groupby(zip(*columns.sort_by(order).to_pydict().values()), itemgetter(0)):
         rows = list(group)
         queries = _Piles(row[2:] for row in rows if not row[1])
         prompts = _Piles(row[2:] for row in rows if row[1])
-        results += _certain_pairs(queries, prompts, tolerance_ms)
+        pairs = _certain_pairs(queries, prompts, tolerance_ms)
+        results += ((ids[query], ids[prompt], distance) for query, prompt, distance in pairs)
         if any(queries.blocked) or any(prompts.blocked):
-            results += ((query, None, None) for query in queries.undecided(prompts, tolerance_ms))
-            results += ((None, prompt, None) for prompt in prompts.undecided(queries, tolerance_ms))
+            results += ((ids[q], None, None) for q in queries.undecided(prompts, tolerance_ms))
+            results += ((None, ids[p], None) for p in prompts.undecided(queries, tolerance_ms))
     return pa.table(list(zip(*results)), schema=_RESULT) if results else _RESULT.empty_table()
 
 
 def _certain_pairs(
     queries: _Piles, prompts: _Piles, tolerance_ms: int
-) -> Iterator[tuple[str, str, int]]:
+) -> Iterator[tuple[int, int, int]]:
     for start in range(len(queries.times)):
         # Piles of queries and of prompts in turn, each the best partner of the one before it.
         chain = [start]
-        while chain and queries.ids[start] and not queries.blocked[start]:
+        while chain and queries.ranks[start] and not queries.blocked[start]:
             own, others = (queries, prompts) if len(chain) % 2 else (prompts, queries)
             best = others.best_for(own.times[chain[-1]], tolerance_ms)
             if best is None:

@@ -7,7 +7,7 @@ picks up the targets of the ticks around it. The clock thus bounds both the rows
 candidates of a probe, however many entries arrive at once.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -44,7 +44,7 @@ def nearest_join(
     in_reach = best.ms < tolerance_ms
     marks = targets.select(*keys, F.col(target_time).alias("at"), *([weight] if weight else []))
     chosen = (
-        with_neighbours(probes, marks, probe_time, tolerance_ms, keys, weight)
+        with_neighbours(probes, marks, probe_time, tolerance_ms, keys, weight, _earliest_nearest)
         .withColumn("_best", F.array_min(ranked).cast("struct<ms: bigint, at: timestamp>"))
         .withColumn("distance_ms", F.when(in_reach, best.ms))
         # An unmatched probe looks up its own instant, where no target can be. Null would send all
@@ -55,6 +55,21 @@ def nearest_join(
     return lookup(chosen, targets.withColumn("_at", F.col(target_time)), [*keys, "_at"]).drop("_at")
 
 
+def _all_nearest(marks_of: Callable[[int], Column]) -> list[Column]:
+    """Every mark that may be nearest. Marks that tie can lie in two ticks on either side."""
+    return [marks_of(step) for step in (-2, -1, 0, 1, 2)]
+
+
+def _earliest_nearest(marks_of: Callable[[int], Column]) -> list[Column]:
+    """The fewer marks that can win if ties go to the earliest.
+
+    Marks in the probe's own tick all tie at distance 0, which only the tick before can match.
+    """
+    own = marks_of(0)
+    first_onward = F.slice(F.coalesce(own, marks_of(1)), 1, 1)
+    return [F.when(own.isNull(), marks_of(-2)), marks_of(-1), first_onward]
+
+
 def with_neighbours(
     probes: DataFrame,
     marks: DataFrame,
@@ -62,11 +77,11 @@ def with_neighbours(
     tolerance_ms: int,
     keys: Sequence[str] = (),
     weight: str | None = None,
+    shortlist: Callable[[Callable[[int], Column]], list[Column]] = _all_nearest,
 ) -> DataFrame:
-    """Add ``neighbours``: a short list that holds every mark in reach that could be the nearest.
+    """Add ``neighbours``: a short list of the marks that could be nearest to each probe.
 
-    Marks have one row per key and instant ``at``; their other columns are carried along. Marks
-    that tie in whole milliseconds can lie in two ticks, so two are taken from either side.
+    Marks have one row per key and instant ``at``; their other columns are carried along.
     """
     block_ticks = tolerance_ms * _TOLERANCES_PER_BLOCK
     probes = probes.withColumn("_tick", period_number(F.col(probe_time), MILLISECOND))
@@ -75,9 +90,12 @@ def with_neighbours(
     blocks = F.sequence(*(floor_div(end, block_ticks) for end in (tick - margin, tick + margin)))
     in_block = Window.partitionBy(*keys, "_block").orderBy("_tick")
 
-    shifts = ("lag(_marks, 2)", "lag(_marks, 1)", "lead(_marks, 1)", "lead(_marks, 2)")
-    around = [F.expr(f"{shift} IGNORE NULLS").over(in_block) for shift in shifts]
-    found = {"neighbours": F.flatten(F.array_compact(F.array(own, *around)))}
+    def marks_of(step: int) -> Column:
+        """The marks of this tick, or of the n-th tick before or after it that has any."""
+        shift = f"{'lead' if step > 0 else 'lag'}(_marks, {abs(step)}) IGNORE NULLS"
+        return F.expr(shift).over(in_block) if step else own
+
+    found = {"neighbours": F.flatten(F.array_compact(F.array(*shortlist(marks_of))))}
     if weight:
         found["_reach"] = _reach_of_tick(in_block, weight, tolerance_ms)
     by_tick = (
@@ -95,14 +113,14 @@ def with_neighbours(
 
 
 def _ticks(probes: DataFrame, marks: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key and tick: its marks, or null, and whether a probe falls in it."""
-    mark = F.struct(*(column for column in marks.columns if column not in keys)).alias("_mark")
+    """Per key and tick: its marks in time order, or null, and whether a probe falls in it."""
+    mark = F.struct("at", *marks.drop("at", *keys).columns).alias("_mark")
     return (
         marks.select(*keys, period_number(F.col("at"), MILLISECOND).alias("_tick"), mark)
         .unionByName(probes.select(*keys, "_tick"), allowMissingColumns=True)
         .groupBy(*keys, "_tick")
         .agg(F.collect_list("_mark").alias("_marks"), F.max(F.isnull("_mark")).alias("_probed"))
-        .withColumn("_marks", F.when(F.size("_marks") > 0, F.col("_marks")))
+        .withColumn("_marks", F.when(F.size("_marks") > 0, F.sort_array("_marks")))
     )
 
 

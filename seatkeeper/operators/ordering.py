@@ -44,7 +44,7 @@ def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> tuple
     sizes = dict(placed.groupBy(SLICE).count().collect())
     partitions = range(max(sizes, default=0) + 1)
     *offsets, total = accumulate((sizes.get(partition, 0) for partition in partitions), initial=0)
-    rows_before = F.from_json(F.lit(str(offsets)), "array<bigint>")[F.col(SLICE).cast("int")]
+    rows_before = F.lit(offsets)[F.col(SLICE).cast("int")]
     number = rows_before + F.col(POSITION) % (1 << _ROW_BITS) + 1
     return placed.withColumn(name, number).drop(POSITION, SLICE), total
 

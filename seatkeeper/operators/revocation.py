@@ -34,6 +34,8 @@ _REVOKED_MESSAGE = "Successfully revoked %s license from %s."
 _FAILED_MESSAGE = "License revocation failed."
 _DRY_RUN_MESSAGE = "[DRY RUN] Would unassign license from %s in %s."
 _REFUSED_MESSAGE = "User does not have an active license (State: %s)."
+_NO_PARENT_MESSAGE = "License parent resource not found."
+_NO_PARENT_ERROR = "Parent resource is missing from status."
 
 
 def is_dormant(cutoff: datetime) -> Column:
@@ -141,25 +143,31 @@ def order_outcomes(
         .select("first.*")
         .fillna({"dry_run": False})
     )
+    no_parent = F.col("has_license") & F.col("parent_resource").isNull()
     outcome = (
-        F.when(~F.col("has_license"), REFUSED)
+        F.when(~F.col("has_license") | no_parent, REFUSED)
         .when(F.col("dry_run"), DRY_RUN)
         .when(is_filled(F.col("update_error")), FAILED)
         .otherwise(REVOKED)
     )
-    error = F.when(outcome == FAILED, F.col("update_error")).otherwise(F.col("error_text"))
+    error = (
+        F.when(no_parent, _NO_PARENT_ERROR)
+        .when(outcome == FAILED, F.col("update_error"))
+        .otherwise(F.col("error_text"))
+    )
     checked = with_status(people, licenses, subscriptions)
     decided = _with_update_error(checked, subscriptions).select(
         "request_id",
         *SEAT_KEY,
+        "has_license",
         "state",
         F.col("last_login_time").alias("last_activity"),
         "dry_run",
         outcome.alias("outcome"),
         error.alias("error_text"),
     )
-    refusal = F.format_string(_REFUSED_MESSAGE, "state")
-    return _explained(decided, service).withColumn("message", F.coalesce("message", refusal))
+    refusals = F.when(no_parent, _NO_PARENT_MESSAGE), F.format_string(_REFUSED_MESSAGE, "state")
+    return _explained(decided, service).withColumn("message", F.coalesce("message", *refusals))
 
 
 def revoked_keys(outcomes: DataFrame) -> DataFrame:
@@ -203,8 +211,7 @@ def summary_record(
         ),
         F.lit(dry_run).alias("dry_run"),
         F.lit("INFO").alias("severity"),
-        *_signature(logged_at),
-    )
+    ).select("*", *_signature(logged_at))
 
 
 def _with_update_error(rows: DataFrame, subscriptions: DataFrame) -> DataFrame:
@@ -231,4 +238,9 @@ def _explained(decided: DataFrame, service: Service) -> DataFrame:
 
 
 def _signature(logged_at: datetime) -> list[Column]:
-    return [F.lit(logged_at.isoformat()).alias("logged_at"), F.lit(AGENT).alias("agent")]
+    return [
+        F.uuid().alias("insert_id"),
+        F.lit(logged_at).alias("log_time"),
+        F.lit(logged_at.isoformat()).alias("logged_at"),
+        F.lit(AGENT).alias("agent"),
+    ]

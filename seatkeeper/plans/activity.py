@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seatkeeper.jobs.logs import catch_up_activity, store_user_sketches, upsert_activity
+from seatkeeper.jobs import logs
 from seatkeeper.operators import activity, engagement, estimates, identities
 from seatkeeper.run import Run
 from seatkeeper.settings import DEFAULTS, Settings
-from seatkeeper.sources.snapshots import BUCKET
 
 
 def inactive_users(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -29,9 +28,9 @@ def last_activity_upsert(
 ) -> DataFrame:
     """Fold the log into the per-user table month by month, retrying the last; that table."""
     run = Run(spark, data_dir, settings)
-    batches = catch_up_activity(run)
-    upsert_activity(run, batches[-1])
-    return run.outputs.user_activity.read().drop(BUCKET)
+    batches = logs.catch_up_activity(run)
+    logs.upsert_activity(run, batches[-1])
+    return logs.user_activity(run.outputs).read()
 
 
 def rolling_active_users(
@@ -45,7 +44,7 @@ def approx_active_users(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Store a user sketch per day and engine; estimated users by engine and month from those."""
-    return estimates.active_users(store_user_sketches(Run(spark, data_dir, settings)))
+    return estimates.active_users(logs.store_user_sketches(Run(spark, data_dir, settings)))
 
 
 def user_sessions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

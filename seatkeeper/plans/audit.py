@@ -17,6 +17,13 @@ def usage_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
     return audit.latest_first(audit_rows(Run(spark, data_dir, settings)))
 
 
+def audit_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The usage audit's window and number of rows, without reading prompts or licences."""
+    run = Run(spark, data_dir, settings)
+    entries = run.tables["log_entries"]
+    return audit.window_summary(entries, run.service, settings.window_start, settings.as_of)
+
+
 def daily_audit_export(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

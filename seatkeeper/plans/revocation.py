@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from seatkeeper.jobs.daily import run_daily
 from seatkeeper.jobs.push import push_revocations
 from seatkeeper.jobs.revocation import carry_out_orders, run_cycle
-from seatkeeper.operators import revocation, trail
+from seatkeeper.operators import identities, revocation, safeguards, seat_usage, trail
 from seatkeeper.operators.licenses import SEAT_KEY
 from seatkeeper.run import Run
 from seatkeeper.settings import DEFAULTS, Settings
@@ -114,6 +114,30 @@ def recheck_dormant_seats(
     return revocation.recheck_against_listing(seats, run.tables["license_pages"], settings.cutoff)
 
 
+def revocation_objections(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Each seat that the cycle would take, with any evidence that taking it would be a mistake."""
+    run = Run(spark, data_dir, settings)
+    licenses, service, cutoff = run.tables["user_licenses"], run.service, settings.cutoff
+    aliased = identities.alias_protected_seats(
+        licenses, run.tables["log_entries"], service, cutoff, settings.as_of
+    )
+    return safeguards.objections(licenses, run.recent_queries(), aliased, service, cutoff)
+
+
+def seat_reallocation(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The seats that the cycle would free, offered to the heaviest users without a licence."""
+    run = Run(spark, data_dir, settings)
+    licenses = run.tables["user_licenses"]
+    seats = revocation.candidates(licenses, run.service, settings.cutoff)
+    outcomes = revocation.cycle_outcomes(seats, run.tables["subscriptions"], run.service)
+    waiting = seat_usage.unlicensed_users(run.recent_queries(), licenses)
+    return safeguards.reallocation(outcomes, waiting)
+
+
 def trail_run_reconciliation(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -23,6 +23,7 @@ _REQUIRED_SETTINGS = {
 # Settings that can only be given when a session starts. Results do not depend on them.
 _START_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Every batch of a stream generates the same classes, more than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of each column expression doubles the time to build a plan.

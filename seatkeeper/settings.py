@@ -52,6 +52,8 @@ class Settings:
         days_back: How many days before as-of the daily usage report starts.
         report_hour: The UTC hour at which each daily audit window ends.
         dry_run: Decide and log revocations, but change no licence.
+        faithful_redeliveries: The log export never changes an entry that it repeats. Loads then
+            look for repeats only on the entry's own day instead of in the whole stored log.
         run_id: Names the run, so that a restart finishes it instead of repeating it.
         output_dir: Where jobs write. If unset, a new folder in the shared checkpoint folder.
         locations: Input tables that lie outside the data folder, by table name. A value is a
@@ -65,6 +67,7 @@ class Settings:
     days_back: int = 30
     report_hour: int = 21
     dry_run: bool = False
+    faithful_redeliveries: bool = False
     run_id: str | None = None
     output_dir: str | None = None
     locations: Mapping[str, str] = field(default_factory=dict)

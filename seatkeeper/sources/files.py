@@ -59,6 +59,10 @@ class Location:
     def _matches(self, pattern: str):
         return self._system.globStatus(self._new_path(f"{self.path}/{pattern}")) or []
 
+    def size(self) -> int:
+        """The bytes stored here and below."""
+        return self._system.getContentSummary(self._new_path(self.path)).getLength()
+
     def stamp(self) -> str:
         """Path, size and modification time, which change when a file is replaced."""
         status = self._system.getFileStatus(self._new_path(self.path))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from seatkeeper.sources import schemas
-from seatkeeper.sources.files import Location, read_folders, write_parquet
+from seatkeeper.sources.files import Location, partition_values, read_folders, write_parquet
 
 # The load_id of the entries that the store began with.
 INITIAL_LOAD = "initial"
@@ -30,19 +30,23 @@ class LogStore:
             with self.root.published() as stage:
                 write_parquet(_stored_form(entries, INITIAL_LOAD), stage, "log_date")
 
-    def add_new(self, load_id: str, entries: DataFrame) -> None:
-        """Append those of some distinct entries whose ``insert_id`` is not stored on any day.
+    def add_new(self, load_id: str, entries: DataFrame, own_days_only: bool = False) -> None:
+        """Append those of some distinct entries whose ``insert_id`` is not stored yet.
 
-        Only the id column of the store is read. A load that stopped halfway can simply be
-        repeated, since whatever it did store is found here.
+        Only the id column of the store is read: of all days, or of the entries' own days. A load
+        that stopped halfway can simply be repeated, since whatever it did store is found here.
         """
+        offered = _stored_form(entries, load_id)
         if self.root.exists():
+            stored, day = self.read(), F.col("log_date")
+            if own_days_only:
+                days = partition_values(offered, "log_date") - {None}
+                stored = stored.where(day.isNull() | day.isin(days))
             # Narrowing the stored ids to those offered lets Spark stream the store past a small
             # load, where a direct anti join would shuffle every stored id.
-            offered = entries.select("insert_id")
-            known = self.read().select("insert_id").join(offered, "insert_id", "left_semi")
-            entries = entries.join(known, "insert_id", "left_anti")
-        write_parquet(_stored_form(entries, load_id), self.root, "log_date")
+            known = stored.join(offered, "insert_id", "left_semi")
+            offered = offered.join(known, "insert_id", "left_anti")
+        write_parquet(offered, self.root, "log_date")
 
     def register(self, dataset: str, view: str) -> bool:
         """Make every stored day queryable as ``dataset.view``; return whether the name is new."""

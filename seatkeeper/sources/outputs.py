@@ -1,16 +1,16 @@
 """The layout of the output folder."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 
 from seatkeeper import session
 from seatkeeper.sources.files import Location
+from seatkeeper.sources.keyed import KeyedTable
 from seatkeeper.sources.ledger import Ledger
 from seatkeeper.sources.log_store import LogStore
 from seatkeeper.sources.report_archive import ReportArchive
-from seatkeeper.sources.snapshots import KeyedTable, SnapshotTable
-
-_PERSON = ("user_email",)
-_SEAT = ("parent_resource", "user_email")
+from seatkeeper.sources.snapshots import SnapshotTable
 
 
 class Outputs:
@@ -25,28 +25,28 @@ class Outputs:
         self.licenses = SnapshotTable(root / "licenses")
         self.revoked_keys = Ledger(root / "revoked_keys", "run_id")
         self.outcomes = Ledger(root / "outcomes", "run_id")
-        self.attempts = Ledger(root / "trail" / "attempts", "run_id")
-        self.summaries = Ledger(root / "trail" / "summaries", "run_id")
+        # Together these two are a trail_entries table, which the trail's analyses can read.
+        self.attempts = Ledger(root / "trail" / "kind=attempts", "run_id")
+        self.summaries = Ledger(root / "trail" / "kind=summaries", "run_id")
         self.reports = ReportArchive(root)
 
         self.log = LogStore(root / "log")
         self.listing = SnapshotTable(root / "listing")
         self.listing_errors = Ledger(root / "listing_errors", "load_id")
         self.stale_subscriptions = Ledger(root / "stale_subscriptions", "load_id")
-        self.license_records = KeyedTable(root / "license_records", _SEAT)
         self.deleted_keys = Ledger(root / "deleted_keys", "load_id")
         self.usage_metrics = SnapshotTable(root / "usage_metrics", "usage_day")
-        self.user_activity = KeyedTable(root / "user_activity", _PERSON)
         self.user_sketches = SnapshotTable(root / "user_sketches", "activity_month")
 
-        self.last_calls = KeyedTable(root / "last_calls", _PERSON)
-        self.activity_spans = KeyedTable(root / "activity_spans", _PERSON)
-        self.inactivity_alerts = KeyedTable(root / "inactivity_alerts", _PERSON)
         self.unlicensed_use = SnapshotTable(root / "unlicensed_use", "week")
         self.daily_usage = SnapshotTable(root / "daily_usage", "week")
         self.engine_activity = SnapshotTable(root / "engine_activity", "day")
         self.prompt_pairs = SnapshotTable(root / "prompt_pairs", "day")
 
+    def keyed(self, name: str, fold: Callable[[DataFrame], DataFrame]) -> KeyedTable:
+        """A table that a job or stream keeps current by folding rows into it."""
+        return KeyedTable(self.root / name, fold)
+
     def quarantine(self, table: str) -> Ledger:
         """The rows of an input table that loads have refused, each with its reason."""
         return Ledger(self.root / "quarantine" / table, "load_id")

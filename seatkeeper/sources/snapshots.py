@@ -10,19 +10,15 @@ A table takes one writer at a time.
 """
 
 import json
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from seatkeeper import session
 from seatkeeper.sources.files import Location, partition_values, read_folders, write_parquet
 
-BUCKET = "bucket"
-BUCKET_COUNT = 16
-
 _CONTENTS = "_contents.json"
 
 
@@ -43,17 +39,14 @@ class Snapshot:
     folders: dict[str, str]
     notes: dict[str, str]
 
-    def changed_since(self, earlier: "Snapshot") -> set[str]:
-        """The partitions that were rewritten, added or emptied after an earlier snapshot."""
-        return {value for value, _ in self.folders.items() ^ earlier.folders.items()}
-
 
 class SnapshotTable:
     """A table of snapshots, optionally partitioned by a date or integer column without nulls."""
 
-    def __init__(self, root: Location, partition: str | None = None):
+    def __init__(self, root: Location, partition: str | None = None, rebalance: bool = True):
         self.root = root
         self.partition = partition
+        self._rebalance = rebalance
 
     def latest(self) -> Snapshot | None:
         """The current snapshot, if anything has been written."""
@@ -96,29 +89,26 @@ class SnapshotTable:
             replaced = set(map(str, partitions))
             kept = {value: path for value, path in current.folders.items() if value not in replaced}
         with version.published() as stage:
-            # Rows grouped by a key are already arranged by its hash, and so by bucket.
-            write_parquet(rows, stage, self.partition, rebalance=self.partition != BUCKET)
+            write_parquet(rows, stage, self.partition, self._rebalance)
             folders = kept | self._written_folders(stage, version.name)
             snapshot = Snapshot(number, rows.schema.jsonValue(), folders, notes or {})
             (stage / _CONTENTS).write_text(json.dumps(asdict(snapshot)))
+            if self.root.last_match(f"version={number:08d}-*"):
+                raise FileExistsError(f"{self.root.path} was changed by another run meanwhile")
         return snapshot
 
     def merge(
-        self,
-        label: str,
-        rows: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        notes: dict[str, str] | None = None,
+        self, label: str, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> Snapshot:
         """Rewrite the partitions that rows fall into as ``combine(stored, rows)``."""
         if written := self.labelled(label):
             return written
         current = self.latest()
         if current is None:
-            return self.replace(label, rows, notes=notes)
+            return self.replace(label, rows)
         with session.cached(rows):
             touched = partition_values(rows, self.partition)
-            return self.replace(label, combine(self.read(current, touched), rows), touched, notes)
+            return self.replace(label, combine(self.read(current, touched), rows), touched)
 
     def _find(self, pattern: str) -> Snapshot | None:
         version = self.root.last_match(pattern)
@@ -129,29 +119,3 @@ class SnapshotTable:
             return {"": version}
         names = (folder.name for folder in stage.glob(f"{self.partition}=*"))
         return {name.partition("=")[2]: f"{version}/{name}" for name in names}
-
-
-class KeyedTable(SnapshotTable):
-    """A snapshot table that is split into buckets by the hash of a key."""
-
-    def __init__(self, root: Location, key: Sequence[str]):
-        super().__init__(root, BUCKET)
-        self.key = key
-
-    def bucketed(self, rows: DataFrame) -> DataFrame:
-        """Rows with the bucket that they belong in."""
-        return rows.withColumn(BUCKET, F.pmod(F.hash(*self.key), F.lit(BUCKET_COUNT)))
-
-    def upsert(
-        self,
-        label: str,
-        rows: DataFrame,
-        fold: Callable[[DataFrame], DataFrame],
-        notes: dict[str, str] | None = None,
-    ) -> Snapshot:
-        """Fold rows into the stored ones. ``fold`` reduces rows by key and keeps their columns."""
-
-        def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return self.bucketed(fold(stored.unionByName(new)))
-
-        return self.merge(label, self.bucketed(fold(rows)), combine, notes)

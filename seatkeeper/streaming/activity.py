@@ -6,7 +6,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seatkeeper import session
 from seatkeeper.operators import activity, licenses, logs
+from seatkeeper.sources.keyed import KeyedTable
 from seatkeeper.streaming.base import Stream
 
 
@@ -15,58 +17,82 @@ class LastActivity(Stream):
 
     name = "last_activity"
 
+    @property
+    def table(self) -> KeyedTable:
+        """The stored last calls."""
+        return self.outputs.keyed("last_calls", activity.latest_calls)
+
     def transform(self, rows: DataFrame) -> DataFrame:
         return activity.principal_calls(rows, self.run.service).where(F.col("user_email") != "")
 
     def store(self, batch: DataFrame, label: str) -> None:
-        self.outputs.last_calls.upsert(label, batch, activity.latest_calls)
+        self.table.upsert(label, batch)
 
     def result(self) -> DataFrame:
-        return self.outputs.last_calls.read().select("user_email", "last_time", "last_method")
+        return self.table.read()
 
 
 class InactivityAlerts(Stream):
     """Keeps an alert for each silence longer than the threshold, open until the person returns.
 
     The state is each user's first and last query per period of the threshold's length, a few rows
-    a year. Alerts are derived from it afresh for the buckets that changed, so one that a late
-    entry disproves is corrected or withdrawn.
+    a year. Whenever a user is assessed, all their alerts are derived from it afresh and replace
+    the earlier ones, so an alert that a late entry disproves is corrected or withdrawn.
     """
 
     name = "inactivity_alerts"
     pinned = ("inactivity_days",)
 
+    @property
+    def table(self) -> KeyedTable:
+        """Each user's latest assessment, with the list of alerts that it found."""
+        return self.outputs.keyed("inactivity_alerts", _latest_assessments)
+
     def transform(self, rows: DataFrame) -> DataFrame:
         return activity.instant_spans(logs.user_queries(rows, self.run.service))
 
     def store(self, batch: DataFrame, label: str) -> None:
-        threshold = self.run.settings.threshold
-        condense = partial(activity.condense_spans, period=threshold, as_of=self.clock())
-        self.outputs.activity_spans.upsert(label, batch, condense)
-        self.follow_clock()
+        as_of = self.clock()
+        spans = activity.condense_spans(batch, self.run.settings.threshold, as_of)
+        with session.cached(spans):
+            self._spans(as_of).upsert(label, spans)
+            self._assess(label, as_of, spans.select("user_email"))
 
     def clock(self) -> datetime:
         """The stream's clock, which never goes back before the last assessment."""
-        alerts, now = self.outputs.inactivity_alerts.latest(), super().clock()
-        return max(now, datetime.fromisoformat(alerts.notes["as_of"])) if alerts else now
+        now = super().clock()
+        return max(now, self._assessed_at() or now)
 
     def follow_clock(self) -> None:
-        state, table = self.outputs.activity_spans, self.outputs.inactivity_alerts
-        spans, alerts, as_of = state.latest(), table.latest(), self.clock()
-        # The alerts note the clock, and the folder of spans that each bucket was derived from.
-        notes = {"as_of": as_of.isoformat(), **spans.folders}
-        stale = set(spans.folders)
-        if alerts and alerts.notes["as_of"] == notes["as_of"]:
-            stale = {bucket for bucket in stale if alerts.notes.get(bucket) != notes[bucket]}
-        if stale or alerts is None:
-            threshold = self.run.settings.threshold
-            pauses = activity.long_pauses(state.read(spans, stale), threshold, as_of)
-            label = f"spans-{spans.number}-at-{as_of:%Y%m%dT%H%M%S.%f}"
-            table.replace(label, table.bucketed(pauses), stale, notes)
+        if (as_of := self.clock()) != self._assessed_at():
+            self._assess(f"clock-{as_of:%Y%m%dT%H%M%S.%f}", as_of)
 
     def result(self) -> DataFrame:
-        alerts = self.outputs.inactivity_alerts.read()
-        return alerts.select("user_email", "last_query_time", "due_time", "return_time")
+        return self.table.read().select("user_email", F.inline("alerts"))
+
+    def _spans(self, as_of: datetime) -> KeyedTable:
+        condense = partial(activity.condense_spans, period=self.run.settings.threshold, as_of=as_of)
+        return KeyedTable(self.folder / "spans", condense)
+
+    def _assessed_at(self) -> datetime | None:
+        latest = self.table.snapshots.latest()
+        return datetime.fromisoformat(latest.notes["as_of"]) if latest else None
+
+    def _assess(self, label: str, as_of: datetime, active: DataFrame | None = None) -> None:
+        """Assess the users with new queries and those whom the clock affects; at first, all."""
+        spans, threshold = self._spans(as_of), self.run.settings.threshold
+        users, number = None, 1
+        if latest := self.table.snapshots.latest():
+            since, number = self._assessed_at(), latest.number + 1
+            users = activity.affected_by_clock(spans.snapshots.read(), threshold, since, as_of)
+            users = users if active is None else users.union(active)
+        alert = F.when(F.col("is_long"), F.struct("last_query_time", "due_time", "return_time"))
+        assessments = (
+            activity.pauses(spans.read(keys=users), threshold, as_of)
+            .groupBy("user_email")
+            .agg(F.lit(number).alias("assessment"), F.collect_list(alert).alias("alerts"))
+        )
+        self.table.upsert(label, assessments, {"as_of": as_of.isoformat()})
 
 
 class UnlicensedUse(Stream):
@@ -91,6 +117,12 @@ class UnlicensedUse(Stream):
         return self.outputs.unlicensed_use.read().drop("week")
 
 
+def _latest_assessments(assessments: DataFrame) -> DataFrame:
+    return assessments.groupBy("user_email").agg(
+        F.max("assessment").alias("assessment"), F.max_by("alerts", "assessment").alias("alerts")
+    )
+
+
 def _earliest_alerts(stored: DataFrame, new: DataFrame) -> DataFrame:
     key = ["user_email", "activity_day", "week"]
     earliest = F.min(F.struct("first_query_time", "state")).alias("earliest")

@@ -23,7 +23,7 @@ class LogIngest(Stream):
 
     def store(self, batch: DataFrame, label: str) -> None:
         with session.cached(batch):
-            logs.load_lines(self.outputs, label, batch)
+            logs.load_lines(self.run, label, batch)
 
     def result(self) -> DataFrame:
         """One row per stored entry and one per quarantined line."""
@@ -54,7 +54,7 @@ class LicenseUpdates(Stream):
         licenses.merge_updates(self.outputs, label, batch)
 
     def result(self) -> DataFrame:
-        records = updates.live_records(self.outputs.license_records.read())
+        records = updates.live_records(licenses.license_records(self.outputs).read())
         return records.drop("create_time", "last_login_time")
 
 

@@ -86,5 +86,6 @@ def test_the_user_table_resumes_and_takes_in_a_month_that_has_grown(site):
 
     run = site.add(log_entries=[call("bo", AS_OF), redelivered]).run()
     logs.catch_up_activity(run)
-    assert run.outputs.user_activity.latest().number == 3
-    site.assert_matches_sql("last_activity_upsert", run.outputs.user_activity.read().drop("bucket"))
+    table = logs.user_activity(run.outputs)
+    assert table.snapshots.latest().number == 3
+    site.assert_matches_sql("last_activity_upsert", table.read())

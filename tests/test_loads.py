@@ -52,6 +52,19 @@ def test_a_merge_adds_only_new_entries_and_survives_a_stop(site):
     assert sorted((site.output_dir / "log").rglob("*.parquet")) == files
 
 
+def test_faithful_redeliveries_are_sought_on_their_own_day_only(site):
+    lines = [export_line(insert_id="timed"), export_line(insert_id="untimed", log_time=None)]
+    site.add(log_entries=[call("ann", ago(days=3))], log_export_lines=lines)
+    logs.merge_export(site.run())
+    # Corrupting another day on purpose shows that it is not read.
+    for file in (site.output_dir / "log" / "log_date=2024-01-27").glob("*.parquet"):
+        file.write_text("not Parquet")
+    site.add(log_export_lines=[export_line(insert_id="new")])
+    merged = logs.merge_export(site.run(faithful_redeliveries=True))
+    readable = merged.where("log_date IS DISTINCT FROM DATE '2024-01-27'").select("insert_id")
+    assert_same_rows(readable, [("timed",), ("untimed",), ("new",)])
+
+
 def test_the_registered_log_shows_new_days_and_feeds_the_audit(site):
     site.add(log_entries=[call("ann", AS_OF), call("bo", None)], log_export_lines=[export_line()])
     assert logs.register(site.run(), "ops_logs", "everything").is_new

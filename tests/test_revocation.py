@@ -82,6 +82,13 @@ def test_the_trail_has_each_attempt_once(staffed):
     assert all(row.logged_at.endswith("+00:00") and row.agent for row in trail.collect())
 
 
+def test_the_stored_trail_can_be_reconciled(staffed):
+    run_cycle(staffed.run())
+    stored = {"trail_entries": str(staffed.output_dir / "trail")}
+    reconciled = staffed.rows("trail_run_reconciliation", locations=stored)
+    assert reconciled == [("run-2024-01-30", 4, 3, 1, 1, 3, 1, "match")]
+
+
 def test_summaries_count_each_run(staffed):
     columns = ("total_inactive_users", "total_revoked", "total_skipped", "total_failed", "dry_run")
     assert sorted(staffed.rows("revocation_run_summary", "run_id", *columns)) == [
@@ -174,3 +181,39 @@ def test_a_dry_run_overrides_real_orders(staffed):
     run = staffed.run(dry_run=True)
     assert_same_rows(carry_out_orders(run, ["two"]).outcomes.select("outcome"), [("dry_run",)])
     assert run.outputs.licenses.latest() is None
+
+
+def test_a_licence_without_a_subscription_is_not_revoked(site):
+    site.add(user_licenses=[license_row("ann") | {"parent_resource": None}])
+    outcomes = carry_out_orders(site.run(), ["ann"]).outcomes
+    assert_same_rows(
+        outcomes.select("revoked", "message", "severity"),
+        [(False, "License parent resource not found.", "WARNING")],
+    )
+
+
+def test_objections_name_the_strongest_evidence(site):
+    site.add(
+        user_licenses=[
+            license_row("busy", created=ago(days=2)),
+            license_row("old-name"),
+            license_row("new", created=CUTOFF),
+            license_row("idle", created=CUTOFF - TICK),
+        ],
+        log_entries=[call("busy", AS_OF), call("new-name", AS_OF, subject="p/subject/old-name")],
+    )
+    assert sorted(site.rows("revocation_objections", "user_email", "objection")) == [
+        ("busy", "queried"),
+        ("idle", None),
+        ("new", "newly_assigned"),
+        ("old-name", "renamed"),
+    ]
+
+
+def test_freed_seats_go_to_the_heaviest_users_while_they_last(site):
+    users = ["light", "heavy", "heavy"]
+    site.add(user_licenses=[license_row("idle")], log_entries=[call(u, AS_OF) for u in users])
+    assert sorted(site.rows("seat_reallocation")) == [
+        (1, "heavy", 2, MAIN, "idle"),
+        (2, "light", 1, None, None),
+    ]

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from seatkeeper import session
+from seatkeeper.sources import keyed
 from seatkeeper.sources.files import Location
 from seatkeeper.sources.ledger import Ledger
 from seatkeeper.sources.snapshots import SnapshotTable
@@ -87,7 +88,7 @@ def test_a_snapshot_replaces_only_its_partitions(spark, folder):
     assert_same_rows(table.read(), [(1, 10), (2, 21), (4, 41)])
     assert_same_rows(table.read(partitions={1, 3}), [(1, 10)])
     assert_same_rows(table.read(first), [(1, 10), (2, 20), (3, 30)])
-    assert second.changed_since(table.before(second)) == {"2", "3", "4"}
+    assert table.before(second) == first
 
 
 def test_a_label_is_written_once(spark, folder):
@@ -107,3 +108,30 @@ def test_a_failed_write_leaves_the_old_snapshot(spark, folder):
         table.replace("b", numbers(spark, (1, 11)))
     assert_same_rows(table.read(), [(1, 10)])
     assert [child.name for child in folder.glob("*")] == ["version=00000001-a"]
+
+
+def totals(rows):
+    return rows.groupBy("part").agg(F.sum("value").alias("value"))
+
+
+def test_a_small_keyed_table_is_stored_with_one_row_per_key(spark, folder):
+    table = keyed.KeyedTable(folder, totals)
+    table.upsert("a", numbers(spark, (1, 1), (1, 2), (2, 5)))
+    for _ in range(2):
+        table.upsert("b", numbers(spark, (1, 10)))
+    assert_same_rows(table.snapshots.read().select("part", "value"), [(1, 13), (2, 5)])
+
+
+def test_a_large_keyed_table_is_not_rewritten_for_small_batches(spark, folder, monkeypatch):
+    monkeypatch.setattr(keyed, "REWRITE_BYTES", 0)
+    table = keyed.KeyedTable(folder, totals)
+    everything = spark.range(50_000).selectExpr("int(id) AS part", "1 AS value")
+    base = table.upsert("base", everything)
+    for batch in range(5):
+        snapshot = table.upsert(f"small-{batch}", numbers(spark, (7, 1)))
+        assert base.folders.items() < snapshot.folders.items() and len(snapshot.folders) <= 3
+    assert_same_rows(table.read(keys=spark.range(7, 9).toDF("part")), [(7, 6), (8, 1)])
+
+    table.upsert("large", everything)
+    assert len(table.upsert("next", numbers(spark, (7, 1))).folders) == 1
+    assert table.read().agg(F.count("*"), F.sum("value")).first() == (50_000, 100_006)

@@ -6,6 +6,7 @@ from datetime import timedelta
 import pytest
 
 from seatkeeper.settings import DEFAULTS
+from seatkeeper.sources import keyed
 from seatkeeper.streaming import STREAMS
 from seatkeeper.streaming.activity import InactivityAlerts, LastActivity
 from seatkeeper.streaming.audit import IncrementalAudit
@@ -21,7 +22,9 @@ def days_later(days: float):
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_shuffled_batches_with_a_replay_give_the_batch_answer(site, name):
+def test_shuffled_batches_with_a_replay_give_the_batch_answer(site, name, monkeypatch):
+    # Even these small tables are to be kept in layers, as large ones are.
+    monkeypatch.setattr(keyed, "REWRITE_BYTES", 0)
     stream = STREAMS[name]
     tables = awkward_tables(seed=2)
     # Lines that disagree about an entry may win in any order, so these repeat it faithfully.
@@ -36,10 +39,14 @@ def test_shuffled_batches_with_a_replay_give_the_batch_answer(site, name):
             super().store(batch, label)
             raise RuntimeError("stopped by the test")
 
-    stream(site.add(**{stream.source: arriving[0::3]}).run()).catch_up()
+    def arrive(quarter: int):
+        return site.add(**{stream.source: arriving[quarter::4]}).run()
+
+    stream(arrive(0)).catch_up()
     with pytest.raises(Exception, match="stopped by the test"):
-        StoppedBeforeCommit(site.add(**{stream.source: arriving[1::3]}).run()).catch_up()
-    result = stream(site.add(**{stream.source: arriving[2::3]}).run()).catch_up(files_per_batch=1)
+        StoppedBeforeCommit(arrive(1)).catch_up()
+    arrive(2)
+    result = stream(arrive(3)).catch_up(files_per_batch=1)
     site.assert_matches_sql(name if stream is IncrementalAudit else f"stream_{name}", result)
 
 
@@ -103,8 +110,8 @@ def test_a_batch_rewrites_only_the_days_it_touches(site):
     EngineActivity(site.run()).catch_up()
     stream = EngineActivity(site.add(log_entries=[call("bo", ago(days=1))]).run())
     assert_same_rows(stream.catch_up().select("user_count"), [(1,), (2,), (1,)])
-    latest = stream.table.latest()
-    assert latest.changed_since(stream.table.before(latest)) == {"2024-01-29"}
+    rewritten = stream.table.root.glob("version=00000002-*/day=*")
+    assert [folder.name for folder in rewritten] == ["day=2024-01-29"]
 
 
 def test_a_late_update_does_not_revive_a_deleted_record(site):
