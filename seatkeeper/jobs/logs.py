@@ -29,7 +29,7 @@ class Registration:
 def register(run: Run, dataset: str = DEFAULT_DATASET, view: str = DEFAULT_VIEW) -> Registration:
     """Store the log by day and name it in the catalog, skipping whatever is there already."""
     run.tables.check("log_entries")
-    run.outputs.log.create(run.tables["log_entries"])
+    run.outputs.log.load_initial(run.tables["log_entries"])
     return Registration(dataset, view, run.outputs.log.register(dataset, view))
 
 
@@ -44,7 +44,7 @@ def ingest_export(run: Run) -> DataFrame:
 def merge_export(run: Run) -> DataFrame:
     """Add the exported entries to the stored log, which starts as ``log_entries``; return it."""
     run.tables.check("log_entries", _LINES)
-    run.outputs.log.create(run.tables["log_entries"].distinct())
+    run.outputs.log.load_initial(run.tables["log_entries"].distinct())
     with session.cached(log_export.check_lines(run.tables[_LINES])) as checked:
         load_lines(run, run.load_id(_LINES), checked)
     return run.outputs.log.read()

@@ -26,7 +26,8 @@ def score_dormancy(run: Run) -> Predictions:
     cut, horizon = run.settings.cutoff, run.settings.inactivity_days
     version = f"{cut:%Y%m%dT%H%M%S}-{horizon}d-{run.settings.run_name}"
     folder = run.outputs.model_folder("dormancy_risk") / version
-    history = session.checkpoint(dormancy.daily_history(run.past_queries(), cut))
+    queries = run.past_queries(since=cut - dormancy.HORIZONS_NEEDED * run.settings.threshold)
+    history = session.checkpoint(dormancy.daily_history(queries, cut))
     saved = folder / "model"
     if not saved.exists():
         with saved.published() as stage:

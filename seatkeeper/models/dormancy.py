@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from seatkeeper.functions.times import DAY, elapsed
 
+# How far back the history must go: one threshold for the labels and two for their features.
+HORIZONS_NEEDED = 3
+
 # The days of use are counted over these last days, as well as over one and two thresholds.
 _RECENT_SPANS = (7, 21)
 _FEATURE_COUNT = 8

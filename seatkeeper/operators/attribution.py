@@ -99,19 +99,19 @@ def pairs_in_reach(
     """
     reach = tolerance_ms * MILLISECOND
     cell_key = [*keys, "_cell"]
-    placed = queries.withColumn("_cell", period_number(F.col("log_time"), reach))
+    placed = queries.withColumn("_cell", period_number(F.col("log_time"), 2 * reach))
     shards = (
         placed.groupBy(*cell_key)
         .agg(F.ceil(F.count("*") / queries_per_shard).alias("_shards"))
         .where(F.col("_shards") > 1)
     )
     shard_count = F.coalesce("_shards", F.lit(1))
-    own_cell = period_number(F.col("prompt_time"), reach)
+    ends = (period_number(F.col("prompt_time") + side * reach, 2 * reach) for side in (-1, 1))
     offered = prompts.select(
         *keys,
         "prompt_id",
         "prompt_time",
-        F.explode(F.sequence(own_cell - 1, own_cell + 1)).alias("_cell"),
+        F.explode(F.sequence(*ends)).alias("_cell"),
     )
     dealt = lookup(placed, shards, cell_key).withColumn(
         "_shard", F.pmod(F.xxhash64("insert_id"), shard_count)

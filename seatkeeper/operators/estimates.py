@@ -100,6 +100,8 @@ def frequent_prompts(prompts: DataFrame, share: float = 0.0015) -> DataFrame:
         .withColumn("group", F.spark_partition_id() % _MERGE_GROUPS)
         .groupBy("group")
         .agg(sketch.alias("sketch"), F.count("*").alias("prompts"))
+        # Unlike a global aggregate, a constant group is never empty, which the merge cannot take.
+        .groupBy(F.lit("all"))
         .agg(merged.alias("sketch"), F.sum("prompts").alias("total_prompts"))
         .select(F.inline(counted).alias("prompt", "approx_count"), "total_prompts")
         .where(F.col("approx_count") >= share * F.col("total_prompts"))

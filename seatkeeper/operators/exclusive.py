@@ -151,8 +151,9 @@ def _facing_piles(entries: DataFrame, tolerance_ms: int) -> DataFrame:
         ),
     )
     first, second = F.get("ranked", 0), F.get("ranked", 1)
+    keys = ["engine_id", "is_prompt"]
     choices = (
-        with_neighbours(piles, opposite, "at", tolerance_ms, ["engine_id", "is_prompt"])
+        with_neighbours(piles, opposite, "at", tolerance_ms, keys, all_ties=True)
         .withColumn("ranked", F.sort_array(ranked))
         .where(first.ms < tolerance_ms)
         .select(*_PILE, first.at.alias("partner_at"), F.when(second.ms == first.ms, second.id))

@@ -7,7 +7,7 @@ picks up the targets of the ticks around it. The clock thus bounds both the rows
 candidates of a probe, however many entries arrive at once.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -37,15 +37,16 @@ def nearest_join(
     targets within the tolerance.
     """
     time = F.col(probe_time)
-    ranked = F.transform(
-        "neighbours", lambda mark: F.struct(distance_ms(time, mark.at).alias("ms"), mark.at)
-    )
+
+    def rank(mark: Column) -> Column:
+        return F.struct(distance_ms(time, mark.at).alias("ms"), mark.at.alias("at"))
+
     best = F.col("_best")
     in_reach = best.ms < tolerance_ms
     marks = targets.select(*keys, F.col(target_time).alias("at"), *([weight] if weight else []))
     chosen = (
-        with_neighbours(probes, marks, probe_time, tolerance_ms, keys, weight, _earliest_nearest)
-        .withColumn("_best", F.array_min(ranked).cast("struct<ms: bigint, at: timestamp>"))
+        with_neighbours(probes, marks, probe_time, tolerance_ms, keys, weight)
+        .withColumn("_best", F.array_min(F.transform("neighbours", rank)))
         .withColumn("distance_ms", F.when(in_reach, best.ms))
         # An unmatched probe looks up its own instant, where no target can be. Null would send all
         # such probes to one task.
@@ -55,21 +56,6 @@ def nearest_join(
     return lookup(chosen, targets.withColumn("_at", F.col(target_time)), [*keys, "_at"]).drop("_at")
 
 
-def _all_nearest(marks_of: Callable[[int], Column]) -> list[Column]:
-    """Every mark that may be nearest. Marks that tie can lie in two ticks on either side."""
-    return [marks_of(step) for step in (-2, -1, 0, 1, 2)]
-
-
-def _earliest_nearest(marks_of: Callable[[int], Column]) -> list[Column]:
-    """The fewer marks that can win if ties go to the earliest.
-
-    Marks in the probe's own tick all tie at distance 0, which only the tick before can match.
-    """
-    own = marks_of(0)
-    first_onward = F.slice(F.coalesce(own, marks_of(1)), 1, 1)
-    return [F.when(own.isNull(), marks_of(-2)), marks_of(-1), first_onward]
-
-
 def with_neighbours(
     probes: DataFrame,
     marks: DataFrame,
@@ -77,25 +63,21 @@ def with_neighbours(
     tolerance_ms: int,
     keys: Sequence[str] = (),
     weight: str | None = None,
-    shortlist: Callable[[Callable[[int], Column]], list[Column]] = _all_nearest,
+    all_ties: bool = False,
 ) -> DataFrame:
     """Add ``neighbours``: a short list of the marks that could be nearest to each probe.
 
-    Marks have one row per key and instant ``at``; their other columns are carried along.
+    Marks have one row per key and instant ``at``; their other columns are carried along. Of marks
+    that are equally near, the list is sure to have only the earliest, unless ``all_ties`` is set.
     """
     block_ticks = tolerance_ms * _TOLERANCES_PER_BLOCK
     probes = probes.withColumn("_tick", period_number(F.col(probe_time), MILLISECOND))
-    tick, own = F.col("_tick"), F.col("_marks")
-    margin = F.when(own.isNotNull(), tolerance_ms).otherwise(0)
+    tick = F.col("_tick")
+    margin = F.when(F.col("_marks").isNotNull(), tolerance_ms).otherwise(0)
     blocks = F.sequence(*(floor_div(end, block_ticks) for end in (tick - margin, tick + margin)))
     in_block = Window.partitionBy(*keys, "_block").orderBy("_tick")
 
-    def marks_of(step: int) -> Column:
-        """The marks of this tick, or of the n-th tick before or after it that has any."""
-        shift = f"{'lead' if step > 0 else 'lag'}(_marks, {abs(step)}) IGNORE NULLS"
-        return F.expr(shift).over(in_block) if step else own
-
-    found = {"neighbours": F.flatten(F.array_compact(F.array(*shortlist(marks_of))))}
+    found = {"neighbours": _neighbours_of_tick(in_block, all_ties)}
     if weight:
         found["_reach"] = _reach_of_tick(in_block, weight, tolerance_ms)
     by_tick = (
@@ -124,6 +106,24 @@ def _ticks(probes: DataFrame, marks: DataFrame, keys: Sequence[str]) -> DataFram
     )
 
 
+def _neighbours_of_tick(in_block: WindowSpec, all_ties: bool) -> Column:
+    """The marks that can be nearest to some instant of a tick.
+
+    Marks that tie in whole milliseconds can lie in two ticks, so two are taken from either side.
+    """
+    own = F.col("_marks")
+    second_before, before, after, second_after = (
+        F.expr(f"{shift} IGNORE NULLS").over(in_block)
+        for shift in ("lag(_marks, 2)", "lag(_marks)", "lead(_marks)", "lead(_marks, 2)")
+    )
+    if all_ties:
+        return _concat(second_before, before, own, after, second_after)
+    # Of the marks from this tick onward only the first can be the earliest of the nearest, and
+    # marks in the tick itself are at distance 0, which only the tick before can equal.
+    first_onward = F.slice(F.coalesce(own, after), 1, 1)
+    return _concat(F.when(own.isNull(), second_before), before, first_onward)
+
+
 def _reach_of_tick(in_block: WindowSpec, weight: str, tolerance_ms: int) -> Column:
     """The weight in reach of a whole tick, and the marks at both edges that reach part of it."""
 
@@ -136,7 +136,7 @@ def _reach_of_tick(in_block: WindowSpec, weight: str, tolerance_ms: int) -> Colu
 
     # A sliding frame would be summed afresh for each row; two running sums are not.
     inner = running_weight(tolerance_ms - 1) - running_weight(-tolerance_ms)
-    edges = F.flatten(F.array_compact(F.array(marks_at(-tolerance_ms), marks_at(tolerance_ms))))
+    edges = _concat(marks_at(-tolerance_ms), marks_at(tolerance_ms))
     return F.struct(inner.alias("inner"), edges.alias("edges"))
 
 
@@ -145,5 +145,9 @@ def _weight_in_reach(time: Column, reach: Column, weight: str, tolerance_ms: int
     return F.coalesce(reach.inner + _total(edges, weight), F.lit(0))
 
 
+def _concat(*lists: Column) -> Column:
+    return F.flatten(F.array_compact(F.array(*lists)))
+
+
 def _total(marks: Column, weight: str) -> Column:
     return F.aggregate(marks, F.lit(0).cast("bigint"), lambda total, mark: total + mark[weight])

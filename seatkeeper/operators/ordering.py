@@ -20,6 +20,9 @@ SLICE_ROWS = 1 << 18
 # monotonically_increasing_id() puts the partition above these bits and the row number in them.
 _ROW_BITS = 33
 
+# A learner makes many passes, so tasks with fewer rows than this would be mostly overhead.
+_LEAST_ROWS_PER_TASK = 2_000
+
 
 def sliced(
     rows: DataFrame, order: Sequence[Column | str], slice_rows: int = SLICE_ROWS
@@ -54,7 +57,9 @@ def in_fixed_layout(rows: DataFrame, key: str) -> DataFrame:
 
     Learners sample by position, so this is what makes two runs with the same seed agree.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = session.checkpoint(rows)
+    most = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = min(most, 1 + rows.count() // _LEAST_ROWS_PER_TASK)
     return session.checkpoint(rows.repartition(partitions, key).sortWithinPartitions(key))
 
 

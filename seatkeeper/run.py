@@ -1,6 +1,7 @@
 """A run: its settings, its input tables and its output folder."""
 
 from collections.abc import Sequence
+from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,16 +53,14 @@ class Run:
         """People's queries in the whole log."""
         return logs.user_queries(self.tables["log_entries"], self.service)
 
-    def past_queries(self) -> DataFrame:
+    def past_queries(self, since: datetime | None = None) -> DataFrame:
         """People's queries up to and including as-of."""
-        past = logs.logged_between(self.tables["log_entries"], None, self.settings.as_of)
+        past = logs.logged_between(self.tables["log_entries"], since, self.settings.as_of)
         return logs.user_queries(past, self.service)
 
     def recent_queries(self) -> DataFrame:
         """People's queries from the inactivity cutoff to as-of, both included."""
-        cutoff, as_of = self.settings.cutoff, self.settings.as_of
-        recent = logs.logged_between(self.tables["log_entries"], cutoff, as_of)
-        return logs.user_queries(recent, self.service)
+        return self.past_queries(self.settings.cutoff)
 
     def all_prompts(self) -> DataFrame:
         """The prompts in the whole log."""

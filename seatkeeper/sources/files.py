@@ -1,5 +1,6 @@
 """Paths on whatever file system Spark is configured for, and all-or-nothing folder writes."""
 
+import copy
 import json
 import uuid
 from collections.abc import Iterator
@@ -25,8 +26,8 @@ class Location:
         return self._at(f"{self.path}/{name}")
 
     def _at(self, path: str) -> "Location":
-        other = object.__new__(Location)
-        other.__dict__.update(self.__dict__, path=path)
+        other = copy.copy(self)
+        other.path = path
         return other
 
     @property
@@ -118,23 +119,22 @@ def read_folders(root: Location, folders: list[Location], schema: StructType) ->
 
 
 def partition_values(rows: DataFrame, column: str) -> set:
-    """The days or buckets that rows fall into; bounded by the calendar or the bucket count."""
+    """The days or weeks that rows fall into. The calendar bounds their number."""
     return {row[0] for row in rows.select(column).distinct().collect()}
 
 
 def write_parquet(
-    rows: DataFrame, target: Location, partition: str | None = None, rebalance: bool = True
+    rows: DataFrame, target: Location, *partitions: str, rebalance: bool = True
 ) -> None:
-    """Add rows to a Parquet folder, split into one subfolder per value of a column if given.
+    """Add rows to a Parquet folder, split into subfolders by the given columns.
 
     Rebalancing gives a small partition a single file and spreads a large one over many tasks.
     """
-    if partition is None:
-        rows.write.mode("append").parquet(target.path)
+    if not (partitions and rebalance):
+        rows.write.parquet(target.path, "append", list(partitions))
         return
-    arranged = rows.hint("rebalance", partition) if rebalance else rows
     with all_cores(rows.sparkSession):
-        arranged.write.mode("append").partitionBy(partition).parquet(target.path)
+        rows.hint("rebalance", *partitions).write.parquet(target.path, "append", list(partitions))
 
 
 @contextmanager

@@ -7,9 +7,10 @@ from pyspark.sql.types import StructType
 from seatkeeper.sources import schemas
 from seatkeeper.sources.files import Location, partition_values, read_folders, write_parquet
 
-# The load_id of the entries that the store began with.
+# The load_id of the entries that came from the existing log rather than from an export.
 INITIAL_LOAD = "initial"
 
+_INITIAL_LOAD_DONE = "_initial_load_done"
 _SCHEMA = f"{schemas.LOG_ENTRIES}, load_id string, log_date date"
 
 
@@ -24,14 +25,18 @@ class LogStore:
         folders = [self.root] if self.root.exists() else []
         return read_folders(self.root, folders, StructType.fromDDL(_SCHEMA))
 
-    def create(self, entries: DataFrame) -> None:
-        """Start the store with these rows, all or none, unless it exists already."""
+    def load_initial(self, entries: DataFrame) -> None:
+        """Store the existing log, unless that has been done. A new store appears all at once."""
         if not self.root.exists():
             with self.root.published() as stage:
                 write_parquet(_stored_form(entries, INITIAL_LOAD), stage, "log_date")
+                (stage / _INITIAL_LOAD_DONE).write_text("")
+        elif not (self.root / _INITIAL_LOAD_DONE).exists():
+            self.add_new(INITIAL_LOAD, entries)
+            (self.root / _INITIAL_LOAD_DONE).write_text("")
 
     def add_new(self, load_id: str, entries: DataFrame, own_days_only: bool = False) -> None:
-        """Append those of some distinct entries whose ``insert_id`` is not stored yet.
+        """Append the entries whose ``insert_id`` is not stored yet.
 
         Only the id column of the store is read: of all days, or of the entries' own days. A load
         that stopped halfway can simply be repeated, since whatever it did store is found here.

@@ -89,7 +89,8 @@ class SnapshotTable:
             replaced = set(map(str, partitions))
             kept = {value: path for value, path in current.folders.items() if value not in replaced}
         with version.published() as stage:
-            write_parquet(rows, stage, self.partition, self._rebalance)
+            columns = [self.partition] if self.partition else []
+            write_parquet(rows, stage, *columns, rebalance=self._rebalance)
             folders = kept | self._written_folders(stage, version.name)
             snapshot = Snapshot(number, rows.schema.jsonValue(), folders, notes or {})
             (stage / _CONTENTS).write_text(json.dumps(asdict(snapshot)))

@@ -6,13 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from seatkeeper import session
 from seatkeeper.operators import audit, logs
-from seatkeeper.sources.files import partition_values
 from seatkeeper.streaming.base import Stream
 from seatkeeper.streaming.journal import Journal
 
-# A fact is a caller's latest query in a batch, or a prompt, under the day its window ends on.
+# A fact is a query or a prompt, under the day its window ends on.
 _FACTS = """
     caller string, user_email string, log_time timestamp,
     prompt_id string, prompt_time timestamp, prompt string, window_end timestamp, day date"""
@@ -28,7 +26,7 @@ class IncrementalAudit(Stream):
     @property
     def journal(self) -> Journal:
         """The queries and prompts of all windows, closed or open."""
-        return Journal(self.folder / "journal")
+        return Journal(self.folder / "journal", StructType.fromDDL(_FACTS))
 
     def transform(self, rows: DataFrame) -> DataFrame:
         service, hour = self.run.service, self.run.settings.report_hour
@@ -41,35 +39,26 @@ class IncrementalAudit(Stream):
         )
 
     def store(self, batch: DataFrame, label: str) -> None:
-        is_prompt = F.col("prompt_id").isNotNull()
-        with session.cached(batch):
-            latest = (
-                batch.where(~is_prompt)
-                .groupBy("caller", "user_email", "window_end", "day")
-                .agg(F.max("log_time").alias("log_time"))
-            )
-            facts = batch.where(is_prompt).unionByName(latest, allowMissingColumns=True)
-            touched = partition_values(batch, "day")
-            earlier = self.journal.read(batch.schema, touched)
-            self.journal.append(facts)
-            self._publish(batch.unionByName(earlier), self._closed(touched))
-        self.follow_clock()
+        self._publish(self.journal.append(batch, label) | self._unpublished())
 
     def follow_clock(self) -> None:
         """Publish the windows that have closed since their last entry arrived."""
-        published = self.outputs.reports.report_times()
-        closed = self._closed(self.journal.days())
-        if due := {day for day in closed if self._window_end(day) not in published}:
-            self._publish(self.journal.read(StructType.fromDDL(_FACTS), due), due)
+        self._publish(self._unpublished())
 
     def result(self) -> DataFrame:
         closed = map(self._window_end, self._closed(self.journal.days()))
         return audit.with_window_bounds(self.outputs.reports.read(closed))
 
-    def _publish(self, facts: DataFrame, days: set[date]) -> None:
+    def _unpublished(self) -> set[date]:
+        published = self.outputs.reports.report_times()
+        return {day for day in self.journal.days() if self._window_end(day) not in published}
+
+    def _publish(self, days: set[date]) -> None:
+        """Publish those of some days' windows that are closed."""
+        days = self._closed(days)
         if not days:
             return
-        facts, is_prompt = facts.where(F.col("day") <= max(days)), F.col("prompt_id").isNotNull()
+        facts, is_prompt = self.journal.read(days), F.col("prompt_id").isNotNull()
         queries, prompts = facts.where(~is_prompt), facts.where(is_prompt)
         details = self.run.license_details()
         rows = audit.audit_rows(queries, prompts, details, self.run.service, ["window_end"])

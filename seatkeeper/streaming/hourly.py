@@ -6,11 +6,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seatkeeper import session
 from seatkeeper.functions.times import HOUR, MILLISECOND
 from seatkeeper.operators import attribution, logs
 from seatkeeper.operators.joins import in_groups, replace_groups
-from seatkeeper.sources.files import partition_values
 from seatkeeper.sources.snapshots import SnapshotTable
 from seatkeeper.streaming.base import Stream
 from seatkeeper.streaming.journal import Journal
@@ -33,12 +31,14 @@ class HourlyStream(Stream):
     def store(self, batch: DataFrame, label: str) -> None:
         if self.table.labelled(label):
             return
-        journal = Journal(self.folder / "journal")
-        with session.cached(batch):
-            earlier = journal.read(batch.schema, partition_values(batch, "day"))
-            journal.append(batch)
-            facts = batch.unionByName(in_groups(earlier, batch, _GROUP)).distinct()
-            self.table.merge(label, self.derive(facts), partial(replace_groups, keys=_GROUP))
+        journal = Journal(self.folder / "journal", batch.schema)
+        known_days = journal.days()
+        touched = journal.append(batch, label)
+        facts = journal.read(touched)
+        if touched & known_days:
+            facts = in_groups(facts, facts.where(F.col("batch") == label), _GROUP)
+        results = self.derive(facts.drop("batch").distinct())
+        self.table.merge(label, results, partial(replace_groups, keys=_GROUP))
 
 
 class EngineActivity(HourlyStream):

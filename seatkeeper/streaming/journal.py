@@ -3,31 +3,37 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from seatkeeper.sources.files import Location, read_folders, write_parquet
 
 
 class Journal:
-    """A Parquet table with one folder per ``day``, to which batches are appended.
+    """A Parquet table with one folder per ``day``, and in it one per ``batch`` that had facts.
 
     A replayed batch is appended again. That is harmless: readers already have to count a
     redelivered entry once.
     """
 
-    def __init__(self, root: Location):
+    def __init__(self, root: Location, schema: StructType):
         self.root = root
+        self._schema = StructType([*schema, StructField("batch", StringType())])
+
+    def append(self, facts: DataFrame, label: str) -> set[date]:
+        """Add a batch's facts to their days, and return those days."""
+        write_parquet(facts.withColumn("batch", F.lit(label)), self.root, "day", "batch")
+        return {_day_of(folder.parent) for folder in self.root.glob(f"day=*/batch={label}")}
 
     def days(self) -> set[date]:
         """The days that have facts."""
-        folders = self.root.glob("day=*")
-        return {date.fromisoformat(folder.name.partition("=")[2]) for folder in folders}
+        return set(map(_day_of, self.root.glob("day=*")))
+
+    def read(self, days: set[date]) -> DataFrame:
+        """The facts of some of those days. The folders of other days are not even listed."""
+        folders = [self.root / f"day={day}" for day in sorted(days)]
+        return read_folders(self.root, folders, self._schema)
 
-    def read(self, schema: StructType, days: set[date]) -> DataFrame:
-        """The facts that some days have now. The folders of other days are not even listed."""
-        folders = [self.root / f"day={day}" for day in sorted(days & self.days())]
-        return read_folders(self.root, folders, schema)
 
-    def append(self, facts: DataFrame) -> None:
-        """Add facts to their days."""
-        write_parquet(facts, self.root, "day")
+def _day_of(folder: Location) -> date:
+    return date.fromisoformat(folder.name.removeprefix("day="))

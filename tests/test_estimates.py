@@ -89,3 +89,8 @@ def test_frequent_prompts(spark, data_dir):
         assert total_prompts == total
         assert exact[text] >= 0.001 * total
         assert abs(approx_count - exact[text]) <= 0.001 * total
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if name.startswith("approx_")])
+def test_no_data_gives_no_estimates(site, name):
+    assert site.rows(name) == []

@@ -52,6 +52,13 @@ def test_a_merge_adds_only_new_entries_and_survives_a_stop(site):
     assert sorted((site.output_dir / "log").rglob("*.parquet")) == files
 
 
+def test_the_existing_log_is_stored_even_if_an_export_came_first(site):
+    entries = [call("ann", AS_OF, insert_id=entry_id) for entry_id in ("both", "old")]
+    site.add(log_entries=entries, log_export_lines=[export_line(insert_id="both")])
+    logs.ingest_export(site.run())
+    assert_same_rows(logs.merge_export(site.run()).select("insert_id"), [("both",), ("old",)])
+
+
 def test_faithful_redeliveries_are_sought_on_their_own_day_only(site):
     lines = [export_line(insert_id="timed"), export_line(insert_id="untimed", log_time=None)]
     site.add(log_entries=[call("ann", ago(days=3))], log_export_lines=lines)
