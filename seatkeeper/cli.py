@@ -1,6 +1,7 @@
 """The command line: ``python -m seatkeeper COMMAND --data FOLDER [options]``."""
 
 import json
+import logging
 import sys
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
@@ -25,10 +26,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
         for name, query in QUERIES.items():
             print(f"{name:32}{_first_line(query)}")
         return 0
+    logging.basicConfig(format="%(asctime)s seatkeeper: %(message)s")
+    logging.getLogger("seatkeeper").setLevel(logging.INFO)
     try:
         settings = _settings(options)
         answer = options.action(Run(session.build_session(), options.data, settings), options)
-    except ValueError as error:
+    except (ValueError, FileNotFoundError) as error:
         print(f"seatkeeper: {error}", file=sys.stderr)
         return 2
     if answer.rows is not None and options.save:
@@ -77,9 +80,12 @@ def _parser() -> ArgumentParser:
     command(commands.usage_audit)
     command(commands.revoke, writes=True).add_argument("emails", nargs="*", metavar="EMAIL")
     command(commands.status).add_argument("emails", nargs="*", metavar="EMAIL")
-    command(commands.last_activity).add_argument("emails", nargs="*", metavar="EMAIL")
     command(commands.query).add_argument("name", choices=QUERIES, metavar="NAME")
 
+    add = command(commands.last_activity).add_argument
+    add("emails", nargs="*", metavar="EMAIL")
+    add("--stored", action="store_true", help="answer from the last_activity stream's table")
+
     add = command(commands.roster).add_argument
     add("--subscriptions", metavar="A,B", help="projects or parent resources, in order")
     add("--listings", metavar="FOLDER", help="read FOLDER/<subscription> for each of them")

@@ -12,6 +12,7 @@ from seatkeeper.operators.audit import latest_first
 from seatkeeper.plans import QUERIES
 from seatkeeper.run import Run
 from seatkeeper.streaming import STREAMS
+from seatkeeper.streaming.activity import LastActivity
 
 
 @dataclass(frozen=True)
@@ -71,8 +72,8 @@ def status(run: Run, options: Namespace) -> Answer:
 def last_activity(run: Run, options: Namespace) -> Answer:
     """Look up the last call of the people named, or answer the waiting requests."""
     people = run.requests("last_activity", options.emails).select("request_id", "user_email")
-    entries = run.tables["log_entries"]
-    return Answer(activity.last_activity(people, entries, run.service, run.settings.today))
+    latest = LastActivity(run).result() if options.stored else run.latest_calls()
+    return Answer(activity.last_activity(people, latest, run.settings.today))
 
 
 def refresh_licenses(run: Run, options: Namespace) -> Answer:

@@ -26,9 +26,9 @@ class AuditSummary:
 
 
 def audit_rows(run: Run, licenses: DataFrame | None = None) -> DataFrame:
-    """The audit of the hours up to as-of, described with the given licences or the listing."""
+    """The audit of the hours up to as-of, described with the given licences or the run's."""
     settings = run.settings
-    described_by = run.tables["user_licenses"] if licenses is None else licenses
+    described_by = run.licenses() if licenses is None else licenses
     details = license_details(described_by, run.products())
     return audit.window_audit(
         run.tables["log_entries"], details, run.service, settings.window_start, settings.as_of

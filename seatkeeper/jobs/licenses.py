@@ -13,7 +13,6 @@ from seatkeeper.operators.licenses import SEAT_KEY
 from seatkeeper.run import Run
 from seatkeeper.sources.keyed import KeyedTable
 from seatkeeper.sources.outputs import Outputs
-from seatkeeper.sources.schemas import LICENSE_COLUMNS
 from seatkeeper.sources.subscriptions import parse_subscriptions, read_listings
 
 
@@ -25,18 +24,6 @@ class Listing:
     source_errors: DataFrame
 
 
-def current_licenses(run: Run) -> DataFrame:
-    """The licences as they stand.
-
-    That is the latest stored snapshot if it was derived from the listing that is the run's input,
-    so that earlier revocations stay in force. A new listing supersedes the stored snapshots.
-    """
-    stored = run.outputs.licenses.latest()
-    if stored and stored.notes["listing"] == run.tables.fingerprint("user_licenses"):
-        return run.outputs.licenses.read(stored).select(*LICENSE_COLUMNS)
-    return run.tables["user_licenses"]
-
-
 def publish_licenses(run: Run, label: str, rows: DataFrame) -> DataFrame:
     """Store a new licence snapshot unless the label has one, and return that snapshot."""
     notes = {"listing": run.tables.fingerprint("user_licenses")}
@@ -53,7 +40,7 @@ def list_roster(run: Run, subscriptions: str | None, listings_dir: str | None =
     if listings_dir:
         rows, sources = read_listings(run.spark, listings_dir, names)
     else:
-        rows = licenses.of_subscriptions(run.tables["user_licenses"], names)
+        rows = licenses.of_subscriptions(run.licenses(), names)
         sources = licenses.of_subscriptions(run.tables["subscriptions"], names)
     return Listing(licenses.roster(rows), licenses.source_errors(sources))
 
@@ -61,7 +48,7 @@ def list_roster(run: Run, subscriptions: str | None, listings_dir: str | None =
 def look_up_status(run: Run, people: DataFrame) -> Listing:
     """The licence status of each ``user_email``, with the errors of failed subscriptions."""
     sources = run.tables["subscriptions"]
-    statuses = licenses.license_status(people, run.tables["user_licenses"], sources)
+    statuses = licenses.license_status(people, run.licenses(), sources)
     return Listing(statuses, licenses.source_errors(sources))
 
 
@@ -79,9 +66,10 @@ def ingest_listing(run: Run) -> Listing:
 
 def refresh_snapshot(run: Run) -> Listing:
     """Replace the fully listed subscriptions in one new snapshot, and report those kept stale."""
+    run.refuse_dry_run("refresh licences")
     run.tables.check("user_licenses", "license_pages")
     pages, outputs, load_id = run.tables["license_pages"], run.outputs, run.load_id("license_pages")
-    before = current_licenses(run)
+    before = run.licenses()
     stale = outputs.stale_subscriptions.record(load_id, listings.stale_subscriptions(before, pages))
     label = f"refresh-{load_id}"
     if written := outputs.licenses.labelled(label):
@@ -104,9 +92,10 @@ def license_records(outputs: Outputs) -> KeyedTable:
 
 def start_records(run: Run) -> None:
     """Fill the table of licence records from the listing, unless it has been started."""
+    run.refuse_dry_run("apply licence updates")
     table = license_records(run.outputs)
     if table.snapshots.latest() is None:
-        table.upsert("listing", updates.listed_records(run.tables["user_licenses"]))
+        table.upsert("listing", updates.listed_records(run.licenses()))
 
 
 def merge_updates(outputs: Outputs, load_id: str, batch: DataFrame) -> None:

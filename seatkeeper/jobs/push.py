@@ -36,8 +36,7 @@ def push_revocations(
     spread over ``connections`` tasks by id, so a large subscription is not one task's work. The
     default store is a drop folder below the output folder.
     """
-    if run.settings.dry_run:
-        raise ValueError("a dry run sends nothing; simulate with the revocation cycle instead")
+    run.refuse_dry_run("send revocations")
     run.tables.check("user_licenses", "subscriptions")
     run_id = restarts.begin(run, "revocation_cycle", run.settings.run_name)
     folder = run.outputs.run_folder(run_id)
@@ -74,7 +73,7 @@ def _seats_to_revoke(run: Run, run_id: str) -> DataFrame:
         columns = "run_id string, parent_resource string, user_email string, outcome string"
         attempted = (F.col("run_id") == run_id) & (F.col("outcome") != revocation.SKIPPED)
         return run.outputs.outcomes.read(columns).where(attempted)
-    seats = revocation.candidates(run.tables["user_licenses"], run.service, run.settings.cutoff)
+    seats = revocation.candidates(run.licenses(), run.service, run.settings.cutoff)
     return seats.where(~F.col("in_use"))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatkeeper.jobs import restarts
-from seatkeeper.jobs.licenses import current_licenses, publish_licenses
+from seatkeeper.jobs.licenses import publish_licenses
 from seatkeeper.operators import revocation
 from seatkeeper.run import Run
 
@@ -39,7 +39,7 @@ def run_cycle(run: Run) -> Revocations:
     run.tables.check(*cycle_inputs(run))
     run_id = restarts.begin(run, "revocation_cycle", run.settings.run_name)
     settings = run.settings
-    before = current_licenses(run)
+    before = run.licenses()
     seats = revocation.candidates(before, run.service, settings.cutoff)
     if settings.dry_run:
         decided = revocation.simulated_outcomes(seats, run.service)
@@ -68,7 +68,7 @@ def carry_out_orders(run: Run, emails: Sequence[str] = ()) -> Revocations:
     if run.settings.dry_run:
         orders, name = orders.withColumn("dry_run", F.lit(True)), f"dry-{name}"
     run_id = restarts.begin(run, "revoke_licenses", name)
-    before = current_licenses(run)
+    before = run.licenses()
     decided = revocation.order_outcomes(orders, before, run.tables["subscriptions"], run.service)
     return Revocations(run_id, *_carry_out(run, run_id, before, decided))
 

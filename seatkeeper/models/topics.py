@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 from seatkeeper import session
 from seatkeeper.operators.ordering import in_fixed_layout
 
-TOPICS = 8
+# With too few topics unrelated themes merge, which misleads more than a theme split in two.
+TOPICS = 16
 
 _VOCABULARY_SIZE = 5_000
+# The commonest words say how a request is phrased ("please", "summarise"), not what it is about.
+_PHRASING_SHARE = 0.02
 _TERMS_SHOWN = 6
 _SEED = 7
 
@@ -71,7 +74,7 @@ def with_topics(rows: DataFrame, topics: int = TOPICS) -> DataFrame:
 
 
 def _vocabulary(wordings: DataFrame) -> list[str]:
-    """The words that occur in the most wordings; a fixed number, whatever the size of the log."""
+    """The common words, but for the very commonest; a bounded number for any size of log."""
     ranked = (
         wordings.select(F.explode("words").alias("word"))
         .groupBy("word")
@@ -79,4 +82,5 @@ def _vocabulary(wordings: DataFrame) -> list[str]:
         .orderBy(F.desc("count"), "word")
         .limit(_VOCABULARY_SIZE)
     )
-    return [row.word for row in ranked.collect()]
+    words = [row.word for row in ranked.collect()]
+    return words[int(len(words) * _PHRASING_SHARE) :]

@@ -55,9 +55,8 @@ def latest_calls(calls: DataFrame) -> DataFrame:
     return calls.groupBy("user_email").agg(latest).select("user_email", "latest.*")
 
 
-def last_activity(people: DataFrame, logs: DataFrame, service: Service, today: date) -> DataFrame:
-    """Add the day, method and age of the last call made under each ``user_email``, as typed."""
-    latest = latest_calls(principal_calls(logs, service))
+def last_activity(people: DataFrame, latest: DataFrame, today: date) -> DataFrame:
+    """Add the day, method and age of the latest call made under each ``user_email``, as typed."""
     return lookup(people, latest, ["user_email"]).select(
         *people.columns,
         iso_day(F.col("last_time")).alias("last_activity"),

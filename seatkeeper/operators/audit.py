@@ -42,8 +42,9 @@ def audit_rows(
     matched = with_nearest_prompt(
         latest, prompts, "last_query_time", service.prompt_tolerance_ms, windows
     )
+    # A user has few rows here, so the join can reuse the partitions in which details were grouped.
     return (
-        _described(matched, details, service)
+        _with_defaults(matched.join(details, "user_email", "left"), service)
         .withColumn("last_used_date", report_date(F.col("last_query_time")))
         .select(*windows, *REPORT_COLUMNS, "last_query_time")
     )
@@ -116,7 +117,7 @@ def event_level_audit(logs: DataFrame, details: DataFrame, service: Service) ->
     """Every query in the log with its nearest prompt and its user's product."""
     queries, prompts = log_views.user_queries(logs, service), log_views.prompts(logs, service)
     matched = match_by_time(queries, prompts, service.prompt_tolerance_ms)
-    return _described(matched, details, service).select(
+    return _with_defaults(lookup(matched, details, ["user_email"]), service).select(
         "insert_id", "user_email", "log_time", "prompt_id", "prompt", "distance_ms", "license_type"
     )
 
@@ -148,9 +149,9 @@ def _report_order() -> list[Column]:
     return [F.desc("last_query_time"), F.asc("user_email")]
 
 
-def _described(matched: DataFrame, details: DataFrame, service: Service) -> DataFrame:
-    """Add licence details, with defaults for unlicensed users and for a missing prompt."""
-    return lookup(matched, details, ["user_email"]).withColumns(
+def _with_defaults(rows: DataFrame, service: Service) -> DataFrame:
+    """Fill in what reports show for a user without a licence and for a missing prompt."""
+    return rows.withColumns(
         {
             "license_assigned_date": F.coalesce("assigned_date", F.lit(NOT_AVAILABLE)),
             "license_type": F.coalesce("license_type", F.lit(service.default_product)),

@@ -47,21 +47,23 @@ def user_sessions(queries: DataFrame, gap: timedelta = timedelta(minutes=30)) ->
     periods rather than among single queries.
     """
     period = period_number(F.col("log_time"), gap).alias("period")
-    entries = queries.select("user_email", period, "insert_id", "log_time", "engine_id").distinct()
     by_user = Window.partitionBy("user_email").orderBy("period")
     continues = F.col("first_time") <= F.lag("last_time").over(by_user) + gap
     starts = (
-        entries.groupBy("user_email", "period")
+        queries.groupBy("user_email", period)
         .agg(F.min("log_time").alias("first_time"), F.max("log_time").alias("last_time"))
         .withColumn("opens", F.when(continues, None).otherwise(F.col("first_time")))
         .select("user_email", "period", F.max("opens").over(by_user).alias("session_start"))
     )
+    by_engine = queries.groupBy("user_email", period, "engine_id").agg(
+        F.count_distinct("insert_id").alias("queries"), F.max("log_time").alias("last_time")
+    )
     return (
-        lookup(entries, starts, ["user_email", "period"])
+        lookup(by_engine, starts, ["user_email", "period"])
         .groupBy("user_email", "session_start")
         .agg(
-            F.max("log_time").alias("session_end"),
-            F.count("*").alias("query_count"),
+            F.max("last_time").alias("session_end"),
+            F.sum("queries").alias("query_count"),
             F.count_distinct("engine_id").alias("engine_count"),
         )
     )

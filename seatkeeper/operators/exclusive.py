@@ -26,6 +26,7 @@ from seatkeeper.operators.ordering import SLICE, SLICE_ROWS, next_value, numbere
 cloudpickle.register_pickle_by_value(greedy_pairs)
 
 _ENTRY = ("engine_id", "at", "is_prompt", "entry_id")
+_ENTRY_KEY = ["is_prompt", "entry_id"]
 _PILE = ("engine_id", "at", "is_prompt")
 _PAIRS = "query_id string, prompt_id string, distance_ms bigint"
 
@@ -49,25 +50,26 @@ def exclusive_match(
 
 
 def _accepted_pairs(entries: DataFrame, tolerance_ms: int, slice_rows: int) -> DataFrame:
-    accepted, waiting = [], float("inf")
+    """All accepted pairs, from as many passes as it takes. One or two are usual."""
+    accepted, waiting, row_count = [], float("inf"), None
     while True:
-        timeline = sliced(entries, _ENTRY, slice_rows)
+        timeline = sliced(entries, _ENTRY, slice_rows, row_count)
         results = session.checkpoint(_pair_within_slices(timeline, tolerance_ms))
         accepted.append(results.where(F.col("distance_ms").isNotNull()))
         undecided = results.where(F.col("distance_ms").isNull())
         # No more pairs can be waiting than the scarcer side has entries.
         sides = undecided.agg(F.count("query_id"), F.count("prompt_id")).first()
-        waited, waiting = waiting, min(sides)
+        waited, waiting, row_count = waiting, min(sides), sum(sides)
         if waiting == 0:
             return reduce(DataFrame.unionByName, accepted)
-        entries = timeline.join(_entries_of(undecided), ["is_prompt", "entry_id"], "left_semi")
-        entries = entries.select(*_ENTRY)
-        if waiting > 0.5 * waited:
-            pairs = session.checkpoint(_pair_whole_piles(session.checkpoint(entries), tolerance_ms))
+        entries = timeline.select(*_ENTRY).join(_entries_of(undecided), _ENTRY_KEY, "left_semi")
+        if waiting > waited / 2:
+            entries = session.checkpoint(entries)
+            pairs = session.checkpoint(_pair_whole_piles(entries, tolerance_ms))
             accepted.append(pairs)
-            entries = entries.join(_entries_of(pairs), ["is_prompt", "entry_id"], "left_anti")
-            if pairs.count() < 0.01 * waiting:
-                # What remains hangs together in chains longer than a slice.
+            entries = entries.join(_entries_of(pairs), _ENTRY_KEY, "left_anti")
+            if waited - waiting + pairs.count() < slice_rows / 8:
+                # Both steps are stuck on entries that tie with each other across a cut.
                 slice_rows *= 2
 
 

@@ -25,15 +25,20 @@ _LEAST_ROWS_PER_TASK = 2_000
 
 
 def sliced(
-    rows: DataFrame, order: Sequence[Column | str], slice_rows: int = SLICE_ROWS
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    slice_rows: int = SLICE_ROWS,
+    row_count: int | None = None,
 ) -> DataFrame:
     """Sort rows and add ``POSITION`` and ``SLICE``, which both rise with the order, with gaps.
 
     A slice is a stretch of at most ``slice_rows`` consecutive rows. The order should end in a
     unique column, so that equal values can be spread over partitions. The result is checkpointed,
-    so every reader sees the same slices, also after the loss of an executor.
+    so every reader sees the same slices, also after the loss of an executor. Slices also end where
+    partitions do; given the ``row_count``, no more partitions are used than the slices need.
     """
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    partitions = [] if row_count is None else [_partitions_for(rows, row_count, slice_rows)]
+    ordered = rows.repartitionByRange(*partitions, *order).sortWithinPartitions(*order)
     placed = session.checkpoint(ordered.withColumn(POSITION, F.monotonically_increasing_id()))
     return placed.withColumn(SLICE, F.call_function("div", F.col(POSITION), F.lit(slice_rows)))
 
@@ -58,8 +63,7 @@ def in_fixed_layout(rows: DataFrame, key: str) -> DataFrame:
     Learners sample by position, so this is what makes two runs with the same seed agree.
     """
     rows = session.checkpoint(rows)
-    most = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    partitions = min(most, 1 + rows.count() // _LEAST_ROWS_PER_TASK)
+    partitions = _partitions_for(rows, rows.count(), _LEAST_ROWS_PER_TASK)
     return session.checkpoint(rows.repartition(partitions, key).sortWithinPartitions(key))
 
 
@@ -69,3 +73,8 @@ def next_value(column: str) -> Column:
     ``first`` over a frame that ends at the partition's end would rescan it for every row.
     """
     return F.expr(f"lead({column}) IGNORE NULLS")
+
+
+def _partitions_for(rows: DataFrame, row_count: int, rows_per_partition: int) -> int:
+    most = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return min(most, 1 + row_count // rows_per_partition)

@@ -20,7 +20,7 @@ def user_last_activity(
     """When each requested person last called the service, how, and how many days ago."""
     run = Run(spark, data_dir, settings)
     people = run.requests("last_activity").select("request_id", "user_email")
-    return activity.last_activity(people, run.tables["log_entries"], run.service, settings.today)
+    return activity.last_activity(people, run.latest_calls(), settings.today)
 
 
 def last_activity_upsert(

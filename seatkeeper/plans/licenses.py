@@ -12,7 +12,7 @@ def license_status(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     """Whether each requested person holds a licence, taking every subscription as readable."""
     run = Run(spark, data_dir, settings)
     people = run.requests("status").select("request_id", "user_email")
-    return licenses.license_status(people, run.tables["user_licenses"]).drop("error_text")
+    return licenses.license_status(people, run.licenses()).drop("error_text")
 
 
 def license_status_failed_sources(
@@ -46,15 +46,15 @@ def license_product_names(
 ) -> DataFrame:
     """Each licence configuration in use with its product name and the rule that gave it."""
     run = Run(spark, data_dir, settings)
-    return products.configs_in_use(run.tables["user_licenses"], run.products())
+    return products.configs_in_use(run.licenses(), run.products())
 
 
 def license_source_report(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """What each subscription gave to the listing, so that a partial roster is noticed."""
-    tables = Run(spark, data_dir, settings).tables
-    return licenses.source_report(tables["user_licenses"], tables["subscriptions"])
+    run = Run(spark, data_dir, settings)
+    return licenses.source_report(run.licenses(), run.tables["subscriptions"])
 
 
 def ingest_license_listing(
@@ -75,8 +75,8 @@ def license_listing_changes(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """What changed from one listing to the next, in the subscriptions that were fully listed."""
-    tables = Run(spark, data_dir, settings).tables
-    return listings.listing_changes(tables["user_licenses"], tables["license_pages"])
+    run = Run(spark, data_dir, settings)
+    return listings.listing_changes(run.licenses(), run.tables["license_pages"])
 
 
 def apply_license_updates(
@@ -88,5 +88,5 @@ def apply_license_updates(
 
 def license_history(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each licence's versions as periods of validity, from the listing and the later updates."""
-    tables = Run(spark, data_dir, settings).tables
-    return updates.history(tables["user_licenses"], tables["license_updates"])
+    run = Run(spark, data_dir, settings)
+    return updates.history(run.licenses(), run.tables["license_updates"])

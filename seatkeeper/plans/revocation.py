@@ -102,7 +102,7 @@ def push_revocations_to_store(
 def dormant_seats(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """People's assigned licences with no login, or none within the threshold."""
     run = Run(spark, data_dir, settings)
-    return revocation.dormant_rows(run.tables["user_licenses"], run.service, settings.cutoff)
+    return revocation.dormant_rows(run.licenses(), run.service, settings.cutoff)
 
 
 def recheck_dormant_seats(
@@ -110,7 +110,7 @@ def recheck_dormant_seats(
 ) -> DataFrame:
     """Each revocation candidate with the decision that the next listing supports."""
     run = Run(spark, data_dir, settings)
-    seats = revocation.candidates(run.tables["user_licenses"], run.service, settings.cutoff)
+    seats = revocation.candidates(run.licenses(), run.service, settings.cutoff)
     return revocation.recheck_against_listing(seats, run.tables["license_pages"], settings.cutoff)
 
 
@@ -119,7 +119,7 @@ def revocation_objections(
 ) -> DataFrame:
     """Each seat that the cycle would take, with any evidence that taking it would be a mistake."""
     run = Run(spark, data_dir, settings)
-    licenses, service, cutoff = run.tables["user_licenses"], run.service, settings.cutoff
+    licenses, service, cutoff = run.licenses(), run.service, settings.cutoff
     aliased = identities.alias_protected_seats(
         licenses, run.tables["log_entries"], service, cutoff, settings.as_of
     )
@@ -131,7 +131,7 @@ def seat_reallocation(
 ) -> DataFrame:
     """The seats that the cycle would free, offered to the heaviest users without a licence."""
     run = Run(spark, data_dir, settings)
-    licenses = run.tables["user_licenses"]
+    licenses = run.licenses()
     seats = revocation.candidates(licenses, run.service, settings.cutoff)
     outcomes = revocation.cycle_outcomes(seats, run.tables["subscriptions"], run.service)
     waiting = seat_usage.unlicensed_users(run.recent_queries(), licenses)
@@ -150,7 +150,7 @@ def activity_after_revocation(
 ) -> DataFrame:
     """Each past revocation with the person's nearest queries before and after it."""
     run = Run(spark, data_dir, settings)
-    records, licenses = run.tables["trail_entries"], run.tables["user_licenses"]
+    records, licenses = run.tables["trail_entries"], run.licenses()
     return trail.activity_after_revocation(
         records, run.all_queries(), licenses, run.service, settings.threshold
     )
@@ -160,6 +160,5 @@ def stuck_revocations(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """People whose revocation keeps failing, since when and with which error."""
-    tables = Run(spark, data_dir, settings).tables
-    records, licenses = tables["trail_entries"], tables["user_licenses"]
-    return trail.stuck_revocations(records, licenses, settings.service)
+    run = Run(spark, data_dir, settings)
+    return trail.stuck_revocations(run.tables["trail_entries"], run.licenses(), run.service)

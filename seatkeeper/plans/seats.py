@@ -13,13 +13,13 @@ def seat_utilization(
 ) -> DataFrame:
     """Used, dormant and never-used licences by subscription and product, for renewals."""
     run = Run(spark, data_dir, settings)
-    return seat_usage.utilization(run.tables["user_licenses"], run.products(), settings.cutoff)
+    return seat_usage.utilization(run.licenses(), run.products(), settings.cutoff)
 
 
 def duplicate_seats(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """People with seats in several subscriptions, and which one to keep."""
     run = Run(spark, data_dir, settings)
-    return seat_usage.duplicate_seats(run.tables["user_licenses"], run.service)
+    return seat_usage.duplicate_seats(run.licenses(), run.service)
 
 
 def dormancy_threshold_sweep(
@@ -27,7 +27,7 @@ def dormancy_threshold_sweep(
 ) -> DataFrame:
     """The seats that each threshold from 1 to 180 days would free, and who would lose access."""
     run = Run(spark, data_dir, settings)
-    return seat_usage.threshold_sweep(run.tables["user_licenses"], run.service, settings.as_of)
+    return seat_usage.threshold_sweep(run.licenses(), run.service, settings.as_of)
 
 
 def approx_idle_percentiles(
@@ -35,7 +35,7 @@ def approx_idle_percentiles(
 ) -> DataFrame:
     """Estimated percentiles of how long each subscription's seats have been idle."""
     run = Run(spark, data_dir, settings)
-    held = seats(run.tables["user_licenses"], run.service)
+    held = seats(run.licenses(), run.service)
     return estimates.idle_percentiles(held, settings.as_of)
 
 
@@ -45,7 +45,7 @@ def dormancy_reconciliation(
     """Each seat's login against its holder's queries, to catch seats that only look dormant."""
     run = Run(spark, data_dir, settings)
     return seat_usage.dormancy_reconciliation(
-        run.tables["user_licenses"], run.past_queries(), run.service, settings.cutoff
+        run.licenses(), run.past_queries(), run.service, settings.cutoff
     )
 
 
@@ -54,9 +54,8 @@ def alias_protected_seats(
 ) -> DataFrame:
     """Seats that look unused only because their holder now works under another address."""
     run = Run(spark, data_dir, settings)
-    licenses, logs = run.tables["user_licenses"], run.tables["log_entries"]
     return identities.alias_protected_seats(
-        licenses, logs, run.service, settings.cutoff, settings.as_of
+        run.licenses(), run.tables["log_entries"], run.service, settings.cutoff, settings.as_of
     )
 
 
@@ -65,7 +64,7 @@ def unlicensed_active_users(
 ) -> DataFrame:
     """People who queried within the threshold without holding an assigned licence."""
     run = Run(spark, data_dir, settings)
-    return seat_usage.unlicensed_users(run.recent_queries(), run.tables["user_licenses"])
+    return seat_usage.unlicensed_users(run.recent_queries(), run.licenses())
 
 
 def license_cohort_retention(
@@ -73,7 +72,7 @@ def license_cohort_retention(
 ) -> DataFrame:
     """For people licensed in the same month, the share still querying in each later month."""
     run = Run(spark, data_dir, settings)
-    return seat_usage.cohort_retention(run.tables["user_licenses"], run.all_queries(), run.service)
+    return seat_usage.cohort_retention(run.licenses(), run.all_queries(), run.service)
 
 
 def time_to_first_use(
@@ -81,5 +80,4 @@ def time_to_first_use(
 ) -> DataFrame:
     """How long each licence waited for its first query, and its use in the first week."""
     run = Run(spark, data_dir, settings)
-    licenses, logs = run.tables["user_licenses"], run.tables["log_entries"]
-    return seat_usage.time_to_first_use(licenses, logs, run.service)
+    return seat_usage.time_to_first_use(run.licenses(), run.tables["log_entries"], run.service)

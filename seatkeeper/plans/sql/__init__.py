@@ -2,7 +2,8 @@
 
 Each file says what a query returns under the default settings, as directly as SQL can: inequality
 joins, whole-table windows and recursion are all welcome here. ``{{name}}`` stands for another file,
-from this folder or from ``parts``, as a subquery.
+from this folder or from ``parts``, as a subquery. For queries that estimate or learn, ``parts``
+also states the exact figures that they are measured against.
 """
 
 import re

@@ -7,11 +7,13 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatkeeper.operators import licenses, logs
+from seatkeeper.operators import logs
+from seatkeeper.operators.activity import latest_calls, principal_calls
+from seatkeeper.operators.licenses import license_details
 from seatkeeper.operators.products import Products
 from seatkeeper.settings import DEFAULTS, Settings
 from seatkeeper.sources.outputs import Outputs
-from seatkeeper.sources.schemas import INPUTS
+from seatkeeper.sources.schemas import INPUTS, LICENSE_COLUMNS
 from seatkeeper.sources.tables import Tables
 
 
@@ -29,18 +31,34 @@ class Run:
         """The stores below the output folder."""
         return Outputs(self.spark, self.settings.output_dir)
 
+    def refuse_dry_run(self, action: str) -> None:
+        """Stop a job that changes licences and has no way to only simulate that."""
+        if self.settings.dry_run:
+            raise ValueError(f"a dry run cannot {action}")
+
     def load_id(self, table: str) -> str:
         """The name of this run's load of a table: the run id, or else the table's fingerprint."""
         return self.settings.run_id or self.tables.fingerprint(table)
 
+    def licenses(self) -> DataFrame:
+        """The licences as they stand.
+
+        That is the output folder's latest snapshot if it was derived from the listing that is this
+        run's input, so that revocations stay in force. A new listing supersedes the snapshots.
+        """
+        stored = self.outputs.licenses.latest() if self.settings.output_dir else None
+        if stored and stored.notes["listing"] == self.tables.fingerprint("user_licenses"):
+            return self.outputs.licenses.read(stored).select(*LICENSE_COLUMNS)
+        return self.tables["user_licenses"]
+
     def products(self) -> Products:
         """The product names of licence configurations."""
         configs, names = self.tables["license_configs"], self.tables["product_names"]
         return Products(configs, names, self.service.default_product)
 
     def license_details(self) -> DataFrame:
-        """The licence description of each holder in the listing."""
-        return licenses.license_details(self.tables["user_licenses"], self.products())
+        """The licence description of each holder."""
+        return license_details(self.licenses(), self.products())
 
     def requests(self, kind: str, emails: Sequence[str] = ()) -> DataFrame:
         """Requests of one kind: for some addresses, or else those waiting in ``user_requests``."""
@@ -49,6 +67,10 @@ class Run:
             return self.spark.createDataFrame(rows, INPUTS["user_requests"])
         return self.tables["user_requests"].where(F.col("request_kind") == kind)
 
+    def latest_calls(self) -> DataFrame:
+        """Each principal's latest call in the whole log."""
+        return latest_calls(principal_calls(self.tables["log_entries"], self.service))
+
     def all_queries(self) -> DataFrame:
         """People's queries in the whole log."""
         return logs.user_queries(self.tables["log_entries"], self.service)

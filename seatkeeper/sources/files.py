@@ -2,6 +2,7 @@
 
 import copy
 import json
+import logging
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -11,6 +12,8 @@ from pyspark.sql.types import StructType
 
 from seatkeeper import session
 
+_log = logging.getLogger(__name__)
+
 
 class Location:
     """A file or folder on a Hadoop file system. Only names and small notes pass through here."""
@@ -92,6 +95,7 @@ class Location:
         self._system.mkdirs(self._new_path(target.parent.path))
         if not self._system.rename(self._new_path(self.path), self._new_path(target.path)):
             raise OSError(f"could not rename {self.path} to {target.path}")
+        _log.info("published %s", target.path)
 
     @contextmanager
     def staging(self) -> Iterator["Location"]:

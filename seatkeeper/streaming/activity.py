@@ -110,7 +110,7 @@ class UnlicensedUse(Stream):
             .agg(F.min("log_time").alias("first_query_time"))
             .withColumn("week", F.trunc("activity_day", "week"))
         )
-        alerts = licenses.unlicensed(visits, self.run.tables["user_licenses"])
+        alerts = licenses.unlicensed(visits, self.run.licenses())
         self.outputs.unlicensed_use.merge(label, alerts, _earliest_alerts)
 
     def result(self) -> DataFrame:

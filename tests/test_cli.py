@@ -78,8 +78,16 @@ def test_a_named_query_can_be_saved_for_another_service(seatkeeper, tmp_path):
     assert [json.loads(line)["user_email"] for line in lines] == ["cy"]
 
 
-def test_a_stream_catches_up(seatkeeper):
+def test_lookups_reflect_earlier_revocations(seatkeeper):
+    seatkeeper("revoke", "ann")
+    assert "ASSIGNED" not in seatkeeper("status", "ann")
+
+
+def test_a_stream_keeps_a_table_for_instant_lookups(seatkeeper):
+    assert "nothing has been written" in seatkeeper("last-activity", "ann", "--stored", code=2)
     assert "ann" in seatkeeper("stream", "last_activity")
+    no_log = ["--table", "log_entries=/nowhere"]
+    assert "2024-01-29" in seatkeeper("last-activity", "ann", "--stored", *no_log)
 
 
 def test_refused_settings_end_with_a_message(seatkeeper, site):

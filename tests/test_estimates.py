@@ -26,14 +26,7 @@ def assert_percentile(estimate, rank, values, points):
 
 
 def test_active_users(spark, data_dir):
-    _, groups = run_sql(
-        data_dir,
-        f"""SELECT engine_id, date_trunc('month', log_time)::DATE AS month, count(*),
-                count(DISTINCT user_email)
-            FROM ({sql_for("user_queries")})
-            WHERE engine_id IS NOT NULL
-            GROUP BY CUBE (engine_id, month)""",
-    )
+    _, groups = run_sql(data_dir, sql_for("exact_active_users"))
     exact = {(engine, month): counts for engine, month, *counts in groups}
     estimates = QUERIES["approx_active_users"](spark, str(data_dir)).collect()
     assert len(estimates) == len(exact)
@@ -45,12 +38,7 @@ def test_active_users(spark, data_dir):
 
 
 def test_idle_percentiles(spark, data_dir):
-    idle = "greatest(epoch_us(TIMESTAMP '2024-01-30 21:00:00') - epoch_us(login), 0) // 1000000"
-    _, groups = run_sql(
-        data_dir,
-        f"""SELECT parent_resource, list_sort(list({idle}))
-            FROM ({sql_for("seats")}) WHERE login IS NOT NULL GROUP BY ALL""",
-    )
+    _, groups = run_sql(data_dir, sql_for("idle_times"))
     exact = dict(groups)
     estimates = QUERIES["approx_idle_percentiles"](spark, str(data_dir)).collect()
     assert len(estimates) == 4 * len(exact)
@@ -60,12 +48,7 @@ def test_idle_percentiles(spark, data_dir):
 
 
 def test_arrival_lag(spark, data_dir):
-    lag = "greatest(epoch_us(receive_time) - epoch_us(log_time), 0) // 1000"
-    _, groups = run_sql(
-        data_dir,
-        f"""SELECT log_time::DATE, list_sort(list({lag}))
-            FROM ({sql_for("entries")}) WHERE log_time IS NOT NULL GROUP BY ALL""",
-    )
+    _, groups = run_sql(data_dir, sql_for("arrival_lags"))
     exact = dict(groups)
     estimates = QUERIES["approx_arrival_lag"](spark, str(data_dir)).collect()
     assert len(estimates) == 3 * len(exact)
@@ -75,11 +58,7 @@ def test_arrival_lag(spark, data_dir):
 
 
 def test_frequent_prompts(spark, data_dir):
-    _, groups = run_sql(
-        data_dir,
-        rf"""SELECT trim(regexp_replace(lower(prompt), '[\s\pZ]+', ' ', 'g')) AS text, count(*)
-            FROM ({sql_for("prompt_extract")}) WHERE text <> '' GROUP BY ALL""",
-    )
+    _, groups = run_sql(data_dir, sql_for("exact_prompt_counts"))
     exact = dict(groups)
     total = sum(exact.values())
     estimates = QUERIES["approx_frequent_prompts"](spark, str(data_dir)).collect()

@@ -126,7 +126,7 @@ def test_a_refresh_keeps_failed_subscriptions_and_survives_a_stop(site):
             "refresh_license_snapshot", refreshed.rows.drop("row_order", "source_order")
         )
         assert_same_rows(refreshed.source_errors, [(LABS, "broke off"), (GUESTS, None)])
-    scanned = licenses.current_licenses(site.run()).orderBy("source_order", "row_order").collect()
+    scanned = site.run().licenses().orderBy("source_order", "row_order").collect()
     assert [row.user_principal for row in scanned] == ["new", "newer", "old", "old"]
     assert len({row.row_order for row in scanned}) == 4
 
@@ -161,3 +161,10 @@ def test_history_is_the_same_when_a_holder_spans_many_slices(site, slice_rows):
     tables = site.add(**awkward_tables(seed=slice_rows)).run().tables
     history = updates.history(tables["user_licenses"], tables["license_updates"], slice_rows)
     site.assert_matches_sql("license_history", history)
+
+
+@pytest.mark.parametrize("job", [licenses.refresh_snapshot, licenses.apply_updates])
+def test_jobs_that_cannot_simulate_refuse_a_dry_run(site, job):
+    with pytest.raises(ValueError, match="dry run"):
+        job(site.run(dry_run=True))
+    assert not site.output_dir.exists()

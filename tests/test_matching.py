@@ -8,12 +8,15 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from seatkeeper import session
 from seatkeeper.operators import attribution
 from seatkeeper.operators.exclusive import exclusive_match
 from seatkeeper.operators.greedy_pairs import pair_slice
 from seatkeeper.operators.ordering import numbered
 from seatkeeper.operators.timeline import queries_around
-from tests.comparing import assert_same_rows
+from seatkeeper.plans.audit import exclusive_prompt_match
+from seatkeeper.plans.sql import sql_for
+from tests.comparing import assert_same_rows, run_sql
 from tests.rows import TICK
 
 # Instants on both sides of 1970 catch divisions that go towards zero.
@@ -28,6 +31,7 @@ SHAPES = {
     "sparse": lambda dice, side: dice.randrange(-600, 600) * 500 + dice.choice([-1, 0, 0, 1]),
     "dense": lambda dice, side: dice.randrange(-15_000, 15_000),
     "one_instant": lambda dice, side: dice.choice([0] * 30 + [dice.randrange(-3_000, 3_000)]),
+    "one_millisecond": lambda dice, side: dice.randrange(900),
     "facing_bursts": lambda dice, side: side * 3_500 + dice.randrange(1_500),
 }
 
@@ -64,9 +68,12 @@ def in_reach(query, prompts, same_engine=True):
 
 def closest_first(queries, prompts) -> dict:
     """Each paired query's prompt and distance, by going through all pairs in rank order."""
-    pairs = sorted((found[0], q[0], found[3]) for q in queries for found in in_reach(q, prompts))
+    return accept_in_order((p[0], q[0], p[3]) for q in queries for p in in_reach(q, prompts))
+
+
+def accept_in_order(pairs) -> dict:
     accepted, taken = {}, set()
-    for distance, query_id, prompt_id in pairs:
+    for distance, query_id, prompt_id in sorted(pairs):
         if query_id not in accepted and prompt_id not in taken:
             accepted[query_id] = (prompt_id, distance)
             taken.add(prompt_id)
@@ -110,11 +117,31 @@ def test_pairs_are_complete_when_busy_cells_are_sharded(spark, shape):
 @pytest.mark.parametrize("shape", SHAPES)
 def test_exclusive_match_is_exact_when_slices_cut_through_ties(spark, shape):
     queries, prompts = timeline(shape)
-    matched = exclusive_match(*frames(spark, queries * 2, prompts * 2), TOLERANCE_MS, slice_rows=64)
+    sides = frames(spark, queries * 2, prompts * 2)
+    # Without coalescing, these few rows are spread over partitions as many rows would be.
+    with session.setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        matched = exclusive_match(*sides, TOLERANCE_MS, slice_rows=64)
     accepted = closest_first(queries, prompts)
     assert_same_rows(matched, [(*q[:2], *accepted.get(q[0], (None, None))) for q in queries])
 
 
+def test_exclusive_match_follows_a_chain_of_ties_across_all_slices(spark):
+    queries, prompts = (
+        [(f"{kind}{n:03d}", "a", "desk", ORIGIN + (2 * n + side) * 2000 * TICK) for n in range(100)]
+        for side, kind in enumerate("qp")
+    )
+    matched = exclusive_match(*frames(spark, queries, prompts), TOLERANCE_MS, slice_rows=64)
+    assert_same_rows(matched, [(f"q{n:03d}", "a", f"p{n:03d}", 2) for n in range(100)])
+
+
+def test_exclusive_match_on_the_sample_log(spark, data_root):
+    data_dir = data_root / "sf0.01"
+    _, pairs = run_sql(data_dir, sql_for("stream_prompt_pairs"))
+    accepted = accept_in_order((ms, query, prompt) for query, prompt, _, ms in pairs if prompt)
+    expected = {(query, user, *accepted.get(query, (None, None))) for query, _, user, _ in pairs}
+    assert_same_rows(exclusive_prompt_match(spark, str(data_dir)), expected)
+
+
 instants = st.lists(st.integers(-4, 30).map(lambda step: step * 400), max_size=25)
 
 

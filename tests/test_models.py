@@ -12,6 +12,7 @@ from seatkeeper.jobs import models
 from seatkeeper.plans import QUERIES
 from seatkeeper.run import Run
 from seatkeeper.settings import DEFAULTS
+from tests.awkward import awkward_tables
 from tests.comparing import assert_same_rows
 from tests.rows import AS_OF, CUTOFF, TICK, ago, call, metric, prompt
 
@@ -137,3 +138,17 @@ def test_topics_separate_themes_and_count_every_prompt_once(site):
 @pytest.mark.parametrize("name", ["user_segments", "prompt_topics", "seat_demand_forecast"])
 def test_no_data_gives_no_rows(site, name):
     assert site.rows(name) == []
+
+
+@pytest.mark.parametrize(
+    ("name", "learned", "stated_by"),
+    [
+        ("dormancy_risk", "risk", "dormancy_outcomes"),
+        ("seat_demand_forecast", "forecast", "demand_actuals"),
+        ("user_segments", "segment", "usage_profiles"),
+    ],
+)
+def test_the_columns_that_are_not_learned_are_exact(site, name, learned, stated_by):
+    result = site.add(**awkward_tables(seed=5)).query(name)
+    assert not result.isEmpty() and result.where(F.isnull(learned)).isEmpty()
+    site.assert_matches_sql(stated_by, result.drop(learned))
