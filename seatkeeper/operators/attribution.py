@@ -73,7 +73,9 @@ def conflicts(matches: DataFrame) -> DataFrame:
     return (
         matches.where(F.col("prompt_id").isNotNull())
         .groupBy("prompt_id", "prompt_time", "user_email")
-        .agg(F.count("*").alias("queries"), F.min("distance_ms").alias("distance_ms"))
+        # Counting ids keeps them in the joins. Without them a hot instant's rows are all alike and
+        # compress so well that Spark, which goes by bytes, would not see that it has to split them.
+        .agg(F.count("insert_id").alias("queries"), F.min("distance_ms").alias("distance_ms"))
         .groupBy("prompt_id", "prompt_time")
         .agg(
             F.sum("queries").alias("query_count"),

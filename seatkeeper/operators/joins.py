@@ -24,6 +24,11 @@ def in_groups(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFr
     return lookup(rows, others.select(*keys).distinct(), keys, "left_semi")
 
 
+def outside_groups(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key does not occur in the others."""
+    return lookup(rows, others.select(*keys).distinct(), keys, "left_anti")
+
+
 def replace_groups(stored: DataFrame, fresh: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The fresh rows, and the stored rows of all other keys."""
-    return lookup(stored, fresh.select(*keys).distinct(), keys, "left_anti").unionByName(fresh)
+    return outside_groups(stored, fresh, keys).unionByName(fresh)

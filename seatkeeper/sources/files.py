@@ -5,6 +5,7 @@ import json
 import logging
 import uuid
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,9 @@ from pyspark.sql.types import StructType
 
 from seatkeeper import session
 
+# Renames wait on the file system, not on the processor, so several run at once.
+PARALLEL_RENAMES = 8
+
 _log = logging.getLogger(__name__)
 
 
@@ -148,6 +152,20 @@ def all_cores(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+def append_files(rows: DataFrame, table: Location, partition: str) -> None:
+    """Add exactly these rows to a partitioned table, as new files in its folders.
+
+    Spark's own append would also commit the task output that a killed job left in the table.
+    """
+
+    def move_in(file: Location) -> None:
+        file.move_to(table / file.parent.name / file.name)
+
+    with table.staging() as stage, ThreadPoolExecutor(PARALLEL_RENAMES) as pool:
+        write_parquet(rows, stage, partition)
+        list(pool.map(move_in, stage.glob(f"{partition}=*/*.parquet")))
+
+
 def write_once(rows: DataFrame, target: Location) -> DataFrame:
     """Store rows unless an earlier attempt did, and return what is stored."""
     if not target.exists():

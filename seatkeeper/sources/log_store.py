@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from seatkeeper.sources import schemas
-from seatkeeper.sources.files import Location, partition_values, read_folders, write_parquet
+from seatkeeper.sources.files import (
+    Location,
+    append_files,
+    partition_values,
+    read_folders,
+    write_parquet,
+)
 
 # The load_id of the entries that came from the existing log rather than from an export.
 INITIAL_LOAD = "initial"
@@ -51,7 +57,7 @@ class LogStore:
             # load, where a direct anti join would shuffle every stored id.
             known = stored.join(offered, "insert_id", "left_semi")
             offered = offered.join(known, "insert_id", "left_anti")
-        write_parquet(offered, self.root, "log_date")
+        append_files(offered, self.root, "log_date")
 
     def register(self, dataset: str, view: str) -> bool:
         """Make every stored day queryable as ``dataset.view``; return whether the name is new."""

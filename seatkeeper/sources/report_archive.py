@@ -8,7 +8,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seatkeeper.sources.files import Location, all_cores
+from seatkeeper.sources.files import PARALLEL_RENAMES, Location, all_cores
 from seatkeeper.sources.schemas import REPORT_COLUMNS
 
 # A report is a folder of CSV parts at YYYY/MM/DD/HH-MM/usage_audit.csv.
@@ -28,8 +28,6 @@ CSV_WRITE_OPTIONS = {
 _CSV_READ_OPTIONS = {**_DIALECT, "multiLine": True, "mode": "FAILFAST"}
 _SCHEMA = ", ".join(f"{column} string" for column in REPORT_COLUMNS)
 
-_PARALLEL_RENAMES = 8
-
 
 def report_path(report_time: datetime) -> str:
     """Where in the archive the report of an instant lies."""
@@ -76,7 +74,7 @@ class ReportArchive:
                 reports[report_time] = stage / f"report={report_time.timestamp():.0f}"
                 header = ",".join(REPORT_COLUMNS) + "\n"
                 (reports[report_time] / "part-00000.csv").write_text(header)
-            with ThreadPoolExecutor(_PARALLEL_RENAMES) as pool:
+            with ThreadPoolExecutor(PARALLEL_RENAMES) as pool:
                 list(pool.map(self._move_in, reports.values(), reports.keys()))
         return sorted(reports)
 

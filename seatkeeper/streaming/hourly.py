@@ -1,14 +1,13 @@
 """Streams whose results belong to one engine and clock hour."""
 
 from abc import abstractmethod
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatkeeper.functions.times import HOUR, MILLISECOND
 from seatkeeper.operators import attribution, logs
-from seatkeeper.operators.joins import in_groups, replace_groups
+from seatkeeper.operators.joins import in_groups, outside_groups
 from seatkeeper.sources.snapshots import SnapshotTable
 from seatkeeper.streaming.base import Stream
 from seatkeeper.streaming.journal import Journal
@@ -32,13 +31,15 @@ class HourlyStream(Stream):
         if self.table.labelled(label):
             return
         journal = Journal(self.folder / "journal", batch.schema)
-        known_days = journal.days()
-        touched = journal.append(batch, label)
-        facts = journal.read(touched)
-        if touched & known_days:
-            facts = in_groups(facts, facts.where(F.col("batch") == label), _GROUP)
-        results = self.derive(facts.drop("batch").distinct())
-        self.table.merge(label, results, partial(replace_groups, keys=_GROUP))
+        days = journal.append(batch, label)
+        facts = journal.read(days)
+        if stored := self.table.latest():
+            new = facts.where(F.col("batch") == label)
+            fresh = self.derive(in_groups(facts, new, _GROUP).drop("batch").distinct())
+            results = outside_groups(self.table.read(stored, days), new, _GROUP).unionByName(fresh)
+        else:
+            results = self.derive(facts.drop("batch").distinct())
+        self.table.replace(label, results, days)
 
 
 class EngineActivity(HourlyStream):

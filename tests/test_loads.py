@@ -1,5 +1,6 @@
 """Loading the log and the usage export."""
 
+import shutil
 from datetime import date
 
 import pytest
@@ -52,6 +53,18 @@ def test_a_merge_adds_only_new_entries_and_survives_a_stop(site):
     assert sorted((site.output_dir / "log").rglob("*.parquet")) == files
 
 
+def test_task_output_left_by_a_killed_load_is_not_stored(site, tmp_path):
+    lines = [export_line(insert_id="once")]
+    killed = Site(site.spark, tmp_path / "killed").add(log_export_lines=lines)
+    logs.ingest_export(killed.run())
+    # This is where Hadoop keeps a finished task's files until the whole job is committed.
+    leftover = site.output_dir / "log" / "_temporary" / "0" / "task_1_0001_m_000000"
+    shutil.copytree(killed.output_dir / "log", leftover)
+    run = site.add(log_export_lines=lines).run()
+    logs.ingest_export(run)
+    assert_same_rows(run.outputs.log.read().select("insert_id"), [("once",)])
+
+
 def test_the_existing_log_is_stored_even_if_an_export_came_first(site):
     entries = [call("ann", AS_OF, insert_id=entry_id) for entry_id in ("both", "old")]
     site.add(log_entries=entries, log_export_lines=[export_line(insert_id="both")])
