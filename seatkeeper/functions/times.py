@@ -25,7 +25,7 @@ _ISO_INSTANT = _ISO_DAY + r"T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})"
 
 
 def floor_div(number: Column, divisor: int) -> Column:
-    """Integer division that rounds down, without passing through floating point."""
+    """Integer division, rounded down, without passing through floating point."""
     return F.call_function("div", number - F.pmod(number, F.lit(divisor)), F.lit(divisor))
 
 

@@ -78,7 +78,8 @@ def upsert_activity(run: Run, batch_end: int) -> bool:
 
     Each snapshot notes how far it has read, so a batch that is submitted again changes nothing,
     and a month that has grown contributes only its new entries. Redeliveries share their time of
-    arrival and therefore their batch. Returns whether there was anything to do.
+    arrival and therefore their batch. The log must grow in order of arrival: an entry that is
+    added with an older time than has been read is missed. Returns whether anything was done.
     """
     table = user_activity(run.outputs)
     arrived = F.col("receive_time")

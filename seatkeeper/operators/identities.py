@@ -17,7 +17,7 @@ from seatkeeper.functions.identity import is_person, subject_name
 from seatkeeper.functions.text import strip
 from seatkeeper.operators.joins import lookup
 from seatkeeper.operators.licenses import SEAT_KEY, seats
-from seatkeeper.operators.logs import logged_between, service_calls, user_queries
+from seatkeeper.operators.logs import PRINCIPAL_SUBJECT, logged_between, service_calls, user_queries
 from seatkeeper.operators.revocation import is_dormant
 from seatkeeper.operators.seat_usage import last_queries
 from seatkeeper.settings import Service
@@ -41,7 +41,8 @@ def alias_protected_seats(
 ) -> DataFrame:
     """Dormant seats whose holder made no recent query, except under another name."""
     recent = last_queries(user_queries(logged_between(logs, cutoff, as_of), service))
-    members = connected_names(_name_pairs(logs, service)).join(recent, "user_email", "left")
+    linking = logs.where(subject_name(F.col(PRINCIPAL_SUBJECT)).isNotNull())
+    members = connected_names(_name_pairs(linking, service)).join(recent, "user_email", "left")
     is_active = F.col("last_query_time").isNotNull()
     latest_first = F.struct(-F.unix_micros("last_query_time"), "user_email")
     aliases = (

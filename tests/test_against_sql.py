@@ -23,3 +23,11 @@ def test_sample_tables(spark, data_root, name):
 @pytest.mark.parametrize("name", stated_queries())
 def test_ties_boundaries_and_nulls(awkward_site, name):
     awkward_site.assert_matches_sql(name)
+
+
+@pytest.mark.parametrize(
+    ("name", "stated_by"),
+    [("revocation_trail", "trail_attempts"), ("revocation_run_summary", "run_summaries")],
+)
+def test_trail_records_apart_from_their_signature(awkward_site, name, stated_by):
+    awkward_site.assert_matches_sql(stated_by, awkward_site.query(name).drop("logged_at", "agent"))

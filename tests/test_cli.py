@@ -1,6 +1,7 @@
 """The command line."""
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -100,3 +101,9 @@ def test_refused_settings_end_with_a_message(seatkeeper, site):
 def test_every_query_is_listed_with_its_purpose(capsys):
     assert main(["list"]) == 0
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
+
+
+def test_every_query_is_documented_with_its_purpose():
+    documented = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    for name, query in QUERIES.items():
+        assert f"| `{name}` | {query.__doc__.splitlines()[0]} |" in documented
