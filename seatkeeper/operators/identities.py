@@ -15,6 +15,7 @@ from seatkeeper import session
 from seatkeeper.functions.evaluation import evaluated_once
 from seatkeeper.functions.identity import is_person, subject_name
 from seatkeeper.functions.text import strip
+from seatkeeper.operators.components import connected_components
 from seatkeeper.operators.joins import lookup
 from seatkeeper.operators.licenses import SEAT_KEY, seats
 from seatkeeper.operators.logs import PRINCIPAL_SUBJECT, logged_between, service_calls, user_queries
@@ -65,14 +66,9 @@ def alias_protected_seats(
 def connected_names(pairs: DataFrame) -> DataFrame:
     """Each linked name as ``user_email``, with the least name connected to it as ``cluster_id``.
 
-    A pair is a name ``high`` and a name ``low`` that is not greater. A chain of n names takes
-    about log n passes; there is no limit on their number.
+    A pair is a name ``high`` and a name ``low`` that is not greater.
     """
-    links = session.checkpoint(pairs.where(F.col("high") != F.col("low")))
-    while not _are_stars(links):
-        links = session.checkpoint(_small_star(_large_star(links)))
-    members = F.explode(F.array("high", "low")).alias("user_email")
-    return links.select(members, F.col("low").alias("cluster_id")).distinct()
+    return connected_components(pairs).toDF("user_email", "cluster_id")
 
 
 def _name_pairs(logs: DataFrame, service: Service) -> DataFrame:
@@ -89,34 +85,3 @@ def _name_pairs(logs: DataFrame, service: Service) -> DataFrame:
         .select(F.array_max("names").alias("high"), F.array_min("names").alias("low"))
         .distinct()
     )
-
-
-def _least_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("high").agg(F.min("low").alias("least"))
-
-
-def _large_star(links: DataFrame) -> DataFrame:
-    """Move the lower end of each link on to that name's own least neighbour."""
-    onward = _least_neighbours(links).withColumnRenamed("high", "low")
-    return lookup(links, onward, ["low"]).select("high", F.coalesce("least", "low").alias("low"))
-
-
-def _small_star(links: DataFrame) -> DataFrame:
-    """Link each name, and all its lesser neighbours, to the least of them."""
-    moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return (
-        lookup(links, _least_neighbours(links), ["high"])
-        .select(moved.alias("high"), F.col("least").alias("low"))
-        .distinct()
-    )
-
-
-def _are_stars(links: DataFrame) -> bool:
-    """Whether every name that links to a lesser one has no other link."""
-    return (
-        links.unpivot([], ["high", "low"], "end", "name")
-        .groupBy("name")
-        .agg(F.bool_or(F.col("end") == "high").alias("is_leaf"), F.count("*").alias("links"))
-        .where(F.col("is_leaf") & (F.col("links") > 1))
-        .isEmpty()
-    )
