@@ -109,16 +109,13 @@ class SubstringDedup:
 
     def _passages(self, texts: DataFrame, store: Store) -> DataFrame:
         """The stretches of text in which every window's anchor occurs under several ids."""
-        anchors = store(
-            texts.select("doc_id", "text").mapInArrow(
-                partial(_anchor_runs, window=self.window),
-                "hash long, doc_id long, start int, stop int",
-            )
-        )
-        shared = store(_in_several_documents(anchors))
-        stretches = store(
-            lookup(anchors, shared, ["hash"], "left_semi").groupBy("doc_id").agg(_all_spans())
+        runs = texts.select("doc_id", "text").mapInArrow(
+            partial(_anchor_runs, window=self.window), "hash long, doc_id long, start int, stop int"
         )
+        with workspace(texts.sparkSession) as briefly:
+            anchors = briefly(runs)
+            shared = lookup(anchors, briefly(_in_several_documents(anchors)), ["hash"], "left_semi")
+            stretches = store(shared.groupBy("doc_id").agg(_all_spans()))
         passages = lookup(texts, stretches, ["doc_id"], "inner").mapInArrow(
             partial(_cut_out, window=self.window, passage_windows=self.passage_windows),
             "doc_id long, version long, start long, text binary",
@@ -128,32 +125,27 @@ class SubstringDedup:
 
     def _routes(self, passages: DataFrame, store: Store) -> DataFrame:
         """Each ``passage`` with each ``reference`` passage that it may repeat."""
-        windows = store(
-            passages.select("doc_id", "passage", "text").mapInArrow(
-                partial(_hashed_windows, window=self.window), "hash long, doc_id long, passage long"
-            )
+        hashed = passages.select("doc_id", "passage", "text").mapInArrow(
+            partial(_hashed_windows, window=self.window), "hash long, doc_id long, passage long"
         )
         first = F.min("doc_id").alias("earliest"), F.min_by("passage", "doc_id").alias("reference")
-        firsts = store(_in_several_documents(windows, *first))
-        later = lookup(windows, firsts, ["hash"], "inner").where("doc_id > earliest")
-        return store(later.select("passage", "reference").distinct())
+        with workspace(passages.sparkSession) as briefly:
+            windows = briefly(hashed)
+            firsts = briefly(_in_several_documents(windows, *first))
+            later = lookup(windows, firsts, ["hash"], "inner").where("doc_id > earliest")
+            return store(later.select("passage", "reference").distinct())
 
     def _match(self, passages: DataFrame, routes: DataFrame, store: Store) -> DataFrame:
         """Build the shards' automata, and stream each passage through those it is routed to."""
         wanted = routes.select(F.col("reference").alias("passage")).distinct()
         distinct = passages.dropDuplicates(["passage"])
-        references = store(distinct.join(wanted, "passage"))
-        reference_bytes = references.agg(F.sum("bytes")).first()[0] or 0
+        sizes = passages.select("passage", "bytes").distinct()
+        reference_bytes = sizes.join(wanted, "passage").agg(F.sum("bytes")).first()[0] or 0
         shards = F.lit(reference_bytes // self.shard_bytes + 1)
-        automata = (
-            references.select(F.pmod("passage", shards).alias("shard"), "doc_id", "text")
-            .groupBy("shard")
-            .applyInArrow(_shard_automaton, "shard long, automaton binary")
-        )
 
         routed = routes.select("passage", F.pmod("reference", shards).alias("shard")).distinct()
         lane_counts = store(
-            routed.join(passages.select("passage", "bytes").distinct(), "passage")
+            routed.join(sizes, "passage")
             .groupBy("shard")
             .agg(F.ceil(F.sum("bytes") / self.lane_bytes).alias("lanes"))
         )
@@ -163,11 +155,17 @@ class SubstringDedup:
             .groupBy("shard", F.pmod("passage", "lanes").alias("lane"))
             .agg(F.collect_list(F.struct(*_DOCUMENT, "start", "text")).alias("passages"))
         )
+        served = wanted.withColumn("shard", F.pmod("passage", shards)).join(lane_counts, "shard")
+        automata = (
+            distinct.join(served, "passage")
+            .groupBy("shard")
+            .applyInArrow(_shard_automaton, "shard long, lanes long, automaton binary")
+        )
         if reference_bytes <= self.broadcast_bytes:
             work = lanes.join(F.broadcast(automata), "shard")
         else:
             each_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
-            copies = automata.join(lane_counts, "shard").withColumn("lane", each_lane)
+            copies = automata.withColumn("lane", each_lane)
             work = lanes.join(copies.hint("merge"), ["shard", "lane"])
         return work.select("automaton", "passages").mapInArrow(
             partial(_stream, window=self.window), "doc_id long, version long, start long, stop long"
@@ -267,7 +265,7 @@ def _stream(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Recor
 def _shard_automaton(shard: pa.Table) -> pa.Table:
     passages = zip(shard["doc_id"].to_pylist(), shard["text"].to_pylist(), strict=True)
     packed = marshal.dumps(tuple(build_automaton(passages)))
-    return pa.table({"shard": shard["shard"][:1], "automaton": [packed]})
+    return shard.select(["shard", "lanes"])[:1].append_column("automaton", pa.array([packed]))
 
 
 def _marked(spans: pa.ListArray, words: Spans, margin: int = 0) -> np.ndarray:
