@@ -6,7 +6,7 @@ plus the engine's long-run growth per day. Both are aggregates, fitted for all e
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatkeeper.operators.usage import engine_days
@@ -14,8 +14,10 @@ from seatkeeper.operators.usage import engine_days
 HORIZON_DAYS = 14
 MIN_HISTORY_DAYS = 28
 
-# Growth is fitted over this many daily values, and the level over the last few of them.
-_GROWTH_VALUES = 120
+# Growth is fitted over all days, and a day's weight halves with each this many of its age.
+GROWTH_HALF_LIFE_DAYS = 60
+
+# The level is the median of the latest values, which one odd day cannot move.
 _LEVEL_VALUES = 3
 
 
@@ -56,7 +58,14 @@ def _fit(history: DataFrame, cut: date) -> DataFrame:
     engine = Window.partitionBy("engine_id")
     recency, offset = F.col("recency"), F.datediff("usage_day", F.lit(cut))
     seats = F.when(F.abs("claimed") < float("inf"), F.col("claimed"))
-    slope = F.regr_slope(F.when(recency <= _GROWTH_VALUES, seats), offset).over(engine)
+    weight = F.when(seats.isNotNull(), F.pow(F.lit(2.0), offset / GROWTH_HALF_LIFE_DAYS))
+
+    def mean(value: Column) -> Column:
+        return F.try_divide(F.sum(weight * value).over(engine), F.sum(weight).over(engine))
+
+    covariance = mean(seats * offset) - mean(seats) * mean(offset)
+    variance = mean(F.pow(offset, 2)) - F.pow(mean(offset), 2)
+    slope = F.when(F.count(seats).over(engine) > 1, F.try_divide(covariance, variance))
     at_cut = F.when(recency <= _LEVEL_VALUES, seats - F.col("growth") * offset)
     return (
         history.withColumn("recency", F.row_number().over(engine.orderBy(F.desc("usage_day"))))

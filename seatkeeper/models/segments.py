@@ -1,19 +1,23 @@
 """Usage segments: people clustered by volume, regularity, recency and how much they search."""
 
+import math
 from datetime import datetime
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seatkeeper import session
 from seatkeeper.functions.times import DAY, elapsed
-from seatkeeper.operators.ordering import in_fixed_layout
 from seatkeeper.settings import Service
 
 SEGMENTS = 5
 
-_SEED = 7
+# A standard deviation is this many whole units of a coordinate.
+_UNITS = 1_000_000
+
+# Steps end when no centre moves by more than this many standard deviations.
+_TOLERANCE = 0.02
+_MAX_STEPS = 50
 
 
 def usage_profiles(queries: DataFrame, service: Service, as_of: datetime) -> DataFrame:
@@ -33,25 +37,61 @@ def usage_profiles(queries: DataFrame, service: Service, as_of: datetime) -> Dat
 
 
 def with_segments(profiles: DataFrame, segments: int = SEGMENTS) -> DataFrame:
-    """Add a ``segment`` learned by k-means, numbered from the lightest use to the heaviest."""
-    profiles = in_fixed_layout(profiles, "user_email")
+    """Add a ``segment`` learned by k-means, numbered from the lightest use to the heaviest.
+
+    Starting centres are drawn by a hash of the user, and points are summed as whole numbers, so
+    the segments do not depend on how the rows are partitioned.
+    """
+    profiles = session.checkpoint(profiles)
     coordinates = _standardised(profiles)
     if not coordinates:
         return profiles.withColumn("segment", F.lit(0))
-    points = profiles.withColumn("features", array_to_vector(F.array(*coordinates)))
-    model = KMeans(k=segments, seed=_SEED, maxIter=30, tol=0.01).fit(points)
-    centres = [tuple(centre) for centre in model.clusterCenters()]
-    numbers = F.lit([sorted(centres).index(centre) for centre in centres])
-    segment = numbers[F.col("prediction")].alias("segment")
-    return model.transform(points).select(*profiles.columns, segment)
+    points = session.checkpoint(profiles.withColumn("point", F.array(*coordinates)))
+    centres = _starting_centres(points, segments)
+    axes = (F.sum(F.col("point")[axis]) / F.count("*") for axis in range(len(coordinates)))
+    mean = F.array(*axes)
+    for _ in range(_MAX_STEPS):
+        moved = sorted(row[1] for row in points.groupBy(_nearest(centres)).agg(mean).collect())
+        shift = max(min(math.dist(new, old) for old in centres) for new in moved)
+        centres = moved
+        if shift <= _TOLERANCE * _UNITS:
+            break
+    return points.select(*profiles.columns, _nearest(centres).alias("segment"))
 
 
 def _standardised(profiles: DataFrame) -> list[Column]:
-    """Those of the four coordinates that tell users apart, with mean 0 and variance 1."""
+    """Those of the four coordinates that tell users apart, around 0 and equally spread."""
     raw = [*map(F.log1p, ("query_count", "active_days", "idle_days")), F.col("search_share")]
     moments = profiles.agg(*(F.struct(F.avg(value), F.stddev_pop(value)) for value in raw)).first()
     return [
-        (value - mean) / spread
+        F.floor((value - round(mean, 9)) / round(spread, 9) * _UNITS)
         for value, (mean, spread) in zip(raw, moments)
-        if spread is not None and spread > 1e-12
+        if spread is not None and spread > 1e-9
     ]
+
+
+def _starting_centres(points: DataFrame, count: int) -> list[list[float]]:
+    """k-means++: each centre is drawn with a chance in proportion to its squared distance."""
+    centres = []
+    for draw in range(count):
+        uniform = (F.hash("user_email", F.lit(draw)) + 2.0**31 + 0.5) / 2.0**32
+        weight = F.array_min(_squared_distances(centres)) if centres else F.lit(1.0)
+        race = F.struct(-F.log(uniform) / weight, "point")
+        winner = points.where(weight > 0).agg(F.min(race)["point"]).first()[0]
+        if winner is None:
+            break
+        centres.append(list(map(float, winner)))
+    return centres
+
+
+def _squared_distances(centres: list[list[float]]) -> Column:
+    def squared(centre: Column) -> Column:
+        parts = F.zip_with("point", centre, lambda own, other: (own - other) * (own - other))
+        return F.aggregate(parts, F.lit(0.0), lambda total, part: total + part)
+
+    return F.transform(F.lit(centres), squared)
+
+
+def _nearest(centres: list[list[float]]) -> Column:
+    distances = _squared_distances(centres)
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")

@@ -1,20 +1,20 @@
 """What people ask about: topics learned from the prompts by latent Dirichlet allocation."""
 
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
+from pyspark.ml.feature import IDF, CountVectorizerModel, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatkeeper import session
+from seatkeeper.operators.joins import lookup
 from seatkeeper.operators.ordering import in_fixed_layout
 
 # With too few topics unrelated themes merge, which misleads more than a theme split in two.
 TOPICS = 16
 
-_VOCABULARY_SIZE = 5_000
-# The commonest words say how a request is phrased ("please", "summarise"), not what it is about.
-_PHRASING_SHARE = 0.02
+_HASH_BUCKETS = 1 << 16
+_PASSES = 10
 _TERMS_SHOWN = 6
 _SEED = 7
 
@@ -48,39 +48,52 @@ def with_words(prompts: DataFrame) -> DataFrame:
 def with_topics(rows: DataFrame, topics: int = TOPICS) -> DataFrame:
     """Learn topics from ``words``; add each row's main ``topic`` and that topic's top terms.
 
-    Each wording is learned from once, so a canned prompt cannot claim the topics for itself. Rows
-    without a known word get nulls.
+    Every distinct wording is learned from, once, so a canned prompt cannot claim the topics for
+    itself. No word is left out: words are hashed, and weigh less the more wordings have them. Only
+    rows without any word get nulls.
     """
     wordings = in_fixed_layout(rows.select("words").where(F.size("words") > 0).distinct(), "words")
-    vocabulary = _vocabulary(wordings)
-    if not vocabulary:
+    if wordings.isEmpty():
         null = F.lit(None)
         return rows.withColumns({"topic": null.cast("int"), "topic_terms": null.cast("string")})
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    learner = LDA(k=topics, seed=_SEED, maxIter=20, subsamplingRate=0.1, learningOffset=2.0)
-    model = learner.fit(counter.transform(wordings))
-    terms = [
-        ", ".join(vocabulary[index] for index in topic.termIndices)
-        for topic in sorted(model.describeTopics(_TERMS_SHOWN).collect())
-    ]
-    weights = F.col("_weights")
+    counted = _with_hashed_counts(wordings)
+    weighted = IDF(inputCol="counts", outputCol="features").fit(counted).transform(counted)
+    learner = LDA(k=topics, seed=_SEED, maxIter=_PASSES, subsamplingRate=1.0, learningOffset=1.0)
+    weights = F.col("weights")
     strongest = F.array_position(weights, F.array_max(weights)).cast("int") - 1
-    return (
-        model.transform(counter.transform(rows))
-        .withColumn("_weights", vector_to_array("topicDistribution"))
-        .withColumn("topic", F.when(F.array_max(weights) > 0, strongest))
-        .select(*rows.columns, "topic", F.get(F.lit(terms), "topic").alias("topic_terms"))
+    labelled = session.checkpoint(
+        learner.fit(weighted)
+        .transform(weighted)
+        .withColumn("weights", vector_to_array("topicDistribution"))
+        .select("words", strongest.alias("topic"))
     )
+    described = lookup(lookup(rows, labelled, ["words"]), _top_terms(labelled), ["topic"])
+    return described.select(*rows.columns, "topic", "topic_terms")
+
+
+def _with_hashed_counts(wordings: DataFrame) -> DataFrame:
+    """Add ``counts``, a vector over the hash buckets that are in use, of which there is a bound.
+
+    Empty buckets would hold most of each topic's prior, and topics would not compete for words.
+    """
+    buckets = F.transform("words", lambda w: F.pmod(F.hash(w), F.lit(_HASH_BUCKETS)).cast("string"))
+    hashed = wordings.withColumn("buckets", buckets)
+    used = sorted(row[0] for row in hashed.select(F.explode("buckets")).distinct().collect())
+    return CountVectorizerModel.from_vocabulary(used, "buckets", "counts").transform(hashed)
 
 
-def _vocabulary(wordings: DataFrame) -> list[str]:
-    """The common words, but for the very commonest; a bounded number for any size of log."""
-    ranked = (
-        wordings.select(F.explode("words").alias("word"))
-        .groupBy("word")
-        .count()
-        .orderBy(F.desc("count"), "word")
-        .limit(_VOCABULARY_SIZE)
+def _top_terms(labelled: DataFrame) -> DataFrame:
+    """For each topic, the words that are frequent in it and seldom used outside it."""
+    counts = labelled.select("topic", F.explode("words").alias("word")).groupBy("topic", "word")
+    # The first window sees one row per topic, and the second is cut before its shuffle.
+    own_share = F.col("count") / F.sum("count").over(Window.partitionBy("word"))
+    rank = F.row_number().over(Window.partitionBy("topic").orderBy(F.desc("score"), "word"))
+    ranked = F.sort_array(F.collect_list(F.struct("rank", "word")))
+    return (
+        counts.count()
+        .withColumn("score", F.col("count") * own_share)
+        .withColumn("rank", rank)
+        .where(F.col("rank") <= _TERMS_SHOWN)
+        .groupBy("topic")
+        .agg(F.array_join(ranked["word"], ", ").alias("topic_terms"))
     )
-    words = [row.word for row in ranked.collect()]
-    return words[int(len(words) * _PHRASING_SHARE) :]

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from seatkeeper import session
 from seatkeeper.jobs import models
 from seatkeeper.plans import QUERIES
 from seatkeeper.run import Run
@@ -103,7 +104,8 @@ def test_segments_are_compact_and_repeatable(spark, sample):
     distances = ((points[:, None] - means) ** 2).sum(axis=2)
     assert (distances.argmin(axis=1) == users.segment).mean() >= 0.95
     assert ((points - means[users.segment]) ** 2).sum() <= 0.45 * (points**2).sum()
-    assert_same_rows(QUERIES["user_segments"](spark, sample), result)
+    with session.setting(spark, "spark.sql.shuffle.partitions", "2"):
+        assert_same_rows(QUERIES["user_segments"](spark, sample), result)
 
 
 def test_equal_users_share_a_segment(site):
@@ -135,6 +137,19 @@ def test_topics_separate_themes_and_count_every_prompt_once(site):
     assert main_theme.total() >= 0.95 * 601
 
 
+def test_a_dominant_theme_among_many_rare_words_gets_topics(site):
+    # The prompts are made up: three quarters about finance, the others of invented words.
+    dice = random.Random(0)
+    finance = "invoice budget ledger refund expense tax payment forecast audit payroll".split()
+    rare = (" ".join("".join(dice.choices("bcdfgh", k=9)) for _ in range(7)) for _ in range(1000))
+    entries = [prompt(" ".join(dice.sample(finance, 4)), AS_OF) for _ in range(3000)]
+    site.add(log_entries=entries + [prompt(text, AS_OF, engine_id="other") for text in rare])
+    volumes = site.query("prompt_topics").collect()
+    assert sum(row.prompt_count for row in volumes if row.topic is not None) == 4000
+    largest = max(volumes, key=lambda row: row.prompt_count)
+    assert largest.engine_id == "desk" and set(largest.topic_terms.split(", ")) <= set(finance)
+
+
 @pytest.mark.parametrize("name", ["user_segments", "prompt_topics", "seat_demand_forecast"])
 def test_no_data_gives_no_rows(site, name):
     assert site.rows(name) == []
