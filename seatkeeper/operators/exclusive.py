@@ -70,7 +70,10 @@ def _accepted_pairs(entries: DataFrame, tolerance_ms: int, slice_rows: int) -> D
             entries = entries.join(_entries_of(pairs), _ENTRY_KEY, "left_anti")
             if waited - waiting + pairs.count() < slice_rows / 8:
                 # Both steps are stuck on entries that tie with each other across a cut.
-                slice_rows *= 2
+                entries = session.checkpoint(entries)
+                pairs = session.checkpoint(_pair_closest_ties(entries, tolerance_ms, slice_rows))
+                accepted.append(pairs)
+                entries = entries.join(_entries_of(pairs), _ENTRY_KEY, "left_anti")
 
 
 def _entries_of(pairs: DataFrame) -> DataFrame:
@@ -140,8 +143,45 @@ def _pair_whole_piles(entries: DataFrame, tolerance_ms: int) -> DataFrame:
     )
 
 
-def _facing_piles(entries: DataFrame, tolerance_ms: int) -> DataFrame:
-    """Piles whose best partner chooses them too, with that partner's equally near second choice."""
+def _pair_closest_ties(entries: DataFrame, tolerance_ms: int, slice_rows: int) -> DataFrame:
+    """Work off each engine's least distance in bounded chunks, in the order of ids.
+
+    At one distance only ids decide, so the pairs among the least ids of both sides are certain. If
+    all those entries tie with each other, so are the pairs within every later chunk.
+    """
+
+    def pair(chunk: pa.Table) -> pa.Table:
+        return greedy_pairs.pair_slice(chunk, chunk["ms"][0].as_py() + 1)
+
+    nearest = F.get("ranked", 0).ms.alias("ms")
+    piles = session.checkpoint(_ranked_piles(entries, tolerance_ms).select(*_PILE, nearest))
+    least = piles.groupBy("engine_id").agg(F.min("ms").alias("ms"))
+    members = lookup(entries, lookup(piles, least, least.columns, "left_semi"), _PILE, "inner")
+    placed, _ = numbered(members, ["engine_id", *_ENTRY_KEY], "place")
+
+    is_prompt, at, place = F.col("is_prompt"), F.col("at"), F.col("place")
+    reaches = (
+        distance_ms(F.max(F.when(side, at)), F.min(F.when(~side, at)))
+        for side in (is_prompt, ~is_prompt)
+    )
+    engines = placed.groupBy("engine_id").agg(
+        F.min(place).alias("first_query"),
+        F.min(F.when(is_prompt, place)).alias("first_prompt"),
+        (F.greatest(*reaches) == F.max("ms")).alias("all_tie"),
+    )
+    rank = place - F.when(is_prompt, F.col("first_prompt")).otherwise(F.col("first_query"))
+    return (
+        lookup(placed, engines, ["engine_id"])
+        .withColumn("chunk", F.floor(rank / max(slice_rows // 2, 1)))
+        .where(F.col("all_tie") | (F.col("chunk") == 0))
+        .withColumn("at", F.unix_micros(at))
+        .groupBy("engine_id", "chunk")
+        .applyInArrow(pair, _PAIRS)
+    )
+
+
+def _ranked_piles(entries: DataFrame, tolerance_ms: int) -> DataFrame:
+    """The piles that have a partner in reach, with their nearest ones ``ranked``, best first."""
     piles = entries.groupBy(*_PILE).agg(F.min("entry_id").alias("top_id"))
     opposite = piles.withColumn("is_prompt", ~F.col("is_prompt"))
     ranked = F.transform(
@@ -152,12 +192,19 @@ def _facing_piles(entries: DataFrame, tolerance_ms: int) -> DataFrame:
             pile.at.alias("at"),
         ),
     )
-    first, second = F.get("ranked", 0), F.get("ranked", 1)
     keys = ["engine_id", "is_prompt"]
-    choices = (
+    return (
         with_neighbours(piles, opposite, "at", tolerance_ms, keys, all_ties=True)
         .withColumn("ranked", F.sort_array(ranked))
-        .where(first.ms < tolerance_ms)
+        .where(F.get("ranked", 0).ms < tolerance_ms)
+    )
+
+
+def _facing_piles(entries: DataFrame, tolerance_ms: int) -> DataFrame:
+    """Piles whose best partner chooses them too, with that partner's equally near second choice."""
+    first, second = F.get("ranked", 0), F.get("ranked", 1)
+    choices = (
+        _ranked_piles(entries, tolerance_ms)
         .select(*_PILE, first.at.alias("partner_at"), F.when(second.ms == first.ms, second.id))
         .toDF(*_PILE, "partner_at", "rival_id")
     )

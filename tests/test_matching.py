@@ -125,6 +125,20 @@ def test_exclusive_match_is_exact_when_slices_cut_through_ties(spark, shape):
     assert_same_rows(matched, [(*q[:2], *accepted.get(q[0], (None, None))) for q in queries])
 
 
+def test_a_burst_within_a_millisecond_never_outgrows_a_slice(spark, monkeypatch):
+    def bounded(entries, tolerance_ms):
+        # A slice is also told of up to four neighbours per engine.
+        if len(entries) > 64 + 8:
+            raise ValueError(f"a task got {len(entries)} entries")
+        return pair_slice(entries, tolerance_ms)
+
+    monkeypatch.setattr("seatkeeper.operators.greedy_pairs.pair_slice", bounded)
+    queries, prompts = timeline("one_millisecond", size=600)
+    matched = exclusive_match(*frames(spark, queries, prompts), TOLERANCE_MS, slice_rows=64)
+    accepted = closest_first(queries, prompts)
+    assert_same_rows(matched, [(*q[:2], *accepted.get(q[0], (None, None))) for q in queries])
+
+
 def test_exclusive_match_follows_a_chain_of_ties_across_all_slices(spark):
     queries, prompts = (
         [(f"{kind}{n:03d}", "a", "desk", ORIGIN + (2 * n + side) * 2000 * TICK) for n in range(100)]
