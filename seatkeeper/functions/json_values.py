@@ -6,6 +6,14 @@ from pyspark.sql import functions as F
 # Group 1 skips strings and punctuation up to the next number, which is group 2.
 _NEXT_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)(-?\d[\d.eE+-]*+)'
 
+# ``try_parse_json`` refuses longer strings than this, while ``from_json`` can be told to take them.
+_PARSER_LIMIT = 20_000_000
+_STRICT_AND_LONG = {
+    "maxStringLen": str(2**31 - 1),
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
+
 
 def with_json(rows: DataFrame, name: str, text: Column, path: str, data_type: str) -> DataFrame:
     """Add the value at a JSON path as a type; null unless the text is exactly one JSON value.
@@ -17,7 +25,7 @@ def with_json(rows: DataFrame, name: str, text: Column, path: str, data_type: st
     sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
     intact = F.try_variant_get(name, "$[1]", "bigint") == seal
     value = F.try_variant_get(name, path.replace("$", "$[0]", 1), data_type)
-    return rows.withColumn(name, F.try_parse_json(sealed)).withColumn(name, F.when(intact, value))
+    return rows.withColumn(name, _parsed(sealed, text)).withColumn(name, F.when(intact, value))
 
 
 def with_json_scalar(rows: DataFrame, name: str, text: Column, path: str) -> DataFrame:
@@ -27,7 +35,7 @@ def with_json_scalar(rows: DataFrame, name: str, text: Column, path: str) -> Dat
     """
     # Parsing turns 1.50 into 1.5, so the few documents with a number at the path are read a
     # second time with their numbers in quotes.
-    quoted = F.try_parse_json(F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"'))
+    quoted = _parsed(F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"'), text)
     kind = F.col("_kind")
     scalar = F.when(kind.isin("STRING", "BOOLEAN"), F.col(name).cast("string")).when(
         kind.rlike("^(BIGINT|DECIMAL|DOUBLE)"), F.try_variant_get(quoted, path, "string")
@@ -38,3 +46,11 @@ def with_json_scalar(rows: DataFrame, name: str, text: Column, path: str) -> Dat
         .withColumn(name, scalar)
         .drop("_kind")
     )
+
+
+def _parsed(document: Column, source: Column) -> Column:
+    """A JSON document, made from a source text of any length, as a variant; null if invalid."""
+    listed = F.concat(F.lit("["), document, F.lit("]"))
+    long = F.get(F.from_json(listed, "array<variant>", _STRICT_AND_LONG), 0)
+    is_long = F.octet_length(source) > _PARSER_LIMIT
+    return F.when(is_long, long).otherwise(F.try_parse_json(document))
