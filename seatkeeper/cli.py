@@ -16,11 +16,12 @@ from seatkeeper.plans import QUERIES
 from seatkeeper.run import Run
 from seatkeeper.settings import DEFAULTS, Service, Settings
 from seatkeeper.sources.report_archive import CSV_WRITE_OPTIONS
+from seatkeeper.sources.subscriptions import parse_subscriptions
 from seatkeeper.streaming import STREAMS
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. Returns 0, or 2 if the settings or the input tables were refused."""
+    """Run one command. Returns 2 if settings or inputs were refused, 1 if no listing was read."""
     options = _parser().parse_args(arguments)
     if options.command == "list":
         for name, query in QUERIES.items():
@@ -41,7 +42,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         answer.rows.show(options.show, truncate=60)
     if answer.report:
         print(json.dumps(answer.report))
-    return 0
+    return 1 if answer.report.get("listing_failed") else 0
 
 
 def _settings(options: Namespace) -> Settings:
@@ -51,6 +52,8 @@ def _settings(options: Namespace) -> Settings:
         defaults = signature(QUERIES[options.name]).parameters["settings"].default
     given = {field.name: getattr(options, field.name) for field in fields(Settings)}
     given["locations"] = dict(options.locations)
+    if options.subscriptions is not None:
+        given["subscriptions"] = tuple(parse_subscriptions(options.subscriptions))
     given["as_of"] = options.as_of or datetime.now(UTC).replace(microsecond=0)
     return replace(defaults, **{name: value for name, value in given.items() if value is not None})
 
@@ -69,6 +72,7 @@ def _parser() -> ArgumentParser:
 
     for job in (
         commands.daily_run,
+        commands.govern,
         commands.revocation_cycle,
         commands.push_revocations,
         commands.export_audit,
@@ -78,6 +82,7 @@ def _parser() -> ArgumentParser:
     ):
         command(job, writes=True)
     command(commands.usage_audit)
+    command(commands.restore, writes=True).add_argument("undone_run", metavar="RUN_ID")
     command(commands.revoke, writes=True).add_argument("emails", nargs="*", metavar="EMAIL")
     command(commands.status).add_argument("emails", nargs="*", metavar="EMAIL")
     command(commands.query).add_argument("name", choices=QUERIES, metavar="NAME")
@@ -87,7 +92,6 @@ def _parser() -> ArgumentParser:
     add("--stored", action="store_true", help="answer from the last_activity stream's table")
 
     add = command(commands.roster).add_argument
-    add("--subscriptions", metavar="A,B", help="projects or parent resources, in order")
     add("--listings", metavar="FOLDER", help="read FOLDER/<subscription> for each of them")
 
     add = command(commands.register_log, writes=True).add_argument
@@ -121,6 +125,8 @@ def _add_common_options(parser: ArgumentParser, writes: bool) -> None:
     add("--hours-back", type=int, metavar="N", help=f"default {DEFAULTS.hours_back}")
     add("--days-back", type=int, metavar="N", help=f"default {DEFAULTS.days_back}")
     add("--report-hour", type=int, metavar="H", help=f"UTC; default {DEFAULTS.report_hour}")
+    add("--subscriptions", metavar="A,B", help="projects or parent resources, in order")
+    add("--table-buckets", type=int, metavar="N", help=f"default {DEFAULTS.table_buckets}")
     add("--dry-run", action="store_true", help="decide and log, but change no licence")
     add("--faithful-redeliveries", action="store_true", help="seek repeats on their own day only")
     add("--run-id", help="repeat it to finish a run that stopped")

@@ -29,6 +29,19 @@ def daily_run(run: Run, options: Namespace) -> Answer:
     return Answer(report=_cycle_report(done.revocations) | asdict(done.export))
 
 
+def govern(run: Run, options: Namespace) -> Answer:
+    """For a list of subscriptions, carry out the waiting orders and then the daily run."""
+    orders, done = daily.govern(run)
+    report = _cycle_report(done.revocations) | asdict(done.export)
+    return Answer(report=report | {"orders": _counts(orders.outcomes, "outcome")})
+
+
+def restore(run: Run, options: Namespace) -> Answer:
+    """Give back the seats that a run revoked, except those that have changed since."""
+    records = revocation.restore_seats(run, options.undone_run)
+    return Answer(records, {"undone_run": options.undone_run, "restored": records.count()})
+
+
 def revocation_cycle(run: Run, options: Namespace) -> Answer:
     """Revoke the seats unused for longer than the threshold."""
     cycle = revocation.run_cycle(run)
@@ -42,7 +55,7 @@ def revoke(run: Run, options: Namespace) -> Answer:
 
 
 def push_revocations(run: Run, options: Namespace) -> Answer:
-    """Send a cycle's revocations to the subscriptions' inbox folders."""
+    """Put a cycle's revocations in its outbox, and act on the stores' replies so far."""
     replies = push.push_revocations(run)
     return Answer(replies, _counts(replies, "status"))
 
@@ -60,7 +73,8 @@ def export_audit(run: Run, options: Namespace) -> Answer:
 
 def roster(run: Run, options: Namespace) -> Answer:
     """List the assigned licences of some subscriptions, and those that could not be read."""
-    return _with_errors(licenses.list_roster(run, options.subscriptions, options.listings))
+    licenses.named_subscriptions(run)
+    return _with_errors(licenses.list_roster(run, options.listings))
 
 
 def status(run: Run, options: Namespace) -> Answer:
@@ -107,7 +121,7 @@ def stream(run: Run, options: Namespace) -> Answer:
     chosen = STREAMS[options.name](run)
     if options.every is None:
         return Answer(chosen.catch_up(options.files_per_batch))
-    chosen.start(options.every, options.files_per_batch).awaitTermination()
+    chosen.keep_running(options.every, options.files_per_batch)
     return Answer()
 
 
@@ -116,7 +130,8 @@ def _cycle_report(cycle: revocation.Revocations) -> dict:
     errors = _counts(cycle.outcomes.dropna(subset="error_text"), "error_text")
     summary = cycle.summary.first().asDict()
     totals = {name: count for name, count in summary.items() if name.startswith("total_")}
-    return {"run_id": cycle.run_id, "dry_run": summary["dry_run"], **totals, "errors": errors}
+    report = {"run_id": cycle.run_id, "dry_run": summary["dry_run"], **totals, "errors": errors}
+    return report | cycle.listings
 
 
 def _counts(rows: DataFrame, column: str) -> dict[str, int]:

@@ -3,7 +3,7 @@
 import json
 from dataclasses import asdict, dataclass
 
-from seatkeeper.jobs import audit, revocation
+from seatkeeper.jobs import audit, licenses, revocation
 from seatkeeper.run import Run
 from seatkeeper.sources.files import note_once
 
@@ -28,3 +28,11 @@ def run_daily(run: Run) -> DailyRun:
     if not receipt.exists():
         note_once(asdict(audit.export(run, cycle.licenses)), receipt)
     return DailyRun(cycle, audit.AuditSummary(**json.loads(receipt.read_text())))
+
+
+def govern(run: Run) -> tuple[revocation.Revocations, DailyRun]:
+    """For a list of subscriptions, which must be set: the waiting orders, then the daily run."""
+    licenses.named_subscriptions(run)
+    run.tables.check("user_requests", "subscriptions", *audit.AUDIT_INPUTS)
+    orders = revocation.carry_out_orders(run.named(f"{run.settings.run_name}-orders"))
+    return orders, run_daily(run)

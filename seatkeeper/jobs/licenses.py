@@ -4,6 +4,7 @@ A load is named by the run id or, without one, by the fingerprint of its input f
 same input again therefore finishes what was left undone and changes nothing else.
 """
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -11,9 +12,10 @@ from pyspark.sql import DataFrame
 from seatkeeper.operators import licenses, listings, updates
 from seatkeeper.operators.licenses import SEAT_KEY
 from seatkeeper.run import Run
-from seatkeeper.sources.keyed import KeyedTable
-from seatkeeper.sources.outputs import Outputs
-from seatkeeper.sources.subscriptions import parse_subscriptions, read_listings
+from seatkeeper.sources.schemas import LICENSE_COLUMNS
+from seatkeeper.sources.subscriptions import read_listings
+
+_RECORDS = "records"
 
 
 @dataclass(frozen=True)
@@ -24,30 +26,69 @@ class Listing:
     source_errors: DataFrame
 
 
-def publish_licenses(run: Run, label: str, rows: DataFrame) -> DataFrame:
-    """Store a new licence snapshot unless the label has one, and return that snapshot."""
-    notes = {"listing": run.tables.fingerprint("user_licenses")}
-    return run.outputs.licenses.read(run.outputs.licenses.replace(label, rows, notes=notes))
+def publish_licenses(run: Run, label: str, rows: DataFrame, as_records: bool) -> DataFrame:
+    """Make rows the stored licence table unless the label has a version, and return that version.
+
+    ``as_records`` says that there is only one row per subscription and holder.
+    """
+    store, tables = run.outputs.licenses, run.tables
+    if written := store.snapshots.labelled(label):
+        return store.read(written)
+    current = run.license_snapshot()
+    notes = {
+        "files": tables.fingerprint("user_licenses"),
+        "listing": current.notes["listing"] if current else tables.digest("user_licenses"),
+        "form": _RECORDS if as_records else "rows",
+    }
+    return store.read(store.replace(label, rows, notes))
+
+
+def holds_records(run: Run) -> bool:
+    """Whether updates have reduced the stored licences to one row per subscription and holder."""
+    current = run.license_snapshot()
+    return current is not None and current.notes["form"] == _RECORDS
+
 
+def stored_before(run: Run, label: str) -> DataFrame:
+    """The stored licence table that the version with a label was made from."""
+    store = run.outputs.licenses
+    version = store.snapshots.labelled(label)
+    previous = store.snapshots.before(version)
+    if previous and previous.notes["listing"] == version.notes["listing"]:
+        return updates.as_stored(store.read(previous))
+    return updates.as_stored(run.tables["user_licenses"])
 
-def list_roster(run: Run, subscriptions: str | None, listings_dir: str | None = None) -> Listing:
-    """The assigned licences of a comma-separated list of subscriptions, with their errors.
+
+def list_roster(run: Run, listings_dir: str | None = None) -> Listing:
+    """The assigned licences of the governed subscriptions, with their errors.
 
     With ``listings_dir``, each subscription is read from its own folder there instead of from the
-    ``user_licenses`` table.
+    ``user_licenses`` table, and they must be named.
     """
-    names = parse_subscriptions(subscriptions)
     if listings_dir:
-        rows, sources = read_listings(run.spark, listings_dir, names)
+        rows, sources = read_listings(run.spark, listings_dir, named_subscriptions(run))
     else:
-        rows = licenses.of_subscriptions(run.licenses(), names)
-        sources = licenses.of_subscriptions(run.tables["subscriptions"], names)
+        rows, sources = run.licenses(), run.subscriptions()
     return Listing(licenses.roster(rows), licenses.source_errors(sources))
 
 
+def named_subscriptions(run: Run) -> list[str]:
+    """The run's list of subscriptions, for a job that must not fall back to all of them."""
+    if not run.settings.subscriptions:
+        raise ValueError("name at least one subscription")
+    return list(run.settings.subscriptions)
+
+
+def listing_report(run: Run) -> dict:
+    """The listings that failed, and whether that left no assigned row to work on."""
+    errors = [row.asDict() for row in sorted(licenses.source_errors(run.subscriptions()).collect())]
+    failed = bool(errors) and run.licenses().where(licenses.is_assigned()).isEmpty()
+    return {"source_errors": errors, "listing_failed": failed}
+
+
 def look_up_status(run: Run, people: DataFrame) -> Listing:
     """The licence status of each ``user_email``, with the errors of failed subscriptions."""
-    sources = run.tables["subscriptions"]
+    sources = run.subscriptions()
     statuses = licenses.license_status(people, run.licenses(), sources)
     return Listing(statuses, licenses.source_errors(sources))
 
@@ -69,41 +110,43 @@ def refresh_snapshot(run: Run) -> Listing:
     run.refuse_dry_run("refresh licences")
     run.tables.check("user_licenses", "license_pages")
     pages, outputs, load_id = run.tables["license_pages"], run.outputs, run.load_id("license_pages")
-    before = run.licenses()
+    before = run.stored_licenses()
     stale = outputs.stale_subscriptions.record(load_id, listings.stale_subscriptions(before, pages))
     label = f"refresh-{load_id}"
-    if written := outputs.licenses.labelled(label):
-        return Listing(outputs.licenses.read(written), stale)
-    return Listing(publish_licenses(run, label, listings.refreshed_licenses(before, pages)), stale)
+    if written := outputs.licenses.snapshots.labelled(label):
+        stored = outputs.licenses.read(written)
+    else:
+        refreshed = listings.refreshed_licenses(before, pages)
+        stored = publish_licenses(run, label, refreshed, as_records=False)
+    return Listing(stored.where("NOT deleted").select(*LICENSE_COLUMNS, "refreshed"), stale)
 
 
 def apply_updates(run: Run) -> DataFrame:
-    """Merge the waiting updates into the stored licence records, and return the live records."""
+    """Merge the waiting updates into the stored licences, and return the live records."""
+    run.refuse_dry_run("apply licence updates")
     run.tables.check("user_licenses", "license_updates")
-    start_records(run)
-    merge_updates(run.outputs, run.load_id("license_updates"), run.tables["license_updates"])
-    return updates.live_records(license_records(run.outputs).read())
-
+    merge_updates(run, run.load_id("license_updates"), run.tables["license_updates"])
+    return license_records(run)
 
-def license_records(outputs: Outputs) -> KeyedTable:
-    """The stored record of each subscription and holder, deleted ones included."""
-    return outputs.keyed("license_records", updates.latest_records)
 
-
-def start_records(run: Run) -> None:
-    """Fill the table of licence records from the listing, unless it has been started."""
-    run.refuse_dry_run("apply licence updates")
-    table = license_records(run.outputs)
-    if table.snapshots.latest() is None:
-        table.upsert("listing", updates.listed_records(run.licenses()))
+def license_records(run: Run) -> DataFrame:
+    """The one live record of each subscription and holder."""
+    stored = run.stored_licenses()
+    return updates.live_records(stored if holds_records(run) else updates.listed_records(stored))
 
 
-def merge_updates(outputs: Outputs, load_id: str, batch: DataFrame) -> None:
+def merge_updates(run: Run, load_id: str, batch: DataFrame) -> None:
     """Quarantine a batch's invalid updates, merge the others, and record the keys they deleted."""
-    table, wanted = license_records(outputs), updates.wanted_records(batch)
+    outputs, store, label = run.outputs, run.outputs.licenses, f"updates-{load_id}"
     outputs.quarantine("license_updates").record(load_id, updates.refused_updates(batch))
-    after = table.upsert(f"load-{load_id}", wanted)
+    if outputs.deleted_keys.has(load_id):
+        return
+    if not holds_records(run):
+        records = updates.listed_records(run.stored_licenses())
+        publish_licenses(run, f"records-{uuid.uuid4().hex[:8]}", records, as_records=True)
+    wanted = updates.wanted_records(batch)
+    after = store.upsert(label, updates.in_scan_order(wanted, store.read()))
     targets = wanted.where("deleted").select(*SEAT_KEY)
-    were_live = updates.live_records(table.read(table.snapshots.before(after), targets))
-    deleted = table.read(after, were_live.select(*SEAT_KEY)).where("deleted")
+    were_live = updates.live_records(store.read(store.snapshots.before(after), targets))
+    deleted = store.read(after, were_live.select(*SEAT_KEY)).where("deleted")
     outputs.deleted_keys.record(load_id, deleted.select(*SEAT_KEY, "update_id", "update_time"))

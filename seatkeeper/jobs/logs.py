@@ -1,11 +1,13 @@
 """Jobs that load the stored log, and keep the summaries that spare later jobs a full scan."""
 
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seatkeeper import session
+from seatkeeper.functions.digests import content_digest
 from seatkeeper.operators import activity, estimates, log_export, logs
 from seatkeeper.run import Run
 from seatkeeper.sources.keyed import KeyedTable
@@ -28,9 +30,8 @@ class Registration:
 
 def register(run: Run, dataset: str = DEFAULT_DATASET, view: str = DEFAULT_VIEW) -> Registration:
     """Store the log by day and name it in the catalog, skipping whatever is there already."""
-    run.tables.check("log_entries")
-    run.outputs.log.load_initial(run.tables["log_entries"])
-    return Registration(dataset, view, run.outputs.log.register(dataset, view))
+    is_new = run.outputs.log.register(run.tables["log_entries"], dataset, view)
+    return Registration(dataset, view, is_new)
 
 
 def ingest_export(run: Run) -> DataFrame:
@@ -44,7 +45,7 @@ def ingest_export(run: Run) -> DataFrame:
 def merge_export(run: Run) -> DataFrame:
     """Add the exported entries to the stored log, which starts as ``log_entries``; return it."""
     run.tables.check("log_entries", _LINES)
-    run.outputs.log.load_initial(run.tables["log_entries"].distinct())
+    run.outputs.log.load_initial(run.tables["log_entries"])
     with session.cached(log_export.check_lines(run.tables[_LINES])) as checked:
         load_lines(run, run.load_id(_LINES), checked)
     return run.outputs.log.read()
@@ -64,50 +65,53 @@ def load_lines(run: Run, load_id: str, checked: DataFrame) -> None:
 
 def user_activity(outputs: Outputs) -> KeyedTable:
     """The stored query totals of each user."""
-    return outputs.keyed("user_activity", activity.combine_query_totals)
-
-
-def arrival_batches(entries: DataFrame) -> list[int]:
-    """The last arrival of each month, in microseconds since 1970, oldest first."""
-    months = entries.groupBy(F.trunc("receive_time", "month"))
-    return sorted(end for _, end in months.agg(F.unix_micros(F.max("receive_time"))).collect())
+    return outputs.keyed("user_activity", ["user_email"], activity.combine_query_totals)
 
 
-def upsert_activity(run: Run, batch_end: int) -> bool:
-    """Fold the entries that arrived since the last batch, up to an instant, into the user table.
+def upsert_activity(run: Run, batch: tuple[str, str]) -> bool:
+    """Fold a month's arrivals into the user table, and return whether anything was done.
 
-    Each snapshot notes how far it has read, so a batch that is submitted again changes nothing,
-    and a month that has grown contributes only its new entries. Redeliveries share their time of
-    arrival and therefore their batch. The log must grow in order of arrival: an entry that is
-    added with an older time than has been read is missed. Returns whether anything was done.
+    A batch is a month's first day and the digest of its entries, so one that is submitted again is
+    skipped. A month that has grown, at whatever time of arrival, is folded again and replaces its
+    own count. Redeliveries share their time of arrival and therefore their month.
     """
-    table = user_activity(run.outputs)
-    arrived = F.col("receive_time")
-    batch = run.tables["log_entries"].where(arrived <= F.timestamp_micros(F.lit(batch_end)))
-    if current := table.snapshots.latest():
-        read_through = int(current.notes["read_through"])
-        if batch_end <= read_through:
-            return False
-        batch = batch.where(arrived > F.timestamp_micros(F.lit(read_through)))
-    totals = activity.single_query_totals(logs.user_queries(batch, run.service))
-    notes = {"read_through": str(batch_end)}
-    table.upsert(f"through-{batch_end}", totals, notes)
+    table, month, label = user_activity(run.outputs), batch[0], "-".join(batch)
+    if table.snapshots.labelled(label):
+        return False
+    start, arrived = F.lit(month).cast("date"), F.col("receive_time")
+    within = (arrived >= start) & (arrived < F.add_months(start, 1))
+    queries = logs.user_queries(run.tables["log_entries"].where(within), run.service)
+    table.upsert(label, activity.batch_totals(queries, month))
     return True
 
 
-def catch_up_activity(run: Run) -> list[int]:
+def catch_up_activity(run: Run) -> list[tuple[str, str]]:
     """Submit every month of the log to the user table, oldest first, and return the batches."""
-    run.tables.check("log_entries")
+    digests = _digests(run, F.trunc("receive_time", "month"))
     # An empty log still gets an empty table.
-    batches = arrival_batches(run.tables["log_entries"]) or [0]
-    for batch_end in batches:
-        upsert_activity(run, batch_end)
+    batches = sorted(digests.items()) or [(f"{run.settings.today:%Y-%m}-01", "empty")]
+    for batch in batches:
+        upsert_activity(run, batch)
     return batches
 
 
 def store_user_sketches(run: Run) -> DataFrame:
-    """Store a sketch of the users of each day and engine, and return the stored sketches."""
-    run.tables.check("log_entries")
-    table = run.outputs.user_sketches
-    table.replace(run.settings.run_name, estimates.daily_user_sketches(run.all_queries()))
+    """Keep a sketch of the users of each day and engine, and return the stored sketches.
+
+    Only the days whose entries have changed are built again. Days that have left the log stay.
+    """
+    table, day = run.outputs.user_sketches, F.to_date("log_time")
+    current, digests = table.latest(), _digests(run, day)
+    known = current.notes if current else {}
+    changed = sorted(name for name, digest in digests.items() if known.get(name) != digest)
+    if changed or current is None:
+        entries = run.tables["log_entries"].where(day.cast("string").isin(changed))
+        sketches = estimates.daily_user_sketches(logs.user_queries(entries, run.service))
+        table.replace(uuid.uuid4().hex[:8], sketches, changed, known | digests)
     return table.read()
+
+
+def _digests(run: Run, period: Column) -> dict[str, str]:
+    """A digest of the entries of each day or month, from a scan of ids and times alone."""
+    periods = run.tables["log_entries"].groupBy(period).agg(content_digest("insert_id"))
+    return {str(start): digest for start, digest in periods.collect() if start is not None}

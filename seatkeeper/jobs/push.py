@@ -1,26 +1,27 @@
 """The job that sends a cycle's revocations to the subscriptions' remote licence stores."""
 
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seatkeeper.functions.text import is_filled
-from seatkeeper.jobs import restarts
-from seatkeeper.operators import revocation
-from seatkeeper.operators.licenses import SEAT_KEY
+from seatkeeper.jobs.revocation import before_revocations, publish_with_seats_back, run_cycle
+from seatkeeper.operators import revocation, updates
+from seatkeeper.operators.licenses import SEAT_KEY, with_holder
 from seatkeeper.operators.ordering import numbered
 from seatkeeper.run import Run
-from seatkeeper.sources import remote_store
-from seatkeeper.sources.files import write_once
+from seatkeeper.sources import remote_store, schemas
+from seatkeeper.sources.files import Location, write_once
 from seatkeeper.sources.ledger import Ledger
-from seatkeeper.sources.remote_store import ACCEPTED, NO_REPLY, REPLY_COLUMNS, LicenseStore
+from seatkeeper.sources.remote_store import ACCEPTED, PENDING, REJECTED, REPLY_COLUMNS, LicenseStore
 
 # The sender travels with the job, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(remote_store)
 
 _REQUEST_COLUMNS = "request_id string, parent_resource string, users array<string>"
+_CORRECTION_COLUMNS = "parent_resource string, user_email string, revoked boolean, attempt int"
 
 
 def push_revocations(
@@ -29,52 +30,36 @@ def push_revocations(
     seats_per_request: int = 100,
     connections: int | None = None,
 ) -> DataFrame:
-    """Send the seats that the cycle revokes to their stores, and return each seat's last reply.
+    """Ask the stores to revoke what the run's cycle attempted, and return each seat's status.
 
-    The requests are stored before any is sent, so their ids and contents are the same after a
-    restart. Each start sends those that have no reply yet and records what it hears. Requests are
-    spread over ``connections`` tasks by id, so a large subscription is not one task's work. The
-    default store is a drop folder below the output folder.
+    The cycle runs first if it has not. Its requests go to an outbox, ``runs/<run id>/requests``,
+    so their ids and contents are the same after a restart. Given a client, each start sends those
+    without a reply, spread over ``connections`` tasks by id. Without one, sending is left to
+    whoever reads the outbox, and replies are taken from the ``store_replies`` table.
+
+    A seat is pending until its store has answered. Where the answer contradicts the cycle, the
+    stored licences are put right and the trail gets a record of what really happened.
     """
     run.refuse_dry_run("send revocations")
-    run.tables.check("user_licenses", "subscriptions")
-    run_id = restarts.begin(run, "revocation_cycle", run.settings.run_name)
-    folder = run.outputs.run_folder(run_id)
+    cycle = run_cycle(run)
+    attempts = cycle.outcomes.where(F.col("outcome") != revocation.SKIPPED)
+    folder = run.outputs.run_folder(cycle.run_id)
     if not (folder / "requests").exists():
-        seats = _seats_to_revoke(run, run_id)
-        write_once(_requests(seats, run_id, seats_per_request), folder / "requests")
+        write_once(_requests(attempts, cycle.run_id, seats_per_request), folder / "requests")
     requests = run.spark.read.schema(_REQUEST_COLUMNS).parquet((folder / "requests").path)
 
-    ledger = Ledger(folder / "replies", "attempt")
-    reply_columns = f"{REPLY_COLUMNS}, attempt int"
-    answered = ledger.read(reply_columns).where(F.col("status") != NO_REPLY)
-    waiting = requests.join(answered, "request_id", "left_anti")
-    if not waiting.isEmpty():
-        tasks = connections or run.spark.sparkContext.defaultParallelism
-        send = partial(remote_store.deliver, store or _drop_folder(run))
-        replies = waiting.repartition(tasks, "request_id").mapInArrow(send, REPLY_COLUMNS)
-        ledger.record(str(len(ledger.labels()) + 1), replies)
-
-    latest = F.max(F.struct("attempt", "status", "error_text")).alias("reply")
-    heard = ledger.read(reply_columns).groupBy("request_id").agg(latest)
-    return requests.join(heard, "request_id").select(
-        "parent_resource",
-        F.explode("users").alias("user_email"),
-        "request_id",
-        "reply.status",
-        (F.col("reply.status") == ACCEPTED).alias("revoked"),
-        "reply.error_text",
-    )
-
-
-def _seats_to_revoke(run: Run, run_id: str) -> DataFrame:
-    """The attempts of the cycle with this run id or, if it has not run, what it would attempt."""
-    if run.outputs.outcomes.has(run_id):
-        columns = "run_id string, parent_resource string, user_email string, outcome string"
-        attempted = (F.col("run_id") == run_id) & (F.col("outcome") != revocation.SKIPPED)
-        return run.outputs.outcomes.read(columns).where(attempted)
-    seats = revocation.candidates(run.licenses(), run.service, run.settings.cutoff)
-    return seats.where(~F.col("in_use"))
+    seats = requests.select("parent_resource", F.explode("users").alias("user_email"), "request_id")
+    if store is None:
+        answered = seats.join(_tabled_replies(run), list(SEAT_KEY), "left")
+    else:
+        answered = seats.join(_send(requests, store, folder, connections), "request_id", "left")
+    status = F.coalesce("status", F.lit(PENDING))
+    revoked = (status == ACCEPTED).alias("revoked")
+    known = answered.select(*SEAT_KEY, "request_id", status.alias("status"), revoked, "error_text")
+    statuses = Ledger(folder / "statuses", "attempt")
+    replies = statuses.record(str(len(statuses.labels()) + 1), known)
+    _settle(run, cycle.run_id, attempts, replies.where(F.col("status") != PENDING))
+    return replies
 
 
 def _requests(seats: DataFrame, run_id: str, seats_per_request: int) -> DataFrame:
@@ -90,8 +75,61 @@ def _requests(seats: DataFrame, run_id: str, seats_per_request: int) -> DataFram
     )
 
 
-def _drop_folder(run: Run) -> LicenseStore:
-    # Subscriptions are configuration, a handful of rows that do not grow with the data.
-    refusing = run.tables["subscriptions"].where(is_filled(F.col("update_error")))
-    closed = dict(refusing.select("parent_resource", "update_error").collect())
-    return remote_store.DropFolderStore((run.outputs.root / "store_inboxes").path, closed)
+def _send(
+    requests: DataFrame, store: LicenseStore, folder: Location, connections: int | None
+) -> DataFrame:
+    """Send the requests that have no reply yet, and return the last that was heard of each."""
+    ledger, columns = Ledger(folder / "replies", "attempt"), f"{REPLY_COLUMNS}, attempt int"
+    answered = ledger.read(columns).where(F.col("status") != PENDING)
+    waiting = requests.join(answered, "request_id", "left_anti")
+    if not waiting.isEmpty():
+        tasks = connections or folder.spark.sparkContext.defaultParallelism
+        send = partial(remote_store.deliver, store)
+        replies = waiting.repartition(tasks, "request_id").mapInArrow(send, REPLY_COLUMNS)
+        ledger.record(str(len(ledger.labels()) + 1), replies)
+    latest = F.max(F.struct("attempt", "status", "error_text")).alias("reply")
+    return ledger.read(columns).groupBy("request_id").agg(latest).select("request_id", "reply.*")
+
+
+def _tabled_replies(run: Run) -> DataFrame:
+    """Each seat's final answer. A record that is once deleted stays so, whatever is said later."""
+    if run.tables.exists("store_replies"):
+        replies = run.tables["store_replies"]
+    else:
+        replies = run.spark.createDataFrame([], schemas.INPUTS["store_replies"])
+    deleted = F.bool_or(F.col("reply_status") == "OK")
+    last_error = F.max_by("error_text", F.struct("reply_time", "reply_id"))
+    return (
+        with_holder(replies.where(F.col("reply_status").isin("OK", "FAILED")))
+        .groupBy(*SEAT_KEY)
+        .agg(
+            F.when(deleted, ACCEPTED).otherwise(REJECTED).alias("status"),
+            F.when(~deleted, last_error).alias("error_text"),
+        )
+    )
+
+
+def _settle(run: Run, run_id: str, attempts: DataFrame, answers: DataFrame) -> None:
+    """Store the answers that differ from what was last logged, then act on all that are stored."""
+    ledger, key = Ledger(run.outputs.run_folder(run_id) / "corrections", "attempt"), list(SEAT_KEY)
+    logged = (
+        attempts.select(*key, "revoked", F.lit(0).alias("attempt"))
+        .unionByName(ledger.read(_CORRECTION_COLUMNS))
+        .groupBy(*key)
+        .agg(F.max_by("revoked", "attempt").alias("revoked"))
+    )
+    news = answers.join(logged, [*key, "revoked"], "left_anti")
+    dated = news.join(attempts.select(*key, "last_activity"), key)
+    corrections = revocation.reply_outcomes(dated, run.service)
+    if not corrections.isEmpty():
+        ledger.record(str(len(ledger.labels()) + 1), corrections)
+
+    for number in sorted(ledger.labels(), key=int):
+        label = f"{run_id}.replies-{number}"
+        if not run.outputs.attempts.has(label):
+            outcomes = ledger.record(number, corrections)
+            stored = updates.after_revoking(run.stored_licenses(), outcomes.where("revoked"))
+            rejected = outcomes.where("NOT revoked").select(*key)
+            publish_with_seats_back(run, label, stored, before_revocations(run, run_id), rejected)
+            records = revocation.attempt_records(outcomes, datetime.now(UTC))
+            run.outputs.attempts.record(label, records)

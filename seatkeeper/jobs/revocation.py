@@ -14,19 +14,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seatkeeper.jobs import restarts
-from seatkeeper.jobs.licenses import publish_licenses
-from seatkeeper.operators import revocation
+from seatkeeper.jobs.licenses import holds_records, listing_report, publish_licenses, stored_before
+from seatkeeper.operators import revocation, updates
+from seatkeeper.operators.joins import replace_groups
+from seatkeeper.operators.licenses import SEAT_KEY
 from seatkeeper.run import Run
+from seatkeeper.sources.files import note_once
 
 
 @dataclass(frozen=True)
 class Revocations:
-    """What a run stored: its outcomes, the licences it left and, for a cycle, its summary."""
+    """What a run stored: its outcomes, the licences it left and, for a cycle, its summary.
+
+    ``listings`` is the ``listing_report`` of the licences that a cycle started from.
+    """
 
     run_id: str
     outcomes: DataFrame
     licenses: DataFrame
     summary: DataFrame | None = None
+    listings: dict | None = None
 
 
 def cycle_inputs(run: Run) -> tuple[str, ...]:
@@ -38,38 +45,89 @@ def run_cycle(run: Run) -> Revocations:
     """Find dormant seats, recheck and revoke them or simulate that, log it and sum it up."""
     run.tables.check(*cycle_inputs(run))
     run_id = restarts.begin(run, "revocation_cycle", run.settings.run_name)
+    listings = note_once(listing_report(run), run.outputs.run_folder(run_id) / "listings.json")
     settings = run.settings
     before = run.licenses()
     seats = revocation.candidates(before, run.service, settings.cutoff)
     if settings.dry_run:
         decided = revocation.simulated_outcomes(seats, run.service)
     else:
-        decided = revocation.cycle_outcomes(seats, run.tables["subscriptions"], run.service)
+        decided = revocation.cycle_outcomes(seats, run.subscriptions(), run.service)
     outcomes, after = _carry_out(run, run_id, before, decided)
     summary = revocation.summary_record(
         outcomes, settings.inactivity_days, settings.dry_run, datetime.now(UTC)
     )
-    return Revocations(run_id, outcomes, after, run.outputs.summaries.record(run_id, summary))
+    recorded = run.outputs.summaries.record(run_id, summary)
+    return Revocations(run_id, outcomes, after, recorded, listings)
 
 
 def carry_out_orders(run: Run, emails: Sequence[str] = ()) -> Revocations:
     """Revoke one licence of each person named, by default of those in the waiting orders.
 
-    Without a run id, the run is named after its orders, so that repeating the command takes no
-    second licence. A dry run simulates every order.
+    A run first claims the waiting orders that no run has claimed, so an order never takes a second
+    licence, however the table of requests changes. Runs that stopped after claiming are finished
+    first. Without a run id, a run is named after its input. A dry run simulates every order.
     """
     run.tables.check("user_licenses", "subscriptions")
+    dry = "dry-" if run.settings.dry_run else ""
     if emails:
-        orders = run.requests("revoke", emails)
-        name = f"orders-{run.settings.today}-{sha256(' '.join(emails).encode()).hexdigest()[:16]}"
-    else:
-        run.tables.check("user_requests")
-        orders, name = run.requests("revoke"), f"orders-{run.tables.fingerprint('user_requests')}"
-    if run.settings.dry_run:
-        orders, name = orders.withColumn("dry_run", F.lit(True)), f"dry-{name}"
+        names = sha256(" ".join(emails).encode()).hexdigest()[:16]
+        run_id = restarts.begin(run, "revoke_licenses", f"{dry}orders-{run.settings.today}-{names}")
+        return _follow_orders(run, run_id, run.requests("revoke", emails))
+
+    claims = run.outputs.orders
+    claimed = claims.read("request_id bigint")
+    waiting = run.requests("revoke").join(claimed, "request_id", "left_anti")
+    name = f"{dry}orders-{run.tables.fingerprint('user_requests')}"
     run_id = restarts.begin(run, "revoke_licenses", name)
+    if dry:
+        return _follow_orders(run, run_id, waiting)
+    for stopped in sorted(set(claims.labels()) - {run_id, *run.outputs.attempts.labels()}):
+        _follow_orders(run, stopped, claims.record(stopped, waiting))
+    return _follow_orders(run, run_id, claims.record(run_id, waiting))
+
+
+def restore_seats(run: Run, undone_run: str) -> DataFrame:
+    """Give back the seats that a run revoked, and return the trail records of that.
+
+    A seat that has been updated or listed again since stays as it is. A run is undone only once.
+    """
+    run.refuse_dry_run("restore licences")
+    seats, label = revoked_by(run, undone_run), f"restore-{undone_run}"
+    earlier = before_revocations(run, undone_run)
+    publish_with_seats_back(run, label, run.stored_licenses(), earlier, seats)
+    restored = updates.restorable_rows(stored_before(run, label), earlier, seats)
+    records = revocation.restoration_records(restored, undone_run, datetime.now(UTC))
+    return run.outputs.restorations.record(undone_run, records)
+
+
+def revoked_by(run: Run, run_id: str) -> DataFrame:
+    """The seats in a run's change table."""
+    if not run.outputs.revoked_keys.has(run_id):
+        raise ValueError(f"{run_id} is not a run that revoked licences in this output folder")
+    keys = run.outputs.revoked_keys.read("run_id string, parent_resource string, user_email string")
+    return keys.where(F.col("run_id") == run_id).drop("run_id")
+
+
+def before_revocations(run: Run, run_id: str) -> DataFrame:
+    """The stored licence table as a run found it."""
+    return stored_before(run, f"revoke-{run_id}")
+
+
+def publish_with_seats_back(
+    run: Run, label: str, stored: DataFrame, earlier: DataFrame, seats: DataFrame
+) -> None:
+    """Publish a licence table, with some revoked seats as they were in an earlier one."""
+    back, as_records = updates.restorable_rows(stored, earlier, seats), holds_records(run)
+    back = updates.listed_records(back) if as_records else back
+    publish_licenses(run, label, replace_groups(stored, back, SEAT_KEY), as_records)
+
+
+def _follow_orders(run: Run, run_id: str, orders: DataFrame) -> Revocations:
+    if run.settings.dry_run:
+        orders = orders.withColumn("dry_run", F.lit(True))
     before = run.licenses()
-    decided = revocation.order_outcomes(orders, before, run.tables["subscriptions"], run.service)
+    decided = revocation.order_outcomes(orders, before, run.subscriptions(), run.service)
     return Revocations(run_id, *_carry_out(run, run_id, before, decided))
 
 
@@ -79,8 +137,9 @@ def _carry_out(
     outcomes = run.outputs.outcomes.record(run_id, decided)
     if not run.settings.dry_run:
         keys = revocation.revoked_keys(outcomes)
-        remaining = revocation.without_seats(licenses, keys)
-        licenses = publish_licenses(run, f"revoke-{run_id}", remaining)
+        remaining = updates.after_revoking(run.stored_licenses(), keys)
+        stored = publish_licenses(run, f"revoke-{run_id}", remaining, holds_records(run))
+        licenses = run.licenses(stored)
         run.outputs.revoked_keys.record(run_id, keys)
     run.outputs.attempts.record(run_id, revocation.attempt_records(outcomes, datetime.now(UTC)))
     return outcomes, licenses

@@ -65,28 +65,40 @@ def last_activity(people: DataFrame, latest: DataFrame, today: date) -> DataFram
     )
 
 
-def single_query_totals(queries: DataFrame) -> DataFrame:
-    """Each query, once, as the totals of a user who made only that query."""
-    entries = queries.select("insert_id", "user_email", "log_time", "method_name").distinct()
-    return entries.select(
-        "user_email",
-        F.col("log_time").alias("first_query_time"),
-        F.col("log_time").alias("last_query_time"),
-        F.col("method_name").alias("last_method"),
-        F.lit(1).alias("query_count"),
+def batch_totals(queries: DataFrame, batch: str) -> DataFrame:
+    """Each user's totals over the queries of a named batch, each entry once."""
+    latest = F.max(F.struct("log_time", "method_name"))
+    return (
+        queries.select("insert_id", "user_email", "log_time", "method_name")
+        .distinct()
+        .groupBy("user_email")
+        .agg(
+            F.min("log_time").alias("first_query_time"),
+            latest["log_time"].alias("last_query_time"),
+            latest["method_name"].alias("last_method"),
+            F.count("*").alias("query_count"),
+            F.create_map(F.lit(batch), F.count("*")).alias("batch_counts"),
+        )
     )
 
 
 def combine_query_totals(totals: DataFrame) -> DataFrame:
-    """Fold totals of disjoint sets of queries, in any order, into one row per user."""
+    """Fold totals, in any order, into one row per user. A batch counts once, at its fullest."""
+    first = F.min("first_query_time").alias("first_query_time")
+    latest = F.max(F.struct("last_query_time", "last_method")).alias("latest")
+    by_batch = F.map_from_entries(F.collect_list(F.struct("batch", "queries")))
     return (
-        totals.groupBy("user_email")
+        totals.select("*", F.explode("batch_counts").alias("batch", "queries"))
+        .groupBy("user_email", "batch")
+        .agg(first, latest, F.max("queries").alias("queries"))
+        .groupBy("user_email")
         .agg(
-            F.min("first_query_time").alias("first_query_time"),
-            F.max(F.struct("last_query_time", "last_method")).alias("latest"),
-            F.sum("query_count").alias("query_count"),
+            first,
+            F.max("latest").alias("latest"),
+            F.sum("queries").alias("query_count"),
+            by_batch.alias("batch_counts"),
         )
-        .select("user_email", "first_query_time", "latest.*", "query_count")
+        .select("user_email", "first_query_time", "latest.*", "query_count", "batch_counts")
     )
 
 

@@ -86,8 +86,8 @@ def arrival_lag(logs: DataFrame, ranks: Sequence[int] = (50, 95, 99)) -> DataFra
 def frequent_prompts(prompts: DataFrame, share: float = 0.0015) -> DataFrame:
     """The texts, ignoring case and spacing, estimated to make up at least a share of all prompts.
 
-    A frequent-items sketch replaces a shuffle of every distinct text. Sketches are merged in two
-    steps, so that no task receives one from every partition.
+    Texts are shuffled once, to merge redeliveries; a frequent-items sketch then replaces a second
+    shuffle by text. Sketches are merged in two steps, so no task gets one from every partition.
     """
     texts = prompts.select("prompt_id", evaluated_once(squeeze(F.lower("prompt"))).alias("prompt"))
     tracked = F.lit(_TRACKED_TEXTS)

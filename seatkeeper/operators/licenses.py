@@ -158,6 +158,14 @@ def of_subscriptions(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     return rows.withColumn("source_order", F.least(*places) - 1).dropna(subset="source_order")
 
 
+def in_configured_order(licenses: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """Licences with ``source_order`` as configured now; unknown subscriptions last, by name."""
+    key = ["parent_resource"]
+    parents = licenses.select(*key).distinct().join(subscriptions, key, "left")
+    places, _ = numbered(parents, [F.asc_nulls_last("source_order"), *key], "source_order")
+    return lookup(licenses.drop("source_order"), places.select(*key, "source_order"), key)
+
+
 def source_errors(subscriptions: DataFrame) -> DataFrame:
     """The subscriptions whose listing failed, with the error."""
     failed = subscriptions.where(is_filled(F.col("list_error")))

@@ -11,7 +11,8 @@ from seatkeeper.functions.text import is_filled
 from seatkeeper.operators.joins import lookup
 from seatkeeper.operators.licenses import SEAT_KEY, STATE, last_listed
 from seatkeeper.operators.ordering import numbered
-from seatkeeper.sources.schemas import LICENSE_COLUMNS, LICENSE_RECORD_COLUMNS
+from seatkeeper.operators.updates import as_stored
+from seatkeeper.sources.schemas import LICENSE_RECORD_COLUMNS
 
 _LISTING_ORDER = ("page_id", "item_no")
 
@@ -89,8 +90,8 @@ def refreshed_licenses(licenses: DataFrame, pages: DataFrame) -> DataFrame:
     )
     fresh = lookup(records, places, key).withColumn("row_order", after_stored("row_order"))
     kept = lookup(licenses, complete, key, "left_anti")
-    return kept.select(*LICENSE_COLUMNS, F.lit(False).alias("refreshed")).unionByName(
-        fresh.select(*LICENSE_COLUMNS, F.lit(True).alias("refreshed"))
+    return as_stored(kept).withColumn("refreshed", F.lit(False)).unionByName(
+        as_stored(fresh).withColumn("refreshed", F.lit(True))
     )
 
 

@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seatkeeper.functions.text import is_filled
+from seatkeeper.functions.text import is_filled, null_if_empty
 from seatkeeper.functions.times import iso_instant
 from seatkeeper.operators import listings
 from seatkeeper.operators.joins import lookup
@@ -24,9 +24,10 @@ DRY_RUN = "dry_run"
 SKIPPED = "skipped"
 REFUSED = "refused"
 
-# The two kinds of trail record, and the label of their author.
+# The kinds of trail record, and the label of their author.
 ATTEMPT_EVENT = "license_revocation"
 SUMMARY_EVENT = "run_summary"
+RESTORATION_EVENT = "license_restoration"
 AGENT = "seatkeeper"
 
 # The messages of the outcomes.
@@ -36,6 +37,7 @@ _DRY_RUN_MESSAGE = "[DRY RUN] Would unassign license from %s in %s."
 _REFUSED_MESSAGE = "User does not have an active license (State: %s)."
 _NO_PARENT_MESSAGE = "License parent resource not found."
 _NO_PARENT_ERROR = "Parent resource is missing from status."
+_NO_REASON_ERROR = "The store refused without giving a reason."
 
 
 def is_dormant(cutoff: datetime) -> Column:
@@ -176,10 +178,29 @@ def revoked_keys(outcomes: DataFrame) -> DataFrame:
     return outcomes.where("revoked").select("parent_resource", holder)
 
 
-def without_seats(licenses: DataFrame, keys: DataFrame) -> DataFrame:
-    """The licence rows that remain when all rows of some seats go, in any state and spelling."""
-    kept = with_holder(licenses).join(keys, list(SEAT_KEY), "left_anti")
-    return kept.select(*licenses.columns)
+def reply_outcomes(replies: DataFrame, service: Service) -> DataFrame:
+    """The outcome table of seats whose store has said whether it ``revoked`` them."""
+    reason = F.coalesce(null_if_empty(F.col("error_text")), F.lit(_NO_REASON_ERROR))
+    decided = replies.select(
+        *SEAT_KEY,
+        "last_activity",
+        F.lit(False).alias("dry_run"),
+        F.when(F.col("revoked"), REVOKED).otherwise(FAILED).alias("outcome"),
+        F.when(~F.col("revoked"), reason).alias("error_text"),
+    )
+    return _explained(decided, service)
+
+
+def restoration_records(rows: DataFrame, undone_run: str, logged_at: datetime) -> DataFrame:
+    """One trail record for each seat among some restored rows."""
+    seats = rows.select(*SEAT_KEY).distinct()
+    return seats.select(
+        *SEAT_KEY,
+        F.lit(RESTORATION_EVENT).alias("event"),
+        F.lit(f"Restored the license that {undone_run} revoked.").alias("message"),
+        F.lit("NOTICE").alias("severity"),
+        *_signature(logged_at),
+    )
 
 
 def attempt_records(outcomes: DataFrame, logged_at: datetime) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatkeeper.functions.text import is_filled
+from seatkeeper.operators.joins import lookup
 from seatkeeper.operators.licenses import SEAT_KEY, STATE, UNASSIGNED, last_listed, with_holder
 from seatkeeper.operators.ordering import POSITION, SLICE, SLICE_ROWS, sliced
 
@@ -15,6 +16,9 @@ DELETED = "DELETED"
 
 _VALUES = (STATE, "license_config")
 _LISTED_TIMES = ("create_time", "last_login_time")
+_ORIGIN = ("row_order", "source_order", "user_principal")
+_RECORD = (*_ORIGIN, *_VALUES, *_LISTED_TIMES, "update_time", "update_id", "deleted")
+_LAST_PLACE = 1 << 48
 
 
 def refused_updates(updates: DataFrame) -> DataFrame:
@@ -22,22 +26,57 @@ def refused_updates(updates: DataFrame) -> DataFrame:
     return updates.withColumn("reason", _reason()).dropna(subset="reason").distinct()
 
 
+def as_stored(licenses: DataFrame) -> DataFrame:
+    """Licence rows with their holder and with what updates have done to them, if anything."""
+    untouched = {
+        "update_time": F.lit(None).cast("timestamp"),
+        "update_id": F.lit(None).cast("bigint"),
+        "deleted": F.lit(False),
+    }
+    rows = licenses if "deleted" in licenses.columns else licenses.withColumns(untouched)
+    return with_holder(rows).fillna({"deleted": False}).select(*SEAT_KEY, *_RECORD)
+
+
 def listed_records(licenses: DataFrame) -> DataFrame:
-    """The records before any update: the last row scanned per subscription and holder."""
-    return last_listed(licenses, SEAT_KEY, [*_VALUES, *_LISTED_TIMES]).withColumns(
-        {
-            "update_time": F.lit(None).cast("timestamp"),
-            "update_id": F.lit(None).cast("bigint"),
-            "deleted": F.lit(False),
-        }
+    """The records that updates start from: the last row scanned per subscription and holder."""
+    return last_listed(as_stored(licenses), SEAT_KEY, _RECORD)
+
+
+def in_scan_order(wanted: DataFrame, stored: DataFrame) -> DataFrame:
+    """Give wanted records the place of their subscription; unknown subscriptions come last."""
+    places = stored.groupBy("parent_resource").agg(F.min("source_order").alias("source_order"))
+    placed = lookup(wanted.drop("source_order"), places, ["parent_resource"])
+    return placed.withColumn("source_order", F.coalesce("source_order", F.lit(_LAST_PLACE)))
+
+
+def after_revoking(stored: DataFrame, seats: DataFrame) -> DataFrame:
+    """The stored table without any row of some seats, in whatever state or spelling.
+
+    A record that an update set stays, marked as deleted, so that a redelivery cannot revive it.
+    """
+    revoked = F.col("revoked").isNotNull()
+    return (
+        stored.join(seats.select(*SEAT_KEY, F.lit(True).alias("revoked")), list(SEAT_KEY), "left")
+        .where(~revoked | F.col("update_id").isNotNull())
+        .withColumn("deleted", F.col("deleted") | revoked)
+        .drop("revoked")
     )
 
 
+def restorable_rows(stored: DataFrame, earlier: DataFrame, seats: DataFrame) -> DataFrame:
+    """The earlier rows of some revoked seats, except of those that have changed again since."""
+    lost = earlier.where(~F.col("deleted")).join(seats, list(SEAT_KEY), "left_semi")
+    marks = lost.select(*SEAT_KEY, "update_id", F.lit(True).alias("deleted"))
+    return lost.join(stored.join(marks, marks.columns, "left_anti"), list(SEAT_KEY), "left_anti")
+
+
 def wanted_records(updates: DataFrame) -> DataFrame:
     """The record that each valid update asks for; ``deleted`` if it asks for none."""
     deleted = (F.col(STATE) == UNASSIGNED) & F.col("delete_unassigned").eqNullSafe(True)
     return with_holder(updates.where(_reason().isNull())).select(
         *SEAT_KEY,
+        *(F.lit(None).cast("bigint").alias(place) for place in ("row_order", "source_order")),
+        "user_principal",
         *_VALUES,
         *(F.lit(None).cast("timestamp").alias(time) for time in _LISTED_TIMES),
         "update_time",
@@ -53,10 +92,11 @@ def latest_records(records: DataFrame) -> DataFrame:
     result does not depend on how the records are ordered, batched or repeated.
     """
     latest = F.max(F.struct("update_time", "update_id", "deleted", *_VALUES)).alias("latest")
+    origin = F.max(F.struct(*_ORIGIN)).alias("origin")
     return (
         records.groupBy(*SEAT_KEY)
-        .agg(latest, *(F.max(time).alias(time) for time in _LISTED_TIMES))
-        .select(*SEAT_KEY, "latest.*", *_LISTED_TIMES)
+        .agg(latest, origin, *(F.max(time).alias(time) for time in _LISTED_TIMES))
+        .select(*SEAT_KEY, "origin.*", "latest.*", *_LISTED_TIMES)
     )
 
 

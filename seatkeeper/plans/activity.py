@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from seatkeeper.jobs import logs
-from seatkeeper.operators import activity, engagement, estimates, identities
+from seatkeeper.operators import activity, engagement, estimates, identities, scans
 from seatkeeper.run import Run
 from seatkeeper.settings import DEFAULTS, Settings
 
@@ -14,6 +14,15 @@ def inactive_users(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     return activity.inactive_users(run.tables["log_entries"], run.service, settings.cutoff.date())
 
 
+def inactivity_scan_report(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Each inactivity scan's threshold, time and count, telling a failed scan from an empty one."""
+    run = Run(spark, data_dir, settings)
+    inactive = inactive_users(spark, data_dir, settings)
+    return scans.scan_report(inactive, run.licenses(), run.subscriptions(), settings)
+
+
 def user_last_activity(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -30,7 +39,7 @@ def last_activity_upsert(
     run = Run(spark, data_dir, settings)
     batches = logs.catch_up_activity(run)
     logs.upsert_activity(run, batches[-1])
-    return logs.user_activity(run.outputs).read()
+    return logs.user_activity(run.outputs).read().drop("batch_counts")
 
 
 def rolling_active_users(

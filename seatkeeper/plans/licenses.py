@@ -2,7 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seatkeeper.jobs.licenses import apply_updates, ingest_listing, look_up_status, refresh_snapshot
+from seatkeeper.jobs.licenses import (
+    apply_updates,
+    ingest_listing,
+    list_roster,
+    look_up_status,
+    refresh_snapshot,
+)
 from seatkeeper.operators import licenses, listings, products, updates
 from seatkeeper.run import Run
 from seatkeeper.settings import DEFAULTS, Settings
@@ -26,14 +32,14 @@ def license_status_failed_sources(
 def licensed_users(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The roster of all assigned licences.
 
-    ``jobs.licenses.list_roster`` gives it for chosen subscriptions, with their errors beside it.
+    ``Settings.subscriptions`` narrows it, and ``list_roster`` gives the source errors beside it.
     """
-    return licenses.roster(Run(spark, data_dir, settings).tables["user_licenses"])
+    return list_roster(Run(spark, data_dir, settings)).rows
 
 
 def license_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The roster for display: numbered from the latest use, with dashes and a total."""
-    return licenses.roster_report(Run(spark, data_dir, settings).tables["user_licenses"])
+    return licenses.roster_report(Run(spark, data_dir, settings).licenses())
 
 
 def license_details(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -54,7 +60,7 @@ def license_source_report(
 ) -> DataFrame:
     """What each subscription gave to the listing, so that a partial roster is noticed."""
     run = Run(spark, data_dir, settings)
-    return licenses.source_report(run.licenses(), run.tables["subscriptions"])
+    return licenses.source_report(run.licenses(), run.subscriptions())
 
 
 def ingest_license_listing(

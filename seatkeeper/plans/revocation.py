@@ -1,19 +1,46 @@
 """Queries that find dormant seats, revoke them, and look back at past revocations."""
 
 from dataclasses import replace
+from datetime import timedelta
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatkeeper.jobs.daily import run_daily
+from seatkeeper.jobs.daily import govern, run_daily
+from seatkeeper.jobs.licenses import apply_updates, license_records, refresh_snapshot
 from seatkeeper.jobs.push import push_revocations
-from seatkeeper.jobs.revocation import carry_out_orders, run_cycle
-from seatkeeper.operators import identities, revocation, safeguards, seat_usage, trail
-from seatkeeper.operators.licenses import SEAT_KEY
+from seatkeeper.jobs.revocation import (
+    before_revocations,
+    carry_out_orders,
+    restore_seats,
+    revoked_by,
+    run_cycle,
+)
+from seatkeeper.operators import identities, revocation, safeguards, seat_usage, trail, updates
+from seatkeeper.operators.licenses import (
+    SEAT_KEY,
+    STATE,
+    in_configured_order,
+    license_status,
+    roster,
+    source_errors,
+    with_status,
+)
 from seatkeeper.run import Run
 from seatkeeper.settings import DEFAULTS, Settings
 from seatkeeper.sources import schemas
 
+# The sample organisation's licence updates run for two weeks after its next listing.
+AFTER_UPDATES = Settings(as_of=DEFAULTS.as_of + timedelta(days=16))
+
+CHOSEN_SUBSCRIPTIONS = Settings(
+    subscriptions=tuple(
+        f"projects/{project}/locations/global/userStores/staff"
+        for project in ("labs", "bought-in", "hq-main", "archive", "field-crew")
+    )
+)
+
 
 def daily_governance_run(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
@@ -99,6 +126,78 @@ def push_revocations_to_store(
     return push_revocations(Run(spark, data_dir, settings))
 
 
+def license_store_run(
+    spark: SparkSession, data_dir: str, settings: Settings = AFTER_UPDATES
+) -> DataFrame:
+    """Refresh, update and run the cycle on one store; each record and what lookups say of it."""
+    run, key = Run(spark, data_dir, settings), list(SEAT_KEY)
+    run.tables.check("user_licenses", "license_pages", "license_updates", "subscriptions")
+    refresh_snapshot(run)
+    apply_updates(run)
+    cycle = run_cycle(run)
+    after = in_configured_order(cycle.licenses, run.subscriptions())
+    listed = roster(cycle.licenses).select(
+        "parent_resource", F.lower("user_email").alias("user_email"), F.lit(True).alias("on_roster")
+    )
+    records = updates.live_records(before_revocations(run, cycle.run_id))
+    states = with_status(records.select("user_email").distinct(), after)
+    stored = (STATE, "last_login_time", "last_update_id")
+    return (
+        records.join(cycle.outcomes.select(*key, "outcome"), key, "left")
+        .join(listed, key, "left")
+        .join(states.select("user_email", F.col("state").alias("holder_state")), "user_email")
+        .select(*key, *stored, "outcome", "on_roster", "holder_state")
+        .fillna({"on_roster": False})
+    )
+
+
+def multi_subscription_run(
+    spark: SparkSession, data_dir: str, settings: Settings = CHOSEN_SUBSCRIPTIONS
+) -> DataFrame:
+    """Orders, cycle, lookups and audit for a list of subscriptions, and how each listing went."""
+    run = Run(spark, data_dir, settings)
+    orders, daily = govern(run)
+    people = run.requests("status").select("request_id", "user_email")
+    statuses = license_status(people, daily.revocations.licenses, run.subscriptions())
+    named = F.posexplode(F.lit([*settings.subscriptions])).alias("source_order", "parent_resource")
+    errors = source_errors(run.subscriptions()).drop("parent_resource")
+    sources = spark.range(1).select(named).join(errors, "source_order", "left")
+    health = F.when(F.col("error_text").isNull(), "ok").otherwise("failed")
+    sections = {
+        "order": (orders.outcomes, F.col("message")),
+        "cycle": (daily.revocations.outcomes, F.col("outcome")),
+        "status": (statuses, F.col("state")),
+        "audit": (run.outputs.reports.read([run.settings.as_of]), F.col("license_type")),
+        "source": (sources.withColumnRenamed("list_error", "error_text"), health),
+    }
+    parts = (
+        rows.withColumns({"section": F.lit(name), "detail": detail})
+        for name, (rows, detail) in sections.items()
+    )
+    columns = ("section", "request_id", "user_email", "parent_resource", "detail", "error_text")
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts).select(*columns)
+
+
+def restore_revoked_seats(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Run the cycle and the updates, then undo the cycle twice; what became of each record."""
+    run, key = Run(spark, data_dir, settings), list(SEAT_KEY)
+    run_id = run_cycle(run).run_id
+    apply_updates(run)
+    restore_seats(run, run_id)
+    logged = restore_seats(run, run_id).groupBy(*key).agg(F.count("*").alias("trail_records"))
+    fate = F.when(F.col("trail_records").isNull(), "superseded").otherwise("restored")
+    revoked = revoked_by(run, run_id).join(logged, key, "left").withColumn("outcome", fate)
+    stored = (STATE, "license_config", "create_time", "last_login_time")
+    return (
+        license_records(run)
+        .join(revoked, key, "full")
+        .select(*key, "outcome", *stored, "trail_records")
+        .fillna({"outcome": "untouched", "trail_records": 0})
+    )
+
+
 def dormant_seats(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """People's assigned licences with no login, or none within the threshold."""
     run = Run(spark, data_dir, settings)
@@ -129,11 +228,13 @@ def revocation_objections(
 def seat_reallocation(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The seats that the cycle would free, offered to the heaviest users without a licence."""
+    """The seats that the cycle would free without objection, offered to unlicensed users."""
     run = Run(spark, data_dir, settings)
     licenses = run.licenses()
     seats = revocation.candidates(licenses, run.service, settings.cutoff)
-    outcomes = revocation.cycle_outcomes(seats, run.tables["subscriptions"], run.service)
+    contested = revocation_objections(spark, data_dir, settings).dropna(subset="objection")
+    idle = seats.join(contested, list(SEAT_KEY), "left_anti")
+    outcomes = revocation.cycle_outcomes(idle, run.subscriptions(), run.service)
     waiting = seat_usage.unlicensed_users(run.recent_queries(), licenses)
     return safeguards.reallocation(outcomes, waiting)
 

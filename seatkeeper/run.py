@@ -1,6 +1,8 @@
 """A run: its settings, its input tables and its output folder."""
 
+import copy
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
 from functools import cached_property
 
@@ -9,11 +11,13 @@ from pyspark.sql import functions as F
 
 from seatkeeper.operators import logs
 from seatkeeper.operators.activity import latest_calls, principal_calls
-from seatkeeper.operators.licenses import license_details
+from seatkeeper.operators.licenses import license_details, of_subscriptions
 from seatkeeper.operators.products import Products
+from seatkeeper.operators.updates import as_stored
 from seatkeeper.settings import DEFAULTS, Settings
 from seatkeeper.sources.outputs import Outputs
 from seatkeeper.sources.schemas import INPUTS, LICENSE_COLUMNS
+from seatkeeper.sources.snapshots import Snapshot
 from seatkeeper.sources.tables import Tables
 
 
@@ -29,7 +33,13 @@ class Run:
     @cached_property
     def outputs(self) -> Outputs:
         """The stores below the output folder."""
-        return Outputs(self.spark, self.settings.output_dir)
+        return Outputs(self.spark, self.settings.output_dir, self.settings.table_buckets)
+
+    def named(self, run_id: str) -> "Run":
+        """Another run with the same inputs, outputs and clock."""
+        other = copy.copy(self)
+        other.outputs, other.settings = self.outputs, replace(self.settings, run_id=run_id)
+        return other
 
     def refuse_dry_run(self, action: str) -> None:
         """Stop a job that changes licences and has no way to only simulate that."""
@@ -40,16 +50,35 @@ class Run:
         """The name of this run's load of a table: the run id, or else the table's fingerprint."""
         return self.settings.run_id or self.tables.fingerprint(table)
 
-    def licenses(self) -> DataFrame:
-        """The licences as they stand.
-
-        That is the output folder's latest snapshot if it was derived from the listing that is this
-        run's input, so that revocations stay in force. A new listing supersedes the snapshots.
-        """
-        stored = self.outputs.licenses.latest() if self.settings.output_dir else None
-        if stored and stored.notes["listing"] == self.tables.fingerprint("user_licenses"):
-            return self.outputs.licenses.read(stored).select(*LICENSE_COLUMNS)
-        return self.tables["user_licenses"]
+    def license_snapshot(self) -> Snapshot | None:
+        """The stored licences' current version, unless the input listing has new content since."""
+        if not self.settings.output_dir and "outputs" not in vars(self):
+            return None
+        stored = self.outputs.licenses.snapshots.latest()
+        if stored is None or stored.notes["files"] == self.tables.fingerprint("user_licenses"):
+            return stored
+        return stored if stored.notes["listing"] == self.tables.digest("user_licenses") else None
+
+    def stored_licenses(self) -> DataFrame:
+        """The whole licence table as jobs change it: all subscriptions, and deleted records too."""
+        if snapshot := self.license_snapshot():
+            return as_stored(self.outputs.licenses.read(snapshot))
+        return as_stored(self.tables["user_licenses"])
+
+    def licenses(self, stored: DataFrame | None = None) -> DataFrame:
+        """The governed subscriptions' licence rows, as they stand or in a given stored table."""
+        if stored is None and self.license_snapshot() is None:
+            return self._governed(self.tables["user_licenses"])
+        rows = self.stored_licenses() if stored is None else stored
+        return self._governed(rows.where(~F.col("deleted")).select(*LICENSE_COLUMNS))
+
+    def subscriptions(self) -> DataFrame:
+        """The governed subscriptions, with their errors."""
+        return self._governed(self.tables["subscriptions"])
+
+    def _governed(self, rows: DataFrame) -> DataFrame:
+        names = self.settings.subscriptions
+        return of_subscriptions(rows, names) if names else rows
 
     def products(self) -> Products:
         """The product names of licence configurations."""

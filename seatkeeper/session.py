@@ -10,6 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 _REQUIRED_SETTINGS = {
     # Days, months and report paths are all in UTC.
     "spark.sql.session.timeZone": "UTC",
+    # JSON that repeats a key is still JSON.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+}
+
+# Results do not depend on these, so a value that the caller has set is left alone.
+_PREFERRED_SETTINGS = {
     # Hot join keys are split at run time, even where that costs another shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -19,8 +25,6 @@ _REQUIRED_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
     # Unlike the default INT96, these timestamps have statistics for time filters to use.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # JSON that repeats a key is still JSON.
-    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 # Settings that can only be given when a session starts. Results do not depend on them.
@@ -47,10 +51,11 @@ def prepare(spark: SparkSession) -> SparkSession:
     for name, value in _REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
     # List a table's day folders with one task per core rather than one per folder.
-    spark.conf.set(
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism",
-        spark.sparkContext.defaultParallelism,
-    )
+    listing_tasks = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    preferred = _PREFERRED_SETTINGS | {listing_tasks: spark.sparkContext.defaultParallelism}
+    for name, value in preferred.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
     return spark
 
 

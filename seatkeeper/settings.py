@@ -54,6 +54,9 @@ class Settings:
         dry_run: Decide and log revocations, but change no licence.
         faithful_redeliveries: The log export never changes an entry that it repeats. Loads then
             look for repeats only on the entry's own day instead of in the whole stored log.
+        subscriptions: The subscriptions to govern, in scan order, as projects or whole parent
+            resources. Others are neither seen nor changed. If unset, all are, as they were listed.
+        table_buckets: The hash buckets of a new keyed table. Raise it for large tables.
         run_id: Names the run, so that a restart finishes it instead of repeating it.
         output_dir: Where jobs write. If unset, a new folder in the shared checkpoint folder.
         locations: Input tables that lie outside the data folder, by table name. A value is a
@@ -68,6 +71,8 @@ class Settings:
     report_hour: int = 21
     dry_run: bool = False
     faithful_redeliveries: bool = False
+    subscriptions: tuple[str, ...] | None = None
+    table_buckets: int = 8
     run_id: str | None = None
     output_dir: str | None = None
     locations: Mapping[str, str] = field(default_factory=dict)
@@ -85,6 +90,10 @@ class Settings:
             raise ValueError("days_back must not be negative")
         if not 0 <= self.report_hour <= 23:
             raise ValueError("report_hour must be from 0 to 23")
+        if self.subscriptions is not None and not self.subscriptions:
+            raise ValueError("name at least one subscription")
+        if self.table_buckets < 1:
+            raise ValueError("table_buckets must be at least 1")
         if self.run_id is not None and not _RUN_ID.fullmatch(self.run_id):
             raise ValueError("run_id may hold only letters, digits, '.', '_' and '-'")
 

@@ -67,10 +67,6 @@ class Location:
     def _matches(self, pattern: str):
         return self._system.globStatus(self._new_path(f"{self.path}/{pattern}")) or []
 
-    def size(self) -> int:
-        """The bytes stored here and below."""
-        return self._system.getContentSummary(self._new_path(self.path)).getLength()
-
     def stamp(self) -> str:
         """Path, size and modification time, which change when a file is replaced."""
         status = self._system.getFileStatus(self._new_path(self.path))
@@ -131,15 +127,13 @@ def partition_values(rows: DataFrame, column: str) -> set:
     return {row[0] for row in rows.select(column).distinct().collect()}
 
 
-def write_parquet(
-    rows: DataFrame, target: Location, *partitions: str, rebalance: bool = True
-) -> None:
+def write_parquet(rows: DataFrame, target: Location, *partitions: str) -> None:
     """Add rows to a Parquet folder, split into subfolders by the given columns.
 
     Rebalancing gives a small partition a single file and spreads a large one over many tasks.
     """
-    if not (partitions and rebalance):
-        rows.write.parquet(target.path, "append", list(partitions))
+    if not partitions:
+        rows.write.parquet(target.path, "append")
         return
     with all_cores(rows.sparkSession):
         rows.hint("rebalance", *partitions).write.parquet(target.path, "append", list(partitions))

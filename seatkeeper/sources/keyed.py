@@ -1,52 +1,64 @@
 """Tables with one row per key, kept current by upserts."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seatkeeper.sources.files import Location
+from seatkeeper import session
+from seatkeeper.operators.joins import in_groups
+from seatkeeper.sources.files import Location, partition_values
 from seatkeeper.sources.snapshots import Snapshot, SnapshotTable
 
-# Up to this size, stored rows are simply rewritten together with each batch.
-REWRITE_BYTES = 256 << 20
-
-_LAYER = "layer"
+_BUCKET = "bucket"
 
 
 class KeyedTable:
-    """A snapshot table whose rows are combined by ``fold``, a grouping that keeps the columns.
+    """A snapshot table in hash buckets of its keys. An upsert rewrites the buckets it touches.
 
-    Rewriting a very large table for each small batch would cost far more than the batch. Beyond
-    ``REWRITE_BYTES``, batches are therefore merged into a smaller layer on top, which readers fold
-    in. A layer is merged with those above it once they have half its size.
+    ``fold`` combines the rows of each key and keeps the columns. The number of buckets is fixed
+    when the whole table is written, and a large bucket is written and read by many tasks.
     """
 
-    def __init__(self, root: Location, fold: Callable[[DataFrame], DataFrame]):
-        self.snapshots = SnapshotTable(root, _LAYER, rebalance=False)
+    def __init__(
+        self,
+        root: Location,
+        keys: Sequence[str],
+        fold: Callable[[DataFrame], DataFrame],
+        buckets: int,
+    ):
+        self.snapshots = SnapshotTable(root, _BUCKET)
+        self._keys = keys
         self._fold = fold
+        self._buckets = buckets
 
     def read(self, snapshot: Snapshot | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The rows of a snapshot, by default the current one; all, or those of some keys."""
         snapshot = snapshot or self.snapshots.latest()
-        rows = self.snapshots.read(snapshot).drop(_LAYER)
-        if keys is not None:
-            rows = rows.join(keys.distinct(), keys.columns, "left_semi")
-        return self._fold(rows) if len(snapshot.folders) > 1 else rows
+        if keys is None:
+            return self.snapshots.read(snapshot).drop(_BUCKET)
+        wanted = partition_values(self._bucketed(keys, snapshot.notes), _BUCKET)
+        return in_groups(self.snapshots.read(snapshot, wanted).drop(_BUCKET), keys, self._keys)
+
+    def replace(self, label: str, rows: DataFrame, notes: dict[str, str] | None = None) -> Snapshot:
+        """Make rows the whole table, unless that has been done under this label."""
+        notes = (notes or {}) | {"buckets": str(self._buckets)}
+        return self.snapshots.replace(label, self._bucketed(rows, notes), notes=notes)
 
     def upsert(self, label: str, rows: DataFrame, notes: dict[str, str] | None = None) -> Snapshot:
         """Fold rows into the table, unless that has been done under this label."""
+        if written := self.snapshots.labelled(label):
+            return written
         current = self.snapshots.latest()
-        merged = self._layers_to_merge(current) if current else []
-        if merged:
-            rows = self.snapshots.read(current, merged).drop(_LAYER).unionByName(rows)
-        layer = self._fold(rows).withColumn(_LAYER, F.lit(current.number + 1 if current else 1))
-        return self.snapshots.replace(label, layer, merged, notes)
-
-    def _layers_to_merge(self, current: Snapshot) -> list[str]:
-        layers = sorted(current.folders, key=int)
-        sizes = [(self.snapshots.root / current.folders[layer]).size() for layer in layers]
-        for place, size in enumerate(sizes):
-            if size <= max(REWRITE_BYTES, 2 * sum(sizes[place + 1 :])):
-                return layers[place:]
-        return []
+        if current is None:
+            return self.replace(label, self._fold(rows), notes)
+        notes = current.notes | (notes or {})
+        with session.cached(self._fold(rows)) as batch:
+            touched = partition_values(self._bucketed(batch, notes), _BUCKET)
+            stored = self.snapshots.read(current, touched).drop(_BUCKET)
+            merged = self._bucketed(self._fold(stored.unionByName(batch)), notes)
+            return self.snapshots.replace(label, merged, touched, notes)
+
+    def _bucketed(self, rows: DataFrame, notes: dict[str, str]) -> DataFrame:
+        bucket = F.pmod(F.xxhash64(*self._keys), F.lit(int(notes["buckets"])))
+        return rows.withColumn(_BUCKET, bucket)

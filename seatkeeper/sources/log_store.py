@@ -1,13 +1,18 @@
 """The stored log: nested entries in one Parquet folder per UTC day."""
 
+import json
+from hashlib import sha256
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from seatkeeper import session
 from seatkeeper.sources import schemas
 from seatkeeper.sources.files import (
     Location,
     append_files,
+    note_once,
     partition_values,
     read_folders,
     write_parquet,
@@ -18,69 +23,126 @@ INITIAL_LOAD = "initial"
 
 _INITIAL_LOAD_DONE = "_initial_load_done"
 _SCHEMA = f"{schemas.LOG_ENTRIES}, load_id string, log_date date"
+_INDEX_SCHEMA = "id_hash bigint, log_date date, bucket int"
+_INDEX_BUCKETS = 8
+
+# How Spark names the folder of a null partition value.
+_NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 
 class LogStore:
-    """Log entries by ``log_date``, null if untimed, each with the ``load_id`` that stored it."""
+    """Log entries by ``log_date``, null if untimed, each with the ``load_id`` that stored it.
+
+    Attributes:
+        root: One row per entry. Loads add to it.
+        deliveries: The existing log as it was delivered, repeats included, once it is registered.
+    """
 
     def __init__(self, root: Location):
         self.root = root
+        self.deliveries = root.parent / f"{root.name}_deliveries"
+        self._index = root.parent / f"{root.name}_ids"
+        self._names = root.parent / f"{root.name}_names"
 
     def read(self) -> DataFrame:
         """All stored entries."""
-        folders = [self.root] if self.root.exists() else []
-        return read_folders(self.root, folders, StructType.fromDDL(_SCHEMA))
+        return _read(self.root, [self.root], _SCHEMA)
 
-    def load_initial(self, entries: DataFrame) -> None:
-        """Store the existing log, unless that has been done. A new store appears all at once."""
+    def load_initial(self, rows: DataFrame) -> None:
+        """Store each entry of the existing log once, unless that has been done."""
         if not self.root.exists():
             with self.root.published() as stage:
-                write_parquet(_stored_form(entries, INITIAL_LOAD), stage, "log_date")
+                write_parquet(_stored_form(rows.distinct(), INITIAL_LOAD), stage, "log_date")
                 (stage / _INITIAL_LOAD_DONE).write_text("")
         elif not (self.root / _INITIAL_LOAD_DONE).exists():
-            self.add_new(INITIAL_LOAD, entries)
+            self.add_new(INITIAL_LOAD, rows.distinct())
             (self.root / _INITIAL_LOAD_DONE).write_text("")
 
     def add_new(self, load_id: str, entries: DataFrame, own_days_only: bool = False) -> None:
         """Append the entries whose ``insert_id`` is not stored yet.
 
-        Only the id column of the store is read: of all days, or of the entries' own days. A load
-        that stopped halfway can simply be repeated, since whatever it did store is found here.
+        A narrow index tells on which days their ids may lie, and only those days are opened. With
+        ``own_days_only`` the index is not asked either. It is written first, so it may name too
+        many days but never too few, and a load that stopped halfway can simply be repeated.
+        """
+        if not self._index.exists():
+            with self._index.published() as stage:
+                write_parquet(_index_rows(self.read()), stage, "bucket")
+        offered = session.checkpoint(_stored_form(entries, load_id))
+        hints = offered
+        if not own_days_only:
+            index = _read(self._index, [self._index], _INDEX_SCHEMA)
+            hints = index.join(_index_rows(offered), ["bucket", "id_hash"], "left_semi")
+        days = partition_values(hints, "log_date")
+        stored = _read(self.root, [self.root / f"log_date={d or _NO_DAY}" for d in days], _SCHEMA)
+        # Narrowing the stored ids to those offered lets Spark stream them past a small load.
+        known = stored.join(offered, "insert_id", "left_semi")
+        new = offered.join(known, "insert_id", "left_anti")
+        append_files(_index_rows(new), self._index, "bucket")
+        append_files(new, self.root, "log_date")
+        self._announce(offered)
+
+    def register(self, rows: DataFrame, dataset: str, view: str) -> bool:
+        """Name the log ``dataset.view`` in the catalog; return whether the name is new.
+
+        The name shows the given rows as they were delivered, and whatever loads add at any time.
         """
-        offered = _stored_form(entries, load_id)
-        if self.root.exists():
-            stored, day = self.read(), F.col("log_date")
-            if own_days_only:
-                days = partition_values(offered, "log_date") - {None}
-                stored = stored.where(day.isNull() | day.isin(days))
-            # Narrowing the stored ids to those offered lets Spark stream the store past a small
-            # load, where a direct anti join would shuffle every stored id.
-            known = stored.join(offered, "insert_id", "left_semi")
-            offered = offered.join(known, "insert_id", "left_anti")
-        append_files(offered, self.root, "log_date")
-
-    def register(self, dataset: str, view: str) -> bool:
-        """Make every stored day queryable as ``dataset.view``; return whether the name is new."""
         spark = self.root.spark
-        name = f"{_quoted(dataset)}.{_quoted(view)}"
+        name, delivered, loaded = (
+            f"{_quoted(dataset)}.{_quoted(view + part)}" for part in ("", "_delivered", "_loaded")
+        )
+        is_new = not spark.catalog.tableExists(name)
+        if not is_new and not spark.catalog.tableExists(delivered):
+            raise ValueError(f"{name} already names something other than this log")
+        if not self.deliveries.exists():
+            with self.deliveries.published() as stage:
+                write_parquet(_stored_form(rows, INITIAL_LOAD), stage, "log_date")
         spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {_quoted(dataset)} LOCATION :path",
             {"path": (self.root.parent / "datasets" / dataset).path},
         )
-        is_new = not spark.catalog.tableExists(name)
-        if is_new:
-            spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {name} ({_SCHEMA})"
-                " USING parquet PARTITIONED BY (log_date) LOCATION :path",
-                {"path": self.root.path},
-            )
-        else:
-            details = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
-            if ("Location", self.root.path) not in (row[:2] for row in details):
-                raise ValueError(f"{dataset}.{view} already names something other than this log")
-        spark.catalog.recoverPartitions(name)
+        for table, folder in ((delivered, self.deliveries), (loaded, self.root)):
+            _declare_table(table, folder)
+            if is_new and folder.exists():
+                spark.catalog.recoverPartitions(table)
+        note_once({"table": loaded}, self._names / f"{sha256(loaded.encode()).hexdigest()}.json")
+        spark.sql(
+            f"CREATE VIEW IF NOT EXISTS {name} AS SELECT * FROM {delivered}"
+            f" UNION ALL SELECT * FROM {loaded} WHERE load_id <> '{INITIAL_LOAD}'"
+        )
         return is_new
 
+    def _announce(self, entries: DataFrame) -> None:
+        """Tell the catalog of the days of some entries, under each name that this log has there."""
+        spark = self.root.spark
+        tables = (json.loads(note.read_text())["table"] for note in self._names.glob("*.json"))
+        for table in filter(spark.catalog.tableExists, tables):
+            days = (f"'{day}'" if day else "null" for day in partition_values(entries, "log_date"))
+            if partitions := " ".join(f"PARTITION (log_date = {day})" for day in days):
+                spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partitions}")
+                spark.catalog.refreshTable(table)
+
+
+def _declare_table(table: str, folder: Location) -> None:
+    folder.spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {table} ({_SCHEMA})"
+        " USING parquet PARTITIONED BY (log_date) LOCATION :path",
+        {"path": folder.path},
+    )
+    details = folder.spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()
+    if ("Location", folder.path) not in (row[:2] for row in details):
+        raise ValueError(f"{table} already names something other than this log")
+
+
+def _read(root: Location, folders: list[Location], schema: str) -> DataFrame:
+    return read_folders(root, list(filter(Location.exists, folders)), StructType.fromDDL(schema))
+
+
+def _index_rows(entries: DataFrame) -> DataFrame:
+    id_hash = F.xxhash64("insert_id")
+    bucket = F.pmod(id_hash, F.lit(_INDEX_BUCKETS)).cast("int")
+    return entries.select(id_hash.alias("id_hash"), "log_date", bucket.alias("bucket"))
+
 
 def _stored_form(entries: DataFrame, load_id: str) -> DataFrame:
     added = {"load_id": F.lit(load_id), "log_date": F.to_date("log_time")}

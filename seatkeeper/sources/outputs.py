@@ -1,10 +1,12 @@
 """The layout of the output folder."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from seatkeeper import session
+from seatkeeper.operators.licenses import SEAT_KEY
+from seatkeeper.operators.updates import latest_records
 from seatkeeper.sources.files import Location
 from seatkeeper.sources.keyed import KeyedTable
 from seatkeeper.sources.ledger import Ledger
@@ -19,15 +21,19 @@ class Outputs:
     Without a folder, a new one is taken in the session's shared checkpoint folder.
     """
 
-    def __init__(self, spark: SparkSession, output_dir: str | None = None):
+    def __init__(self, spark: SparkSession, output_dir: str | None, buckets: int):
         self.root = root = Location(spark, output_dir or session.scratch_folder(spark))
+        self._buckets = buckets
 
-        self.licenses = SnapshotTable(root / "licenses")
+        # Refreshes, updates, revocations and restorations all write to this one table.
+        self.licenses = self.keyed("licenses", SEAT_KEY, latest_records)
+        self.orders = Ledger(root / "orders", "run_id")
         self.revoked_keys = Ledger(root / "revoked_keys", "run_id")
         self.outcomes = Ledger(root / "outcomes", "run_id")
-        # Together these two are a trail_entries table, which the trail's analyses can read.
+        # Together these are a trail_entries table, which the trail's analyses can read.
         self.attempts = Ledger(root / "trail" / "kind=attempts", "run_id")
         self.summaries = Ledger(root / "trail" / "kind=summaries", "run_id")
+        self.restorations = Ledger(root / "trail" / "kind=restorations", "run_id")
         self.reports = ReportArchive(root)
 
         self.log = LogStore(root / "log")
@@ -36,16 +42,18 @@ class Outputs:
         self.stale_subscriptions = Ledger(root / "stale_subscriptions", "load_id")
         self.deleted_keys = Ledger(root / "deleted_keys", "load_id")
         self.usage_metrics = SnapshotTable(root / "usage_metrics", "usage_day")
-        self.user_sketches = SnapshotTable(root / "user_sketches", "activity_month")
+        self.user_sketches = SnapshotTable(root / "user_sketches", "activity_day")
 
         self.unlicensed_use = SnapshotTable(root / "unlicensed_use", "week")
         self.daily_usage = SnapshotTable(root / "daily_usage", "week")
         self.engine_activity = SnapshotTable(root / "engine_activity", "day")
         self.prompt_pairs = SnapshotTable(root / "prompt_pairs", "day")
 
-    def keyed(self, name: str, fold: Callable[[DataFrame], DataFrame]) -> KeyedTable:
+    def keyed(
+        self, name: str, keys: Sequence[str], fold: Callable[[DataFrame], DataFrame]
+    ) -> KeyedTable:
         """A table that a job or stream keeps current by folding rows into it."""
-        return KeyedTable(self.root / name, fold)
+        return KeyedTable(self.root / name, keys, fold, self._buckets)
 
     def quarantine(self, table: str) -> Ledger:
         """The rows of an input table that loads have refused, each with its reason."""

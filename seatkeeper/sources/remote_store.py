@@ -1,19 +1,15 @@
 """The subscriptions' remote licence stores, as executors talk to them."""
 
-import json
-import uuid
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from typing import Protocol
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 
 # What became of a request. One without a reply is taken up again by the next attempt.
 ACCEPTED = "accepted"
 REJECTED = "rejected"
-NO_REPLY = "no_reply"
+PENDING = "pending"
 
 REPLY_COLUMNS = "request_id string, status string, error_text string"
 
@@ -38,46 +34,6 @@ class LicenseStore(Protocol):
         """Ask a subscription to unassign and delete the licences of some people."""
 
 
-@dataclass(frozen=True)
-class DropFolderStore:
-    """Stores that take requests as JSON files in one inbox folder per subscription.
-
-    Attributes:
-        uri: The folder of inboxes, on a file system that executors share and Arrow can reach.
-        closed: Subscriptions known to refuse updates, with their error. Their requests are filed
-            under ``rejected`` instead of ``accepted``.
-    """
-
-    uri: str
-    closed: Mapping[str, str] = field(default_factory=dict)
-
-    def reply_to(self, parent_resource: str, request_id: str) -> Reply | None:
-        """The reply filed with a request, if the request is there."""
-        for status in (ACCEPTED, REJECTED):
-            system, folder = self._inbox(parent_resource, status)
-            path = f"{folder}/{request_id}.json"
-            if system.get_file_info(path).is_file:
-                with system.open_input_stream(path) as stream:
-                    return Reply(**json.load(stream)["reply"])
-        return None
-
-    def unassign(self, parent_resource: str, request_id: str, users: Sequence[str]) -> Reply:
-        """File a request, whole or not at all."""
-        reply = Reply(self.closed.get(parent_resource))
-        request = {"unassign": list(users), "delete_unassigned": True, "reply": asdict(reply)}
-        system, folder = self._inbox(parent_resource, _status(reply))
-        system.create_dir(folder)
-        draft = f"{folder}/_draft-{uuid.uuid4().hex}"
-        with system.open_output_stream(draft) as stream:
-            stream.write(json.dumps(request).encode())
-        system.move(draft, f"{folder}/{request_id}.json")
-        return reply
-
-    def _inbox(self, parent_resource: str, status: str) -> tuple[fs.FileSystem, str]:
-        system, root = fs.FileSystem.from_uri(quote(self.uri, safe=":/@"))
-        return system, f"{root}/subscription={quote(parent_resource, safe='')}/{status}"
-
-
 def deliver(store: LicenseStore, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Send each request that the store has not seen, and yield the replies to all of them.
 
@@ -92,7 +48,7 @@ def deliver(store: LicenseStore, batches: Iterator[pa.RecordBatch]) -> Iterator[
                 reply = store.reply_to(*address) or store.unassign(*address, request["users"])
                 outcome = {"status": _status(reply), "error_text": reply.error_text or None}
             except OSError as error:
-                outcome = {"status": NO_REPLY, "error_text": str(error)}
+                outcome = {"status": PENDING, "error_text": str(error)}
             replies.append({"request_id": request["request_id"], **outcome})
         yield pa.RecordBatch.from_pylist(replies, schema)
 

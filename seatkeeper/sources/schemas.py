@@ -38,12 +38,25 @@ INPUTS = {
         user_email string, last_activity string, revoked boolean, message string,
         error_text string, inactivity_threshold_days int, total_inactive_users bigint,
         total_revoked bigint, total_failed bigint""",
+    "store_replies": """
+        reply_id bigint, reply_time timestamp, parent_resource string, user_principal string,
+        reply_status string, error_text string""",
     "subscriptions": """
         parent_resource string, source_order bigint, list_error string, update_error string""",
     "license_configs": "license_config string, subscription_tier string",
     "product_names": "lookup_key string, key_kind string, display_name string",
 }
 
+# JSON has no schema to check and may leave nulls out, but these keys must occur somewhere.
+_DECIDING_KEYS = ("parent_resource", "user_principal", "license_assignment_state")
+REQUIRED_JSON_KEYS = {
+    "log_entries": ("insert_id", "log_time", "log_name"),
+    "user_licenses": (*_DECIDING_KEYS, "last_login_time"),
+    "license_pages": (*_DECIDING_KEYS, "last_login_time"),
+    "license_updates": (*_DECIDING_KEYS, "update_id", "update_time"),
+    "user_requests": ("request_id", "request_kind"),
+}
+
 LICENSE_RECORD_COLUMNS = (
     "user_principal",
     "license_assignment_state",

@@ -43,10 +43,9 @@ class Snapshot:
 class SnapshotTable:
     """A table of snapshots, optionally partitioned by a date or integer column without nulls."""
 
-    def __init__(self, root: Location, partition: str | None = None, rebalance: bool = True):
+    def __init__(self, root: Location, partition: str | None = None):
         self.root = root
         self.partition = partition
-        self._rebalance = rebalance
 
     def latest(self) -> Snapshot | None:
         """The current snapshot, if anything has been written."""
@@ -90,7 +89,7 @@ class SnapshotTable:
             kept = {value: path for value, path in current.folders.items() if value not in replaced}
         with version.published() as stage:
             columns = [self.partition] if self.partition else []
-            write_parquet(rows, stage, *columns, rebalance=self._rebalance)
+            write_parquet(rows, stage, *columns)
             folders = kept | self._written_folders(stage, version.name)
             snapshot = Snapshot(number, rows.schema.jsonValue(), folders, notes or {})
             (stage / _CONTENTS).write_text(json.dumps(asdict(snapshot)))

@@ -6,9 +6,11 @@ from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType, TimestampNTZType, TimestampType
 
 from seatkeeper import session
+from seatkeeper.functions.digests import content_digest
 from seatkeeper.sources import schemas
 from seatkeeper.sources.files import Location
 
@@ -34,6 +36,7 @@ class Tables:
         self._checked: set[str] = set()
         self._opened: dict[str, DataFrame] = {}
         self._fingerprints: dict[str, str] = {}
+        self._digests: dict[str, str] = {}
         self._locations = {name: f"{data_dir}/{name}.parquet" for name in schemas.INPUTS}
         for name, location in (locations or {}).items():
             if name not in schemas.INPUTS:
@@ -41,15 +44,30 @@ class Tables:
             self._locations[name] = location
 
     def __getitem__(self, name: str) -> DataFrame:
-        """A table, read with its declared schema, with the files it had when first asked for."""
+        """A checked table in its declared schema, with the files it had when first asked for."""
         if name not in self._opened:
-            self._opened[name] = self._load(name, schemas.INPUTS[name])
+            rows = self._load(name, schemas.INPUTS[name])
+            try:
+                self.check(name)
+            except InputError:
+                # The folder of a stream that has had no file yet has no columns to check.
+                if self._locations[name].startswith(_CATALOG) or rows.inputFiles():
+                    raise
+            self._opened[name] = rows
         return self._opened[name]
 
+    def exists(self, name: str) -> bool:
+        """Whether an optional table is there."""
+        location = self._locations[name]
+        if location.startswith(_CATALOG):
+            return self.spark.catalog.tableExists(location.removeprefix(_CATALOG))
+        return Location(self.spark, location).exists()
+
     def refresh(self) -> None:
         """Look at the tables' files afresh from now on."""
         self._opened.clear()
         self._fingerprints.clear()
+        self._digests.clear()
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of the files that it has and will get, with its declared schema."""
@@ -68,7 +86,8 @@ class Tables:
         """Raise ``InputError`` unless the tables exist and have their declared columns.
 
         Reading with a declared schema turns a missing column into nulls, and a licence table
-        without logins would look wholly dormant. Jobs therefore check before they write.
+        without logins would look wholly dormant. Every table is checked when it is first read, and
+        jobs check all of theirs before they write.
         """
         unchecked = sorted(set(names) - self._checked)
         problems = [f"{name}: {problem}" for name in unchecked for problem in self._problems(name)]
@@ -85,20 +104,34 @@ class Tables:
             self._fingerprints[name] = digest.hexdigest()[:16]
         return self._fingerprints[name]
 
+    def digest(self, name: str) -> str:
+        """A short label for a table's rows, which stays the same if its files are only copied."""
+        if name not in self._digests:
+            self._digests[name] = self[name].agg(content_digest(*self[name].columns)).first()[0]
+        return self._digests[name]
+
     def _load(self, name: str, schema: str | None) -> DataFrame:
         location = self._locations[name]
         try:
             if location.startswith(_CATALOG):
                 return self.spark.read.table(location.removeprefix(_CATALOG))
-            return self.spark.read.load(location, _format(location), schema)
+            # The files of a trail each have only the columns of their own kind of record.
+            reader = self.spark.read.option("mergeSchema", name == "trail_entries")
+            return reader.load(location, _format(location), schema)
         except AnalysisException as error:
             raise InputError(f"{name}: {error.getMessage()}") from error
 
     def _problems(self, name: str) -> Iterator[str]:
-        declared = schemas.INPUTS[name]
-        # JSON files carry no schema of their own to compare.
-        assumed = declared if _format(self._locations[name]) == "json" else None
-        return schema_problems(StructType.fromDDL(declared), self._load(name, assumed).schema)
+        location = self._locations[name]
+        if _format(location) != "json":
+            declared = StructType.fromDDL(schemas.INPUTS[name])
+            yield from schema_problems(declared, self._load(name, None).schema)
+        elif not self._load(name, schemas.INPUTS[name]).isEmpty():
+            lines = self.spark.read.text(location)
+            for key in schemas.REQUIRED_JSON_KEYS.get(name, ()):
+                mentions = lines.where(F.col("value").rlike(rf'"{key}"\s*:'))
+                if key not in lines.columns and mentions.isEmpty():
+                    yield f"{key} is missing"
 
 
 def schema_problems(declared: DataType, found: DataType, path: str = "") -> Iterator[str]:

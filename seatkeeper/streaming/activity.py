@@ -20,7 +20,7 @@ class LastActivity(Stream):
     @property
     def table(self) -> KeyedTable:
         """The stored last calls."""
-        return self.outputs.keyed("last_calls", activity.latest_calls)
+        return self.outputs.keyed("last_calls", ["user_email"], activity.latest_calls)
 
     def transform(self, rows: DataFrame) -> DataFrame:
         return activity.principal_calls(rows, self.run.service).where(F.col("user_email") != "")
@@ -46,7 +46,7 @@ class InactivityAlerts(Stream):
     @property
     def table(self) -> KeyedTable:
         """Each user's latest assessment, with the list of alerts that it found."""
-        return self.outputs.keyed("inactivity_alerts", _latest_assessments)
+        return self.outputs.keyed("inactivity_alerts", ["user_email"], _latest_assessments)
 
     def transform(self, rows: DataFrame) -> DataFrame:
         return activity.instant_spans(logs.user_queries(rows, self.run.service))
@@ -72,7 +72,8 @@ class InactivityAlerts(Stream):
 
     def _spans(self, as_of: datetime) -> KeyedTable:
         condense = partial(activity.condense_spans, period=self.run.settings.threshold, as_of=as_of)
-        return KeyedTable(self.folder / "spans", condense)
+        buckets = self.run.settings.table_buckets
+        return KeyedTable(self.folder / "spans", ["user_email"], condense, buckets)
 
     def _assessed_at(self) -> datetime | None:
         latest = self.table.snapshots.latest()
@@ -85,7 +86,8 @@ class InactivityAlerts(Stream):
         if latest := self.table.snapshots.latest():
             since, number = self._assessed_at(), latest.number + 1
             users = activity.affected_by_clock(spans.snapshots.read(), threshold, since, as_of)
-            users = users if active is None else users.union(active)
+            if active is not None:
+                users = active if since == as_of else users.union(active)
         alert = F.when(F.col("is_long"), F.struct("last_query_time", "due_time", "return_time"))
         assessments = (
             activity.pauses(spans.read(keys=users), threshold, as_of)

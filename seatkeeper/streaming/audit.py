@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from seatkeeper.operators import audit, logs
+from seatkeeper.sources.files import partition_values
 from seatkeeper.streaming.base import Stream
 from seatkeeper.streaming.journal import Journal
 
@@ -14,6 +15,7 @@ from seatkeeper.streaming.journal import Journal
 _FACTS = """
     caller string, user_email string, log_time timestamp,
     prompt_id string, prompt_time timestamp, prompt string, window_end timestamp, day date"""
+_FACT_KEY = ("day", "caller", "log_time", "prompt_id")
 
 
 class IncrementalAudit(Stream):
@@ -39,7 +41,10 @@ class IncrementalAudit(Stream):
         )
 
     def store(self, batch: DataFrame, label: str) -> None:
-        self._publish(self.journal.append(batch, label) | self._unpublished())
+        touched, due = self.journal.append(batch, label), self._unpublished()
+        if published := touched - due:
+            due |= partition_values(self.journal.news(label, published, _FACT_KEY), "day")
+        self._publish(due)
 
     def follow_clock(self) -> None:
         """Publish the windows that have closed since their last entry arrived."""

@@ -3,8 +3,10 @@
 import json
 from abc import ABC, abstractmethod
 from datetime import UTC, datetime
+from threading import Event
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from seatkeeper import session
@@ -65,28 +67,45 @@ class Stream(ABC):
         """The present for a stream that keeps running, as-of for one that only catches up."""
         return datetime.now(UTC) if self._is_live else self.run.settings.as_of
 
-    def start(self, every: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
-        """Resume from the checkpoint: at an interval such as ``5 minutes``, or until caught up."""
+    def keep_running(
+        self, every: str, files_per_batch: int | None = None, stop: Event | None = None
+    ) -> None:
+        """Catch up by the wall clock at an interval such as ``5 minutes``, until told to stop.
+
+        Windows therefore close, and alerts fall due, whether or not any file arrives.
+        """
+        later = F.timestamp_micros(F.lit(0)) + F.lit(every).try_cast("interval")
+        microseconds = self.run.spark.range(1).select(F.unix_micros(later)).first()[0]
+        if microseconds is None:
+            raise ValueError(f"{every!r} is not an interval such as '5 minutes'")
+        self._is_live, stop = True, stop or Event()
+        while not stop.is_set():
+            self.run.tables.refresh()
+            self._advance(files_per_batch)
+            stop.wait(microseconds / 1e6)
+
+    def catch_up(self, files_per_batch: int | None = None) -> DataFrame:
+        """Process all files that have not been seen, stop, and return the stored result."""
+        self._advance(files_per_batch)
+        return self.result()
+
+    def _start(self, files_per_batch: int | None) -> StreamingQuery:
         self.set_up()
-        self._is_live = every is not None
-        trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.transform(self.run.tables.stream(self.source, files_per_batch))
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", self._checkpoint.path)
             .foreachBatch(self._store_batch)
-            .trigger(**trigger)
+            .trigger(availableNow=True)
             .start()
         )
 
-    def catch_up(self, files_per_batch: int | None = None) -> DataFrame:
-        """Process all files that have not been seen, stop, and return the stored result."""
-        self.start(files_per_batch=files_per_batch).awaitTermination()
+    def _advance(self, files_per_batch: int | None) -> None:
+        self._start(files_per_batch).awaitTermination()
         if self._checkpoint.last_match("commits/*") is None:
             # A source that has no files yet gives no batch, but should still give an empty result.
             self.store(self.transform(self.run.tables[self.source].limit(0)), "empty")
         self.follow_clock()
-        return self.result()
 
     def _store_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Batch ids start again with a new checkpoint, so the label includes the query's id.

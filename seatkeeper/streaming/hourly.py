@@ -5,9 +5,11 @@ from abc import abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seatkeeper import session
 from seatkeeper.functions.times import HOUR, MILLISECOND
 from seatkeeper.operators import attribution, logs
 from seatkeeper.operators.joins import in_groups, outside_groups
+from seatkeeper.sources.files import partition_values
 from seatkeeper.sources.snapshots import SnapshotTable
 from seatkeeper.streaming.base import Stream
 from seatkeeper.streaming.journal import Journal
@@ -16,7 +18,7 @@ _GROUP = ("engine_id", "hour_start")
 
 
 class HourlyStream(Stream):
-    """Journals its facts by day, and derives afresh only the engine hours that a batch touches."""
+    """Journals its facts by day, and derives afresh only the engine hours that get a new fact."""
 
     @property
     @abstractmethod
@@ -32,13 +34,15 @@ class HourlyStream(Stream):
             return
         journal = Journal(self.folder / "journal", batch.schema)
         days = journal.append(batch, label)
-        facts = journal.read(days)
         if stored := self.table.latest():
-            new = facts.where(F.col("batch") == label)
-            fresh = self.derive(in_groups(facts, new, _GROUP).drop("batch").distinct())
-            results = outside_groups(self.table.read(stored, days), new, _GROUP).unionByName(fresh)
+            news = journal.news(label, days, batch.columns)
+            hours = session.checkpoint(news.select(*_GROUP, "day").distinct())
+            days = partition_values(hours, "day")
+            facts = in_groups(journal.read(days), hours, _GROUP).drop("batch").distinct()
+            kept = outside_groups(self.table.read(stored, days), hours, _GROUP)
+            results = kept.unionByName(self.derive(facts))
         else:
-            results = self.derive(facts.drop("batch").distinct())
+            results = self.derive(journal.read(days).drop("batch").distinct())
         self.table.replace(label, results, days)
 
 

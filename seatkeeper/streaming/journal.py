@@ -1,11 +1,13 @@
 """The facts that a stream keeps so that it can correct its results for late entries."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from seatkeeper.operators.joins import in_groups, outside_groups
 from seatkeeper.sources.files import Location, read_folders, write_parquet
 
 
@@ -25,6 +27,12 @@ class Journal:
         write_parquet(facts.withColumn("batch", F.lit(label)), self.root, "day", "batch")
         return {_day_of(folder.parent) for folder in self.root.glob(f"day=*/batch={label}")}
 
+    def news(self, label: str, days: set[date], keys: Sequence[str]) -> DataFrame:
+        """The keys of a batch's facts on some days, but for those that other batches brought."""
+        facts, is_own = self.read(days), F.col("batch") == label
+        own = facts.where(is_own).select(*keys)
+        return outside_groups(own, in_groups(facts.where(~is_own), own, keys), keys)
+
     def days(self) -> set[date]:
         """The days that have facts."""
         return set(map(_day_of, self.root.glob("day=*")))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from seatkeeper import session
 from seatkeeper.jobs import licenses, logs
-from seatkeeper.operators import log_export, updates, usage
+from seatkeeper.operators import log_export, usage
 from seatkeeper.operators.joins import replace_groups
 from seatkeeper.streaming.base import Stream
 
@@ -44,18 +44,17 @@ class LicenseUpdates(Stream):
     lookups = ("user_licenses",)
 
     def set_up(self) -> None:
+        self.run.refuse_dry_run("apply licence updates")
         super().set_up()
-        licenses.start_records(self.run)
 
     def transform(self, rows: DataFrame) -> DataFrame:
         return rows
 
     def store(self, batch: DataFrame, label: str) -> None:
-        licenses.merge_updates(self.outputs, label, batch)
+        licenses.merge_updates(self.run, label, batch)
 
     def result(self) -> DataFrame:
-        records = updates.live_records(licenses.license_records(self.outputs).read())
-        return records.drop("create_time", "last_login_time")
+        return licenses.license_records(self.run).drop("create_time", "last_login_time")
 
 
 class DailyUsage(Stream):

@@ -51,7 +51,7 @@ def test_the_daily_run_reports_counts_and_export(seatkeeper):
     [
         (["revocation-cycle", "--dry-run"], {"run_id": "dry-2024-01-30", "dry_run": True}),
         (["revoke", "ANN", "nobody"], {"revoked": 1, "refused": 1}),
-        (["push-revocations"], {"rejected": 1}),
+        (["push-revocations"], {"pending": 1}),
         (["usage-audit"], {"hours_back": 24, "row_count": 0}),
         (["export-audit", "--hours-back", "31"], {"row_count": 1}),
         (["refresh-licenses"], {"license_rows": 2}),
@@ -79,6 +79,14 @@ def test_a_named_query_can_be_saved_for_another_service(seatkeeper, tmp_path):
     assert [json.loads(line)["user_email"] for line in lines] == ["cy"]
 
 
+def test_a_cycle_without_any_listing_names_it_and_fails(site, capsys):
+    site.add(subscriptions=[subscription(LABS, "down")], user_licenses=[license_row("ann")])
+    folders = ["--data", str(site.data_dir), "--output", str(site.output_dir)]
+    assert main(["revocation-cycle", "--subscriptions", " labs,", *folders]) == 1
+    (failed,) = report(capsys.readouterr().out)["source_errors"]
+    assert (failed["parent_resource"], failed["list_error"]) == (LABS, "down")
+
+
 def test_lookups_reflect_earlier_revocations(seatkeeper):
     seatkeeper("revoke", "ann")
     assert "ASSIGNED" not in seatkeeper("status", "ann")

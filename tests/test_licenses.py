@@ -78,7 +78,7 @@ def test_the_roster_of_chosen_subscriptions_comes_with_their_errors(site):
         user_licenses=[license_row("Ann", parent=parent) for parent in (MAIN, LABS, GUESTS)],
         subscriptions=[subscription(MAIN), subscription(LABS, "a"), subscription(GUESTS, "b")],
     )
-    roster = licenses.list_roster(site.run(), f"labs, {MAIN}")
+    roster = licenses.list_roster(site.run(subscriptions=("labs", MAIN)))
     assert_same_rows(roster.rows.select("parent_resource"), [(LABS,), (MAIN,)])
     assert_same_rows(roster.source_errors, [(0, LABS, "a")])
 
@@ -90,7 +90,8 @@ def test_an_unreadable_listing_does_not_stop_the_roster(site, tmp_path):
         rows.write.parquet(str(folder / name))
     # This file is corrupted on purpose.
     (folder / "corrupt").write_text("not Parquet")
-    roster = licenses.list_roster(site.run(), "b,absent,a,thin,corrupt", str(folder))
+    run = site.run(subscriptions=("b", "absent", "a", "thin", "corrupt"))
+    roster = licenses.list_roster(run, str(folder))
     listed = roster.rows.select("user_email", "parent_resource")
     assert_same_rows(listed, [("Ann", "a"), ("Ann", "b")])
     failed = roster.source_errors.drop("list_error")

@@ -72,7 +72,8 @@ def test_the_existing_log_is_stored_even_if_an_export_came_first(site):
     assert_same_rows(logs.merge_export(site.run()).select("insert_id"), [("both",), ("old",)])
 
 
-def test_faithful_redeliveries_are_sought_on_their_own_day_only(site):
+@pytest.mark.parametrize("faithful", [False, True])
+def test_a_load_opens_no_unrelated_day(site, faithful):
     lines = [export_line(insert_id="timed"), export_line(insert_id="untimed", log_time=None)]
     site.add(log_entries=[call("ann", ago(days=3))], log_export_lines=lines)
     logs.merge_export(site.run())
@@ -80,7 +81,7 @@ def test_faithful_redeliveries_are_sought_on_their_own_day_only(site):
     for file in (site.output_dir / "log" / "log_date=2024-01-27").glob("*.parquet"):
         file.write_text("not Parquet")
     site.add(log_export_lines=[export_line(insert_id="new")])
-    merged = logs.merge_export(site.run(faithful_redeliveries=True))
+    merged = logs.merge_export(site.run(faithful_redeliveries=faithful))
     readable = merged.where("log_date IS DISTINCT FROM DATE '2024-01-27'").select("insert_id")
     assert_same_rows(readable, [("timed",), ("untimed",), ("new",)])
 
@@ -89,13 +90,47 @@ def test_the_registered_log_shows_new_days_and_feeds_the_audit(site):
     site.add(log_entries=[call("ann", AS_OF), call("bo", None)], log_export_lines=[export_line()])
     assert logs.register(site.run(), "ops_logs", "everything").is_new
     logs.ingest_export(site.run())
-    assert not logs.register(site.run(), "ops_logs", "everything").is_new
     days = site.spark.table("ops_logs.everything").select("log_date")
     assert_same_rows(days, [(None,), (date(2024, 1, 30),), (date(2024, 1, 31),)])
+    assert not logs.register(site.run(), "ops_logs", "everything").is_new
     by_name = {"log_entries": "catalog:ops_logs.everything"}
     assert site.rows("usage_audit", "user_email", locations=by_name) == [("ann",)]
 
 
+@pytest.mark.parametrize("first", ["register", "merge"])
+def test_registering_and_merging_give_the_same_in_either_order(site, first):
+    entry = call("ann", AS_OF, insert_id="old")
+    lines = [export_line(insert_id="old"), export_line(insert_id="new", log_time=None)]
+    site.add(log_entries=[entry, entry], log_export_lines=lines)
+    jobs = {"register": lambda run: logs.register(run, f"{first}_first"), "merge": logs.merge_export}
+    for job in (jobs.pop(first), *jobs.values()):
+        job(site.run())
+    assert_same_rows(site.run().outputs.log.read().select("insert_id"), [("old",), ("new",)])
+    named = site.spark.table(f"{first}_first.all_logs").select("insert_id")
+    assert_same_rows(named, [("old",), ("old",), ("new",)])
+
+
+def test_entries_added_behind_the_last_arrival_reach_the_user_table(site):
+    def counts():
+        folder = str(site.output_dir)
+        return dict(site.rows("last_activity_upsert", "user_email", "query_count", output_dir=folder))
+
+    entry = call("ann", AS_OF)
+    site.add(log_entries=[entry, call("ann", ago(days=40))])
+    assert counts() == {"ann": 2}
+    site.add(log_entries=[entry, call("ann", ago(seconds=1)), call("bo", AS_OF)])
+    assert counts() == {"ann": 3, "bo": 1}
+
+
+def test_a_rerun_rebuilds_the_sketches_of_the_changed_days_only(site):
+    site.add(log_entries=[call("ann", AS_OF), call("ann", ago(days=1))])
+    logs.store_user_sketches(site.run())
+    sketches = logs.store_user_sketches(site.add(log_entries=[call("bo", AS_OF)]).run())
+    assert_same_rows(sketches.select("query_count"), [(1,), (2,)])
+    rebuilt = site.output_dir.glob("user_sketches/version=00000002-*/activity_day=*")
+    assert [folder.name for folder in rebuilt] == ["activity_day=2024-01-30"]
+
+
 def test_a_name_that_belongs_to_another_log_is_refused(spark, tmp_path):
     logs.register(Site(spark, tmp_path / "one").run(), "taken")
     with pytest.raises(ValueError, match="already names"):

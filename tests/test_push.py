@@ -1,13 +1,12 @@
 """Sending revocations to remote licence stores."""
 
-import json
 from collections import Counter
 
 import pytest
 
 from seatkeeper.jobs.push import push_revocations
-from seatkeeper.jobs.revocation import run_cycle
-from seatkeeper.sources.remote_store import DropFolderStore
+from seatkeeper.sources.remote_store import Reply
+from seatkeeper.sources.schemas import TRAIL_ATTEMPTS
 from tests.comparing import assert_same_rows
 from tests.rows import AS_OF, GUESTS, LABS, MAIN, license_row, subscription
 
@@ -24,32 +23,47 @@ def dormant(site):
 def unreliable_store(folder, after_sending=None):
     """A store that notes each send in a file, and can fail for one subscription after a send."""
 
-    class Store(DropFolderStore):
+    class Store:
+        def reply_to(self, parent_resource, request_id):
+            return Reply() if (folder / request_id).exists() else None
+
         def unassign(self, parent_resource, request_id, users):
             with (folder / "sent").open("a") as sent:
                 sent.write(f"{request_id}\n")
-            reply = super().unassign(parent_resource, request_id, users)
+            (folder / request_id).touch()
             if after_sending and parent_resource == LABS:
                 raise after_sending
-            return reply
+            return Reply()
 
-    return Store(str(folder / "inboxes"))
+    return Store()
 
 
-def test_the_cycle_is_sent_in_bounded_requests_and_every_reply_is_kept(dormant):
-    attempted = run_cycle(dormant.run()).outcomes.where("outcome <> 'skipped'")
+def test_requests_are_bounded_and_pending_until_a_store_answers(dormant):
     replies = push_revocations(dormant.run(), seats_per_request=3)
-    columns = ("parent_resource", "user_email", "revoked", "error_text")
-    assert_same_rows(replies.select(*columns), attempted.select(*columns))
-    files = (dormant.output_dir / "store_inboxes").rglob("*.json")
-    sizes = [len(json.loads(file.read_text())["unassign"]) for file in files]
-    assert (max(sizes), sum(sizes)) == (3, len(SEATS))
+    columns = ("parent_resource", "user_email", "status", "revoked")
+    assert_same_rows(replies.select(*columns), [(*seat, "pending", False) for seat in SEATS])
+    assert max(Counter(row.request_id for row in replies.collect()).values()) == 3
+
+
+def test_replies_put_the_licences_and_the_trail_right_once(dormant):
+    said = [(MAIN, "U0", "FAILED"), (MAIN, "u1", "TIMEOUT"), (GUESTS, "u0", "OK")]
+    said += [(MAIN, "u2", "OK"), (MAIN, "u2", "FAILED"), (MAIN, "relisted", "OK")]
+    columns = ("parent_resource", "user_principal", "reply_status")
+    dormant.add(store_replies=[dict(zip(columns, reply, strict=True)) for reply in said])
+    for _ in range(2):
+        replies = push_revocations(dormant.run()).groupBy("status").count()
+    assert_same_rows(replies, [("accepted", 2), ("rejected", 1), ("pending", 18)])
+    held = dormant.run().licenses().where("user_principal = 'u0'")
+    assert_same_rows(held.select("parent_resource"), [(MAIN,)])
+    trail = dormant.run().outputs.attempts.read(TRAIL_ATTEMPTS).where("run_id LIKE '%replies%'")
+    corrected = [(MAIN, False, "WARNING"), (GUESTS, True, "INFO")]
+    assert_same_rows(trail.select("parent_resource", "revoked", "severity"), corrected)
 
 
 def test_a_lost_reply_is_fetched_without_sending_again(dormant, tmp_path):
     store = unreliable_store(tmp_path, TimeoutError("no answer"))
     first = push_revocations(dormant.run(), store, seats_per_request=3)
-    assert_same_rows(first.groupBy("status").count(), [("accepted", 14), ("no_reply", 7)])
+    assert_same_rows(first.groupBy("status").count(), [("accepted", 14), ("pending", 7)])
     for _ in range(2):
         replies = push_revocations(dormant.run(), unreliable_store(tmp_path))
         assert_same_rows(replies.where("revoked").select("parent_resource", "user_email"), SEATS)

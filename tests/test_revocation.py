@@ -104,7 +104,7 @@ def test_a_cycle_that_finds_nothing_is_still_summed_up(site):
 def test_a_dry_run_logs_but_changes_nothing(staffed):
     run = staffed.run(dry_run=True)
     assert_same_rows(run_cycle(run).licenses, run.tables["user_licenses"])
-    assert run.outputs.licenses.latest() is None
+    assert run.outputs.licenses.snapshots.latest() is None
     logged = attempts(staffed).select("dry_run", "revoked", "severity")
     assert_same_rows(logged, [(True, False, "NOTICE")] * 4)
 
@@ -180,7 +180,7 @@ def test_orders_take_one_licence_per_person_even_when_restarted(staffed):
 def test_a_dry_run_overrides_real_orders(staffed):
     run = staffed.run(dry_run=True)
     assert_same_rows(carry_out_orders(run, ["two"]).outcomes.select("outcome"), [("dry_run",)])
-    assert run.outputs.licenses.latest() is None
+    assert run.outputs.licenses.snapshots.latest() is None
 
 
 def test_a_licence_without_a_subscription_is_not_revoked(site):
@@ -211,8 +211,9 @@ def test_objections_name_the_strongest_evidence(site):
 
 
 def test_freed_seats_go_to_the_heaviest_users_while_they_last(site):
-    users = ["light", "heavy", "heavy"]
-    site.add(user_licenses=[license_row("idle")], log_entries=[call(u, AS_OF) for u in users])
+    users = ["light", "heavy", "heavy", "busy"]
+    seats = [license_row("idle"), license_row("busy")]
+    site.add(user_licenses=seats, log_entries=[call(u, AS_OF) for u in users])
     assert sorted(site.rows("seat_reallocation")) == [
         (1, "heavy", 2, MAIN, "idle"),
         (2, "light", 1, None, None),

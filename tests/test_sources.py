@@ -114,24 +114,22 @@ def totals(rows):
     return rows.groupBy("part").agg(F.sum("value").alias("value"))
 
 
-def test_a_small_keyed_table_is_stored_with_one_row_per_key(spark, folder):
-    table = keyed.KeyedTable(folder, totals)
+def test_a_keyed_table_is_stored_with_one_row_per_key(spark, folder):
+    table = keyed.KeyedTable(folder, ["part"], totals, buckets=4)
     table.upsert("a", numbers(spark, (1, 1), (1, 2), (2, 5)))
     for _ in range(2):
         table.upsert("b", numbers(spark, (1, 10)))
     assert_same_rows(table.snapshots.read().select("part", "value"), [(1, 13), (2, 5)])
 
 
-def test_a_large_keyed_table_is_not_rewritten_for_small_batches(spark, folder, monkeypatch):
-    monkeypatch.setattr(keyed, "REWRITE_BYTES", 0)
-    table = keyed.KeyedTable(folder, totals)
+def test_a_small_batch_rewrites_only_its_own_bucket(spark, folder):
     everything = spark.range(50_000).selectExpr("int(id) AS part", "1 AS value")
-    base = table.upsert("base", everything)
-    for batch in range(5):
+    base = keyed.KeyedTable(folder, ["part"], totals, buckets=16).upsert("base", everything)
+    table = keyed.KeyedTable(folder, ["part"], totals, buckets=3)
+    for batch in range(2):
         snapshot = table.upsert(f"small-{batch}", numbers(spark, (7, 1)))
-        assert base.folders.items() < snapshot.folders.items() and len(snapshot.folders) <= 3
-    assert_same_rows(table.read(keys=spark.range(7, 9).toDF("part")), [(7, 6), (8, 1)])
+        assert len(base.folders.items() & snapshot.folders.items()) == 15
+    assert_same_rows(table.read(keys=numbers(spark, (7, 0), (8, 0))), [(7, 3), (8, 1)])
 
     table.upsert("large", everything)
-    assert len(table.upsert("next", numbers(spark, (7, 1))).folders) == 1
-    assert table.read().agg(F.count("*"), F.sum("value")).first() == (50_000, 100_006)
+    assert table.snapshots.read().agg(F.count("*"), F.sum("value")).first() == (50_000, 100_002)

@@ -2,14 +2,15 @@
 
 import random
 from datetime import timedelta
+from threading import Event
 
 import pytest
 
 from seatkeeper.settings import DEFAULTS
-from seatkeeper.sources import keyed
 from seatkeeper.streaming import STREAMS
 from seatkeeper.streaming.activity import InactivityAlerts, LastActivity
 from seatkeeper.streaming.audit import IncrementalAudit
+from seatkeeper.streaming.base import Stream
 from seatkeeper.streaming.hourly import EngineActivity, PromptPairs
 from seatkeeper.streaming.loads import LicenseUpdates
 from tests.awkward import awkward_tables
@@ -22,9 +23,7 @@ def days_later(days: float):
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_shuffled_batches_with_a_replay_give_the_batch_answer(site, name, monkeypatch):
-    # Even these small tables are to be kept in layers, as large ones are.
-    monkeypatch.setattr(keyed, "REWRITE_BYTES", 0)
+def test_shuffled_batches_with_a_replay_give_the_batch_answer(site, name):
     stream = STREAMS[name]
     tables = awkward_tables(seed=2)
     # Lines that disagree about an entry may win in any order, so these repeat it faithfully.
@@ -56,15 +55,47 @@ def test_a_source_without_files_gives_an_empty_result(site, tmp_path):
     assert LastActivity(run).catch_up().isEmpty()
 
 
+def run_twice(stream, between):
+    """Keep a stream running for two intervals, and do something in the pause."""
+    pauses = []
+
+    class Stop(Event):
+        def wait(self, timeout=None):
+            pauses.append(timeout)
+            return between() if len(pauses) == 1 else self.set()
+
+    stream.keep_running("100 milliseconds", stop=Stop())
+    assert pauses == [0.1, 0.1]
+    return stream.result()
+
+
 def test_a_stream_can_keep_running(site):
-    stream = LastActivity(site.run())
-    query = stream.start(every="100 milliseconds")
-    try:
-        site.add(log_entries=[call("ann", AS_OF)])
-        query.processAllAvailable()
-        assert_same_rows(stream.result().select("user_email", "last_time"), [("ann", AS_OF)])
-    finally:
-        query.stop()
+    rows = run_twice(LastActivity(site.run()), lambda: site.add(log_entries=[call("ann", AS_OF)]))
+    assert_same_rows(rows.select("user_email", "last_time"), [("ann", AS_OF)])
+
+
+@pytest.mark.parametrize("kind", [InactivityAlerts, IncrementalAudit])
+def test_a_running_stream_follows_the_clock_without_new_files(site, monkeypatch, kind):
+    stream = kind(site.add(log_entries=[call("ann", ago(hours=-1))]).run())
+    monkeypatch.setattr(Stream, "clock", lambda _: days_later(0))
+
+    def let_time_pass():
+        assert stream.result().isEmpty()
+        monkeypatch.setattr(Stream, "clock", lambda _: days_later(50))
+
+    assert_same_rows(run_twice(stream, let_time_pass).select("user_email"), [("ann",)])
+
+
+@pytest.mark.parametrize(
+    ("kind", "results"),
+    [(IncrementalAudit, "2024/**/*.csv"), (EngineActivity, "engine_activity/**/*.parquet")],
+)
+def test_a_redelivery_rewrites_nothing(site, kind, results):
+    entries = [call("ann", ago(hours=30)), prompt("hello", ago(hours=30))]
+    kind(site.add(log_entries=entries).run()).catch_up()
+    written = sorted(site.output_dir.glob(results))
+    assert kind(site.add(log_entries=entries).run()).catch_up().count() == 1
+    assert written and sorted(site.output_dir.glob(results)) == written
 
 
 def test_reports_appear_when_their_window_closes_and_late_prompts_correct_them(site):
