@@ -112,6 +112,7 @@ def store_user_sketches(run: Run) -> DataFrame:
 
 
 def _digests(run: Run, period: Column) -> dict[str, str]:
-    """A digest of the entries of each day or month, from a scan of ids and times alone."""
-    periods = run.tables["log_entries"].groupBy(period).agg(content_digest("insert_id"))
+    """A digest of the ids of each day or month, which a redelivery does not change."""
+    ids = run.tables["log_entries"].select(period, F.xxhash64("insert_id")).toDF("period", "id")
+    periods = ids.distinct().groupBy("period").agg(content_digest("id"))
     return {str(start): digest for start, digest in periods.collect() if start is not None}

@@ -108,11 +108,12 @@ def test_every_job_keeps_to_the_list_of_subscriptions(site):
         user_requests=[request("revoke", "ann"), request("status", "outside")],
         log_entries=[call("ann", AS_OF)],
     )
+    revoked = "Successfully revoked Assist Enterprise license from ann."
     settings = {"subscriptions": (LABS, MAIN), "output_dir": str(site.output_dir)}
     assert_same_rows(
         site.query("multi_subscription_run", **settings).drop("request_id"),
         [
-            ("order", "ann", LABS, "Successfully revoked Assist Enterprise license from ann.", None),
+            ("order", "ann", LABS, revoked, None),
             ("cycle", "idle", MAIN, "revoked", None),
             ("status", "outside", None, "ERROR", "slow"),
             ("audit", "ann", None, "Gold", None),

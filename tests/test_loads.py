@@ -102,18 +102,19 @@ def test_registering_and_merging_give_the_same_in_either_order(site, first):
     entry = call("ann", AS_OF, insert_id="old")
     lines = [export_line(insert_id="old"), export_line(insert_id="new", log_time=None)]
     site.add(log_entries=[entry, entry], log_export_lines=lines)
-    jobs = {"register": lambda run: logs.register(run, f"{first}_first"), "merge": logs.merge_export}
+    dataset = f"{first}_first"
+    jobs = {"register": lambda run: logs.register(run, dataset), "merge": logs.merge_export}
     for job in (jobs.pop(first), *jobs.values()):
         job(site.run())
     assert_same_rows(site.run().outputs.log.read().select("insert_id"), [("old",), ("new",)])
-    named = site.spark.table(f"{first}_first.all_logs").select("insert_id")
+    named = site.spark.table(f"{dataset}.all_logs").select("insert_id")
     assert_same_rows(named, [("old",), ("old",), ("new",)])
 
 
 def test_entries_added_behind_the_last_arrival_reach_the_user_table(site):
     def counts():
-        folder = str(site.output_dir)
-        return dict(site.rows("last_activity_upsert", "user_email", "query_count", output_dir=folder))
+        columns, folder = ("user_email", "query_count"), str(site.output_dir)
+        return dict(site.rows("last_activity_upsert", *columns, output_dir=folder))
 
     entry = call("ann", AS_OF)
     site.add(log_entries=[entry, call("ann", ago(days=40))])
