@@ -21,8 +21,8 @@ MAX_REPEAT_PERCENT = 50
 # The share of a normal distribution that lies beyond the cut-off. Real texts have longer tails.
 FALSE_ALARM_RATE = 1e-6
 
-# For each statistic, the spread of its square root that is always taken as ordinary. Without it, one
-# symbol or repeated line would be infinitely odd in a source where most texts have none.
+# For each statistic, the spread of its square root that is always taken as ordinary. Without it,
+# one symbol or repeated line would be infinitely odd in a source where most texts have none.
 LEAST_SPREADS = {
     "chars_per_word": 0.12,
     "symbols_per_word": 0.05,

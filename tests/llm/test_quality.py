@@ -45,8 +45,8 @@ def junk(seed):
 
 
 def test_counts_equal_brute_force(spark):
-    tricky = ["a a a a", "a b c x a b c", "a bc d ab c d", "l\n \n \nl\nl \nl\r\n<#>", "a b " * 9000]
-    rows = [*odd_rows(), *enumerate(tricky, start=50)]
+    tricky = ["a a a a", "a b c x a b c", "a bc d ab c d", "l\n \n \nl\nl \nl\r\n<#>"]
+    rows = [*odd_rows(), *enumerate(tricky, start=50), (60, "a b " * 9000)]
     counts = text_counts(with_clashing_columns(corpus(spark, rows)), F.col("doc_id"))
     names = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     assert_same_rows(counts.select("carried", *names), [(i, *plain_counts(t)) for i, t in rows])
