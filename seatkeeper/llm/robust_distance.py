@@ -24,7 +24,7 @@ from seatkeeper.operators.joins import lookup
 _RINGS_PER_LOG_UNIT = 64
 
 _FIRST_SUPPORT = 0.5
-_MEDIAN_ACCURACY = 10_000
+_MEDIAN_DECIMALS = 1
 _SERIES_TERMS = 150
 
 
@@ -75,11 +75,9 @@ class RobustDistance:
     def estimates(self, points: DataFrame, broadcast: bool = False) -> DataFrame:
         """The ``centre`` and the flat ``precision`` matrix of each large enough ``group``."""
         axes = range(self.dimensions)
-        medians = (F.percentile_approx(F.col("point")[i], 0.5, _MEDIAN_ACCURACY) for i in axes)
         is_root = F.col("group") == _digest(F.array().cast("array<string>"))
         spherical = (
-            points.groupBy("group")
-            .agg(F.count("*").alias("size"), F.array(*medians).alias("centre"))
+            _medians(points)
             .where(is_root | (F.col("size") >= self.min_points))
             .withColumn("precision", F.lit([float(i == j) for i, j in product(axes, axes)]))
         )
@@ -184,6 +182,21 @@ def _with_groups(rows: DataFrame) -> DataFrame:
     return deeper.withColumn("group", _digest(F.slice("path", 1, F.col("depth"))))
 
 
+def _medians(points: DataFrame) -> DataFrame:
+    """Each group's ``size`` and median point, ``centre``, from a histogram of each axis."""
+    median = F.percentile("value", 0.5, F.col("count"))
+    in_order = F.sort_array(F.collect_list(F.struct("axis", "median")))
+    return (
+        points.select("group", F.posexplode("point").alias("axis", "value"))
+        .groupBy("group", "axis", F.round("value", _MEDIAN_DECIMALS).alias("value"))
+        .count()
+        .groupBy("group", "axis")
+        .agg(median.alias("median"), F.sum("count").alias("size"))
+        .groupBy("group", "size")
+        .agg(in_order["median"].alias("centre"))
+    )
+
+
 def _inverted(matrix: Column, order: int) -> Column:
     """The inverse ``matrix`` and ``log_determinant`` of a flat, positive definite matrix.
 
