@@ -16,6 +16,9 @@ from seatkeeper.llm.rule_fit import Path, fit_rules
 from seatkeeper.llm.text_statistics import text_counts, text_ratios
 from seatkeeper.operators.joins import lookup
 
+# So many standard deviations more rows are drawn than needed, that there are never too few.
+_SPARE_DEVIATIONS = 10
+
 
 @dataclass(frozen=True)
 class RuleEnsemble:
@@ -75,10 +78,14 @@ class RuleLearner:
             .where(F.col("label").isin(0, 1))
         )
         names = features.columns[1:]
+        # Every task sends its own least hashes, so those that cannot make the sample go first.
+        draw = F.xxhash64("doc_id", F.lit(self.seed))
+        share = (self.max_rows + _SPARE_DEVIATIONS * self.max_rows**0.5) / max(agreed.count(), 1)
+        drawn = agreed.where(draw / 2.0**64 + 0.5 <= share)
         sample = (
-            lookup(features, agreed, ["doc_id"], "inner")
+            lookup(features, drawn, ["doc_id"], "inner")
             .distinct()
-            .orderBy(F.xxhash64("doc_id", F.lit(self.seed)), *features.columns)
+            .orderBy(draw, *features.columns)
             .limit(self.max_rows)
             .select("label", *names)
             .collect()
