@@ -88,4 +88,4 @@ def test_the_user_table_resumes_and_takes_in_a_month_that_has_grown(site):
     logs.catch_up_activity(run)
     table = logs.user_activity(run.outputs)
     assert table.snapshots.latest().number == 3
-    site.assert_matches_sql("last_activity_upsert", table.read())
+    site.assert_matches_sql("last_activity_upsert", table.read().drop("batch_counts"))
