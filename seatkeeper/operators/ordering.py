@@ -7,6 +7,7 @@ Each slice is worked on alone, and only a summary per slice passes between neigh
 
 from collections.abc import Sequence
 from itertools import accumulate
+from math import isqrt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,10 +61,11 @@ def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> tuple
 def in_fixed_layout(rows: DataFrame, key: str) -> DataFrame:
     """Checkpoint rows in partitions and an order that depend only on their unique key.
 
-    Learners sample by position, so this is what makes two runs with the same seed agree.
+    Learners sample by position, so this is what makes two runs with the same seed agree, on any
+    cluster. The partitions' number and size both grow with the square root of the rows.
     """
     rows = session.checkpoint(rows)
-    partitions = _partitions_for(rows, rows.count(), _LEAST_ROWS_PER_TASK)
+    partitions = 1 + isqrt(rows.count() // _LEAST_ROWS_PER_TASK)
     return session.checkpoint(rows.repartition(partitions, key).sortWithinPartitions(key))
 
 

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from seatkeeper import session
 from seatkeeper.jobs import models
+from seatkeeper.models.demand import GROWTH_HALF_LIFE_DAYS
+from seatkeeper.models.topics import with_topics
 from seatkeeper.plans import QUERIES
 from seatkeeper.run import Run
 from seatkeeper.settings import DEFAULTS
@@ -93,6 +95,18 @@ def test_the_forecast_follows_the_trend_up_to_the_cut_and_stays_above_zero(site)
     ]
 
 
+def test_growth_is_a_weighted_fit_over_the_whole_history(site):
+    cut, offsets = date(2024, 1, 16), np.arange(-299, 1)
+    # Seats rose until half a year before the cut, and have been level since.
+    seats = 1000.0 + 5 * np.minimum(offsets + 180, 0)
+    days = (cut + timedelta(offset) for offset in offsets.tolist())
+    site.add(usage_metrics=[metric(day, seats_claimed=n) for day, n in zip(days, seats)])
+    weights = 2 ** (offsets / GROWTH_HALF_LIFE_DAYS)
+    growth = np.polyfit(offsets, seats, 1, w=np.sqrt(weights))[0]
+    _, forecasts = zip(*sorted(site.rows("seat_demand_forecast", "forecast_day", "forecast")))
+    assert growth > 0.1 and np.diff(forecasts) == pytest.approx(growth, abs=1e-5)
+
+
 def test_segments_are_compact_and_repeatable(spark, sample):
     result = QUERIES["user_segments"](spark, sample)
     users = result.toPandas()
@@ -150,6 +164,19 @@ def test_a_dominant_theme_among_many_rare_words_gets_topics(site):
     assert largest.engine_id == "desk" and set(largest.topic_terms.split(", ")) <= set(finance)
 
 
+def test_topics_do_not_depend_on_the_shuffle_partitions(spark):
+    # The wordings are made up, and have no theme that would steady the result.
+    dice, vocabulary = random.Random(0), [f"word{number}" for number in range(60)]
+    wordings = [(sorted(dice.sample(vocabulary, 4)),) for _ in range(5000)]
+    rows = spark.createDataFrame(wordings, "words array<string>")
+
+    def learned(partitions: str) -> dict:
+        with session.setting(spark, "spark.sql.shuffle.partitions", partitions):
+            return {tuple(row.words): row.topic for row in with_topics(rows, 4).collect()}
+
+    assert learned("2") == learned("8")
+
+
 @pytest.mark.parametrize("name", ["user_segments", "prompt_topics", "seat_demand_forecast"])
 def test_no_data_gives_no_rows(site, name):
     assert site.rows(name) == []
