@@ -10,6 +10,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from seatkeeper import session
 from seatkeeper.functions.times import period_number
 from seatkeeper.operators.joins import lookup
 
@@ -44,20 +45,24 @@ def user_sessions(queries: DataFrame, gap: timedelta = timedelta(minutes=30)) ->
     """Each user's runs of queries that are at most ``gap`` apart, each entry once.
 
     Queries in one clock period of that length always share a session, so sessions are found among
-    periods rather than among single queries.
+    periods rather than among single queries. The log is read once.
     """
     period = period_number(F.col("log_time"), gap).alias("period")
     by_user = Window.partitionBy("user_email").orderBy("period")
     continues = F.col("first_time") <= F.lag("last_time").over(by_user) + gap
+    by_engine = session.checkpoint(
+        queries.groupBy("user_email", period, "engine_id").agg(
+            F.count_distinct("insert_id").alias("queries"),
+            F.min("log_time").alias("first_time"),
+            F.max("log_time").alias("last_time"),
+        )
+    )
     starts = (
-        queries.groupBy("user_email", period)
-        .agg(F.min("log_time").alias("first_time"), F.max("log_time").alias("last_time"))
+        by_engine.groupBy("user_email", "period")
+        .agg(F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time"))
         .withColumn("opens", F.when(continues, None).otherwise(F.col("first_time")))
         .select("user_email", "period", F.max("opens").over(by_user).alias("session_start"))
     )
-    by_engine = queries.groupBy("user_email", period, "engine_id").agg(
-        F.count_distinct("insert_id").alias("queries"), F.max("log_time").alias("last_time")
-    )
     return (
         lookup(by_engine, starts, ["user_email", "period"])
         .groupBy("user_email", "session_start")
