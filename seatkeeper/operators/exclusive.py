@@ -5,7 +5,8 @@ the query's id and the prompt's. A pair is accepted unless a better accepted pai
 entries. The rule reads as sequential, but nearly every decision depends only on its surroundings.
 The timeline is therefore cut into slices of bounded size, each slice settles what is certain, and
 what is left near the cuts goes into the next pass. Candidate pairs are never listed, and the result
-is exact wherever the cuts fall.
+is exact wherever the cuts fall. Window functions settle the plain cases first, so only contested
+entries reach Python.
 """
 
 from functools import reduce
@@ -20,7 +21,7 @@ from seatkeeper.functions.times import distance_ms
 from seatkeeper.operators import greedy_pairs
 from seatkeeper.operators.joins import lookup
 from seatkeeper.operators.nearest import with_neighbours
-from seatkeeper.operators.ordering import SLICE, SLICE_ROWS, next_value, numbered, sliced
+from seatkeeper.operators.ordering import POSITION, SLICE, SLICE_ROWS, next_value, numbered, sliced
 
 # The task body travels with the job, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(greedy_pairs)
@@ -51,7 +52,8 @@ def exclusive_match(
 
 def _accepted_pairs(entries: DataFrame, tolerance_ms: int, slice_rows: int) -> DataFrame:
     """All accepted pairs, from as many passes as it takes. One or two are usual."""
-    accepted, waiting, row_count = [], float("inf"), None
+    plain_pairs, entries = settle_plain_cases(entries, tolerance_ms, slice_rows)
+    accepted, waiting, row_count = [plain_pairs], float("inf"), None
     while True:
         timeline = sliced(entries, _ENTRY, slice_rows, row_count)
         results = session.checkpoint(_pair_within_slices(timeline, tolerance_ms))
@@ -76,6 +78,40 @@ def _accepted_pairs(entries: DataFrame, tolerance_ms: int, slice_rows: int) -> D
                 entries = entries.join(_entries_of(pairs), _ENTRY_KEY, "left_anti")
 
 
+def settle_plain_cases(
+    entries: DataFrame, tolerance_ms: int, slice_rows: int = SLICE_ROWS
+) -> tuple[DataFrame, DataFrame]:
+    """The pairs that have no rival, and the entries that are still contested.
+
+    A query and a prompt that follow each other are a pair if they are closer together than either
+    is to its other neighbour. An entry with both neighbours out of reach has no partner. The gap
+    at a slice's end is unknown and counts as none, which leaves the entries there contested.
+    """
+    order = Window.partitionBy(SLICE, "engine_id").orderBy(POSITION)
+    is_prompt, entry_id, next_id = F.col("is_prompt"), F.col("entry_id"), F.col("next_id")
+    neighbours = {
+        "before": F.zeroifnull(distance_ms(F.col("at"), F.lag("at").over(order))),
+        "after": F.zeroifnull(distance_ms(F.col("at"), F.lead("at").over(order))),
+        "next_id": F.lead(entry_id).over(order),
+        "faces_next": F.lead(is_prompt).over(order) != is_prompt,
+    }
+    nearest_rival = F.least("before", F.lead("after", 1, 0).over(order), F.lit(tolerance_ms))
+    marked = session.checkpoint(
+        sliced(entries, _ENTRY, slice_rows)
+        .withColumns(neighbours)
+        .withColumn("opens_pair", F.col("faces_next") & (F.col("after") < nearest_rival))
+        .withColumn("closes_pair", F.lag("opens_pair", 1, False).over(order))
+        .where(~F.col("closes_pair") & (F.least("before", "after") < tolerance_ms))
+        .select(*_ENTRY, "opens_pair", "next_id", "after")
+    )
+    pairs = marked.where("opens_pair").select(
+        F.when(is_prompt, next_id).otherwise(entry_id).alias("query_id"),
+        F.when(is_prompt, entry_id).otherwise(next_id).alias("prompt_id"),
+        F.col("after").alias("distance_ms"),
+    )
+    return pairs, marked.where(~F.col("opens_pair")).select(*_ENTRY)
+
+
 def _entries_of(pairs: DataFrame) -> DataFrame:
     sides = F.create_map(F.lit(False), "query_id", F.lit(True), "prompt_id")
     return pairs.select(F.explode(sides).alias("is_prompt", "entry_id"))

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from seatkeeper import session
 from seatkeeper.operators import attribution
-from seatkeeper.operators.exclusive import exclusive_match
+from seatkeeper.operators.exclusive import exclusive_match, settle_plain_cases
 from seatkeeper.operators.greedy_pairs import pair_slice
 from seatkeeper.operators.ordering import numbered
 from seatkeeper.operators.timeline import queries_around
@@ -148,6 +148,29 @@ def test_exclusive_match_follows_a_chain_of_ties_across_all_slices(spark):
     assert_same_rows(matched, [(f"q{n:03d}", "a", f"p{n:03d}", 2) for n in range(100)])
 
 
+def test_only_contested_entries_are_left_for_the_passes(spark):
+    milliseconds = {
+        "q-first": 0,
+        "p-plain": 20,
+        "q-plain": 24,
+        "q-alone": 40,
+        "p-alone": 45,
+        "q-left": 60,
+        "p-between": 62,
+        "q-right": 64,
+        "p-last": 80,
+    }
+    entries = spark.createDataFrame(
+        [("e", ORIGIN + 1000 * ms * TICK, key[0] == "p", key) for key, ms in milliseconds.items()],
+        "engine_id string, at timestamp, is_prompt boolean, entry_id string",
+    )
+    with session.setting(spark, "spark.sql.shuffle.partitions", "1"):
+        pairs, contested = settle_plain_cases(entries, TOLERANCE_MS)
+    assert_same_rows(pairs, [("q-plain", "p-plain", 4)])
+    left = {row.entry_id for row in contested.collect()}
+    assert left == {"q-first", "q-left", "p-between", "q-right", "p-last"}
+
+
 def test_exclusive_match_on_the_sample_log(spark, data_root):
     data_dir = data_root / "sf0.01"
     _, pairs = run_sql(data_dir, sql_for("stream_prompt_pairs"))
