@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from seatkeeper.operators import audit, logs
 from seatkeeper.sources.files import partition_values
 from seatkeeper.streaming.base import Stream
-from seatkeeper.streaming.journal import Journal
+from seatkeeper.streaming.journal import Journal, news
 
 # A fact is a query or a prompt, under the day its window ends on.
 _FACTS = """
@@ -43,7 +43,7 @@ class IncrementalAudit(Stream):
     def store(self, batch: DataFrame, label: str) -> None:
         touched, due = self.journal.append(batch, label), self._unpublished()
         if published := touched - due:
-            due |= partition_values(self.journal.news(label, published, _FACT_KEY), "day")
+            due |= partition_values(news(self.journal.read(published), label, _FACT_KEY), "day")
         self._publish(due)
 
     def follow_clock(self) -> None:

@@ -12,18 +12,22 @@ from seatkeeper.operators.joins import in_groups, outside_groups
 from seatkeeper.sources.files import partition_values
 from seatkeeper.sources.snapshots import SnapshotTable
 from seatkeeper.streaming.base import Stream
-from seatkeeper.streaming.journal import Journal
+from seatkeeper.streaming.journal import Journal, news
 
 _GROUP = ("engine_id", "hour_start")
 
 
 class HourlyStream(Stream):
-    """Journals its facts by day, and derives afresh only the engine hours that get a new fact."""
+    """Derives afresh only the engine hours that get a new fact, and rewrites only those hours.
+
+    Facts are journalled by day. The hours of a batch are pushed down to that scan, so the files
+    that other hours' batches left there are skipped by their statistics.
+    """
 
     @property
     @abstractmethod
     def table(self) -> SnapshotTable:
-        """The stored results, by ``day``."""
+        """The stored results, by ``hour``, a number such as 2024013021."""
 
     @abstractmethod
     def derive(self, facts: DataFrame) -> DataFrame:
@@ -32,18 +36,25 @@ class HourlyStream(Stream):
     def store(self, batch: DataFrame, label: str) -> None:
         if self.table.labelled(label):
             return
+        hour = F.date_format("hour_start", "yyyyMMddHH").cast("long")
+        batch = batch.withColumns({"hour": hour, "day": F.to_date("hour_start")})
         journal = Journal(self.folder / "journal", batch.schema)
-        days = journal.append(batch, label)
-        if stored := self.table.latest():
-            news = journal.news(label, days, batch.columns)
-            hours = session.checkpoint(news.select(*_GROUP, "day").distinct())
-            days = partition_values(hours, "day")
-            facts = in_groups(journal.read(days), hours, _GROUP).drop("batch").distinct()
-            kept = outside_groups(self.table.read(stored, days), hours, _GROUP)
-            results = kept.unionByName(self.derive(facts))
-        else:
-            results = self.derive(journal.read(days).drop("batch").distinct())
-        self.table.replace(label, results, days)
+        facts = journal.read(journal.append(batch, label))
+        stored = self.table.latest()
+        if stored is None:
+            self.table.replace(label, self._results(facts))
+            return
+        arrived = partition_values(facts.where(F.col("batch") == label), "hour")
+        facts = facts.where(F.col("hour").isin(arrived))
+        fresh = news(facts, label, batch.columns)
+        changed = session.checkpoint(fresh.select(*_GROUP, "hour").distinct())
+        hours = partition_values(changed, "hour")
+        kept = outside_groups(self.table.read(stored, hours), changed, _GROUP)
+        derived = self._results(in_groups(facts, changed, _GROUP))
+        self.table.replace(label, kept.unionByName(derived), hours)
+
+    def _results(self, facts: DataFrame) -> DataFrame:
+        return self.derive(facts.drop("day", "batch").distinct())
 
 
 class EngineActivity(HourlyStream):
@@ -62,18 +73,17 @@ class EngineActivity(HourlyStream):
             F.col("severity").eqNullSafe("ERROR").alias("is_error"),
             "engine_id",
             F.date_trunc("hour", "log_time").alias("hour_start"),
-            F.to_date("log_time").alias("day"),
         )
 
     def derive(self, facts: DataFrame) -> DataFrame:
-        return facts.groupBy(*_GROUP, "day").agg(
+        return facts.groupBy(*_GROUP, "hour").agg(
             F.count("*").alias("query_count"),
             F.count_distinct("user_email").alias("user_count"),
             F.count_if("is_error").alias("error_count"),
         )
 
     def result(self) -> DataFrame:
-        return self.table.read().drop("day")
+        return self.table.read().drop("hour")
 
 
 class PromptPairs(HourlyStream):
@@ -106,8 +116,7 @@ class PromptPairs(HourlyStream):
             .where(F.col("engine_id").isNotNull())
             .select("prompt_id", time, "engine_id", hours)
         )
-        facts = queries.unionByName(prompts, allowMissingColumns=True)
-        return facts.withColumn("day", F.to_date("hour_start"))
+        return queries.unionByName(prompts, allowMissingColumns=True)
 
     def derive(self, facts: DataFrame) -> DataFrame:
         is_prompt = F.col("prompt_id").isNotNull()

@@ -27,12 +27,6 @@ class Journal:
         write_parquet(facts.withColumn("batch", F.lit(label)), self.root, "day", "batch")
         return {_day_of(folder.parent) for folder in self.root.glob(f"day=*/batch={label}")}
 
-    def news(self, label: str, days: set[date], keys: Sequence[str]) -> DataFrame:
-        """The keys of a batch's facts on some days, but for those that other batches brought."""
-        facts, is_own = self.read(days), F.col("batch") == label
-        own = facts.where(is_own).select(*keys)
-        return outside_groups(own, in_groups(facts.where(~is_own), own, keys), keys)
-
     def days(self) -> set[date]:
         """The days that have facts."""
         return set(map(_day_of, self.root.glob("day=*")))
@@ -43,5 +37,12 @@ class Journal:
         return read_folders(self.root, folders, self._schema)
 
 
+def news(facts: DataFrame, label: str, keys: Sequence[str]) -> DataFrame:
+    """The keys that a batch added to some of a journal's facts, and no other batch brought."""
+    is_own = F.col("batch") == label
+    own = facts.where(is_own).select(*keys)
+    return outside_groups(own, in_groups(facts.where(~is_own), own, keys), keys)
+
+
 def _day_of(folder: Location) -> date:
     return date.fromisoformat(folder.name.removeprefix("day="))

@@ -98,6 +98,19 @@ def test_a_redelivery_rewrites_nothing(site, kind, results):
     assert written and sorted(site.output_dir.glob(results)) == written
 
 
+@pytest.mark.parametrize("kind", [EngineActivity, PromptPairs])
+def test_a_late_entry_rewrites_only_its_hour(site, kind):
+    entries = [call("ann", ago(hours=hours)) for hours in (1.5, 2.5, 3.5)]
+    entries.append(call("bo", ago(hours=2.5), engine_id="other"))
+    kind(site.add(log_entries=entries).run()).catch_up()
+    stream = kind(site.add(log_entries=[entries[0], call("cy", ago(hours=2.25))]).run())
+    before = stream.table.latest().folders
+    site.assert_matches_sql(f"stream_{kind.name}", stream.catch_up())
+    after = stream.table.latest().folders
+    assert after.keys() == before.keys()
+    assert [hour for hour in after if after[hour] != before[hour]] == ["2024013018"]
+
+
 def test_reports_appear_when_their_window_closes_and_late_prompts_correct_them(site):
     def reports(**settings):
         return IncrementalAudit(site.run(**settings)).catch_up().select("user_email", "prompt")
