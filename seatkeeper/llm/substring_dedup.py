@@ -112,9 +112,9 @@ class SubstringDedup:
         runs = texts.select("doc_id", "text").mapInArrow(
             partial(_anchor_runs, window=self.window), "hash long, doc_id long, start int, stop int"
         )
+        # Anchors are many and cheap to find, so they are computed twice rather than stored.
         with workspace(texts.sparkSession) as briefly:
-            anchors = briefly(runs)
-            shared = lookup(anchors, briefly(_in_several_documents(anchors)), ["hash"], "left_semi")
+            shared = lookup(runs, briefly(_in_several_documents(runs)), ["hash"], "left_semi")
             stretches = store(shared.groupBy("doc_id").agg(_all_spans()))
         passages = lookup(texts, stretches, ["doc_id"], "inner").mapInArrow(
             partial(_cut_out, window=self.window, passage_windows=self.passage_windows),
