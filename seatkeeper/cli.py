@@ -77,6 +77,7 @@ def _parser() -> ArgumentParser:
         commands.push_revocations,
         commands.export_audit,
         commands.refresh_licenses,
+        commands.expire_log,
         commands.dormancy_risk,
         commands.forecast_seats,
     ):
@@ -124,6 +125,7 @@ def _add_common_options(parser: ArgumentParser, writes: bool) -> None:
     add("--inactivity-days", type=int, metavar="N", help=f"default {DEFAULTS.inactivity_days}")
     add("--hours-back", type=int, metavar="N", help=f"default {DEFAULTS.hours_back}")
     add("--days-back", type=int, metavar="N", help=f"default {DEFAULTS.days_back}")
+    add("--retention-days", type=int, metavar="N", help=f"default {DEFAULTS.retention_days}")
     add("--report-hour", type=int, metavar="H", help=f"UTC; default {DEFAULTS.report_hour}")
     add("--subscriptions", metavar="A,B", help="projects or parent resources, in order")
     add("--table-buckets", type=int, metavar="N", help=f"default {DEFAULTS.table_buckets}")

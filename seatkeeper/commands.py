@@ -101,6 +101,12 @@ def register_log(run: Run, options: Namespace) -> Answer:
     return Answer(report=asdict(logs.register(run, options.dataset, options.view)))
 
 
+def expire_log(run: Run, options: Namespace) -> Answer:
+    """Sum up the stored entries past their retention, and list the files that may be deleted."""
+    report = {"changed": logs.expire_log(run), "first_kept_day": str(run.settings.first_kept_day)}
+    return Answer(run.outputs.log_retention.released_files(), report)
+
+
 def dormancy_risk(run: Run, options: Namespace) -> Answer:
     """Train and save the dormancy model, and report its quality on the held-out days."""
     return _with_quality(models.score_dormancy(run))

@@ -63,6 +63,16 @@ def load_lines(run: Run, load_id: str, checked: DataFrame) -> None:
         quarantine.record(load_id, log_export.refused_lines(checked))
 
 
+def expire_log(run: Run) -> bool:
+    """Expire the old entries of the stored log, which starts as ``log_entries``.
+
+    Returns whether there were any. Their files stay until their owner deletes the released ones.
+    """
+    run.refuse_dry_run("expire log entries")
+    run.outputs.log.load_initial(run.tables["log_entries"])
+    return run.outputs.log_retention.expire(run.settings.first_kept_day, run.service)
+
+
 def user_activity(outputs: Outputs) -> KeyedTable:
     """The stored query totals of each user."""
     return outputs.keyed("user_activity", ["user_email"], activity.combine_query_totals)

@@ -11,7 +11,7 @@ from seatkeeper.settings import DEFAULTS, Settings
 def inactive_users(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The principals whose last logged call is older than the threshold; longest idle first."""
     run = Run(spark, data_dir, settings)
-    return activity.inactive_users(run.tables["log_entries"], run.service, settings.cutoff.date())
+    return activity.inactive_users(run.call_history(), run.service, settings.cutoff.date())
 
 
 def inactivity_scan_report(

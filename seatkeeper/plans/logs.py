@@ -5,8 +5,8 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seatkeeper.jobs.logs import DEFAULT_DATASET, ingest_export, merge_export, register
-from seatkeeper.operators import estimates, logs
+from seatkeeper.jobs.logs import DEFAULT_DATASET, expire_log, ingest_export, merge_export, register
+from seatkeeper.operators import estimates, logs, retention
 from seatkeeper.run import Run
 from seatkeeper.settings import DEFAULTS, Settings
 from seatkeeper.sources.log_store import INITIAL_LOAD
@@ -59,6 +59,19 @@ def merge_log_export(
     )
 
 
+def expire_log_days(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Expire old stored entries, twice over; each principal's counts and latest entry afterwards.
+
+    Expired entries are summed up and their files released, but no file is deleted.
+    """
+    run = Run(spark, data_dir, settings)
+    expire_log(run)
+    expire_log(run)
+    stored = run.outputs.log_retention
+    kept = retention.principal_totals(stored.kept(), run.service)
+    return retention.retention_report(kept, stored.totals())
+
+
 def log_quality_report(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

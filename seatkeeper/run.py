@@ -13,6 +13,7 @@ from seatkeeper.operators import logs
 from seatkeeper.operators.activity import latest_calls, principal_calls
 from seatkeeper.operators.licenses import license_details, of_subscriptions
 from seatkeeper.operators.products import Products
+from seatkeeper.operators.retention import with_last_calls
 from seatkeeper.operators.updates import as_stored
 from seatkeeper.settings import DEFAULTS, Settings
 from seatkeeper.sources.outputs import Outputs
@@ -42,7 +43,7 @@ class Run:
         return other
 
     def refuse_dry_run(self, action: str) -> None:
-        """Stop a job that changes licences and has no way to only simulate that."""
+        """Stop a job that changes stored data and has no way to only simulate that."""
         if self.settings.dry_run:
             raise ValueError(f"a dry run cannot {action}")
 
@@ -50,9 +51,12 @@ class Run:
         """The name of this run's load of a table: the run id, or else the table's fingerprint."""
         return self.settings.run_id or self.tables.fingerprint(table)
 
+    def _may_have_stored(self) -> bool:
+        return bool(self.settings.output_dir) or "outputs" in vars(self)
+
     def license_snapshot(self) -> Snapshot | None:
         """The stored licences' current version, unless the input listing has new content since."""
-        if not self.settings.output_dir and "outputs" not in vars(self):
+        if not self._may_have_stored():
             return None
         stored = self.outputs.licenses.snapshots.latest()
         if stored is None or stored.notes["files"] == self.tables.fingerprint("user_licenses"):
@@ -96,9 +100,16 @@ class Run:
             return self.spark.createDataFrame(rows, INPUTS["user_requests"])
         return self.tables["user_requests"].where(F.col("request_kind") == kind)
 
+    def call_history(self) -> DataFrame:
+        """The log, with the last call of each principal whose stored entries have expired."""
+        entries = self.tables["log_entries"]
+        if self._may_have_stored() and self.outputs.log_retention.has_expired():
+            return with_last_calls(entries, self.outputs.log_retention.totals(), self.service)
+        return entries
+
     def latest_calls(self) -> DataFrame:
         """Each principal's latest call in the whole log."""
-        return latest_calls(principal_calls(self.tables["log_entries"], self.service))
+        return latest_calls(principal_calls(self.call_history(), self.service))
 
     def all_queries(self) -> DataFrame:
         """People's queries in the whole log."""

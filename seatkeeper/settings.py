@@ -50,6 +50,7 @@ class Settings:
         inactivity_days: A person or seat unused for longer than this is inactive.
         hours_back: Length of the usage audit's window.
         days_back: How many days before as-of the daily usage report starts.
+        retention_days: Stored log entries expire once their day is more days than this ago.
         report_hour: The UTC hour at which each daily audit window ends.
         dry_run: Decide and log revocations, but change no licence.
         faithful_redeliveries: The log export never changes an entry that it repeats. Loads then
@@ -68,6 +69,7 @@ class Settings:
     inactivity_days: int = 45
     hours_back: int = 24
     days_back: int = 30
+    retention_days: int = 90
     report_hour: int = 21
     dry_run: bool = False
     faithful_redeliveries: bool = False
@@ -88,6 +90,8 @@ class Settings:
             raise ValueError("hours_back must be at least 1")
         if self.days_back < 0:
             raise ValueError("days_back must not be negative")
+        if self.retention_days < 0:
+            raise ValueError("retention_days must not be negative")
         if not 0 <= self.report_hour <= 23:
             raise ValueError("report_hour must be from 0 to 23")
         if self.subscriptions is not None and not self.subscriptions:
@@ -112,6 +116,11 @@ class Settings:
         """Use before this instant is too old to keep a seat."""
         return self.as_of - self.threshold
 
+    @property
+    def first_kept_day(self) -> date:
+        """The oldest day whose log entries are within their retention."""
+        return self.today - timedelta(days=self.retention_days)
+
     @property
     def window_start(self) -> datetime:
         """The first instant of the usage audit's window, which ends at as-of."""

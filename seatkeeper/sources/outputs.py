@@ -10,6 +10,7 @@ from seatkeeper.operators.updates import latest_records
 from seatkeeper.sources.files import Location
 from seatkeeper.sources.keyed import KeyedTable
 from seatkeeper.sources.ledger import Ledger
+from seatkeeper.sources.log_retention import LogRetention
 from seatkeeper.sources.log_store import LogStore
 from seatkeeper.sources.report_archive import ReportArchive
 from seatkeeper.sources.snapshots import SnapshotTable
@@ -37,6 +38,7 @@ class Outputs:
         self.reports = ReportArchive(root)
 
         self.log = LogStore(root / "log")
+        self.log_retention = LogRetention(self.log)
         self.listing = SnapshotTable(root / "listing")
         self.listing_errors = Ledger(root / "listing_errors", "load_id")
         self.stale_subscriptions = Ledger(root / "stale_subscriptions", "load_id")
