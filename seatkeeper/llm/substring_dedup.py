@@ -7,15 +7,15 @@ through all shards would be quadratic, so hashes first work out which text can m
 1. A window's anchor is the least hash of the shorter word sequences in it. Equal windows have
    equal anchors, and neighbouring windows mostly share one. Stretches whose anchors occur in no
    other document cannot be repeats; the rest are cut out as passages.
-2. The passages that hold the first occurrence of some window's hash are the reference. Each
-   passage is routed to the shards of those that precede it in this way.
+2. For each window whose hash a lesser id also has, one passage of such an id becomes a reference.
+   Each passage is routed to the shards of its windows' references.
 
-The automata then compare real words, so a hash collision never removes anything. Every grouping
-by hash combines before its shuffle, and a busy shard's text is spread over many lanes.
+The automata then compare real words, so a hash collision never removes anything. Each step takes
+one shuffle of hashes, which are combined before it, and a busy shard's text is spread over lanes.
 """
 
 import marshal
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -43,6 +43,15 @@ from seatkeeper.llm.arrays import (
     word_spans,
 )
 from seatkeeper.llm.columns import text_bytes, whole_row, with_text
+from seatkeeper.llm.equal_hashes import (
+    DOC_ID,
+    ITEM,
+    Findings,
+    Groups,
+    Occurrences,
+    distinct_rows,
+    meet,
+)
 from seatkeeper.llm.scratch import Store, workspace
 from seatkeeper.llm.suffix_automaton import (
     Automaton,
@@ -54,6 +63,9 @@ from seatkeeper.operators.joins import lookup
 
 _DOCUMENT = ["doc_id", "version"]
 
+# A run of windows is held in one integer: its start times this number, plus its stop.
+_RUN_BASE = 1 << 32
+
 
 @dataclass(frozen=True)
 class SubstringDedup:
@@ -70,6 +82,8 @@ class SubstringDedup:
         lane_bytes: The text that is streamed through one copy of an automaton.
         broadcast_bytes: With no more reference text than this, all automata are broadcast. With
             more, each is copied by a shuffle to its own lanes only.
+        bucket_bytes: Hashes are dealt into one bucket for each this much text.
+        chunk_hashes: The hashes that a task combines at a time.
     """
 
     window: int = 13
@@ -77,6 +91,8 @@ class SubstringDedup:
     shard_bytes: int = 1 << 18
     lane_bytes: int = 1 << 21
     broadcast_bytes: int = 1 << 21
+    bucket_bytes: int = 1 << 21
+    chunk_hashes: int = 1 << 19
 
     def remove(self, docs: DataFrame) -> DataFrame:
         """Every row with its repeated words, and the white space after them, cut from its text."""
@@ -109,13 +125,11 @@ class SubstringDedup:
 
     def _passages(self, texts: DataFrame, store: Store) -> DataFrame:
         """The stretches of text in which every window's anchor occurs under several ids."""
-        runs = texts.select("doc_id", "text").mapInArrow(
-            partial(_anchor_runs, window=self.window), "hash long, doc_id long, start int, stop int"
-        )
-        # Anchors are many and cheap to find, so they are computed twice rather than stored.
-        with workspace(texts.sparkSession) as briefly:
-            shared = lookup(runs, briefly(_in_several_documents(runs)), ["hash"], "left_semi")
-            stretches = store(shared.groupBy("doc_id").agg(_all_spans()))
+        ordered = texts.sortWithinPartitions(*_DOCUMENT).drop("version")
+        anchors = partial(_anchor_runs, window=self.window)
+        size = _total(texts, F.length("text"))
+        shared = self._meet(ordered, size, anchors, _shared_runs, "doc_id", "start", "stop")
+        stretches = store(shared.groupBy("doc_id").agg(_all_spans()))
         passages = lookup(texts, stretches, ["doc_id"], "inner").mapInArrow(
             partial(_cut_out, window=self.window, passage_windows=self.passage_windows),
             "doc_id long, version long, start long, text binary",
@@ -125,22 +139,23 @@ class SubstringDedup:
 
     def _routes(self, passages: DataFrame, store: Store) -> DataFrame:
         """Each ``passage`` with each ``reference`` passage that it may repeat."""
-        hashed = passages.select("doc_id", "passage", "text").mapInArrow(
-            partial(_hashed_windows, window=self.window), "hash long, doc_id long, passage long"
-        )
-        first = F.min("doc_id").alias("earliest"), F.min_by("passage", "doc_id").alias("reference")
-        with workspace(passages.sparkSession) as briefly:
-            windows = briefly(hashed)
-            firsts = briefly(_in_several_documents(windows, *first))
-            later = lookup(windows, firsts, ["hash"], "inner").where("doc_id > earliest")
-            return store(later.select("passage", "reference").distinct())
+        texts, size = passages.select("doc_id", "passage", "text"), _total(passages, F.col("bytes"))
+        windows = partial(_hashed_windows, window=self.window)
+        routes = self._meet(texts, size, windows, _references, "passage", "reference")
+        return store(routes.distinct())
+
+    def _meet(
+        self, texts: DataFrame, size: int, occurrences: Occurrences, findings: Findings, *names: str
+    ) -> DataFrame:
+        buckets = size // self.bucket_bytes + 1
+        return meet(texts, occurrences, findings, names, buckets, self.chunk_hashes)
 
     def _match(self, passages: DataFrame, routes: DataFrame, store: Store) -> DataFrame:
         """Build the shards' automata, and stream each passage through those it is routed to."""
         wanted = routes.select(F.col("reference").alias("passage")).distinct()
         distinct = passages.dropDuplicates(["passage"])
         sizes = passages.select("passage", "bytes").distinct()
-        reference_bytes = sizes.join(wanted, "passage").agg(F.sum("bytes")).first()[0] or 0
+        reference_bytes = _total(sizes.join(wanted, "passage"), F.col("bytes"))
         shards = F.lit(reference_bytes // self.shard_bytes + 1)
 
         routed = routes.select("passage", F.pmod("reference", shards).alias("shard")).distinct()
@@ -181,9 +196,8 @@ def _all_spans() -> Column:
     return F.collect_set(F.struct("start", "stop")).alias("spans")
 
 
-def _in_several_documents(hashed: DataFrame, *aggregates: Column) -> DataFrame:
-    several = (F.min("doc_id") < F.max("doc_id")).alias("several")
-    return hashed.groupBy("hash").agg(several, *aggregates).where("several").drop("several")
+def _total(rows: DataFrame, amount: Column) -> int:
+    return rows.agg(F.sum(amount)).first()[0] or 0
 
 
 def _hashed_words(values: pa.Array) -> tuple[Spans, np.ndarray]:
@@ -198,28 +212,28 @@ def _window_starts(words: Spans, window: int) -> tuple[np.ndarray, np.ndarray, n
     return text, start, words.firsts[text] + start
 
 
-def _anchor_runs(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """Each run of windows, from ``start`` to before ``stop``, that has the same anchor."""
+def _anchor_runs(batch: pa.RecordBatch, window: int) -> np.ndarray:
+    """Each run of windows that have the same anchor, as an occurrence of that anchor."""
     gram = max(window // 2, 1)
-    for batch in small_batches(batches):
-        words, hashes = _hashed_words(batch["text"])
-        least = window_hashes(hashes, gram)
-        for _ in range(window - gram):
-            least = np.minimum(least[:-1], least[1:])
-        text, start, place = _window_starts(words, window)
-        anchors = least[place].view(np.int64)
-        opens_run = start == 0
-        opens_run[run_starts(anchors)] = True
-        runs = np.flatnonzero(opens_run)
-        stops = start[runs] + np.diff(runs, append=len(anchors))
-        yield pa.record_batch(
-            {
-                "hash": anchors[runs],
-                "doc_id": batch["doc_id"].take(text[runs]),
-                "start": start[runs].astype(np.int32),
-                "stop": stops.astype(np.int32),
-            }
-        )
+    words, hashes = _hashed_words(batch["text"])
+    least = window_hashes(hashes, gram)
+    for _ in range(window - gram):
+        least = np.minimum(least[:-1], least[1:])
+    text, start, place = _window_starts(words, window)
+    anchors = least[place].view(np.int64)
+    opens_run = start == 0
+    opens_run[run_starts(anchors)] = True
+    runs = np.flatnonzero(opens_run)
+    stops = start[runs] + np.diff(runs, append=len(anchors))
+    doc_ids = batch["doc_id"].to_numpy()[text[runs]]
+    return np.column_stack([anchors[runs], doc_ids, start[runs] * _RUN_BASE + stops])
+
+
+def _shared_runs(groups: Groups) -> np.ndarray:
+    """The id, start and stop of each run whose anchor occurs under several ids."""
+    has_later = np.bincount(groups.number, ~groups.is_earliest) > 0
+    runs = groups.rows.compress(has_later[groups.number], axis=0)
+    return np.column_stack([runs[:, DOC_ID], *np.divmod(runs[:, ITEM], _RUN_BASE)])
 
 
 def _cut_out(
@@ -241,27 +255,43 @@ def _cut_out(
         yield placed.append_column("text", cut)
 
 
-def _hashed_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches):
-        words, hashes = _hashed_words(batch["text"])
-        text, _, place = _window_starts(words, window)
-        hashed = pa.array(window_hashes(hashes, window)[place].view(np.int64))
-        yield batch.drop_columns("text").take(text).add_column(0, "hash", hashed)
+def _hashed_windows(batch: pa.RecordBatch, window: int) -> np.ndarray:
+    """Each window as an occurrence of its hash in its passage."""
+    words, hashes = _hashed_words(batch["text"])
+    text, _, place = _window_starts(words, window)
+    holders = (batch[name].to_numpy()[text] for name in ("doc_id", "passage"))
+    return np.column_stack([window_hashes(hashes, window)[place].view(np.int64), *holders])
+
+
+def _references(groups: Groups) -> np.ndarray:
+    """Each passage that shares a hash with a lesser id, beside a passage of the least id."""
+    passages, later = groups.rows[:, ITEM], ~groups.is_earliest
+    first = passages[groups.is_earliest][run_starts(groups.number[groups.is_earliest])]
+    return distinct_rows(np.column_stack([passages[later], first[groups.number[later]]]))
 
 
 def _stream(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for packed, passages in zip(batch["automaton"], batch["passages"], strict=True):
             automaton = Automaton(*marshal.loads(packed.as_py()))
-            found = []
-            for doc_id, version, offset, text in map(dict.values, passages.as_py()):
-                statistics = matching_statistics(automaton, text.split(), doc_id)
-                for start, stop in maximal_spans(statistics, window):
-                    found.append((doc_id, version, offset + start, offset + stop))
+            fields = (field.to_pylist() for field in passages.values.flatten())
+            found = list(_repeats(automaton, zip(*fields, strict=True), window))
             columns = np.array(found, np.int64).reshape(-1, 4).T
             yield pa.record_batch(list(columns), [*_DOCUMENT, "start", "stop"])
 
 
+def _repeats(automaton: Automaton, passages: Iterable[tuple], window: int) -> Iterator[tuple]:
+    """The passages' repeated spans. A text that is a repeat as a whole is so for later ids too."""
+    whole: dict[bytes, list[list[int]]] = {}
+    for doc_id, version, offset, text in sorted(passages):
+        if not (spans := whole.get(text)):
+            words = text.split()
+            spans = maximal_spans(matching_statistics(automaton, words, doc_id), window)
+            if spans == [[0, len(words)]]:
+                whole[text] = spans
+        yield from ((doc_id, version, offset + start, offset + stop) for start, stop in spans)
+
+
 def _shard_automaton(shard: pa.Table) -> pa.Table:
     passages = zip(shard["doc_id"].to_pylist(), shard["text"].to_pylist(), strict=True)
     packed = marshal.dumps(tuple(build_automaton(passages)))

@@ -1,5 +1,6 @@
 """Removal of repeated passages, against brute force."""
 
+from dataclasses import replace
 from random import Random
 
 import pytest
@@ -67,7 +68,7 @@ def test_many_small_shards_and_lanes_lose_nothing(spark, window):
     dedup = SubstringDedup(
         window, passage_windows=7, shard_bytes=400, lane_bytes=900, broadcast_bytes=0
     )
-    assert_equals_brute_force(spark, rows, dedup)
+    assert_equals_brute_force(spark, rows, replace(dedup, bucket_bytes=5000, chunk_hashes=60))
 
 
 def test_removal_keeps_the_layout_and_the_other_columns(spark):
