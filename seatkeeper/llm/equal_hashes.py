@@ -71,7 +71,7 @@ def meet(
     )
 
 
-def distinct_rows(rows: np.ndarray) -> np.ndarray:
+def _distinct_rows(rows: np.ndarray) -> np.ndarray:
     """Each row of a matrix once."""
     rows = rows.take(np.lexsort(rows.T), axis=0)
     is_new = np.ones(len(rows), bool)
@@ -89,7 +89,7 @@ def _send(
     """Blocks of occurrences by bucket. Findings pass through under negative bucket numbers."""
     for chunk in _chunks(map(occurrences, small_batches(batches)), chunk_rows):
         groups = _grouped(chunk)
-        found = np.ascontiguousarray(findings(groups))
+        found = _distinct_rows(findings(groups))
         yield _blocks(found, np.full(len(found), -1 - xxhash.xxh32_intdigest(found.tobytes())))
         earliest = _earliest(groups)
         yield _blocks(earliest, earliest[:, HASH] % buckets)
@@ -140,7 +140,7 @@ def _earliest(groups: Groups) -> np.ndarray:
     rows = groups.rows.compress(groups.is_earliest, axis=0)
     number = groups.number[groups.is_earliest]
     alone = np.bincount(number)[number] == 1
-    return np.concatenate([rows.compress(alone, axis=0), distinct_rows(rows[~alone])])
+    return np.concatenate([rows.compress(alone, axis=0), _distinct_rows(rows[~alone])])
 
 
 def _blocks(rows: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:

@@ -43,15 +43,7 @@ from seatkeeper.llm.arrays import (
     word_spans,
 )
 from seatkeeper.llm.columns import text_bytes, whole_row, with_text
-from seatkeeper.llm.equal_hashes import (
-    DOC_ID,
-    ITEM,
-    Findings,
-    Groups,
-    Occurrences,
-    distinct_rows,
-    meet,
-)
+from seatkeeper.llm.equal_hashes import DOC_ID, ITEM, Findings, Groups, Occurrences, meet
 from seatkeeper.llm.scratch import Store, workspace
 from seatkeeper.llm.suffix_automaton import (
     Automaton,
@@ -264,10 +256,10 @@ def _hashed_windows(batch: pa.RecordBatch, window: int) -> np.ndarray:
 
 
 def _references(groups: Groups) -> np.ndarray:
-    """Each passage that shares a hash with a lesser id, beside a passage of the least id."""
+    """For each window whose hash a lesser id has: its passage, and one of the least id."""
     passages, later = groups.rows[:, ITEM], ~groups.is_earliest
     first = passages[groups.is_earliest][run_starts(groups.number[groups.is_earliest])]
-    return distinct_rows(np.column_stack([passages[later], first[groups.number[later]]]))
+    return np.column_stack([passages[later], first[groups.number[later]]])
 
 
 def _stream(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
