@@ -1,6 +1,9 @@
 """BM25 retrieval within one shard of a corpus, weighted by statistics of the whole corpus."""
 
-from typing import NamedTuple
+import pickle
+from collections.abc import Iterator
+from functools import cached_property
+from typing import NamedTuple, Self
 
 import numpy as np
 
@@ -24,6 +27,14 @@ B = 0.75
 _PLACE_BITS = 24
 _PLACE_MASK = (1 << _PLACE_BITS) - 1
 
+# A word that more than this share of all pairs have in common is cheaper as a matrix product than
+# as a list. The matrices' size is bounded, and the words that do not fit stay lists.
+_DENSE_SHARE = 1 / 400
+_DENSE_CELLS = 1 << 23
+
+# Scores are made for about this many pairs at a time.
+_PAIRS_PER_STEP = 1 << 19
+
 # ASCII letters to lower case and other ASCII characters, digits apart, to spaces.
 _FOLDED = bytes(
     code if code > 0x7F else ord(chr(code).lower() if chr(code).isalnum() else " ")
@@ -70,34 +81,111 @@ class ShardIndex:
     def __init__(self, terms: Terms, corpus: CorpusStatistics):
         lengths = np.diff(terms.offsets)
         postings, counts = _postings(terms)
-        sizes = np.diff(run_starts(postings >> _PLACE_BITS), append=len(postings))
-        # A word of a single document leads to no neighbour.
-        shared = np.repeat(sizes > 1, sizes)
-        postings, counts, sizes = postings[shared], counts[shared], sizes[sizes > 1]
-
-        self._documents = len(lengths)
-        self._places = (postings & _PLACE_MASK).view(np.int64)
+        places = (postings & _PLACE_MASK).view(np.int64)
         damping = K1 * (1 - B + B * lengths / corpus.mean_length)
-        saturated = counts * (K1 + 1) / (counts + damping[self._places])
-        self._weights = corpus.rarities[_bucket(postings)] * saturated
-
-        self._list_offsets = offsets_of(sizes)
-        self._lists = owners(self._list_offsets)
-        narrow = self._places.astype(np.min_scalar_type(len(lengths)))
-        self._by_document = np.argsort(narrow, kind="stable")
-        self._document_offsets = offsets_of(np.bincount(self._places, minlength=len(lengths)))
+        saturated = counts * (K1 + 1) / (counts + damping[places])
+        weights = corpus.rarities[_bucket(postings)] * saturated
+        self._fill(postings >> _PLACE_BITS, places, weights, len(lengths))
+
+    @classmethod
+    def of(cls, words: np.ndarray, places: np.ndarray, weights: np.ndarray, documents: int) -> Self:
+        """An index of postings that are already weighted."""
+        order = np.argsort(words, kind="stable")
+        index = cls.__new__(cls)
+        index._fill(words[order], places[order], weights[order], documents)
+        return index
+
+    @classmethod
+    def from_bytes(cls, packed: bytes) -> Self:
+        """The index that ``to_bytes`` packed."""
+        index = cls.__new__(cls)
+        vars(index).update(pickle.loads(packed))
+        return index
+
+    def to_bytes(self) -> bytes:
+        """The index as plain arrays, which a worker can read without importing this package."""
+        return pickle.dumps(vars(self))
+
+    def postings(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Some documents' postings: the word, the document's rank in ``places``, and the weight."""
+        ranks = np.full(self.documents, -1, np.int32)
+        ranks[places] = np.arange(len(places))
+        ranks = ranks.take(self._places)
+        kept = np.flatnonzero(ranks >= 0)
+        words = np.repeat(self._words, np.diff(np.searchsorted(kept, self._list_offsets)))
+        return words, ranks[kept], self._weights[kept]
+
+    def weightiest(self, query_terms: int) -> Self:
+        """The same documents, each with its weightiest words only."""
+        order = np.lexsort((-self._weights, self._places))
+        offsets = self._by_document[1]
+        kept = order[np.arange(len(order)) - offsets[owners(offsets)] < query_terms]
+        words = self._words[owners(self._list_offsets)[kept]]
+        return self.of(words, self._places[kept], self._weights[kept], self.documents)
 
     def scores(self, seed: int, query_terms: int) -> np.ndarray:
         """Every document's BM25 score for a query made of the seed's weightiest words."""
-        own = self._by_document[self._document_offsets[seed] : self._document_offsets[seed + 1]]
-        if not len(own):
-            return np.zeros(self._documents)
-        lists = self._lists[own[np.argsort(-self._weights[own], kind="stable")[:query_terms]]]
-        bounds = self._list_offsets[lists].tolist(), self._list_offsets[lists + 1].tolist()
-        hits = list(map(slice, *bounds))
-        places = np.concatenate([self._places[hit] for hit in hits])
-        weights = np.concatenate([self._weights[hit] for hit in hits])
-        return np.bincount(places, weights, self._documents)
+        order, offsets, lists = self._by_document
+        own = slice(offsets[seed], offsets[seed + 1])
+        weightiest = np.argsort(-self._weights[order[own]], kind="stable")[:query_terms]
+        hits, _ = self._listed(lists[own][weightiest])
+        return np.bincount(self._places[hits], self._weights[hits], self.documents)
+
+    def block_scores(self, queries: Self) -> Iterator[tuple[slice, np.ndarray]]:
+        """Ranges of the documents of ``queries``, with a row of 32-bit BM25 scores for each."""
+        _, own, theirs = np.intersect1d(self._words, queries._words, True, return_indices=True)
+        pairs = np.diff(self._list_offsets)[own] * np.diff(queries._list_offsets)[theirs]
+        dense = np.argsort(-pairs, kind="stable")
+        dense = dense[: _DENSE_CELLS // max(self.documents, queries.documents)]
+        dense = dense[pairs[dense] > _DENSE_SHARE * self.documents * queries.documents]
+        weights, asked = self._matrix(own[dense]), queries._matrix(theirs[dense]).T > 0
+
+        own_lists = np.full(len(queries._words), -1)
+        own_lists[np.delete(theirs, dense)] = np.delete(own, dense)
+        _, offsets, query_lists = queries._by_document
+        step = _PAIRS_PER_STEP // self.documents + 1
+        for first in range(0, queries.documents, step):
+            rows, bounds = slice(first, first + step), offsets[first : first + step + 1]
+            lists = own_lists[query_lists[bounds[0] : bounds[-1]]]
+            hits, sizes = self._listed(lists[lists >= 0])
+            cells = np.repeat(owners(bounds)[lists >= 0] * self.documents, sizes)
+            cells += self._places[hits]
+            scores = asked[rows].astype(np.float32) @ weights
+            np.add.at(scores.reshape(-1), cells, self._weights[hits])
+            yield rows, scores
+
+    def _fill(
+        self, words: np.ndarray, places: np.ndarray, weights: np.ndarray, documents: int
+    ) -> None:
+        starts = run_starts(words)
+        self.documents = documents
+        self._words = words[starts]
+        self._list_offsets = np.append(starts, len(words))
+        self._places = places.astype(np.min_scalar_type(documents))
+        # The view replaces an unpickled dtype, with which ``np.add.at`` can miss its fast path.
+        self._weights = weights.astype(np.float32).view(np.float32)
+
+    @cached_property
+    def _by_document(self) -> tuple[np.ndarray, ...]:
+        """The postings in order of document, each document's offset in them, and their lists."""
+        order = np.argsort(self._places, kind="stable")
+        offsets = offsets_of(np.bincount(self._places, minlength=self.documents))
+        return order, offsets, owners(self._list_offsets)[order]
+
+    def _listed(self, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The postings of some lists, end to end, and the size of each list."""
+        starts = self._list_offsets[lists]
+        sizes = self._list_offsets[lists + 1] - starts
+        hits = np.repeat(starts - offsets_of(sizes)[:-1], sizes)
+        hits += np.arange(len(hits))
+        return hits, sizes
+
+    def _matrix(self, lists: np.ndarray) -> np.ndarray:
+        """The weights of some lists, with a row per list and a column per document."""
+        hits, sizes = self._listed(lists)
+        matrix = np.zeros((len(lists), self.documents), np.float32)
+        matrix[owners(offsets_of(sizes)), self._places[hits]] = self._weights[hits]
+        return matrix
 
 
 def _postings(terms: Terms) -> tuple[np.ndarray, np.ndarray]:

@@ -1,39 +1,29 @@
 """Pack documents into training sequences so that each sequence holds related text.
 
-One pass counts document frequencies and the size of each topic, a topic being the least hash of a
-document's words. A second deals documents into shards of even size, topic by topic, and spreads a
-large topic over as many shards as it needs. Each shard is then indexed for BM25. The document that
-opens a window is its seed, and the seed's best unused neighbours follow until the window is full.
-The one that overflows is cut, and its rest is the next seed, so only a shard's end needs padding.
+One pass counts document frequencies. A second deals documents into shards of even size and indexes
+each for BM25. The document that opens a window is its seed, and the seed's best unused neighbours
+from all shards follow until the window is full. The one that overflows is cut, and its rest is the
+next seed. A third pass cuts the ids as planned. Only one window needs padding.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
-from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seatkeeper import session
 from seatkeeper.llm import bm25
-from seatkeeper.llm.arrays import (
-    binary_array,
-    offsets_of,
-    run_starts,
-    small_batches,
-    small_slices,
-    texts_of,
-    whole_groups,
-)
+from seatkeeper.llm.arrays import binary_array, offsets_of, small_batches, small_slices, texts_of
 from seatkeeper.llm.byte_level import byte_level_encoder, read_byte_level_tokenizer
 from seatkeeper.llm.chunks import ID_TYPE, ChunkEncoder
 from seatkeeper.llm.columns import text_bytes
+from seatkeeper.llm.neighbours import CorpusIndex
 from seatkeeper.llm.scratch import PerWorker
+from seatkeeper.llm.window_plan import PIECE_FIELDS, WindowPlanner
 
-_TOPICS = 1 << 16
 _FREQUENCIES = 1 << bm25.FREQUENCY_BITS
 
 # Tasks add up their counts in blocks of this many, so that no task sums all of them.
@@ -42,9 +32,6 @@ _BLOCK = 1 << 14
 # Every document counts as this many bytes more than its text, which bounds a shard's rows.
 _ROW_BYTES = 256
 
-# A sequence's id has its shard above these bits, and its number within the shard in them.
-_SEQUENCE_BITS = 32
-
 _CHUNKS_PER_CALL = 128
 
 _PIECES = (
@@ -62,7 +49,7 @@ class Packer:
         end_id: The id that follows every document.
         window: The most tokens in a sequence.
         query_terms: A seed's query is made of this many of its words, the weightiest.
-        shard_bytes: The text in a shard. More gives closer neighbours and needs more memory.
+        shard_bytes: The text in a shard. More needs more memory; all shards are searched.
     """
 
     tokenizer: str
@@ -83,21 +70,27 @@ class Packer:
         encoder = PerWorker(spark, byte_level_encoder, read_byte_level_tokenizer(self.tokenizer))
 
         texts = docs.select(F.col("doc_id").cast("long"), text_bytes())
-        corpus, topic_offsets = _survey(texts)
-        # Both tables have a fixed size, of about 4 MB and 0.5 MB.
+        corpus, size = _survey(texts)
+        # The table has a fixed size, of about 4 MB.
         statistics = spark.sparkContext.broadcast(tuple(corpus))
-        deal = partial(self._deal, topic_offsets=spark.sparkContext.broadcast(topic_offsets))
-
-        shards = int(topic_offsets[-1]) // self.shard_bytes + 1
-        tasks = min(shards, int(spark.conf.get("spark.sql.shuffle.partitions")))
-        return (
+        shards = size // self.shard_bytes + 1
+        dealt = (
             texts.withColumn("salt", F.xxhash64("doc_id", "text"))
-            .mapInArrow(deal, "doc_id long, text binary, salt long, shard int")
-            .repartitionById(tasks, F.col("shard"))
-            .sortWithinPartitions("shard", "salt", "doc_id")
-            .mapInArrow(partial(self._pack, encoder=encoder, statistics=statistics), _PIECES)
+            .withColumn("shard", F.pmod("salt", F.lit(shards)))
+            .groupBy("shard")
         )
 
+        def index(shard: pa.Table) -> pa.Table:
+            return _index_shard(shard, encoder.get(), bm25.CorpusStatistics(*statistics.value))
+
+        def cut(shard: pa.Table, plan: pa.Table) -> pa.Table:
+            return self._cut_shard(shard, plan, encoder.get())
+
+        indexes = dealt.applyInArrow(index, "shard long, lengths binary, index binary")
+        with session.setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "16MB"):
+            plan = self._plan(session.checkpoint(indexes), shards)
+        return dealt.cogroup(plan.groupBy("shard")).applyInArrow(cut, _PIECES)
+
     def sequences(self, pieces: DataFrame, pad_id: int) -> DataFrame:
         """One row per ``sequence_id``: its real ``length``, and its ``ids`` padded to a window."""
         in_order = F.sort_array(F.collect_list(F.struct("offset", "ids")))["ids"]
@@ -107,99 +100,85 @@ class Packer:
         length = F.sum("length").alias("length")
         return pieces.groupBy("sequence_id").agg(length, padded.alias("ids"))
 
-    def _deal(
-        self, batches: Iterator[pa.RecordBatch], topic_offsets: Broadcast
-    ) -> Iterator[pa.RecordBatch]:
-        """Lay the topics end to end, and put each document at a hashed place within its own."""
-        offsets = topic_offsets.value
-        for batch in small_batches(batches):
-            topics = _topics(bm25.terms_of(texts_of(batch["text"])))
-            sizes = np.maximum(offsets[topics + 1] - offsets[topics], 1)
-            shards = (offsets[topics] + batch["salt"].to_numpy() % sizes) // self.shard_bytes
-            yield batch.append_column("shard", pa.array(shards, pa.int32()))
-
-    def _pack(
-        self,
-        batches: Iterator[pa.RecordBatch],
-        encoder: PerWorker[ChunkEncoder],
-        statistics: Broadcast,
-    ) -> Iterator[pa.RecordBatch]:
-        corpus = bm25.CorpusStatistics(*statistics.value)
-        for batch in whole_groups(batches, "shard"):
-            for start, stop in pairwise([*run_starts(batch["shard"].to_numpy()), len(batch)]):
-                yield self._pack_shard(batch[start:stop], encoder.get(), corpus)
-
-    def _pack_shard(
-        self, shard: pa.RecordBatch, encoder: ChunkEncoder, corpus: bm25.CorpusStatistics
-    ) -> pa.RecordBatch:
-        ids, offsets = encoder.encode(shard["text"])
-        lengths = np.diff(offsets) + 1
-        order = self._retrieval_order(bm25.ShardIndex(_terms(shard["text"]), corpus), lengths)
-
-        end = np.array([self.end_id], ID_TYPE)
-        ended = ((ids[offsets[place] : offsets[place + 1]], end) for place in order)
-        stream = np.concatenate(list(chain.from_iterable(ended)))
-        placed = offsets_of(lengths[order])
-        cuts = np.union1d(placed, np.arange(0, len(stream), self.window))
-        starts = cuts[:-1]
-        nth = np.searchsorted(placed, starts, side="right") - 1
-        first_sequence = shard["shard"][0].as_py() << _SEQUENCE_BITS
-        return pa.record_batch(
+    def _plan(self, indexes: DataFrame, shards: int) -> DataFrame:
+        """The pieces without ids. A document is named by its ``shard`` and its ``place`` there."""
+        by_shard = [np.zeros(0, np.int64)] * shards
+        for shard, lengths in indexes.select("shard", "lengths").collect():
+            by_shard[shard] = np.frombuffer(lengths, np.int64)
+        firsts, lengths = offsets_of(list(map(len, by_shard))), np.concatenate(by_shard)
+
+        index = CorpusIndex(indexes.select("shard", "index"), firsts)
+        planner = WindowPlanner(index, lengths, self.window, self.query_terms)
+        plan = dict(zip(PIECE_FIELDS, planner.plan(lengths.sum() // shards).T, strict=True))
+        numbers = plan.pop("number")
+        plan["shard"] = np.searchsorted(firsts, numbers, side="right") - 1
+        plan["place"] = numbers - firsts[plan["shard"]]
+        # As a local relation, the rows would be copied into the query plan.
+        spark = indexes.sparkSession
+        with session.setting(spark, "spark.sql.execution.arrow.localRelationThreshold", "0"):
+            return spark.createDataFrame(pa.table(plan))
+
+    def _cut_shard(self, shard: pa.Table, plan: pa.Table, encoder: ChunkEncoder) -> pa.Table:
+        doc_ids, texts = _in_order(shard)
+        ids, offsets = encoder.encode(texts)
+        ended, totals = np.insert(ids, offsets[1:], self.end_id), np.diff(offsets) + 1
+        places, lengths = plan["place"].to_numpy(), plan["length"].to_numpy()
+        starts = offsets_of(totals)[places] + plan["start"].to_numpy()
+        stream = np.concatenate([ended[piece] for piece in map(slice, starts, starts + lengths)])
+        return pa.table(
             {
-                "doc_id": shard["doc_id"].take(order[nth]),
-                "start": starts - placed[nth],
-                "length": np.diff(cuts),
-                "doc_tokens": lengths[order[nth]],
-                "sequence_id": first_sequence + starts // self.window,
-                "offset": starts % self.window,
-                "ids": binary_array(stream, cuts),
+                "doc_id": doc_ids.take(places),
+                "start": plan["start"],
+                "length": lengths,
+                "doc_tokens": totals[places],
+                "sequence_id": plan["sequence_id"],
+                "offset": plan["offset"],
+                "ids": binary_array(stream, offsets_of(lengths)),
             }
         )
 
-    def _retrieval_order(self, index: bm25.ShardIndex, lengths: np.ndarray) -> np.ndarray:
-        """The order in which a shard's documents fill its windows. Ties go to the earlier one."""
-        used = np.zeros(len(lengths))
-        scores, filled, order = used.copy(), 0, []
-        for _ in lengths:
-            best = int(scores.argmax())
-            order.append(best)
-            used[best] = scores[best] = -np.inf
-            opens_window = filled == 0 or filled + lengths[best] > self.window
-            filled = (filled + lengths[best]) % self.window
-            if opens_window and filled:
-                scores = index.scores(best, self.query_terms) + used
-        return np.array(order)
-
-
-def _survey(texts: DataFrame) -> tuple[bm25.CorpusStatistics, np.ndarray]:
-    """The statistics of all documents, and the running total of bytes by topic."""
+
+def _in_order(shard: pa.Table) -> tuple[pa.Array, pa.Array]:
+    """A shard's ids and texts by place, whatever order its rows came in."""
+    rows = shard.sort_by([("salt", "ascending"), ("doc_id", "ascending"), ("text", "ascending")])
+    return rows["doc_id"].combine_chunks(), rows["text"].combine_chunks()
+
+
+def _index_shard(shard: pa.Table, encoder: ChunkEncoder, corpus: bm25.CorpusStatistics) -> pa.Table:
+    _, texts = _in_order(shard)
+    lengths = np.diff(encoder.encode(texts)[1]).astype(np.int64) + 1
+    index = bm25.ShardIndex(_terms(texts), corpus).to_bytes()
+    return pa.table({"shard": shard["shard"][:1], "lengths": [lengths.tobytes()], "index": [index]})
+
+
+def _survey(texts: DataFrame) -> tuple[bm25.CorpusStatistics, int]:
+    """The statistics of all documents, and their size in bytes."""
     schema = "block long, counts binary"
     partial_counts = texts.select("text").mapInArrow(_count, schema)
     counts = _empty_counts()
     for block, summed in partial_counts.groupBy("block").applyInArrow(_add_up, schema).collect():
         counts[block : block + _BLOCK] = np.frombuffer(summed, np.int64)
-    frequencies, topic_bytes, totals = _sections(counts)
-    return bm25.corpus_statistics(frequencies, *totals), offsets_of(topic_bytes)
+    frequencies, (documents, words, size) = _sections(counts)
+    return bm25.corpus_statistics(frequencies, documents, words), int(size)
 
 
 def _empty_counts() -> np.ndarray:
-    return np.zeros(_FREQUENCIES + _TOPICS + 2, np.int64)
+    return np.zeros(_FREQUENCIES + 3, np.int64)
 
 
 def _sections(counts: np.ndarray) -> list[np.ndarray]:
-    """Views of the document frequencies, the bytes by topic, and the documents and words."""
-    return np.split(counts, [_FREQUENCIES, _FREQUENCIES + _TOPICS])
+    """Views of the document frequencies, and of the documents, words and bytes."""
+    return np.split(counts, [_FREQUENCIES])
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = _empty_counts()
-    frequencies, topic_bytes, totals = _sections(counts)
+    frequencies, totals = _sections(counts)
     for batch in small_batches(batches):
         texts = texts_of(batch["text"])
         terms = bm25.terms_of(texts)
         np.add.at(frequencies, bm25.frequency_buckets(terms), 1)
-        np.add.at(topic_bytes, _topics(terms), np.diff(texts.offsets) + _ROW_BYTES)
-        totals += (len(batch), len(terms.hashes))
+        totals += (len(batch), len(terms.hashes), len(texts.data) + len(batch) * _ROW_BYTES)
     if totals.any():
         blocks = np.arange(0, len(counts), _BLOCK)
         by_block = binary_array(counts, np.append(blocks, len(counts)))
@@ -214,14 +193,6 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"block": block, "counts": [total.tobytes()]})
 
 
-def _topics(terms: bm25.Terms) -> np.ndarray:
-    """A MinHash of each text: the more words two texts share, the likelier it is the same."""
-    topics = np.zeros(len(terms.offsets) - 1, np.int64)
-    worded = np.flatnonzero(np.diff(terms.offsets))
-    topics[worded] = np.minimum.reduceat(terms.hashes, terms.offsets[worded]) % _TOPICS
-    return topics
-
-
 def _terms(texts: pa.Array) -> bm25.Terms:
     parts = [bm25.terms_of(texts_of(texts[rows])) for rows in small_slices(texts)]
     lengths = np.concatenate([np.diff(part.offsets) for part in parts])

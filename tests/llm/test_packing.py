@@ -87,6 +87,17 @@ def test_a_window_holds_documents_of_one_subject(spark):
     assert sum(len({piece.doc_id % 5 for piece in own}) > 1 for own in windows) <= 5
 
 
+def test_neighbours_are_found_in_other_shards(spark):
+    random = Random(0)
+    subjects = [[f"s{subject}w{word}" for word in range(30)] for subject in range(5)]
+    rows = [(n, " ".join(random.choices(subjects[n % 5], k=12))) for n in range(400)]
+    packer, docs = replace(PACKER, window=256, shard_bytes=4_000), corpus(spark, rows)
+    pieces = packer.pieces(docs).collect()
+    windows = grouped(pieces, "sequence_id", "offset").values()
+    assert np.mean([len({piece.doc_id % 5 for piece in own}) == 1 for own in windows]) > 0.8
+    assert sum(sum(piece.length for piece in own) < 256 for own in windows) <= 1
+
+
 def test_scores_are_those_of_bm25():
     texts = [prose(seed, 30 + seed) for seed in range(25)]
     bags = [Counter(text.lower().replace(".", "").split()) for text in texts]
