@@ -115,20 +115,10 @@ class ShardIndex:
         words = np.repeat(self._words, np.diff(np.searchsorted(kept, self._list_offsets)))
         return words, ranks[kept], self._weights[kept]
 
-    def weightiest(self, query_terms: int) -> Self:
-        """The same documents, each with its weightiest words only."""
-        order = np.lexsort((-self._weights, self._places))
-        offsets = self._by_document[1]
-        kept = order[np.arange(len(order)) - offsets[owners(offsets)] < query_terms]
-        words = self._words[owners(self._list_offsets)[kept]]
-        return self.of(words, self._places[kept], self._weights[kept], self.documents)
-
-    def scores(self, seed: int, query_terms: int) -> np.ndarray:
-        """Every document's BM25 score for a query made of the seed's weightiest words."""
-        order, offsets, lists = self._by_document
-        own = slice(offsets[seed], offsets[seed + 1])
-        weightiest = np.argsort(-self._weights[order[own]], kind="stable")[:query_terms]
-        hits, _ = self._listed(lists[own][weightiest])
+    def scores(self, seed: int) -> np.ndarray:
+        """Every document's BM25 score for a query made of all the seed's words."""
+        offsets, lists = self._by_document
+        hits, _ = self._listed(lists[offsets[seed] : offsets[seed + 1]])
         return np.bincount(self._places[hits], self._weights[hits], self.documents)
 
     def block_scores(self, queries: Self) -> Iterator[tuple[slice, np.ndarray]]:
@@ -142,7 +132,7 @@ class ShardIndex:
 
         own_lists = np.full(len(queries._words), -1)
         own_lists[np.delete(theirs, dense)] = np.delete(own, dense)
-        _, offsets, query_lists = queries._by_document
+        offsets, query_lists = queries._by_document
         step = _PAIRS_PER_STEP // self.documents + 1
         for first in range(0, queries.documents, step):
             rows, bounds = slice(first, first + step), offsets[first : first + step + 1]
@@ -166,11 +156,11 @@ class ShardIndex:
         self._weights = weights.astype(np.float32).view(np.float32)
 
     @cached_property
-    def _by_document(self) -> tuple[np.ndarray, ...]:
-        """The postings in order of document, each document's offset in them, and their lists."""
+    def _by_document(self) -> tuple[np.ndarray, np.ndarray]:
+        """Offsets and lists: document i is in ``lists[offsets[i]:offsets[i + 1]]``."""
         order = np.argsort(self._places, kind="stable")
         offsets = offsets_of(np.bincount(self._places, minlength=self.documents))
-        return order, offsets, owners(self._list_offsets)[order]
+        return offsets, owners(self._list_offsets)[order]
 
     def _listed(self, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The postings of some lists, end to end, and the size of each list."""

@@ -48,14 +48,12 @@ class Packer:
         tokenizer: The file of a byte-level tokenizer, absolute or within ``TOKENIZER_DIR``.
         end_id: The id that follows every document.
         window: The most tokens in a sequence.
-        query_terms: A seed's query is made of this many of its words, the weightiest.
         shard_bytes: The text in a shard. More needs more memory; all shards are searched.
     """
 
     tokenizer: str
     end_id: int
     window: int = 2048
-    query_terms: int = 32
     shard_bytes: int = 8 << 20
 
     def pieces(self, docs: DataFrame) -> DataFrame:
@@ -108,7 +106,7 @@ class Packer:
         firsts, lengths = offsets_of(list(map(len, by_shard))), np.concatenate(by_shard)
 
         index = CorpusIndex(indexes.select("shard", "index"), firsts)
-        planner = WindowPlanner(index, lengths, self.window, self.query_terms)
+        planner = WindowPlanner(index, lengths, self.window)
         plan = dict(zip(PIECE_FIELDS, planner.plan(lengths.sum() // shards).T, strict=True))
         numbers = plan.pop("number")
         plan["shard"] = np.searchsorted(firsts, numbers, side="right") - 1

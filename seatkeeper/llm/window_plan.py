@@ -48,11 +48,10 @@ class _Lane:
 class WindowPlanner:
     """Places documents of the given lengths, which are named by their number in the index."""
 
-    def __init__(self, index: CorpusIndex, lengths: np.ndarray, window: int, query_terms: int):
+    def __init__(self, index: CorpusIndex, lengths: np.ndarray, window: int):
         self._index = index
         self._lengths = lengths
         self._window = window
-        self._query_terms = query_terms
         self._left = lengths.copy()
         self._placed = array("q")
         self._new_lanes = (_Lane(lane << _SEQUENCE_BITS) for lane in count())
@@ -80,7 +79,6 @@ class WindowPlanner:
             asking = sorted(lanes[:block], key=lambda lane: lane.seed)
             lanes = lanes[block:] + lanes[:block]
             queries = self._index.subset(np.array([lane.seed for lane in asking]))
-            queries = queries.weightiest(self._query_terms)
             hits = self._index.best(queries, self._left > 0, max(_HITS_PER_SEARCH // block, 1))
             finished = sum(
                 any(self._take(lane, number) for number in self._unused(own))
@@ -102,7 +100,7 @@ class WindowPlanner:
             used[best] = scores[best] = -np.inf
             self._take(lane, int(numbers[best]))
             if len(lane.pieces) == 1:
-                scores = index.scores(best, self._query_terms) + used
+                scores = index.scores(best) + used
         self._close(lane)
 
     def _unused(self, numbers: np.ndarray) -> Iterator[int]:

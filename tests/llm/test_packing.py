@@ -113,7 +113,35 @@ def test_scores_are_those_of_bm25():
     frequencies = np.bincount(bm25.frequency_buckets(terms), minlength=1 << bm25.FREQUENCY_BITS)
     index = bm25.ShardIndex(terms, bm25.corpus_statistics(frequencies, 25, words))
     expected = [sum(weight(word, bag) for word in bags[0]) for bag in bags[1:]]
-    assert index.scores(0, query_terms=1000)[1:] == pytest.approx(expected, rel=1e-5)
+    assert index.scores(0)[1:] == pytest.approx(expected, rel=1e-5)
+
+
+@pytest.mark.parametrize("shard_bytes", [PACKER.shard_bytes, 8_000])
+def test_a_seed_takes_the_best_unused_texts_by_all_its_words(spark, shard_bytes):
+    texts = [prose(seed, 100 + seed) for seed in range(40)]
+    bags = [Counter(text.lower().replace(".", "").split()) for text in texts]
+    holders = Counter(word for bag in bags for word in bag)
+    mean_length = np.mean([bag.total() for bag in bags])
+
+    def score(seed, other):
+        bag = bags[other]
+        damping = 1.2 * (0.25 + 0.75 * bag.total() / mean_length)
+        return sum(
+            math.log(41 / (holders[word] + 0.5)) * bag[word] * 2.2 / (bag[word] + damping)
+            for word in bags[seed]
+        )
+
+    # So few windows make one lane, whose order is that in which the texts were taken.
+    packer = replace(PACKER, window=sum(map(len, library_ids(texts))) // 6, shard_bytes=shard_bytes)
+    pieces = packer.pieces(corpus(spark, enumerate(texts))).collect()
+    unused = set(range(40))
+    for _, own in sorted(grouped(pieces, "sequence_id", "offset").items()):
+        seed, *followers = (piece.doc_id for piece in own)
+        unused.discard(seed)
+        for taken in followers:
+            assert score(seed, taken) == pytest.approx(max(score(seed, n) for n in unused))
+            unused.remove(taken)
+    assert not unused
 
 
 def test_groups_are_never_split_between_batches():
