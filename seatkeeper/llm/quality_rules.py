@@ -21,18 +21,23 @@ MAX_REPEAT_PERCENT = 50
 # The share of a normal distribution that lies beyond the cut-off. Real texts have longer tails.
 FALSE_ALARM_RATE = 1e-6
 
-# For each statistic, the spread of its square root that is always taken as ordinary. Without it,
-# one symbol or repeated line would be infinitely odd in a source where most texts have none.
+# For each statistic, the spread of its square root that stands in for a fitted one near zero.
+# Without it, one symbol or repeated line would be infinitely odd where most texts have none. There,
+# about 20% digits or 45% repeated lines reject a text. Repeated words have their own base rule.
 LEAST_SPREADS = {
-    "chars_per_word": 0.12,
+    "chars_per_word": 0.02,
     "symbols_per_word": 0.05,
-    "stops_per_word": 0.08,
-    "capital_share": 0.06,
-    "digit_share": 0.15,
-    "dup_line_share": 0.12,
+    "stops_per_word": 0.02,
+    "capital_share": 0.008,
+    "digit_share": 0.07,
+    "dup_line_share": 0.105,
     "repeat_share": 0.2,
 }
 
+# Short texts scatter more than the tight core that is fitted, and in them capitals follow sentence
+# marks less closely. So each fitted variance grows by this share of itself.
+RIDGE = 1.0
+
 
 def judge_quality(
     docs: DataFrame, groups: Sequence[str] = GROUPS, false_alarm_rate: float = FALSE_ALARM_RATE
@@ -70,7 +75,7 @@ def _judged(
     passed = ~F.col("base_failed")
     cut_off = chi_square_quantile(1 - false_alarm_rate, len(LEAST_SPREADS))
     return (
-        RobustDistance(len(LEAST_SPREADS))
+        RobustDistance(len(LEAST_SPREADS), ridge=RIDGE)
         .measure(points, fitted=passed)
         .withColumn("distance", F.sqrt("squared_distance"))
         .withColumn("kept", passed & (F.col("squared_distance") <= cut_off))

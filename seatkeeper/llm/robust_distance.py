@@ -4,9 +4,10 @@ The MCD is the mean and covariance of the share of a group's points that lie tig
 is found by concentration steps (Rousseeuw and Van Driessen, 1999) from the group's medians: keep
 the points nearest to the estimate, estimate again, and stop when the determinant stops falling.
 
-Points are measured in units of their least plausible spread, and the identity matrix is added to
-every covariance. That keeps it invertible when most of a group has the same value. Estimates are
-rows of a DataFrame and are inverted there, so the number of groups need not be bounded.
+Points are measured in units of their least plausible spread, and a variance below 1 is raised to 1.
+That keeps a covariance invertible when most of a group has the same value, and leaves the other axes
+to the fit. Estimates are rows of a DataFrame and are inverted there, so the number of groups need
+not be bounded.
 """
 
 from dataclasses import dataclass
@@ -39,6 +40,8 @@ class RobustDistance:
         tolerance: Steps end when no group's log determinant falls by more than this.
         max_steps: They also end after this many.
         broadcast_groups: Up to this many estimates are broadcast; more are joined by a shuffle.
+        ridge: Each variance grows by this share of itself, so that axes which move together do
+            not make a covariance singular.
     """
 
     dimensions: int
@@ -47,6 +50,7 @@ class RobustDistance:
     tolerance: float = 0.02
     max_steps: int = 20
     broadcast_groups: int = 20_000
+    ridge: float = 1e-3
 
     def measure(self, rows: DataFrame, fitted: Column) -> DataFrame:
         """Add each row's ``squared_distance`` from the estimate of its group.
@@ -143,11 +147,13 @@ class RobustDistance:
         # The inner share of a normal distribution varies less than the whole, by this factor.
         edge = chi_square_quantile(self.support, self.dimensions)
         factor = self.support / chi_square_probability(edge, self.dimensions + 2)
-        cells = (
-            f"{factor:e} * (m{min(i, j)}_{max(i, j)} - m{i} * m{j}) + {int(i == j)}"
-            for i, j in product(range(self.dimensions), repeat=2)
-        )
-        return _inverted(F.array(*map(F.expr, cells)), self.dimensions)
+
+        def cell(i: int, j: int) -> Column:
+            fitted = f"{factor:e} * (m{min(i, j)}_{max(i, j)} - m{i} * m{j})"
+            return F.expr(f"greatest({1 + self.ridge:e} * {fitted}, 1e0)" if i == j else fitted)
+
+        cells = (cell(i, j) for i, j in product(range(self.dimensions), repeat=2))
+        return _inverted(F.array(*cells), self.dimensions)
 
 
 def chi_square_probability(value: float, degrees: int) -> float:

@@ -86,6 +86,20 @@ def test_outliers_are_judged_within_their_own_source(spark):
     assert_stays_in_the_jvm(judged)
 
 
+def test_digits_repeated_lines_and_missing_stops_each_reject_a_text(spark):
+    clean = [prose(seed, 400) for seed in range(100)]
+    clean += [f"{prose(100, 400)} in 1999", f"menu\n{prose(101, 400)}\nmenu"]
+    # These texts are deliberately corrupted for the test.
+    corrupted = [
+        clean[0].translate(str.maketrans("aeiou", "01234")),
+        clean[0] + "\nmenu" * (len(clean[0].splitlines()) + 2),
+        clean[0].replace(".", ""),
+    ]
+    judged = judge_quality(corpus(spark, enumerate(corrupted + clean))).collect()
+    assert not any(row.base_failed for row in judged)
+    assert {row.doc_id for row in judged if not row.kept} == {0, 1, 2}
+
+
 def test_filtering_returns_the_kept_rows_unchanged(spark):
     half = " ".join(words_of(prose(40, 25)))
     repeats = [(40, f"{half} {prose(41, 50)} {half}"), (41, f"{half} {prose(41, 49)} {half}")]
