@@ -1,12 +1,14 @@
 """Secret patterns and the tagger. Every credential in this file is made up for the test."""
 
 import re
+from hashlib import sha256
 from itertools import pairwise, product
 
 import numpy as np
 import pytest
 
 from seatkeeper.llm import crf
+from seatkeeper.llm.queries import secret_findings
 from seatkeeper.llm.secret_examples import planted_examples
 from seatkeeper.llm.secret_scan import KINDS, find_secrets, redact_secrets, train_tagger
 from tests.comparing import assert_same_rows
@@ -23,7 +25,7 @@ def tagger(spark):
 
 def plain_spans(text):
     found = sorted(
-        (match.start(group), kind, match.end(group))
+        (match.start(), kind, match.end())
         for kind, (pattern, group, least) in enumerate(PATTERNS)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -48,6 +50,17 @@ def test_pattern_spans_equal_a_plain_search(spark, tagger):
     assert_same_rows(by_pattern, [(doc_id, plain_spans(text)) for doc_id, text in rows])
 
 
+def test_an_assignment_is_reported_from_its_name(spark, tmp_path):
+    rows = [(1, f"é Token = '{'0a' * 16}'"), (2, f"secret:AKIA{'Q' * 12}"), (3, None)]
+    corpus(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [
+        (1, 1, 0, 1, sha256(b"assign:2:43,hex:11:43").hexdigest()),
+        (2, 1, 1, 0, sha256(b"assign:0:23,access:7:23").hexdigest()),
+        (3, 0, 0, 0, sha256(b"").hexdigest()),
+    ]
+    assert_same_rows(secret_findings(spark, str(tmp_path)).drop("spans"), expected)
+
+
 def test_held_out_secrets_are_found_and_look_alikes_are_not(spark, tagger):
     contexts = [[(prose(seed, 60), False)] for seed in range(1000, 1100)]
     examples = list(planted_examples(contexts, 400, seed=99))
