@@ -48,8 +48,8 @@ class Outputs:
 
         self.unlicensed_use = SnapshotTable(root / "unlicensed_use", "week")
         self.daily_usage = SnapshotTable(root / "daily_usage", "week")
-        self.engine_activity = SnapshotTable(root / "engine_activity", "hour")
-        self.prompt_pairs = SnapshotTable(root / "prompt_pairs", "hour")
+        self.engine_activity = SnapshotTable(root / "engine_activity", "hour", within="day")
+        self.prompt_pairs = SnapshotTable(root / "prompt_pairs", "hour", within="day")
 
     def keyed(
         self, name: str, keys: Sequence[str], fold: Callable[[DataFrame], DataFrame]

@@ -41,11 +41,15 @@ class Snapshot:
 
 
 class SnapshotTable:
-    """A table of snapshots, optionally partitioned by a date or integer column without nulls."""
+    """A table of snapshots, optionally partitioned by a date or integer column without nulls.
 
-    def __init__(self, root: Location, partition: str | None = None):
+    Where rows have the coarser column ``within``, their partitions lie in a folder for its value.
+    """
+
+    def __init__(self, root: Location, partition: str | None = None, within: str | None = None):
         self.root = root
         self.partition = partition
+        self.within = within
 
     def latest(self) -> Snapshot | None:
         """The current snapshot, if anything has been written."""
@@ -89,8 +93,10 @@ class SnapshotTable:
             kept = {value: path for value, path in current.folders.items() if value not in replaced}
         with version.published() as stage:
             columns = [self.partition] if self.partition else []
+            if self.within in rows.columns:
+                columns.insert(0, self.within)
             write_parquet(rows, stage, *columns)
-            folders = kept | self._written_folders(stage, version.name)
+            folders = kept | self._written_folders(stage, version.name, columns)
             snapshot = Snapshot(number, rows.schema.jsonValue(), folders, notes or {})
             (stage / _CONTENTS).write_text(json.dumps(asdict(snapshot)))
             if self.root.last_match(f"version={number:08d}-*"):
@@ -114,8 +120,9 @@ class SnapshotTable:
         version = self.root.last_match(pattern)
         return Snapshot(**json.loads((version / _CONTENTS).read_text())) if version else None
 
-    def _written_folders(self, stage: Location, version: str) -> dict[str, str]:
+    def _written_folders(self, stage: Location, version: str, columns: list[str]) -> dict[str, str]:
         if self.partition is None:
             return {"": version}
-        names = (folder.name for folder in stage.glob(f"{self.partition}=*"))
-        return {name.partition("=")[2]: f"{version}/{name}" for name in names}
+        folders = stage.glob("/".join(f"{column}=*" for column in columns))
+        names = ("/".join(folder.path.split("/")[-len(columns) :]) for folder in folders)
+        return {name.rpartition("=")[2]: f"{version}/{name}" for name in names}

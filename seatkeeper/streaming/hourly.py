@@ -50,11 +50,12 @@ class HourlyStream(Stream):
         changed = session.checkpoint(fresh.select(*_GROUP, "hour").distinct())
         hours = partition_values(changed, "hour")
         kept = outside_groups(self.table.read(stored, hours), changed, _GROUP)
-        derived = self._results(in_groups(facts, changed, _GROUP))
+        derived = self._results(in_groups(facts, changed, _GROUP)).select(kept.columns)
         self.table.replace(label, kept.unionByName(derived), hours)
 
     def _results(self, facts: DataFrame) -> DataFrame:
-        return self.derive(facts.drop("day", "batch").distinct())
+        derived = self.derive(facts.drop("day", "batch").distinct())
+        return derived.withColumn("day", F.to_date("hour_start"))
 
 
 class EngineActivity(HourlyStream):
@@ -83,7 +84,7 @@ class EngineActivity(HourlyStream):
         )
 
     def result(self) -> DataFrame:
-        return self.table.read().drop("hour")
+        return self.table.read().drop("hour", "day")
 
 
 class PromptPairs(HourlyStream):
