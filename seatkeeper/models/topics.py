@@ -1,12 +1,13 @@
 """What people ask about: topics learned from the prompts by latent Dirichlet allocation."""
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import IDF, CountVectorizerModel, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
+from math import log
+
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seatkeeper import session
+from seatkeeper.models.lda import with_main_topic
 from seatkeeper.operators.joins import lookup
 from seatkeeper.operators.ordering import in_fixed_layout
 
@@ -56,30 +57,21 @@ def with_topics(rows: DataFrame, topics: int = TOPICS) -> DataFrame:
     if wordings.isEmpty():
         null = F.lit(None)
         return rows.withColumns({"topic": null.cast("int"), "topic_terms": null.cast("string")})
-    counted = _with_hashed_counts(wordings)
-    weighted = IDF(inputCol="counts", outputCol="features").fit(counted).transform(counted)
-    learner = LDA(k=topics, seed=_SEED, maxIter=_PASSES, subsamplingRate=1.0, learningOffset=1.0)
-    weights = F.col("weights")
-    strongest = F.array_position(weights, F.array_max(weights)).cast("int") - 1
-    labelled = session.checkpoint(
-        learner.fit(weighted)
-        .transform(weighted)
-        .withColumn("weights", vector_to_array("topicDistribution"))
-        .select("words", strongest.alias("topic"))
-    )
+    terms = F.transform("words", lambda word: F.pmod(F.hash(word), F.lit(_HASH_BUCKETS)))
+    hashed = wordings.withColumn("terms", terms)
+    labelled = with_main_topic(hashed, _rarities(hashed), topics, _PASSES, _SEED)
     described = lookup(lookup(rows, labelled, ["words"]), _top_terms(labelled), ["topic"])
     return described.select(*rows.columns, "topic", "topic_terms")
 
 
-def _with_hashed_counts(wordings: DataFrame) -> DataFrame:
-    """Add ``counts``, a vector over the hash buckets that are in use, of which there is a bound.
+def _rarities(hashed: DataFrame) -> dict[int, float]:
+    """The inverse document frequency of the hash buckets in use, of which there is a bound.
 
     Empty buckets would hold most of each topic's prior, and topics would not compete for words.
     """
-    buckets = F.transform("words", lambda w: F.pmod(F.hash(w), F.lit(_HASH_BUCKETS)).cast("string"))
-    hashed = wordings.withColumn("buckets", buckets)
-    used = sorted(row[0] for row in hashed.select(F.explode("buckets")).distinct().collect())
-    return CountVectorizerModel.from_vocabulary(used, "buckets", "counts").transform(hashed)
+    uses = hashed.select(F.explode(F.array_distinct("terms")).alias("term"))
+    holders, wordings = dict(uses.groupBy("term").count().collect()), hashed.count()
+    return {term: log((wordings + 1) / (holders[term] + 1)) for term in sorted(holders, key=str)}
 
 
 def _top_terms(labelled: DataFrame) -> DataFrame:

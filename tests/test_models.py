@@ -6,11 +6,14 @@ from datetime import date, timedelta
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import LDA
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from seatkeeper import session
 from seatkeeper.jobs import models
 from seatkeeper.models.demand import GROWTH_HALF_LIFE_DAYS
+from seatkeeper.models.lda import with_main_topic
 from seatkeeper.models.topics import with_topics
 from seatkeeper.plans import QUERIES
 from seatkeeper.run import Run
@@ -177,6 +180,18 @@ def test_topics_do_not_depend_on_the_shuffle_partitions(spark):
     assert learned("2") == learned("8")
 
 
+@pytest.mark.parametrize("count", [2, 400])
+def test_batched_inference_gives_the_topics_of_spark_ml(spark, count):
+    dice, weights = random.Random(0), {term: term % 5 / 2 for term in range(40)}
+    texts = [[5], *(dice.choices(range(40), k=dice.randint(1, 20)) for _ in range(count - 1))]
+    rows = [(t, Vectors.sparse(40, {n: t.count(n) * weights[n] for n in t})) for t in texts]
+    laid_out = session.checkpoint(spark.createDataFrame(rows, ["terms", "features"]).coalesce(3))
+    model = LDA(k=4, seed=3, maxIter=6, subsamplingRate=1.0, learningOffset=1.0).fit(laid_out)
+    found = model.transform(with_main_topic(laid_out, weights, 4, passes=6, seed=3)).collect()
+    assert len(found) == count
+    assert [row.topic for row in found] == [row.topicDistribution.argmax() for row in found]
+
+
 @pytest.mark.parametrize("name", ["user_segments", "prompt_topics", "seat_demand_forecast"])
 def test_no_data_gives_no_rows(site, name):
     assert site.rows(name) == []
