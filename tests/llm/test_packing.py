@@ -14,6 +14,7 @@ from seatkeeper.llm import bm25
 from seatkeeper.llm.arrays import texts_of, whole_groups
 from seatkeeper.llm.byte_level import byte_level_encoder
 from seatkeeper.llm.chunks import ID_TYPE, load_tokenizer, read_tokenizer
+from seatkeeper.llm.neighbours import CorpusIndex
 from seatkeeper.llm.queries import PACKER, WORD_TOKENIZER
 from tests.comparing import assert_same_rows
 from tests.llm.documents import ODD_TEXTS, corpus, odd_rows, prose, with_clashing_columns
@@ -144,6 +145,28 @@ def test_a_seed_takes_the_best_unused_texts_by_all_its_words(spark, shard_bytes)
     assert not unused
 
 
+@pytest.mark.parametrize(("depth", "least"), [(1, 1), (12, 4), (900, 400)])
+def test_a_search_of_indexes_in_small_rows_skips_no_better_document(spark, depth, least):
+    texts = [prose(seed % 500, 40) for seed in range(600)]
+    terms = bm25.terms_of(texts_of(pa.array(texts)))
+    frequencies = np.bincount(bm25.frequency_buckets(terms), minlength=1 << bm25.FREQUENCY_BITS)
+    statistics = bm25.corpus_statistics(frequencies, 600, len(terms.hashes))
+    by_shard = []
+    for shard in range(3):
+        own = bm25.terms_of(texts_of(pa.array(texts[200 * shard :][:200])))
+        packed = bm25.ShardIndex(own, statistics).to_bytes()
+        by_shard.append([(shard, packed[at : at + 999]) for at in range(0, len(packed), 999)])
+    rows = spark.sparkContext.parallelize(by_shard, 3).flatMap(list)
+    index = CorpusIndex(rows.toDF("shard long, index binary"), np.arange(0, 601, 200))
+
+    seeds, wanted = np.arange(0, 600, 30), np.arange(600) % 3 > 0
+    whole = bm25.ShardIndex(terms, statistics)
+    for seed, hits in zip(seeds, index.best(index.subset(seeds), wanted, depth), strict=True):
+        scores = whole.scores(seed)
+        assert len(set(hits)) == len(hits) >= least and wanted[hits].all()
+        assert scores[hits] == pytest.approx(-np.sort(-scores[wanted])[: len(hits)], rel=1e-5)
+
+
 def test_groups_are_never_split_between_batches():
     keys = [[1, 1], [1], [1, 2, 3], [3], [4], [4, 5]]
     regrouped = whole_groups((pa.record_batch({"key": part}) for part in keys), "key")
