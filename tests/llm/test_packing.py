@@ -1,6 +1,7 @@
 """Packing: an exact round trip of the ids, little padding, and related neighbours."""
 
 import math
+import pickle
 from collections import Counter, defaultdict
 from dataclasses import replace
 from itertools import accumulate
@@ -10,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from seatkeeper.llm import bm25
+from seatkeeper.llm import bm25, window_plan
 from seatkeeper.llm.arrays import texts_of, whole_groups
 from seatkeeper.llm.byte_level import byte_level_encoder
 from seatkeeper.llm.chunks import ID_TYPE, load_tokenizer, read_tokenizer
@@ -167,6 +168,37 @@ def test_a_search_of_indexes_in_small_rows_skips_no_better_document(spark, depth
         assert scores[hits] == pytest.approx(-np.sort(-scores[wanted])[: len(hits)], rel=1e-5)
 
 
+def test_the_driver_receives_the_picks_without_the_hits(spark, monkeypatch):
+    docs = corpus(spark, ((n, prose(n, 10)) for n in range(3000)))
+    collect, received = type(docs).collect, []
+
+    def measured(rows):
+        found = collect(rows)
+        if rows.columns != ["block", "counts"]:
+            received.append(len(pickle.dumps(found)))
+        return found
+
+    monkeypatch.setattr(type(docs), "collect", measured)
+    replace(PACKER, window=128, shard_bytes=600_000).pieces(docs)
+    assert len(received) > 4 and max(received) < 100_000
+
+
+def test_the_plan_leaves_the_driver_in_batches(spark, monkeypatch):
+    docs = corpus(spark, ((n, prose(n, 30)) for n in range(300)))
+    packer = replace(PACKER, window=64, shard_bytes=40_000)
+    whole = packer.pieces(docs).collect()
+    create, batches = spark.createDataFrame, []
+
+    def measured(table):
+        batches.append(len(table))
+        return create(table)
+
+    monkeypatch.setattr(spark, "createDataFrame", measured)
+    monkeypatch.setattr(window_plan, "_PIECES_PER_BATCH", 100, raising=False)
+    assert_same_rows(packer.pieces(docs), whole)
+    assert sum(batches) == len(whole) and max(batches) < len(whole) / 2
+
+
 def test_groups_are_never_split_between_batches():
     keys = [[1, 1], [1], [1, 2, 3], [3], [4], [4, 5]]
     regrouped = whole_groups((pa.record_batch({"key": part}) for part in keys), "key")
