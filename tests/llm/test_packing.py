@@ -1,17 +1,19 @@
 """Packing: an exact round trip of the ids, little padding, and related neighbours."""
 
 import math
+import os
 import pickle
 from collections import Counter, defaultdict
 from dataclasses import replace
 from itertools import accumulate
 from random import Random
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from seatkeeper.llm import bm25, window_plan
+from seatkeeper.llm import bm25, chunks, window_plan
 from seatkeeper.llm.arrays import texts_of, whole_groups
 from seatkeeper.llm.byte_level import byte_level_encoder
 from seatkeeper.llm.chunks import ID_TYPE, load_tokenizer, read_tokenizer
@@ -199,6 +201,19 @@ def test_the_plan_leaves_the_driver_in_batches(spark, monkeypatch):
     assert sum(batches) == len(whole) and max(batches) < len(whole) / 2
 
 
+def test_the_driver_never_loads_the_vocabulary(spark, monkeypatch):
+    (expected,) = library_ids([prose(0)])
+    driver, library = os.getpid(), chunks.Tokenizer
+
+    def from_str(definition):
+        assert os.getpid() != driver
+        return library.from_str(definition)
+
+    monkeypatch.setattr(chunks, "Tokenizer", SimpleNamespace(from_str=from_str))
+    (piece,) = PACKER.pieces(corpus(spark, [(0, prose(0))])).collect()
+    assert np.frombuffer(piece.ids, ID_TYPE).tolist() == expected
+
+
 def test_groups_are_never_split_between_batches():
     keys = [[1, 1], [1], [1, 2, 3], [3], [4], [4, 5]]
     regrouped = whole_groups((pa.record_batch({"key": part}) for part in keys), "key")
