@@ -87,3 +87,42 @@ def test_one_task_ranks_many_shards_and_gives_ties_to_the_earlier(spark, depth):
         scores = whole.scores(seed)
         assert len(set(hits)) == min(depth, 150) and wanted[hits].all()
         assert scores[hits] == pytest.approx(-np.sort(-scores[wanted])[:depth], rel=1e-5)
+
+
+@pytest.fixture
+def six_partitions(spark):
+    """An index of 300 texts, the first of them empty, with one shard in each partition."""
+    texts = [""] * 5 + mixed_texts(295)
+    statistics = statistics_of(texts)
+    shards = [bm25.ShardIndex(terms(texts[50 * n :][:50]), statistics) for n in range(6)]
+    rows = spark.sparkContext.parallelize(enumerate(shard.to_bytes() for shard in shards), 6)
+    return CorpusIndex(rows.toDF("shard long, index binary"), np.arange(0, 301, 50))
+
+
+def test_a_search_takes_a_task_per_core_and_ranks_alike_on_any(spark, six_partitions, monkeypatch):
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    queries, wanted = six_partitions.subset(np.arange(0, 300, 10)), np.arange(300) % 2 > 0
+    rankings = []
+    for cores in (2, 6):
+        monkeypatch.setattr(type(context), "defaultParallelism", cores)
+        context.setLocalProperty("spark.jobGroup.id", group := f"search on {cores} cores")
+        try:
+            rankings.append([hits.tolist() for hits in six_partitions.best(queries, wanted, 24)])
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        scan = tracker.getJobInfo(min(tracker.getJobIdsForGroup(group)))
+        assert tracker.getStageInfo(min(scan.stageIds)).numTasks == cores
+    assert rankings[0] == rankings[1]
+
+
+def test_a_shrunk_index_and_a_shared_scan_give_the_same_rankings(six_partitions):
+    numbers = np.arange(300)
+    kept = (numbers % 4 < 2) & (numbers // 50 != 3)
+    wanted = kept & (numbers % 4 == 1)
+    seeds, next_seeds = np.array_split(numbers[kept & ~wanted], 2)
+
+    smaller = six_partitions.only(kept)
+    first, queries = smaller.best_and_queries(smaller.subset(seeds), wanted, 24, list, next_seeds)
+    for asked, found in ((seeds, first), (next_seeds, smaller.best(queries, wanted, 24))):
+        expected = six_partitions.best(six_partitions.subset(asked), wanted, 24)
+        assert [hits.tolist() for hits in found] == [hits.tolist() for hits in expected]

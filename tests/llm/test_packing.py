@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from seatkeeper import session
 from seatkeeper.llm import bm25, chunks, window_plan
 from seatkeeper.llm.arrays import texts_of, whole_groups
 from seatkeeper.llm.byte_level import byte_level_encoder
@@ -201,6 +202,41 @@ def test_the_plan_leaves_the_driver_in_batches(spark, monkeypatch):
     assert sum(batches) == len(whole) and max(batches) < len(whole) / 2
 
 
+def test_the_index_is_read_less_often_and_shrinks_without_changing_the_plan(spark, monkeypatch):
+    texts = [prose(n, 30) for n in range(160)]
+    tokens = sum(map(len, library_ids(texts)))
+    docs = corpus(spark, enumerate(texts))
+    # About thirty lanes, of which a search serves a third.
+    packer = replace(PACKER, window=tokens // 240, shard_bytes=40_000)
+    monkeypatch.setattr(window_plan, "_SEED_TOKENS_PER_SEARCH", tokens // 16)
+    monkeypatch.setattr(window_plan, "_SHRINK_SHARE", 1 / 2, raising=False)
+    subset, checkpoint, extra_scans, stored = CorpusIndex.subset, session.checkpoint, [], []
+
+    def counted(index, numbers, *use):
+        extra_scans.append(numbers)
+        return subset(index, numbers, *use)
+
+    def measured(rows):
+        kept = checkpoint(rows)
+        if "index" in kept.columns:
+            stored.append(kept.selectExpr("sum(length(index))").first()[0])
+        return kept
+
+    monkeypatch.setattr(CorpusIndex, "subset", counted)
+    monkeypatch.setattr(session, "checkpoint", measured)
+    pieces = packer.pieces(docs).collect()
+    # One for the first block of seeds, and one for the documents of the last lane.
+    assert len(extra_scans) == 2
+    assert stored[-1] < 0.7 * stored[0]
+
+    monkeypatch.setattr(window_plan, "_SHRINK_SHARE", 0)
+    monkeypatch.setattr(
+        CorpusIndex, "best_and_queries", lambda index, *search: (index.best(*search[:-1]), None)
+    )
+    assert_same_rows(packer.pieces(docs), pieces)
+    assert len(extra_scans) > 12
+
+
 def test_the_driver_never_loads_the_vocabulary(spark, monkeypatch):
     (expected,) = library_ids([prose(0)])
     driver, library = os.getpid(), chunks.Tokenizer
