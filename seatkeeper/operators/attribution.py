prompt_attribution_conflicts: count before joining prompt ids

Symptom: Finding conflicts in a 68 MB log shuffled five times the log's size.
Evidence: Giving every query its prompt's id wrote 61 MB, and the two groupings that then carried the id wrote 83 MB.
Fix: Count conflicts per prompt instant and join the id to the result, in the partitions that both sides already have.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 789 -> 834 s, shuffle 3.46 -> 2.43 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.88 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 2841 -> 2624 s, shuffle 20.77 -> 14.50 GB, spill 0.00 -> 0.00 GB, read 5.27 -> 5.27 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 703 -> 724 s, shuffle 3.46 -> 2.43 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.88 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -16,6 +16,8 @@ from seatkeeper.operators.nearest import nearest_join
 # A time cell with more queries than this is spread over several join keys.
 _QUERIES_PER_SHARD = 2_000
 
+_PROMPT_COLUMNS = ("prompt_id", "prompt_time", "prompt")
+
 
 def with_nearest_prompt(
     rows: DataFrame,
@@ -24,23 +26,18 @@ def with_nearest_prompt(
     tolerance_ms: int,
     keys: Sequence[str] = (),
     count_candidates: bool = False,
+    columns: Sequence[str] = _PROMPT_COLUMNS,
 ) -> DataFrame:
     """Add the nearest prompt's id, time and text and ``distance_ms``, or nulls if none is near.
 
     Ties in whole milliseconds take the earlier prompt, then the least text, then the least id.
     With ``count_candidates``, ``candidate_count`` says how many prompts were in reach.
+    ``columns`` may leave out the id and the text; without both, a join is saved.
     """
-    measures = [F.min(F.struct("prompt", "prompt_id")).alias("_first")]
-    # The join reads this table twice, for instants and for texts. The filter drops nothing, but
-    # makes both reads need every measure, so that they share one scan and one pass over the JSON.
-    is_whole = F.col("_first").isNotNull()
-    if count_candidates:
-        measures.append(F.count_distinct("prompt_id").alias("_prompts"))
-        is_whole &= F.col("_prompts") > 0
-    by_instant = prompts.groupBy(*keys, "prompt_time").agg(*measures).where(is_whole)
+    by_instant = _first_per_instant(prompts, keys, count_candidates)
     matched = nearest_join(
         rows,
-        by_instant,
+        by_instant.drop(*(name for name in ("prompt_id", "prompt") if name not in columns)),
         probe_time=time,
         target_time="prompt_time",
         tolerance_ms=tolerance_ms,
@@ -48,15 +45,28 @@ def with_nearest_prompt(
         weight="_prompts" if count_candidates else None,
     )
     counted = [F.col("weight_in_reach").alias("candidate_count")] if count_candidates else []
-    return matched.select(
-        *rows.columns, *counted, "_first.prompt_id", "prompt_time", "_first.prompt", "distance_ms"
-    )
+    return matched.select(*rows.columns, *counted, *columns, "distance_ms")
+
 
+def with_prompt_id(rows: DataFrame, prompts: DataFrame) -> DataFrame:
+    """Name the prompt that a match by time takes at each ``prompt_time``; drop rows without an id.
+
+    The rows must be one per instant. No key can then be hot, and the join reuses the partitions
+    in which both sides were grouped.
+    """
+    ids = _first_per_instant(prompts).where(F.col("prompt_id").isNotNull())
+    return rows.join(ids, "prompt_time").select("prompt_id", *rows.columns)
 
-def match_by_time(queries: DataFrame, prompts: DataFrame, tolerance_ms: int) -> DataFrame:
-    """Each query, once, with the nearest prompt of any engine."""
+
+def match_by_time(
+    queries: DataFrame,
+    prompts: DataFrame,
+    tolerance_ms: int,
+    columns: Sequence[str] = _PROMPT_COLUMNS,
+) -> DataFrame:
+    """Each query, once, with the ``columns`` of the nearest prompt of any engine."""
     entries = queries.select("insert_id", "user_email", "log_time").distinct()
-    return with_nearest_prompt(entries, prompts, "log_time", tolerance_ms)
+    return with_nearest_prompt(entries, prompts, "log_time", tolerance_ms, columns=columns)
 
 
 def match_by_engine(queries: DataFrame, prompts: DataFrame, tolerance_ms: int) -> DataFrame:
@@ -69,14 +79,19 @@ def match_by_engine(queries: DataFrame, prompts: DataFrame, tolerance_ms: int) -
 
 
 def conflicts(matches: DataFrame) -> DataFrame:
-    """The prompts that were matched to queries of more than one user, and the closest user."""
+    """The prompts that were matched to queries of more than one user, and the closest user.
+
+    A match by time takes one prompt per instant, so its rows can do without ``prompt_id``. It is
+    cheaper to add that to the result, by ``with_prompt_id``.
+    """
+    prompt = [name for name in ("prompt_id", "prompt_time") if name in matches.columns]
     return (
-        matches.where(F.col("prompt_id").isNotNull())
-        .groupBy("prompt_id", "prompt_time", "user_email")
+        matches.where(F.col(prompt[0]).isNotNull())
+        .groupBy(*prompt, "user_email")
         # Counting ids keeps them in the joins. Without them a hot instant's rows are all alike and
         # compress so well that Spark, which goes by bytes, would not see that it has to split them.
         .agg(F.count("insert_id").alias("queries"), F.min("distance_ms").alias("distance_ms"))
-        .groupBy("prompt_id", "prompt_time")
+        .groupBy(*prompt)
         .agg(
             F.sum("queries").alias("query_count"),
             F.count("*").alias("user_count"),
@@ -128,3 +143,18 @@ def pairs_in_reach(
         .join(copied.alias("p"), [*same_shard, distance < tolerance_ms], "left")
         .select(*(f"q.{c}" for c in queries.columns), "prompt_id", distance.alias("distance_ms"))
     )
+
+
+def _first_per_instant(
+    prompts: DataFrame, keys: Sequence[str] = (), counted: bool = False
+) -> DataFrame:
+    """Per key and instant, the prompt that wins a tie; if ``counted``, of how many ``_prompts``."""
+    measures = [F.min(F.struct("prompt", "prompt_id")).alias("_first")]
+    # This table is read twice, for instants and for ids or texts. The filter drops nothing, but
+    # makes both reads need every measure, so that they share one scan and one pass over the JSON.
+    is_whole = F.col("_first").isNotNull()
+    if counted:
+        measures.append(F.count_distinct("prompt_id").alias("_prompts"))
+        is_whole &= F.col("_prompts") > 0
+    by_instant = prompts.groupBy(*keys, "prompt_time").agg(*measures).where(is_whole)
+    return by_instant.select("*", "_first.*").drop("_first")

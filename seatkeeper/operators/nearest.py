@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from seatkeeper.functions.evaluation import evaluated_once
 from seatkeeper.functions.times import MILLISECOND, distance_ms, floor_div, period_number
 from seatkeeper.operators.joins import lookup
 
@@ -35,6 +36,8 @@ def nearest_join(
     target wins a tie. Probes without a match keep nulls. Targets must have one row per key and
     instant. If ``weight`` names a column of theirs, ``weight_in_reach`` is its sum over all
     targets within the tolerance.
+
+    Columns of the targets besides keys and time cost one more shuffle of both sides.
     """
     time = F.col(probe_time)
 
@@ -53,6 +56,9 @@ def nearest_join(
         .withColumn("_at", F.when(in_reach, best.at).otherwise(time))
         .drop("neighbours", "_best")
     )
+    if not targets.drop(*keys, target_time).columns:
+        matched_time = F.when(F.col("distance_ms").isNotNull(), F.col("_at"))
+        return chosen.withColumn(target_time, evaluated_once(matched_time)).drop("_at")
     return lookup(chosen, targets.withColumn("_at", F.col(target_time)), [*keys, "_at"]).drop("_at")
 
 

@@ -90,5 +90,6 @@ def prompt_attribution_conflicts(
     """The prompts that matching by time alone would show against more than one person."""
     run = Run(spark, data_dir, settings)
     tolerance_ms = run.service.prompt_tolerance_ms
-    matches = attribution.match_by_time(run.all_queries(), run.all_prompts(), tolerance_ms)
-    return attribution.conflicts(matches)
+    queries, prompts = run.all_queries(), run.all_prompts()
+    matches = attribution.match_by_time(queries, prompts, tolerance_ms, columns=["prompt_time"])
+    return attribution.with_prompt_id(attribution.conflicts(matches), prompts)

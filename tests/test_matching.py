@@ -17,7 +17,7 @@ from seatkeeper.operators.timeline import queries_around
 from seatkeeper.plans.audit import exclusive_prompt_match
 from seatkeeper.plans.sql import sql_for
 from tests.comparing import assert_same_rows, run_sql
-from tests.rows import TICK
+from tests.rows import TICK, ago, call, prompt
 
 # Instants on both sides of 1970 catch divisions that go towards zero.
 ORIGIN = datetime(1970, 1, 1)
@@ -101,6 +101,38 @@ def test_nearest_prompt_and_candidate_count_per_engine(spark, shape):
     )
 
 
+@pytest.mark.parametrize("shape", SHAPES)
+def test_conflicts_are_the_same_if_prompts_are_named_last(spark, shape):
+    queries, prompts = frames(spark, *(side * 2 for side in timeline(shape)))
+    whole = attribution.match_by_time(queries, prompts, TOLERANCE_MS)
+    times = attribution.match_by_time(queries, prompts, TOLERANCE_MS, columns=["prompt_time"])
+    expected = attribution.conflicts(whole).collect()
+    assert expected
+    assert_same_rows(attribution.with_prompt_id(attribution.conflicts(times), prompts), expected)
+
+
+def test_conflicts_with_nulls_and_repeated_ids(site):
+    assert site.rows("prompt_attribution_conflicts") == []
+    tied, again, unnamed, textless, silent = (ago(hours=hours) for hours in range(5))
+    # These people and prompts are made up for the test.
+    entries = [
+        prompt("b", tied, insert_id="p1"),
+        prompt("", tied, insert_id="p2"),
+        prompt("a", again, insert_id="p2"),
+        prompt("a", unnamed, insert_id=None),
+        prompt("b", unnamed),
+        prompt(None, textless),
+        prompt("a", None),
+        call("cy", tied + 1000 * TICK, insert_id=None),
+    ]
+    for time in (tied, again, unnamed, textless, silent, None):
+        entries += [call(user, time, insert_id="q") for user in ("ann", "bo", None)]
+    assert_same_rows(
+        site.add(log_entries=entries * 2).query("prompt_attribution_conflicts"),
+        [("p2", tied, 2, 3, "ann"), ("p2", again, 2, 2, "ann")],
+    )
+
+
 @pytest.mark.parametrize("shape", ["sparse", "one_instant"])
 def test_pairs_are_complete_when_busy_cells_are_sharded(spark, shape):
     queries, prompts = timeline(shape)

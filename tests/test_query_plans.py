@@ -31,6 +31,20 @@ def plan_of(spark, data_root, capsys):
     return final_plan
 
 
+@pytest.fixture
+def shuffles_of(spark, data_root, capsys):
+    """The columns of each shuffle of a named query, if nothing is small enough to broadcast."""
+
+    def shuffled_columns(name: str) -> list[set[str]]:
+        with session.setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+            QUERIES[name](spark, str(data_root / "sf0.01")).explain("formatted")
+        inputs = re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out)
+        assert inputs
+        return [set(re.findall(r"(\w+)#\d", columns)) for columns in inputs]
+
+    return shuffled_columns
+
+
 def log_scans(plan: str) -> list[str]:
     return [line for line in plan.splitlines() if "FileScan" in line and "log_time" in line]
 
@@ -46,6 +60,12 @@ def test_nearest_prompts_need_no_pairs_no_python_and_one_pass_over_payloads(plan
     assert sum("json_payload" in scan for scan in log_scans(plan)) == 1
 
 
+def test_conflicts_are_counted_before_their_prompts_are_named(shuffles_of):
+    shuffles = shuffles_of("prompt_attribution_conflicts")
+    assert not any("prompt_id" in columns for columns in shuffles)
+    assert not any({"insert_id", "distance_ms"} <= columns for columns in shuffles)
+
+
 def test_the_audit_window_reaches_the_scan(plan_of):
     for scan in log_scans(plan_of("usage_audit")):
         assert "GreaterThanOrEqual(log_time" in scan and "LessThanOrEqual(log_time" in scan
