@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from seatkeeper.functions.times import MILLISECOND, distance_ms, period_number
 from seatkeeper.operators.joins import lookup
-from seatkeeper.operators.nearest import nearest_join
+from seatkeeper.operators.nearest import nearest_join, with_target
 
 # A time cell with more queries than this is spread over several join keys.
 _QUERIES_PER_SHARD = 2_000
@@ -48,6 +48,13 @@ def with_nearest_prompt(
     return matched.select(*rows.columns, *counted, *columns, "distance_ms")
 
 
+def with_prompt_text(matches: DataFrame, prompts: DataFrame) -> DataFrame:
+    """Add the prompt's id and text to matches by time that were made without them."""
+    whole = with_target(matches, _first_per_instant(prompts), "log_time", "prompt_time")
+    # Taken from the two times again, the distance need not be carried through the shuffles.
+    return whole.withColumn("distance_ms", distance_ms(F.col("log_time"), F.col("prompt_time")))
+
+
 def with_prompt_id(rows: DataFrame, prompts: DataFrame) -> DataFrame:
     """Name the prompt that a match by time takes at each ``prompt_time``; drop rows without an id.
 

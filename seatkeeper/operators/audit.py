@@ -17,7 +17,7 @@ from seatkeeper.functions.times import (
     report_date,
 )
 from seatkeeper.operators import logs as log_views
-from seatkeeper.operators.attribution import match_by_time, with_nearest_prompt
+from seatkeeper.operators.attribution import match_by_time, with_nearest_prompt, with_prompt_text
 from seatkeeper.operators.joins import lookup
 from seatkeeper.operators.ordering import numbered
 from seatkeeper.settings import Service
@@ -116,8 +116,10 @@ def for_display(rows: DataFrame, start: datetime, end: datetime) -> DataFrame:
 def event_level_audit(logs: DataFrame, details: DataFrame, service: Service) -> DataFrame:
     """Every query in the log with its nearest prompt and its user's product."""
     queries, prompts = log_views.user_queries(logs, service), log_views.prompts(logs, service)
-    matched = match_by_time(queries, prompts, service.prompt_tolerance_ms)
-    return _with_defaults(lookup(matched, details, ["user_email"]), service).select(
+    matched = match_by_time(queries, prompts, service.prompt_tolerance_ms, columns=["prompt_time"])
+    # Texts are joined in last, so that they are not shuffled again by user.
+    licensed = lookup(matched, details, ["user_email"])
+    return _with_defaults(with_prompt_text(licensed, prompts), service).select(
         "insert_id", "user_email", "log_time", "prompt_id", "prompt", "distance_ms", "license_type"
     )
 

@@ -51,14 +51,25 @@ def nearest_join(
         with_neighbours(probes, marks, probe_time, tolerance_ms, keys, weight)
         .withColumn("_best", F.array_min(F.transform("neighbours", rank)))
         .withColumn("distance_ms", F.when(in_reach, best.ms))
-        # An unmatched probe looks up its own instant, where no target can be. Null would send all
-        # such probes to one task.
-        .withColumn("_at", F.when(in_reach, best.at).otherwise(time))
+        .withColumn(target_time, evaluated_once(F.when(in_reach, best.at)))
         .drop("neighbours", "_best")
     )
     if not targets.drop(*keys, target_time).columns:
-        matched_time = F.when(F.col("distance_ms").isNotNull(), F.col("_at"))
-        return chosen.withColumn(target_time, evaluated_once(matched_time)).drop("_at")
+        return chosen
+    return with_target(chosen, targets, probe_time, target_time, keys)
+
+
+def with_target(
+    matches: DataFrame,
+    targets: DataFrame,
+    probe_time: str,
+    target_time: str,
+    keys: Sequence[str] = (),
+) -> DataFrame:
+    """Give probes that have only their nearest target's time, or null, its other columns too."""
+    # An unmatched probe looks up its own instant, where no target can be. Null would send all such
+    # probes to one task.
+    chosen = matches.withColumn("_at", F.coalesce(target_time, probe_time)).drop(target_time)
     return lookup(chosen, targets.withColumn("_at", F.col(target_time)), [*keys, "_at"]).drop("_at")
 
 

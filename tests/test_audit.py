@@ -102,6 +102,34 @@ def test_an_empty_audit_still_has_a_header_and_a_period(site):
     assert site.rows("audit_report") == [(0, None, None, None, None, None, *period, 0)]
 
 
+def test_event_level_audit_with_nulls_and_repeated_ids(site):
+    assert site.rows("event_level_audit") == []
+    asked, unnamed, textless = (ago(hours=hours) for hours in range(3))
+    # These people and prompts are made up for the test.
+    entries = [
+        call("ann", asked, insert_id="q1"),
+        call("bo", asked, insert_id="q1"),
+        call("ann", unnamed, insert_id=None),
+        call("ann", textless, insert_id="q2"),
+        call("ann", None),
+        call(None, asked),
+        prompt("why", asked - 2_500 * TICK, insert_id="p1"),
+        prompt("how", unnamed, insert_id=None),
+        prompt(None, textless),
+        prompt("when", None),
+    ]
+    licenses = [license_row("Ann", config="configs/gold"), license_row(None, config="configs/tin")]
+    assert_same_rows(
+        site.add(log_entries=entries * 2, user_licenses=licenses * 2).query("event_level_audit"),
+        [
+            ("q1", "ann", asked, "p1", "why", 2, "Gold"),
+            ("q1", "bo", asked, "p1", "why", 2, "Assist Enterprise"),
+            (None, "ann", unnamed, None, "how", 0, "Gold"),
+            ("q2", "ann", textless, None, "", None, "Gold"),
+        ],
+    )
+
+
 def test_a_report_drops_extra_columns_and_leaves_missing_ones_empty(site):
     run = site.run()
     rows = site.spark.createDataFrame([("ann", "x")], "user_email string, extra string")

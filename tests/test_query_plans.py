@@ -66,6 +66,11 @@ def test_conflicts_are_counted_before_their_prompts_are_named(shuffles_of):
     assert not any({"insert_id", "distance_ms"} <= columns for columns in shuffles)
 
 
+def test_prompt_texts_are_not_shuffled_by_user(shuffles_of):
+    shuffles = shuffles_of("event_level_audit")
+    assert not any({"user_email", "prompt"} <= columns for columns in shuffles)
+
+
 def test_the_audit_window_reaches_the_scan(plan_of):
     for scan in log_scans(plan_of("usage_audit")):
         assert "GreaterThanOrEqual(log_time" in scan and "LessThanOrEqual(log_time" in scan
