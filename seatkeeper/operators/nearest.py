@@ -19,6 +19,14 @@ from seatkeeper.operators.joins import lookup
 # Each block also sees one tolerance on either side, so a quarter of the ticks are sorted twice.
 _TOLERANCES_PER_BLOCK = 8
 
+# Marks that tie in whole milliseconds can lie in two ticks, so two are taken from either side.
+_TICKS_AROUND = {
+    "_second_before": "lag(_marks, 2) IGNORE NULLS",
+    "_before": "lag(_marks) IGNORE NULLS",
+    "_after": "lead(_marks) IGNORE NULLS",
+    "_second_after": "lead(_marks, 2) IGNORE NULLS",
+}
+
 
 def nearest_join(
     probes: DataFrame,
@@ -86,6 +94,7 @@ def with_neighbours(
 
     Marks have one row per key and instant ``at``; their other columns are carried along. Of marks
     that are equally near, the list is sure to have only the earliest, unless ``all_ties`` is set.
+    It may be null if no mark is within the tolerance.
     """
     block_ticks = tolerance_ms * _TOLERANCES_PER_BLOCK
     probes = probes.withColumn("_tick", period_number(F.col(probe_time), MILLISECOND))
@@ -94,15 +103,17 @@ def with_neighbours(
     blocks = F.sequence(*(floor_div(end, block_ticks) for end in (tick - margin, tick + margin)))
     in_block = Window.partitionBy(*keys, "_block").orderBy("_tick")
 
-    found = {"neighbours": _neighbours_of_tick(in_block, all_ties)}
-    if weight:
-        found["_reach"] = _reach_of_tick(in_block, weight, tolerance_ms)
+    around = {name: F.expr(shift).over(in_block) for name, shift in _TICKS_AROUND.items()}
+    reach = {"_reach": _reach_of_tick(in_block, weight, tolerance_ms)} if weight else {}
+    least_gap = F.least(*(_gap(F.col(name)) for name in ("_before", "_marks", "_after")))
     by_tick = (
         _ticks(probes, marks, keys)
         .withColumn("_block", F.explode(blocks))
-        .withColumns(found)
+        .withColumns(around | reach)
         .where(F.col("_probed") & (F.col("_block") == floor_div(tick, block_ticks)))
-        .select(*keys, "_tick", *found)
+        .withColumn("_least_gap", least_gap)
+        .where(F.col("_least_gap") <= tolerance_ms)
+        .select(*keys, "_tick", _neighbours_of_tick(all_ties).alias("neighbours"), *reach)
     )
     placed = lookup(probes, by_tick, [*keys, "_tick"])
     if weight:
@@ -123,15 +134,15 @@ def _ticks(probes: DataFrame, marks: DataFrame, keys: Sequence[str]) -> DataFram
     )
 
 
-def _neighbours_of_tick(in_block: WindowSpec, all_ties: bool) -> Column:
+def _neighbours_of_tick(all_ties: bool) -> Column:
     """The marks that can be nearest to some instant of a tick.
 
-    Marks that tie in whole milliseconds can lie in two ticks, so two are taken from either side.
+    A mark that is n ticks away is n or n - 1 whole milliseconds away, so none that lies more than
+    one tick beyond the nearest can win or tie.
     """
     own = F.col("_marks")
     second_before, before, after, second_after = (
-        F.expr(f"{shift} IGNORE NULLS").over(in_block)
-        for shift in ("lag(_marks, 2)", "lag(_marks)", "lead(_marks)", "lead(_marks, 2)")
+        F.when(_gap(marks) <= F.col("_least_gap") + 1, marks) for marks in map(F.col, _TICKS_AROUND)
     )
     if all_ties:
         return _concat(second_before, before, own, after, second_after)
@@ -162,6 +173,11 @@ def _weight_in_reach(time: Column, reach: Column, weight: str, tolerance_ms: int
     return F.coalesce(reach.inner + _total(edges, weight), F.lit(0))
 
 
+def _gap(marks: Column) -> Column:
+    """How many ticks away from this row the marks of one tick lie."""
+    return F.abs(period_number(marks[0].at, MILLISECOND) - F.col("_tick"))
+
+
 def _concat(*lists: Column) -> Column:
     return F.flatten(F.array_compact(F.array(*lists)))
 

@@ -12,6 +12,7 @@ from seatkeeper import session
 from seatkeeper.operators import attribution
 from seatkeeper.operators.exclusive import exclusive_match, settle_plain_cases
 from seatkeeper.operators.greedy_pairs import pair_slice
+from seatkeeper.operators.nearest import with_neighbours
 from seatkeeper.operators.ordering import numbered
 from seatkeeper.operators.timeline import queries_around
 from seatkeeper.plans.audit import exclusive_prompt_match
@@ -101,6 +102,54 @@ def test_nearest_prompt_and_candidate_count_per_engine(spark, shape):
     )
 
 
+def test_keyed_match_with_nulls_and_repeated_ids(site):
+    assert site.rows("keyed_prompt_match") == []
+    asked = ago(seconds=60)
+    # These people and prompts are made up for the test.
+    entries = [
+        call("ann", asked, insert_id="q1"),
+        call("bo", asked, insert_id="q1", engine_id=None),
+        call("cy", asked, insert_id=None, engine_id="wiki"),
+        call("ann", None),
+        prompt("", ago(seconds=90) + TICK, insert_id="p1"),
+        prompt("again", ago(seconds=30) - TICK, insert_id="p1"),
+        prompt("unnamed", ago(seconds=30) - TICK, insert_id=None),
+        prompt("too early", ago(seconds=90), engine_id="wiki"),
+        prompt("no engine", asked, engine_id=None),
+        prompt(None, asked),
+    ]
+    assert_same_rows(
+        site.add(log_entries=entries * 2).query("keyed_prompt_match"),
+        [
+            ("q1", "ann", "desk", 2, "p1", "", 29_999),
+            ("q1", "bo", None, 0, None, None, None),
+            (None, "cy", "wiki", 0, None, None, None),
+        ],
+    )
+
+
+@pytest.mark.parametrize("all_ties", [False, True])
+def test_only_marks_that_can_win_or_tie_are_sent_to_a_probe(spark, all_ties):
+    # Per case, the microseconds of its marks and of those that a probe at 0 is to get.
+    cases = {
+        "one near": ([-4_000, -3_000, 1_000, 4_000], [1_000]),
+        "tie across ticks": ([-2_500, -2_000, 4_000], [-2_500, -2_000]),
+        "at the edge": ([-4_999], [-4_999]),
+        "out of reach": ([-5_001, 6_000], []),
+    }
+    columns = "name string, at timestamp"
+    probes = spark.createDataFrame([(name, ORIGIN) for name in cases], columns)
+    marks = spark.createDataFrame(
+        [(name, ORIGIN + at * TICK) for name, (times, _) in cases.items() for at in times], columns
+    )
+    placed = with_neighbours(probes, marks, "at", TOLERANCE_MS, ["name"], all_ties=all_ties)
+    sent = {
+        row.name: [(mark.at - ORIGIN) // TICK for mark in row.neighbours or []]
+        for row in placed.collect()
+    }
+    assert sent == {name: wanted for name, (_, wanted) in cases.items()}
+
+
 @pytest.mark.parametrize("shape", SHAPES)
 def test_conflicts_are_the_same_if_prompts_are_named_last(spark, shape):
     queries, prompts = frames(spark, *(side * 2 for side in timeline(shape)))
